@@ -1,0 +1,252 @@
+"""The three steps of the client sync: accounts, users and warehouse assignments.
+
+Payloads take effect one after another, but none of these steps loops over them. What a key ends up with
+depends only on its first and last record, or for warehouses on a look along its history, so a backlog of
+any length takes the same few aggregations and joins.
+
+``records`` are the records of accepted payloads, with the columns that ``with_record_keys`` adds. A key
+occurs at most once in each payload.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.dates import local_now, timestamp_literal
+from orderloom.functions.text import match_key
+from orderloom.jobs.payloads import account_key
+from orderloom.operators.frames import union_all
+from orderloom.operators.joins import join_summary, splittable, unmatched
+from orderloom.operators.merge import MergeResult, from_source, from_target, merge, rows_for, update_from
+from orderloom.operators.ordering import assign_ids
+from orderloom.operators.timeline import as_of_join, next_time
+from orderloom.runtime import checkpointed
+
+# The account columns that a record overwrites.
+ACCOUNT_VALUES = (
+    "card_name",
+    "email",
+    "alias",
+    "address",
+    "zip_code",
+    "city",
+    "country",
+    "price_list",
+    "seller_id",
+)
+
+# The lowest seller id that is stored. Lower ones mean "no seller".
+LOWEST_SELLER_ON_UPDATE, LOWEST_SELLER_ON_INSERT = 0, 1
+
+# What a new user starts with.
+NEW_USER_DEFAULTS = {"active": 1, "profile_id": 1, "user_type_id": 1}
+
+# A user is offered a warehouse by the records of the user's company that carry the card code of the user's
+# account. The warehouse is looked up in the account's company, which may be another.
+_ROUTE = ["company_id", "card_key", "account_company"]
+_FOREVER = 2**63 - 1
+
+
+def with_record_keys(records: DataFrame) -> DataFrame:
+    """Add ``account_key``, ``user_key``, ``card_key`` and ``warehouse_key`` in their compared form.
+
+    A key with a null equals nothing, so such a record gets a key of its own. Its capitals set it apart
+    from all real keys.
+    """
+    alone = F.format_string("RECORD %d/%d", "payload_id", "record_no")
+    return records.withColumns(
+        {
+            "account_key": F.coalesce(stored_account_key(), alone),
+            "user_key": F.coalesce(match_key("username"), alone),
+            "card_key": match_key("card_code"),
+            "warehouse_key": match_key("warehouse_code"),
+        }
+    )
+
+
+def stored_account_key() -> Column:
+    return account_key(F.col("company_id"), F.col("card_code"))
+
+
+def account_updates(records: DataFrame) -> DataFrame:
+    """One row per account key: its last record's values, and how its first record spelled the key."""
+    summary = records.groupBy("account_key").agg(
+        F.min(F.struct("payload_id", "record_no", "company_id", "card_code")).alias("first"),
+        F.max_by(F.struct(*ACCOUNT_VALUES), "payload_id").alias("last"),
+        F.max("payload_id").alias("last_payload_id"),
+    )
+    return summary.select("account_key", "first.*", "last.*", "last_payload_id").withColumn(
+        "seller_id", _seller(F.lit(LOWEST_SELLER_ON_UPDATE))
+    )
+
+
+def new_accounts(accounts: DataFrame, records: DataFrame, highest_id: int) -> DataFrame:
+    """The accounts to insert, numbered from ``highest_id + 1`` in the order in which they were first sent."""
+    known = accounts.select(stored_account_key().alias("account_key"))
+    never_updated = F.col("payload_id") == F.col("last_payload_id")
+    lowest_seller = F.when(never_updated, LOWEST_SELLER_ON_INSERT).otherwise(LOWEST_SELLER_ON_UPDATE)
+    new = unmatched(account_updates(records), known, ["account_key"]).withColumn("seller_id", _seller(lowest_seller))
+    return assign_ids(new, "client_id", highest_id, ["payload_id", "record_no"])
+
+
+def with_audit_columns(accounts: DataFrame) -> DataFrame:
+    """Add ``last_payload_id`` and ``sync_run``, which tell what last touched an account, if they are absent."""
+    absent = [name for name in ("last_payload_id", "sync_run") if name not in accounts.columns]
+    return accounts.withColumns({name: F.lit(None).cast("bigint") for name in absent})
+
+
+def upsert_accounts(accounts: DataFrame, records: DataFrame, inserted: DataFrame, run: int) -> DataFrame:
+    """The accounts after the records of sync run number ``run``."""
+    accounts = with_audit_columns(accounts)
+    values = {name: from_source(name) for name in (*ACCOUNT_VALUES, "last_payload_id")} | {"sync_run": F.lit(run)}
+    keys = {name: from_source(name) for name in ("client_id", "company_id", "card_code")}
+    keyed = accounts.withColumn("account_key", stored_account_key())
+    updated = update_from(keyed, account_updates(records), ["account_key"], values).drop("account_key")
+    return updated.unionByName(rows_for(accounts, inserted, values | keys))
+
+
+def preview_accounts(accounts: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per stored account and column that the records would change, with both values as text."""
+    stored = accounts.select("client_id", stored_account_key().alias("account_key"), F.struct(*ACCOUNT_VALUES).alias("old"))
+    compared = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("old")[name].cast("string").alias("old_value"),
+            F.col(name).cast("string").alias("new_value"),
+        )
+        for name in ACCOUNT_VALUES
+    )
+    return (
+        stored.join(splittable(account_updates(records)), "account_key")
+        .select("client_id", F.inline(F.array(*compared)), F.col("last_payload_id").alias("payload_id"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
+def user_updates(records: DataFrame) -> DataFrame:
+    """One row per username: its first record's values, its last name and the last account it was sent with."""
+    summary = records.groupBy("user_key").agg(
+        F.min(F.struct("payload_id", "record_no", "username", "password", "company_id")).alias("first"),
+        F.max_by("name", "payload_id").alias("name"),
+        F.max_by("account_key", F.when(_names_account(), F.col("payload_id"))).alias("account_key"),
+    )
+    return summary.select("user_key", "first.*", "name", "account_key")
+
+
+def new_users(users: DataFrame, records: DataFrame, highest_id: int) -> DataFrame:
+    """The users to insert, numbered from ``highest_id + 1`` in the order in which they were first sent."""
+    new = unmatched(user_updates(records), _with_user_key(users), ["user_key"])
+    return assign_ids(new, "user_id", highest_id, ["payload_id", "record_no"])
+
+
+def upsert_users(
+    users: DataFrame, records: DataFrame, inserted: DataFrame, synced_accounts: DataFrame, now: datetime
+) -> DataFrame:
+    """The users after the records, linked to the lowest-id account with the key they were last sent with.
+
+    Only the name and the link of a stored user change. In particular a stored password never does.
+    """
+    accounts = synced_accounts.withColumn("account_key", stored_account_key())
+
+    def linked(rows: DataFrame) -> DataFrame:
+        return join_summary(rows, accounts, ["account_key"], F.min("client_id").alias("client_id"))
+
+    changes = {
+        "name": from_source("name"),
+        "client_id": F.coalesce(from_source("client_id"), from_target("client_id")),
+    }
+    sent = ("user_id", "name", "username", "password", "company_id", "client_id")
+    values = {name: from_source(name) for name in sent} | {name: F.lit(v) for name, v in NEW_USER_DEFAULTS.items()}
+    values["password_validity"] = timestamp_literal(local_now(now))
+    updated = update_from(_with_user_key(users), linked(user_updates(records)), ["user_key"], changes)
+    return updated.drop("user_key").unionByName(rows_for(users, linked(inserted), values))
+
+
+def chosen_warehouses(
+    users: DataFrame, accounts: DataFrame, warehouses: DataFrame, records: DataFrame, inserted: DataFrame, span: int
+) -> DataFrame:
+    """``(user_id, warehouse_id)`` for each user whom some record assigns a warehouse: the last such one.
+
+    ``users`` and ``accounts`` are the tables from before the sync, ``inserted`` the new users and ``span``
+    the distance from the lowest ``payload_id`` to the highest. Users move between accounts, so a user's
+    history is cut into stays, and a stay takes the last warehouse that its account was offered during it.
+    """
+    stored = _with_user_key(users)
+    everyone = union_all(rows.select("user_id", "user_key", "company_id") for rows in (stored, inserted))
+    moves = records.where(_names_account()).select(
+        "user_key", "card_key", F.col("company_id").alias("account_company"), F.col("payload_id").alias("since")
+    )
+    first_stays = join_summary(
+        _with_route(stored, accounts), moves, ["user_key"], F.min("since").alias("next_move")
+    ).select("user_id", *_ROUTE, "next_move")
+    # Users that share a username move together, so their later stays are worked out once per company.
+    movers = everyone.select("user_key", "company_id").distinct()
+    later_stays = next_time(moves, ["user_key"], "since", "next_move", span).join(splittable(movers), "user_key")
+    stays = checkpointed(
+        union_all([first_stays, later_stays]).withColumn("until", F.coalesce(F.col("next_move") - 1, F.lit(_FOREVER)))
+    )
+    lowest = _keyed_warehouses(warehouses).groupBy("account_company", "warehouse_key")
+    offers = (
+        records.join(splittable(stays.select(*_ROUTE).distinct()), ["company_id", "card_key"])
+        .join(splittable(lowest.agg(F.min("warehouse_id").alias("warehouse_id"))), ["account_company", "warehouse_key"])
+        .select(*_ROUTE, F.col("payload_id").alias("until"), F.struct("payload_id", "warehouse_id").alias("offer"))
+    )
+    taken = as_of_join(stays, offers, _ROUTE, "until", "offer", span).where(
+        F.isnull("since") | (F.col("offer.payload_id") >= F.col("since"))
+    )
+    last = checkpointed(taken.groupBy("user_id", "user_key", "company_id").agg(F.max("offer").alias("offer")))
+    after_moves = everyone.join(last.drop("user_id"), ["user_key", "company_id"])
+    return (
+        union_all([last.where(F.isnotnull("user_id")), after_moves])
+        .groupBy("user_id")
+        .agg(F.max("offer")["warehouse_id"].alias("warehouse_id"))
+    )
+
+
+def replace_assignments(assignments: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The assignments in which each chosen warehouse takes the place of its user's earlier ones."""
+    return union_all([assignments.join(splittable(chosen), "user_id", "left_anti"), chosen])
+
+
+def offered_warehouses(users: DataFrame, accounts: DataFrame, warehouses: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct ``(user_id, warehouse_id)`` that the records offer, taken as one batch with no order."""
+    routed = _with_route(users, accounts).select("user_id", *_ROUTE)
+    offers = (
+        records.select("company_id", "card_key", "warehouse_key")
+        .distinct()
+        .join(splittable(routed.select(*_ROUTE).distinct()), ["company_id", "card_key"])
+        .join(_keyed_warehouses(warehouses), ["account_company", "warehouse_key"])
+    )
+    # A user has one route, and a route is offered each warehouse once, so the pairs are distinct.
+    return routed.join(offers, _ROUTE).select("user_id", "warehouse_id")
+
+
+def merge_assignments(assignments: DataFrame, offered: DataFrame) -> MergeResult:
+    """Merge in offered warehouses. A user with assignments who is offered several keeps what is stored."""
+    return merge(assignments, checkpointed(offered), ["user_id"], ["warehouse_id"], ["user_id", "warehouse_id"])
+
+
+def _seller(lowest: Column) -> Column:
+    return F.when(F.col("seller_id") >= lowest, F.col("seller_id"))
+
+
+def _names_account() -> Column:
+    return F.isnotnull("company_id") & F.isnotnull("card_key")
+
+
+def _with_user_key(users: DataFrame) -> DataFrame:
+    return users.withColumn("user_key", match_key("username"))
+
+
+def _with_route(users: DataFrame, accounts: DataFrame) -> DataFrame:
+    cards = accounts.select(
+        "client_id", match_key("card_code").alias("card_key"), F.col("company_id").alias("account_company")
+    )
+    return users.join(cards, "client_id")
+
+
+def _keyed_warehouses(warehouses: DataFrame) -> DataFrame:
+    return warehouses.select(
+        "warehouse_id", F.col("company_id").alias("account_company"), match_key("warehouse_code").alias("warehouse_key")
+    )
