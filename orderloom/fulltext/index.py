@@ -68,7 +68,7 @@ class FullTextIndex:
             for column in columns or version.state["columns"]
         )
 
-    def add_column(self, table: DataFrame, column: str) -> None:
+    def add_column(self, table: DataFrame, column: str) -> Version:
         """Index one more column of the table's current rows. The other columns are not touched."""
         version = self.store.latest()
         if column in version.state["columns"]:
@@ -77,31 +77,31 @@ class FullTextIndex:
         draft = version.draft()
         write = partial(draft.write, {_table_of(column): postings.sortWithinPartitions("term")})
         concurrently(self.spark, [partial(_require_unique, table, self.key), write])
-        draft.publish(columns=[*version.state["columns"], column])
+        return draft.publish(columns=[*version.state["columns"], column])
 
-    def drop_column(self, column: str) -> None:
+    def drop_column(self, column: str) -> Version:
         """Stop indexing a column. Only the index's definition is written."""
         version = self.store.latest()
         _require_indexed(version, column)
         remaining = [name for name in version.state["columns"] if name != column]
         if not remaining:
             raise ValueError("The last column of an index cannot be dropped")
-        version.draft().drop(_table_of(column)).publish(columns=remaining)
+        return version.draft().drop(_table_of(column)).publish(columns=remaining)
 
-    def rebuild(self, table: DataFrame) -> None:
+    def rebuild(self, table: DataFrame) -> Version:
         """Index all current rows anew, by the stored key and columns."""
         version = self.store.latest()
         _require_unique(table, self.key)
-        self._tracked.replace_all(_whole_tables(table, self.key, version.state["columns"]), version)
+        return self._tracked.replace_all(_whole_tables(table, self.key, version.state["columns"]), version)
 
-    def apply_changes(self, changes: DataFrame) -> None:
+    def apply_changes(self, changes: DataFrame) -> Version:
         """Follow a change feed that carries all indexed columns. Only the changed rows are indexed again."""
         columns = self.columns
-        self._tracked.apply(changes, lambda rows: _postings_tables(rows, self.key, columns))
+        return self._tracked.apply(changes, lambda rows: _postings_tables(rows, self.key, columns))
 
-    def compact(self) -> None:
+    def compact(self) -> Version:
         """Fold the applied changes in, so that searches have no superseded postings to skip."""
-        self._tracked.compact()
+        return self._tracked.compact()
 
     def stale_entries(self, table: DataFrame, column: str) -> DataFrame:
         """The entries that disagree with the table: ``missing``, ``obsolete`` or ``moved``."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import as_column
+from orderloom.functions.dates import epoch_micros
 from orderloom.functions.text import words
 from orderloom.operators.changes import SEQ
 from orderloom.runtime import spread
@@ -45,7 +46,7 @@ def frequent_terms(table: DataFrame, column: str, share: float = 0.005, slack: f
 
 def change_lag(changes: DataFrame) -> DataFrame:
     """For each day, how many microseconds passed between a change and its capture. Replays count once."""
-    lag = F.timestamp_diff("MICROSECOND", "changed_at", "captured_at")
+    lag = epoch_micros("captured_at") - epoch_micros("changed_at")
     distinct = changes.select(SEQ, F.to_date("changed_at").alias("change_date"), lag.alias("lag")).distinct()
     daily = distinct.groupBy("change_date").agg(
         F.count("*").alias("edits"),

@@ -27,6 +27,12 @@ def to_utc(local_time: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", F.lit(-UTC_OFFSET_HOURS), as_column(local_time))
 
 
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """A zoneless timestamp's microseconds since 1970. ``timestamp_diff`` would apply the session's zone."""
+    elapsed = as_column(moment) - timestamp_literal(datetime(1970, 1, 1))
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
+
+
 def format_date(moment: ColumnOrName) -> Column:
     """The calendar day as ``dd/MM/yyyy``."""
     return F.date_format(as_column(moment).cast("date"), "dd/MM/yyyy")

@@ -38,11 +38,13 @@ def natural_key(text: ColumnOrName) -> Column:
 
     Runs of digits are left-padded with zeros to 20 places; longer runs stay as they are.
     """
-    # The first replacement over-pads each short run and marks it with a capital, which lower-cased text
-    # cannot hold. The second cuts the marked runs down to size.
-    short_run = rf"(?<![0-9])[0-9]{{1,{NUMBER_WIDTH - 1}}}+(?![0-9])"
-    marked = F.regexp_replace(F.lower(as_column(text)), short_run, "Z" + "0" * (NUMBER_WIDTH - 1) + "$0")
-    return F.regexp_replace(marked, rf"Z0*([0-9]{{{NUMBER_WIDTH}}})", "$1")
+
+    def padded(run: Column) -> Column:
+        is_short_number = F.ascii(run).between(ord("0"), ord("9")) & (F.length(run) < NUMBER_WIDTH)
+        return F.when(is_short_number, F.lpad(run, NUMBER_WIDTH, "0")).otherwise(run)
+
+    runs = F.regexp_extract_all(F.lower(as_column(text)), F.lit("[0-9]+|[^0-9]+"), 0)
+    return F.array_join(F.transform(runs, padded), "")
 
 
 def label(*parts: Column | str) -> Column:

@@ -14,7 +14,7 @@ from orderloom.runtime import staged
 Assignments = Sequence[str] | Mapping[str, Column]
 """Target columns and their new values. A plain name takes the source column of the same name."""
 
-OUTCOME = "outcome"
+OUTCOME = "_outcome"
 KEPT, UPDATED, INSERTED, DELETED, CONFLICT = "kept", "updated", "inserted", "deleted", "conflict"
 
 
@@ -32,7 +32,7 @@ def from_target(name: str) -> Column:
 class MergeResult:
     """What a merge does.
 
-    ``rows`` holds every target row and every inserted row, with its new values and its ``outcome``.
+    ``rows`` holds every target row and every inserted row, with its new values and its ``_outcome``.
     ``set_aside`` holds the source rows that were not applied.
     """
 
@@ -40,9 +40,9 @@ class MergeResult:
     set_aside: DataFrame
 
     def table(self, with_outcome: bool = False) -> DataFrame:
-        """The merged table."""
+        """The merged table, if wanted with each row's ``outcome``."""
         remaining = self.rows.where(F.col(OUTCOME) != DELETED)
-        return remaining if with_outcome else remaining.drop(OUTCOME)
+        return remaining.withColumnRenamed(OUTCOME, "outcome") if with_outcome else remaining.drop(OUTCOME)
 
     def changes(self, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
         """The change log: ``merge_action``, keys and new values of each touched row.
@@ -93,8 +93,9 @@ def merge(
         )
     )
     new = rows_for(target, unmatched(source, target, on), insert).withColumn(OUTCOME, F.lit(INSERTED))
-    contested = keyed_source.join(splittable(summary.where(matches > 1)), keys, "left_semi").drop(*keys)
-    return MergeResult(stored.unionByName(new), matched(contested, target, on))
+    contested = summary.where(matches > 1).join(keyed_target.select(*keys).distinct(), keys, "left_semi")
+    set_aside = keyed_source.join(splittable(contested), keys, "left_semi").drop(*keys)
+    return MergeResult(stored.unionByName(new), set_aside)
 
 
 def merge_unique(

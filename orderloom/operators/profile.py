@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.functions.columns import as_column
+from orderloom.functions.dates import epoch_micros
 from orderloom.operators.frames import literal_rows, union_all
 
 CHECKSUM_MODULUS = 1_000_000_007
 
+# A sketch of this size places a cut to within about 0.04% of the rows.
+_SKETCH_SIZE = 8192
+
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each table and column: its ``ordinal``, ``row_count``, ``null_count`` and exact ``distinct_count``.
@@ -125,15 +129,17 @@ def dangling_keys(tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, tu
 
 
 def key_cuts(table: DataFrame, key: str, parts: int) -> DataFrame:
-    """The ``parts - 1`` key values that split the rows evenly, to within a ten-thousandth of the rows."""
+    """The ``parts - 1`` values of a whole-number key that split its ``key_rows`` non-null rows evenly.
+
+    A KLL sketch keeps 64-bit keys exact, where ``percentile_approx`` would turn them into doubles.
+    """
     if parts < 2:
         raise ValueError("A split needs at least two parts")
-    cuts = F.percentile_approx(as_column(key), [number / parts for number in range(1, parts)], 10_000)
-    return (
-        table.agg(cuts.alias("cuts"), F.count(as_column(key)).alias("key_rows"))
-        .select(F.posexplode("cuts").alias("place", "cut_value"), "key_rows")
-        .select((F.col("place") + 1).alias("cut_no"), "cut_value", "key_rows")
-    )
+    value = as_column(key).cast("bigint")
+    sketched = table.agg(F.kll_sketch_agg_bigint(value, _SKETCH_SIZE).alias("sketch"), F.count(value).alias("key_rows"))
+    cuts = F.kll_sketch_get_quantile_bigint("sketch", F.lit([number / parts for number in range(1, parts)]))
+    placed = sketched.select(F.posexplode(F.when(F.col("key_rows") > 0, cuts)).alias("place", "cut_value"), "key_rows")
+    return placed.select((F.col("place") + 1).alias("cut_no"), "cut_value", "key_rows")
 
 
 def _as_number(field: T.StructField) -> Column | None:
@@ -142,7 +148,7 @@ def _as_number(field: T.StructField) -> Column | None:
     if isinstance(field.dataType, T.IntegralType):
         return value
     if isinstance(field.dataType, T.TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), value)
+        return epoch_micros(value)
     if isinstance(field.dataType, T.TimestampType):
         return F.unix_micros(value)
     return None

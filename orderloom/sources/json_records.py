@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import as_column
+from orderloom.functions.text import label
 from orderloom.operators.conform import Field
 from orderloom.operators.frames import computed_once, literal_rows, union_all
 from orderloom.runtime import checkpointed
 
 BAD_JSON, BAD_NUMBER = "bad_json", "bad_number"
 
-_TEXTS = "map<string,string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_records(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFrame:
@@ -38,11 +39,14 @@ def parse_records(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFram
     def without_nested(values: Column, place: Column) -> Column:
         return F.map_filter(values, lambda name, text: ~_is_nested(place, name, text))
 
-    flat = computed_once(_with_objects(df, body), _flat=F.transform("_objects", without_nested))
-    fault = F.when(F.col("_flat").isNull(), BAD_JSON).when(F.exists("_flat", has_bad_number), BAD_NUMBER)
-    judged = computed_once(flat, fault=fault)
-    typed = computed_once(judged, records=F.when(F.col("fault").isNull(), F.transform("_flat", record)))
-    return typed.select(*map(as_column, df.columns), "fault", "records")
+    # Few bodies have a value that looks nested, and only those are parsed a second time.
+    in_doubt = F.exists("_objects", lambda values: F.exists(F.map_values(values), _looks_nested))
+    parsed = computed_once(_with_objects(df, body), _variants=F.when(in_doubt, _variants(body)))
+    flat = F.when(F.isnull("_variants"), F.col("_objects")).otherwise(F.transform("_objects", without_nested))
+    fault = F.when(F.isnull("_flat"), BAD_JSON).when(F.exists("_flat", has_bad_number), BAD_NUMBER)
+    typed = computed_once(computed_once(parsed, _flat=flat), fault=fault, _records=F.transform("_flat", record))
+    records = F.when(F.isnull("fault"), F.col("_records")).alias("records")
+    return typed.select(*map(as_column, df.columns), "fault", records)
 
 
 def explode_records(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -73,7 +77,8 @@ def field_drift(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFrame:
         return F.array_append(F.transform(F.map_entries(values), describe), None)
 
     measures = ("json_nulls", "nested", "cut")
-    entries = _with_objects(df, body).select(F.inline(F.flatten(F.transform("_objects", observed))))
+    parsed = computed_once(_with_objects(df, body), _variants=_variants(body))
+    entries = parsed.select(F.inline(F.flatten(F.transform("_objects", observed))))
     counts = checkpointed(
         entries.groupBy("field_name").agg(
             F.count("*").alias("present"), *(F.count_if(name).alias(name) for name in measures)
@@ -97,34 +102,41 @@ def field_drift(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFrame:
 
 
 def _with_objects(df: DataFrame, body: str) -> DataFrame:
-    """Add ``_document``, the parsed body, and ``_objects``, its objects as maps of text or null if bad."""
+    """Add ``_objects``: the body's objects as maps of text, or null if the JSON is bad."""
     text = F.coalesce(as_column(body), F.lit("[]"))
-    # The parser stops after the first value and ignores what follows. So it is given "[body, seal]", with
-    # a seal that the body cannot hold, and must find that seal in second place.
+    # The parser stops after the first value and ignores what follows. So it is given "[body, seal]", with a
+    # seal that the body cannot hold, and must find that seal in second place.
     seal = F.xxhash64(text).cast("string")
-    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    content = F.coalesce(
-        F.try_variant_get("_document", "$[0]", f"array<{_TEXTS}>"),
-        F.array(F.try_variant_get("_document", "$[0]", _TEXTS)),
-    )
-    well_formed = (F.try_variant_get("_document", "$[1]", "string") == seal) & F.forall("_content", F.isnotnull)
-    # A variant turns numbers of over 38 digits into doubles, while from_json keeps their digits.
-    exact = F.when(text.rlike("[0-9]{39}"), F.from_json(text, f"array<{_TEXTS}>")).otherwise(F.col("_content"))
-    parsed = computed_once(computed_once(df, _document=document), _content=content)
-    return computed_once(parsed, _objects=F.when(well_formed, exact))
+    sealed = label("[", _as_array(text), ',[{"seal":', seal, "}]]")
+    parsed = computed_once(df, _sealed=F.from_json(sealed, "array<array<map<string,string>>>", _STRICT))
+    objects, found_seal = F.get("_sealed", 0), F.get(F.get("_sealed", 1), 0)["seal"]
+    is_one_value = (found_seal == seal) & (~_is_object(text) | (F.size(objects) == 1))
+    return computed_once(parsed, _objects=F.when(is_one_value & F.forall(objects, F.isnotnull), objects))
+
+
+def _is_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
+def _as_array(text: Column) -> Column:
+    return F.when(_is_object(text), label("[", text, "]")).otherwise(text)
+
+
+def _variants(body: str) -> Column:
+    """The objects of a well-formed body with typed values, which tell a string from what it looks like."""
+    return F.coalesce(F.from_json(_as_array(as_column(body)), "array<map<string,variant>>"), F.array())
 
 
 def _is_string(place: Column, name: Column) -> Column:
-    """Whether a field of the object at ``place`` is a JSON string. Costly, so asked only in doubt."""
-    values = F.coalesce(
-        F.try_variant_get("_document", F.format_string("$[0][%d]", place), "map<string,variant>"),
-        F.try_variant_get("_document", "$[0]", "map<string,variant>"),
-    )
-    return F.schema_of_variant(values[name]) == "STRING"
+    return F.schema_of_variant(F.get("_variants", place)[name]).eqNullSafe("STRING")
+
+
+def _looks_nested(text: Column) -> Column:
+    return text.isNotNull() & (text.startswith("[") | text.startswith("{"))
 
 
 def _is_nested(place: Column, name: Column, text: Column) -> Column:
-    return text.isNotNull() & (text.startswith("[") | text.startswith("{")) & ~_is_string(place, name)
+    return _looks_nested(text) & ~_is_string(place, name)
 
 
 def _is_int(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from orderloom.runtime import concurrently
-from orderloom.sources.store import TableStore, Version
+from orderloom.sources.store import Draft, TableStore, Version
 from orderloom.sources.tables import Tables
 
 
@@ -35,11 +35,12 @@ def open_snapshot(spark: SparkSession, path: str) -> Version:
     return snapshot
 
 
-def verify_snapshot(snapshot: Version) -> None:
-    """Refuse a snapshot whose tables do not have the recorded row counts."""
+def verify_snapshot(snapshot: Version) -> Version:
+    """Return the snapshot if its tables have the recorded row counts, and refuse it otherwise."""
     tables = _read_tables(snapshot)
     counts = concurrently(snapshot.store.spark, (table.count for table in tables.values()))
     _check_counts(snapshot, dict(zip(tables, counts)))
+    return snapshot
 
 
 def restore_snapshot(spark: SparkSession, path: str, destination: str) -> Version:
@@ -50,7 +51,7 @@ def restore_snapshot(spark: SparkSession, path: str, destination: str) -> Versio
     return draft.publish(**snapshot.state)
 
 
-def _new_draft(spark: SparkSession, path: str):
+def _new_draft(spark: SparkSession, path: str) -> Draft:
     existing = TableStore(spark, path).latest()
     if existing.number > 0:
         raise FileExistsError(f"{path} holds published tables already")

@@ -40,17 +40,19 @@ SCHEMAS = {
     ),
 }
 
-# The portal's own state. The other tables are inputs that reach it.
-STORED_TABLES = (
-    "companies",
-    "warehouses",
-    "client_accounts",
-    "client_addresses",
-    "portal_users",
-    "user_warehouses",
-    "sales_orders",
-    "deliveries",
-)
+# The tables of the portal's own state, each with the column by which a parallel read splits it. The other
+# tables are inputs that reach the portal.
+SPLIT_KEYS = {
+    "companies": "company_id",
+    "warehouses": "warehouse_id",
+    "client_accounts": "client_id",
+    "client_addresses": "address_id",
+    "portal_users": "user_id",
+    "user_warehouses": "user_id",
+    "sales_orders": "order_id",
+    "deliveries": "delivery_id",
+}
+STORED_TABLES = tuple(SPLIT_KEYS)
 
 # The account columns that an edit sets.
 ACCOUNT_TEXTS = ("card_name", "address", "search_text")

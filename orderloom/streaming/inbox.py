@@ -43,17 +43,17 @@ def backfill(table: DataFrame, arrival: str, job: Callable[[DataFrame], DataStre
     """
     spark = table.sparkSession
     work = Folder(spark, new_folder(spark, "backfill"))
-    cuts = table.agg(F.percentile_approx(arrival, [number / batches for number in range(1, batches + 1)])).scalar()
-    batch_no = F.size(F.filter("_cuts", lambda cut: cut < F.col(arrival)))
-    table.withColumn("_cuts", cuts).withColumn("batch", batch_no).drop("_cuts").write.partitionBy("batch").parquet(
-        work.child("waiting")
-    )
-    if not work.exists("waiting/batch=0"):
+    cuts = table.agg(F.percentile_approx(arrival, [number / batches for number in range(batches)])).scalar()
+    batch_no = F.size(F.filter("_cuts", lambda cut, place: (place > 0) & (cut < F.col(arrival))))
+    batched = table.withColumn("_cuts", cuts).withColumn("batch", batch_no).drop("_cuts")
+    batched.write.partitionBy("batch").parquet(work.child("waiting"))
+    waiting = [name for number in range(batches) if work.exists(name := f"waiting/batch={number}")]
+    if not waiting:
         # An empty table still makes one batch, so that the job publishes its outputs.
-        table.write.parquet(work.child("waiting/batch=0"))
-    for number in range(batches):
-        if work.exists(f"waiting/batch={number}"):
-            work.move(f"waiting/batch={number}", f"inbox/batch-{number}")
-            if number == 0:
-                writer = job(read_inbox(spark, work.child("inbox"), table.schema))
-            drain(writer)
+        waiting = ["waiting/empty"]
+        table.write.parquet(work.child(waiting[0]))
+    work.create("inbox/start")
+    writer = job(read_inbox(spark, work.child("inbox"), table.schema))
+    for number, name in enumerate(waiting):
+        work.move(name, f"inbox/arrival-{number}")
+        drain(writer)
