@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.fulltext.index import Catalog, FullTextIndex
 from orderloom.fulltext.search import contains
-from orderloom.jobs.client_sync import open_sync_store, sync_clients
+from orderloom.jobs.client_sync import ClientSync, open_sync_store
 from orderloom.jobs.nightly import refresh
 from orderloom.jobs.order_report import REPORT_TABLES, ReportRequest, export_orders, list_orders
 from orderloom.jobs.table_changes import has_changes, publish_merge
@@ -68,9 +68,7 @@ def _orders(spark: SparkSession, args: Arguments) -> Result:
 
 def _sync(spark: SparkSession, args: Arguments) -> Result:
     """Sync the payloads that a store has not seen into its accounts, users and assignments."""
-    store = open_sync_store(TableStore(spark, args.store), args.data)
-    payloads, warehouses, orders = load_tables(spark, args.data, ["sync_payloads", "warehouses", "sales_orders"]).values()
-    return sync_clients(payloads, warehouses, store, _now(args), [orders]).or_raise()
+    return _client_sync(spark, args).run(load_table(spark, args.data, "sync_payloads"), _now(args)).or_raise()
 
 
 def _merge(spark: SparkSession, args: Arguments) -> Result:
@@ -78,11 +76,16 @@ def _merge(spark: SparkSession, args: Arguments) -> Result:
     target, source = spark.read.parquet(args.table), spark.read.parquet(args.source)
     result = merge(target, source, args.on, args.update, args.insert, args.delete_missing)
     logged = [name for name in dict.fromkeys([*args.update, *args.insert]) if name not in args.on]
-    merged = publish_merge(result, TableStore(spark, args.store), "merged", args.on, logged)
+    merged = publish_merge(result, TableStore(spark, args.store), "merged", args.on, logged, strict=args.strict)
     print("Rows were touched." if has_changes(merged) else "No row was touched.")
     return merged
 
 
+def _compact(spark: SparkSession, args: Arguments) -> Result:
+    """Rewrite the tables of a store or index that many batches have added to."""
+    return TableStore(spark, args.store).compact()
+
+
 def _index_build(spark: SparkSession, args: Arguments) -> Result:
     """Build a full-text index on text columns of a table."""
     return FullTextIndex.build(spark.read.parquet(args.table), args.key, args.columns, args.index).store.latest()
@@ -150,10 +153,8 @@ def _nightly(spark: SparkSession, args: Arguments) -> Result:
 
 def _stream_sync(spark: SparkSession, args: Arguments) -> Result:
     """Sync payloads as they land."""
-    store = open_sync_store(TableStore(spark, args.store), args.data)
-    warehouses, orders = load_tables(spark, args.data, ["warehouses", "sales_orders"]).values()
     payloads = read_inbox(spark, args.inbox, SCHEMAS["sync_payloads"])
-    return _follow(sync_continuously(payloads, warehouses, store, lambda: _now(args), [orders]), args)
+    return _follow(sync_continuously(payloads, _client_sync(spark, args), lambda: _now(args)), args)
 
 
 def _stream_intake(spark: SparkSession, args: Arguments) -> Result:
@@ -182,6 +183,11 @@ def _now(args: Arguments) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
 
+def _client_sync(spark: SparkSession, args: Arguments) -> ClientSync:
+    warehouses, orders = load_tables(spark, args.data, ["warehouses", "sales_orders"]).values()
+    return ClientSync(open_sync_store(TableStore(spark, args.store), args.data), warehouses, [orders])
+
+
 def _database(spark: SparkSession, args: Arguments) -> Tables:
     if not args.database.startswith("jdbc:"):
         return load_as_stored(spark, args.database, STORED_TABLES)
@@ -200,7 +206,7 @@ def _report(result: Result, args: Arguments) -> None:
     if isinstance(result, Version):
         print(f"Version {result.number} of {result.store.folder.path}")
         for name, table in result.tables.items():
-            print(f"  {name}: {'unchanged' if table.rows is None else f'{table.rows} rows'}")
+            print(f"  {name}" if table.rows is None else f"  {name}: {table.rows} rows")
     elif result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -239,6 +245,8 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("--update", nargs="*", default=[], help="columns that a matched row takes")
     merging.add_argument("--insert", nargs="+", required=True, help="columns that a new row takes")
     merging.add_argument("--delete-missing", action="store_true", help="delete the rows that the source lacks")
+    merging.add_argument("--strict", action="store_true", help="fail on a conflict instead of quarantining it")
+    command("compact", _compact, "store")
 
     command("index-build", _index_build, "index", "table", "key").add_argument("columns", nargs="+")
     command("index-add", _index_add, "index", "table", "column")

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from orderloom.fulltext.postings import build_postings
 from orderloom.functions.columns import as_column
-from orderloom.operators.changes import SEQ
+from orderloom.operators.changes import CHANGE_TYPE, SEQ
 from orderloom.operators.frames import literal_rows, union_all
 from orderloom.runtime import concurrently, spread
 from orderloom.sources.files import Folder
-from orderloom.sources.store import TableStore, Version
-from orderloom.sources.tracked import TrackedTables
+from orderloom.sources.store import Draft, TableStore, Version
+from orderloom.sources.tracked import follow_changes
 
 
 class FullTextIndex:
@@ -30,7 +30,6 @@ class FullTextIndex:
         if "key" not in state:
             raise LookupError(f"There is no complete full-text index in {path}")
         self.key: str = state["key"]
-        self._tracked = TrackedTables(self.store, self.key)
 
     @classmethod
     def build(
@@ -46,11 +45,8 @@ class FullTextIndex:
         draft = TableStore(spark, path).latest().draft()
         if draft.state:
             raise FileExistsError(f"{path} holds an index already")
-        actions = [partial(draft.write, _whole_tables(table, key, columns))]
-        if check_key:
-            actions.insert(0, partial(_require_unique, table, key))
-        concurrently(spark, actions)
-        draft.publish(key=key, columns=list(columns))
+        draft.state.update(key=key, columns=list(columns), sorted_by="term")
+        _populate(draft, table, columns, check_key).publish()
         return cls(spark, path)
 
     @property
@@ -61,23 +57,18 @@ class FullTextIndex:
         """The key, ``field``, ``term`` and ``positions`` of the named columns, or of all."""
         version = self.store.latest()
         _require_indexed(version, *columns)
-        return union_all(
-            self._tracked.read(_table_of(column), version).select(
-                as_column(self.key), F.lit(column).alias("field"), "term", "positions"
-            )
+        fields = (
+            version.read(_table_of(column)).withColumn("field", F.lit(column))
             for column in columns or version.state["columns"]
         )
+        return union_all(fields).select(as_column(self.key), "field", "term", "positions")
 
     def add_column(self, table: DataFrame, column: str) -> Version:
         """Index one more column of the table's current rows. The other columns are not touched."""
         version = self.store.latest()
         if column in version.state["columns"]:
             raise ValueError(f"Column {column!r} is indexed already")
-        postings = self._tracked.stamp(build_postings(spread(table, self.key), column, self.key), version)
-        draft = version.draft()
-        write = partial(draft.write, {_table_of(column): postings.sortWithinPartitions("term")})
-        concurrently(self.spark, [partial(_require_unique, table, self.key), write])
-        return draft.publish(columns=[*version.state["columns"], column])
+        return _populate(version.draft(), table, [column]).publish(columns=[*version.state["columns"], column])
 
     def drop_column(self, column: str) -> Version:
         """Stop indexing a column. Only the index's definition is written."""
@@ -91,17 +82,13 @@ class FullTextIndex:
     def rebuild(self, table: DataFrame) -> Version:
         """Index all current rows anew, by the stored key and columns."""
         version = self.store.latest()
-        _require_unique(table, self.key)
-        return self._tracked.replace_all(_whole_tables(table, self.key, version.state["columns"]), version)
+        return _populate(version.draft(), table, version.state["columns"]).publish()
 
     def apply_changes(self, changes: DataFrame) -> Version:
         """Follow a change feed that carries all indexed columns. Only the changed rows are indexed again."""
         columns = self.columns
-        return self._tracked.apply(changes, lambda rows: _postings_tables(rows, self.key, columns))
-
-    def compact(self) -> Version:
-        """Fold the applied changes in, so that searches have no superseded postings to skip."""
-        return self._tracked.compact()
+        feed = changes.select(as_column(self.key), SEQ, CHANGE_TYPE, *map(as_column, columns))
+        return follow_changes(self.store, self.key, feed, lambda rows: _postings_tables(rows, self.key, columns))
 
     def stale_entries(self, table: DataFrame, column: str) -> DataFrame:
         """The entries that disagree with the table: ``missing``, ``obsolete`` or ``moved``."""
@@ -172,14 +159,14 @@ def _table_of(column: str) -> str:
 
 
 def _postings_tables(rows: DataFrame, key: str, columns: Sequence[str]) -> dict[str, DataFrame]:
-    return {
-        _table_of(column): build_postings(rows, column, key, SEQ).sortWithinPartitions("term")
-        for column in columns
-    }
+    return {_table_of(column): build_postings(rows, column, key) for column in columns}
 
 
-def _whole_tables(table: DataFrame, key: str, columns: Sequence[str]) -> dict[str, DataFrame]:
-    return _postings_tables(spread(table, key).withColumn(SEQ, F.lit(None).cast("bigint")), key, columns)
+def _populate(draft: Draft, table: DataFrame, columns: Sequence[str], check_key: bool = True) -> Draft:
+    key = draft.state["key"]
+    write = partial(draft.write, _postings_tables(spread(table, key), key, columns))
+    concurrently(table.sparkSession, [partial(_require_unique, table, key), write] if check_key else [write])
+    return draft
 
 
 def _require_indexed(version: Version, *columns: str) -> None:

@@ -9,6 +9,7 @@ from orderloom.functions.columns import as_column
 from orderloom.functions.dates import epoch_micros
 from orderloom.functions.text import words
 from orderloom.operators.changes import SEQ
+from orderloom.operators.profile import MAX_SKETCHES
 from orderloom.runtime import spread
 
 # 2 ** 14 registers give a standard error below 1%.
@@ -36,7 +37,7 @@ def frequent_terms(table: DataFrame, column: str, share: float = 0.005, slack: f
     tracked = max(most_reported, math.ceil(2 * _SKETCH_ERROR_FACTOR / slack))
     top = F.call_function("approx_top_k", F.col("term"), F.lit(most_reported), F.lit(tracked))
     return (
-        spread(table)
+        spread(table.coalesce(MAX_SKETCHES))
         .select(F.explode(words(column)).alias("term"))
         .agg(top.alias("top"), F.count("*").alias("total_words"))
         .select(F.inline("top").alias("term", "occurrences_estimate"), "total_words")

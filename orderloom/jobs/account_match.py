@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import folded, match_key
-from orderloom.jobs.sync_steps import stored_account_key
+from orderloom.jobs.payloads import account_key
 from orderloom.operators.frames import computed_once, literal_rows, union_all
 from orderloom.operators.joins import splittable
 from orderloom.runtime import checkpointed
@@ -122,7 +122,7 @@ def _traits(rows: DataFrame) -> DataFrame:
         rows,
         name=F.nullif(folded("card_name"), F.lit("")),
         card_key=match_key("card_code"),
-        account_key=stored_account_key(),
+        account_key=account_key(),
     )
     scopes = F.array("account_key", F.col("company_id").cast("string"), F.lit(""))
     return named.withColumns({"traits": F.struct(*COMPARISONS), "scopes": scopes})

@@ -9,13 +9,13 @@ are left, and they are replayed in order, a bounded block at a time.
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import match_key
-from orderloom.jobs.payloads import account_key, parse_payloads
+from orderloom.jobs.payloads import account_key, has_repeat, parse_payloads, user_key, with_key_lists
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import join_summary, unmatched
+from orderloom.operators.ordering import SortKey, number_rows
 from orderloom.runtime import checkpointed
 
 # The most keys that one task replays, besides those of a single call.
@@ -29,14 +29,8 @@ def call_outcomes(payloads: DataFrame, accounts: DataFrame, users: DataFrame) ->
 
     The outcome is ``malformed``, ``account_conflict``, ``user_conflict`` or ``committed``.
     """
-    calls = checkpointed(
-        parse_payloads(payloads).select(
-            "payload_id",
-            "fault",
-            F.transform("records", lambda r: account_key(r["company_id"], r["card_code"])).alias("accounts"),
-            F.transform("records", lambda r: match_key(r["username"])).alias("users"),
-        )
-    )
+    parsed = with_key_lists(parse_payloads(payloads))
+    calls = checkpointed(parsed.select("payload_id", "fault", "account_keys", "user_keys"))
     uses = checkpointed(_key_uses(calls, accounts, users))
     uses = _with_existence(uses, unmatched(uses, _failed_calls(uses), ["payload_id"]))
     conflict, inserted = F.col("exists") & (F.col("copies") > 1), F.when(~F.col("exists"), F.col("copies"))
@@ -64,22 +58,15 @@ def call_outcomes(payloads: DataFrame, accounts: DataFrame, users: DataFrame) ->
 def _key_uses(calls: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
     """One row per call and key: its ``copies``, whether it is ``stored``, and whether the call is ``risky``."""
 
-    def tagged(rows: DataFrame, is_account: bool, key, *keep: str) -> DataFrame:
+    def tagged(rows: DataFrame, is_account: bool, key: Column, *keep: str) -> DataFrame:
         return rows.select(*keep, F.lit(is_account).alias("is_account"), key.alias("key"))
 
-    def repeats(keys: str):
-        return F.size(F.array_distinct(F.array_compact(keys))) < F.size(F.array_compact(keys))
-
-    calls = calls.withColumn("risky", repeats("accounts") | repeats("users"))
+    calls = calls.withColumn("risky", has_repeat("account_keys") | has_repeat("user_keys"))
     sent = union_all(
-        tagged(calls, keys == "accounts", F.explode(keys), "payload_id", "risky") for keys in ("accounts", "users")
-    )
-    stored = union_all(
-        [
-            tagged(accounts, True, account_key(F.col("company_id"), F.col("card_code"))),
-            tagged(users, False, match_key("username")),
-        ]
+        tagged(calls, is_account, F.explode(keys), "payload_id", "risky")
+        for is_account, keys in ((True, "account_keys"), (False, "user_keys"))
     )
+    stored = union_all([tagged(accounts, True, account_key()), tagged(users, False, user_key())])
     uses = sent.groupBy("payload_id", "risky", *_KEY).agg(F.count("*").alias("copies"))
     return join_summary(uses, stored, _KEY, F.count("*").alias("stored")).withColumn("stored", F.isnotnull("stored"))
 
@@ -103,14 +90,14 @@ def _failed_calls(uses: DataFrame) -> DataFrame:
     while True:
         failed.append(checkpointed(_clashing_calls(waiting, committed)))
         waiting = checkpointed(unmatched(waiting.where(~F.col("stored")), failed[-1], ["payload_id"]))
-        if waiting.isEmpty():
-            return union_all(failed)
         # A call that would not fail even if all waiting calls committed is safe.
         threatened = checkpointed(_clashing_calls(waiting, waiting))
         if threatened.isEmpty():
             return union_all(failed)
-        block_end = waiting.orderBy("payload_id").limit(BLOCK_KEYS).agg(F.max("payload_id")).collect()[0][0]
-        in_block = F.col("payload_id") <= block_end
+        if waiting.count() <= BLOCK_KEYS:
+            return union_all([*failed, checkpointed(_replay(waiting))])
+        numbered = number_rows(waiting.select("payload_id"), [SortKey("payload_id")]).rows
+        in_block = F.col("payload_id") <= numbered.where(F.col("row_no") == BLOCK_KEYS).collect()[0].payload_id
         failed.append(checkpointed(_replay(waiting.where(in_block))))
         undecided = threatened.where(~in_block)
         committed = unmatched(waiting, union_all([failed[-1], undecided]), ["payload_id"])

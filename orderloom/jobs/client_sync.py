@@ -12,20 +12,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs import sync_steps as steps
-from orderloom.jobs.payloads import judge_payloads, rejection_message
+from orderloom.jobs.payloads import judge_payloads, rejection_message, with_record_keys
+from orderloom.jobs.sync_accounts import resolve_accounts, upsert_accounts, with_audit_columns
+from orderloom.jobs.sync_assignments import last_offers, upsert_assignments
+from orderloom.jobs.sync_users import resolve_users, upsert_users
 from orderloom.operators.frames import literal_rows
+from orderloom.operators.merge import TOUCHED
 from orderloom.operators.ordering import highest_id
 from orderloom.runtime import concurrently, staged
 from orderloom.sources.error_log import ERROR_LOG, error_entries
-from orderloom.sources.json_records import explode_records
 from orderloom.sources.store import Draft, TableStore, Version
-from orderloom.sources.tables import load_as_stored, table_path
+from orderloom.sources.tables import Tables, load_as_stored, table_path
 
 ACCOUNTS, USERS, ASSIGNMENTS = SYNCED_TABLES = ("client_accounts", "portal_users", "user_warehouses")
 LEDGER = "payload_ledger"
 RUN_FAILED = "run_failed"
 
+_KEYS = {ACCOUNTS: "client_id", USERS: "user_id", ASSIGNMENTS: "user_id"}
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -40,110 +44,110 @@ class SyncResult:
         return self.version
 
 
-def open_sync_store(store: TableStore, tables_dir: str) -> TableStore:
-    """Start a store from the three tables in ``tables_dir``, which are neither copied nor changed."""
+def open_sync_store(store: TableStore, tables_dir: str, last_table: str = ASSIGNMENTS) -> TableStore:
+    """Start a store from the tables in ``tables_dir``, which are neither copied nor changed.
+
+    A store that needs only accounts, or accounts and users, ends at that ``last_table``.
+    """
     version = store.latest()
     if ACCOUNTS not in version:
-        draft = version.draft()
-        for name, table in load_as_stored(store.spark, tables_dir, SYNCED_TABLES).items():
-            shape = steps.with_audit_columns(table) if name == ACCOUNTS else table
+        draft, names = version.draft(), SYNCED_TABLES[: SYNCED_TABLES.index(last_table) + 1]
+        for name, table in load_as_stored(store.spark, tables_dir, names).items():
+            shape = with_audit_columns(table) if name == ACCOUNTS else table
             draft.link(name, table_path(tables_dir, name), shape.schema)
         draft.publish()
     return store
 
 
-def accepted_records(payloads: DataFrame) -> DataFrame:
-    """The keyed records of the payloads that the sync would apply."""
-    accepted = judge_payloads(payloads).where(F.isnull("reason"))
-    return steps.with_record_keys(explode_records(accepted, "payload_id"))
-
-
 def log_rejections(payloads: DataFrame, store: TableStore, now: datetime) -> DataFrame:
     """Only validate: append an entry for each payload that the sync must reject, and return the log."""
     return store.publish(append={ERROR_LOG: _rejections(judge_payloads(payloads), now)}).read(ERROR_LOG)
 
 
-def sync_clients(
-    payloads: DataFrame,
-    warehouses: DataFrame,
-    store: TableStore,
-    now: datetime,
-    referring_tables: Sequence[DataFrame] = (),
-    on_step: Callable[[str], None] = lambda table: None,
-) -> SyncResult:
-    """Apply the payloads that the store has not dealt with yet, in ``payload_id`` order.
+@dataclass(frozen=True)
+class ClientSync:
+    """The sync into one store.
 
-    ``now`` is the run's UTC time. New ids lie above every ``client_id`` and ``user_id`` in the synced tables
-    and in ``referring_tables``, so a dangling link never comes to mean a new row. ``on_step`` hears of each
-    table that has been written. A failure is logged and returned, and leaves all three tables as they were.
+    ``warehouses`` is needed if the store has assignments. New ids lie above every ``client_id`` and ``user_id``
+    in the store and in ``referring_tables``, so that a dangling link never comes to mean a new row. With
+    ``small_batches`` a run writes only the rows that it touches, and otherwise whole tables. ``on_step``
+    hears of each table that has been written.
     """
-    before = store.latest()
-    try:
-        return SyncResult(_apply(payloads, warehouses, before, now, referring_tables, on_step))
-    except Exception as error:
-        run = literal_rows(store.spark, [(None,)], "payload_id bigint")
-        entry = error_entries(run, "payload_id", F.lit(RUN_FAILED), F.lit(f"{type(error).__name__}: {error}"), now)
-        return SyncResult(store.publish(append={ERROR_LOG: entry}), error)
-
-
-def _apply(
-    payloads: DataFrame,
-    warehouses: DataFrame,
-    before: Version,
-    now: datetime,
-    referring_tables: Sequence[DataFrame],
-    on_step: Callable[[str], None],
-) -> Version:
-    spark = payloads.sparkSession
-    if LEDGER in before:
-        payloads = payloads.join(before.read(LEDGER), "payload_id", "left_anti")
-    lowest, highest = payloads.agg(F.min("payload_id"), F.max("payload_id")).collect()[0]
-    if lowest is None:
-        return before
-
-    accounts, users, assignments = stored = [before.read(name) for name in SYNCED_TABLES]
-
-    def highest_in_use(column: str) -> int:
-        return highest_id(column, *(table for table in (*stored, *referring_tables) if column in table.columns))
-
-    batch, highest_client, highest_user = concurrently(
-        spark, [partial(_stage, payloads), partial(highest_in_use, "client_id"), partial(highest_in_use, "user_id")]
-    )
-    records = batch.where(F.isnotnull("record_no"))
-    added_accounts, added_users = concurrently(
-        spark,
-        [
-            partial(steps.new_accounts, accounts, records, highest_client),
-            partial(steps.new_users, users, records, highest_user),
-        ],
-    )
-    draft = before.draft()
-
-    def write(name: str, table: DataFrame) -> None:
-        draft.write({name: table})
-        on_step(name)
-
-    def write_accounts_then_users() -> None:
-        write(ACCOUNTS, steps.upsert_accounts(accounts, records, added_accounts, draft.number))
-        write(USERS, steps.upsert_users(users, records, added_users, draft.read(ACCOUNTS), now))
-
-    # The choice of warehouses follows from the history of the records, so it need not wait for the writes.
-    choose = partial(steps.chosen_warehouses, users, accounts, warehouses, records, added_users, highest - lowest)
-    _, _, chosen = concurrently(spark, [write_accounts_then_users, partial(_note_payloads, draft, batch, now), choose])
-    write(ASSIGNMENTS, steps.replace_assignments(assignments, chosen))
-    return draft.publish()
+
+    store: TableStore
+    warehouses: DataFrame | None = None
+    referring_tables: Sequence[DataFrame] = ()
+    small_batches: bool = False
+    on_step: Callable[[str], None] | None = None
+
+    def run(self, payloads: DataFrame, now: datetime) -> SyncResult:
+        """Apply the payloads that the store has not dealt with, in ``payload_id`` order, at UTC time ``now``.
+
+        A payload that turns up after later ones have been synced takes effect in the run that first sees it.
+        A failure is logged and returned, and leaves all tables as they were.
+        """
+        try:
+            return SyncResult(self._apply(payloads, now))
+        except Exception as error:
+            whole_run = literal_rows(self.store.spark, [(None,)], "payload_id bigint")
+            message = F.lit(f"{type(error).__name__}: {error}")
+            entry = error_entries(whole_run, "payload_id", F.lit(RUN_FAILED), message, now)
+            return SyncResult(self.store.publish(append={ERROR_LOG: entry}), error)
+
+    def _apply(self, payloads: DataFrame, now: datetime) -> Version:
+        before = self.store.latest()
+        if LEDGER in before:
+            payloads = payloads.join(before.read(LEDGER), "payload_id", "left_anti")
+        lowest, highest = payloads.agg(F.min("payload_id"), F.max("payload_id")).collect()[0]
+        if lowest is None:
+            return before
+        draft, batch = before.draft(), _stage(payloads)
+        stored = before.read_all(name for name in SYNCED_TABLES if name in before)
+        work_out = partial(self._new_tables, stored, batch, highest - lowest, draft.number, now)
+        tables, _ = concurrently(self.store.spark, [work_out, partial(_note_payloads, draft, batch, now)])
+        concurrently(self.store.spark, (partial(self._write, draft, name, rows) for name, rows in tables.items()))
+        return draft.publish()
+
+    def _new_tables(self, stored: Tables, batch: DataFrame, span: int, run: int, now: datetime) -> Tables:
+        """Each step reads the history of the records and not another step's output, so all run at once."""
+        records = batch.where(F.isnotnull("record_no"))
+        accounts, users, assignments = map(stored.get, SYNCED_TABLES)
+
+        def highest(column: str) -> int:
+            return highest_id(column, *(df for df in (*stored.values(), *self.referring_tables) if column in df.columns))
+
+        steps = {
+            ACCOUNTS: lambda: resolve_accounts(accounts, records, highest("client_id")),
+            USERS: lambda: resolve_users(users, records, highest("user_id")),
+            ASSIGNMENTS: lambda: last_offers(users, accounts, self.warehouses, records, span),
+        }
+        found = dict(zip(stored, concurrently(self.store.spark, (steps[name] for name in stored))))
+        tables = {ACCOUNTS: upsert_accounts(accounts, found[ACCOUNTS], run)}
+        if USERS in stored:
+            tables[USERS] = upsert_users(users, found[USERS], found[ACCOUNTS], now)
+        if ASSIGNMENTS in stored:
+            tables[ASSIGNMENTS] = upsert_assignments(assignments, users, found[USERS], found[ASSIGNMENTS])
+        return tables
+
+    def _write(self, draft: Draft, name: str, rows: DataFrame) -> None:
+        if self.small_batches:
+            draft.patch(name, _KEYS[name], rows.where(TOUCHED).drop(TOUCHED))
+        else:
+            draft.write({name: rows.drop(TOUCHED)})
+        if self.on_step:
+            self.on_step(name)
 
 
 def _stage(payloads: DataFrame) -> DataFrame:
     """Parse once: a row per accepted record, and a row without ``record_no`` for each other payload."""
-    accepted = F.when(F.isnull("reason"), F.col("records"))
-    rows = judge_payloads(payloads).select("payload_id", "reason", F.posexplode_outer(accepted).alias("record_no", "record"))
-    return staged(steps.with_record_keys(rows.select("payload_id", "reason", "record_no", "record.*")))
+    accepted = F.posexplode_outer(F.when(F.isnull("reason"), F.col("records"))).alias("record_no", "record")
+    rows = judge_payloads(payloads).select("payload_id", "reason", accepted)
+    return staged(with_record_keys(rows.select("payload_id", "reason", "record_no", "record.*")))
 
 
 def _note_payloads(draft: Draft, batch: DataFrame, now: datetime) -> None:
     payloads = batch.where(F.zeroifnull("record_no") == 0)
-    ledger = payloads.select("payload_id", F.isnull("reason").alias("applied"))
+    ledger = payloads.select("payload_id", F.isnull("reason").alias("applied")).hint("rebalance")
     draft.write(append={LEDGER: ledger, ERROR_LOG: _rejections(payloads, now)})
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs.sync_steps import stored_account_key
+from orderloom.jobs.payloads import account_key
 from orderloom.operators.components import connected_components, shared_value_edges
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import join_summary
@@ -19,7 +19,7 @@ REPOINTED = {"portal_users": "users_moved", "sales_orders": "orders_moved"}
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     """``(client_id, survivor_id)`` for each account that shares its natural key with one of a lower id."""
     survivor = F.min("client_id").alias("survivor_id")
-    paired = join_summary(accounts, accounts, [stored_account_key()], survivor, how="inner")
+    paired = join_summary(accounts, accounts, [account_key()], survivor, how="inner")
     return paired.where(F.col("client_id") != F.col("survivor_id")).select("client_id", "survivor_id")
 
 
@@ -43,7 +43,7 @@ def account_groups(accounts: DataFrame) -> DataFrame:
     """Each account's ``group_id`` and ``group_size``, linking accounts by natural key or e-mail address."""
     node = F.col("client_id").alias("node")
     # The capitals keep natural keys apart from addresses, which are compared in lower case.
-    keys = accounts.select(node, F.concat(F.lit("KEY "), stored_account_key()).alias("value"))
+    keys = accounts.select(node, F.concat(F.lit("KEY "), account_key()).alias("value"))
     addresses = (
         accounts.select(node, F.explode(F.split(F.lower("email"), ",")).alias("piece"))
         .where(F.col("piece").contains("@"))

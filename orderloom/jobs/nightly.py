@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.fulltext.index import Catalog, FullTextIndex
 from orderloom.functions.dates import local_now
-from orderloom.jobs.client_sync import ACCOUNTS, SYNCED_TABLES, open_sync_store, sync_clients
+from orderloom.jobs.client_sync import ACCOUNTS, SYNCED_TABLES, ClientSync, open_sync_store
 from orderloom.jobs.order_report import EXPORT, ReportRequest, export_orders
 from orderloom.operators.changes import CHANGE_TYPE, SEQ
 from orderloom.operators.frames import union_all
@@ -40,7 +40,7 @@ def refresh(spark: SparkSession, tables_dir: str, payloads: DataFrame, folder: s
             lambda: _account_index(Catalog(spark, f"{folder}/catalog"), before[ACCOUNTS]),
         ],
     )
-    synced = sync_clients(payloads, others["warehouses"], store, now, [others["sales_orders"]]).or_raise()
+    synced = ClientSync(store, others["warehouses"], [others["sales_orders"]]).run(payloads, now).or_raise()
     _, report = concurrently(
         spark,
         [

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import format_date, local_now
+from orderloom.functions.patterns import is_blank
 from orderloom.functions.text import label, search_text, tagged_id
 from orderloom.operators.conform import Field, conform, width_violations
 from orderloom.operators.filters import date_range, optional_equals, optional_search
 from orderloom.operators.ordering import SortKey, is_descending, sort_key
 from orderloom.operators.paging import DEFAULT_PAGE_SIZE, check_page, paginate
-from orderloom.runtime import staged
+from orderloom.runtime import spread, staged
 from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import Tables
 
@@ -84,12 +85,18 @@ class OrderFilter:
     date_to: date | None = None
     search: str | None = None
 
+    @property
+    def has_range(self) -> bool:
+        return self.date_from is not None and self.date_to is not None
+
+    def simplified(self) -> "OrderFilter":
+        """The filter without the parameters that have no effect, so that equivalent filters are equal."""
+        dates = (self.date_from, self.date_to) if self.has_range else (None, None)
+        return OrderFilter(self.company_id or 0, *dates, None if is_blank(self.search) else self.search.lower())
+
     def condition(self, now: datetime) -> Column:
         """The filter as a predicate over ``labelled_orders``, at the UTC time ``now``."""
-        if self.date_from is not None and self.date_to is not None:
-            in_time = date_range("order_ts", self.date_from, self.date_to)
-        else:
-            in_time = is_open(now)
+        in_time = date_range("order_ts", self.date_from, self.date_to) if self.has_range else is_open(now)
         in_company = optional_equals("company_id", self.company_id)
         return in_company & in_time & optional_search("search_text", self.search, is_lower_case=True)
 
@@ -145,9 +152,11 @@ def with_parties(orders: DataFrame, tables: Tables) -> DataFrame:
 
     Every table is joined on its unique key, so Spark can split the orders of a very large account.
     """
-    accounts = tables["client_accounts"].join(tables["companies"], "company_id")
+    account_company = F.col("company_id").alias("account_company")
+    accounts = tables["client_accounts"].select("client_id", "card_code", "card_name", account_company)
     return (
-        orders.join(accounts.select("client_id", "card_code", "card_name", "prefix"), "client_id")
+        orders.join(accounts, "client_id")
+        .join(tables["companies"].select(account_company, "prefix"), "account_company")
         .join(tables["portal_users"].select("user_id", F.col("name").alias("created_by")), "user_id")
         .join(tables["client_addresses"].select("address_id", "address", "project"), "address_id")
     )
@@ -158,7 +167,7 @@ def labelled_orders(tables: Tables) -> DataFrame:
 
     Deliveries are counted before the join, so an order stays one row however many it has.
     """
-    orders = tables["sales_orders"].join(delivery_counts(tables["deliveries"]), "order_id")
+    orders = spread(tables["sales_orders"], "order_id").join(delivery_counts(tables["deliveries"]), "order_id")
     warehouses = tables["warehouses"].select("warehouse_id", "warehouse_code")
     project = F.coalesce("project", F.lit("Default"))
     labels = {
@@ -200,26 +209,29 @@ def list_orders(
     columns: Sequence[str] = REPORT_COLUMNS,
 ) -> DataFrame:
     """Answer one call of the report at the UTC time ``now``: ``row_no``, ``columns`` and the page totals."""
-    return answer_request(labelled_orders(tables), now, request, columns)
+    return _page(labelled_orders(tables), now, request, columns, costly=True)
 
 
 def prepare_report(tables: Tables, store: TableStore) -> DataFrame:
     """Store the labelled orders, so that ``answer_request`` can serve any number of calls without a join.
 
-    The files are clustered by day, which lets a call with a date range skip most of them.
+    Each file is sorted by time, which lets a call with a date range skip most of its pages.
     """
-    orders = labelled_orders(tables).repartitionByRange("order_day", "order_id").sortWithinPartitions("order_day")
-    return store.publish({PREPARED: orders}).read(PREPARED)
+    return store.publish({PREPARED: labelled_orders(tables).sortWithinPartitions("order_ts")}).read(PREPARED)
 
 
 def answer_request(
-    labelled: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str] = REPORT_COLUMNS
+    prepared: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str] = REPORT_COLUMNS
 ) -> DataFrame:
-    """Like ``list_orders``, from the result of ``labelled_orders`` or ``prepare_report``."""
+    """Like ``list_orders``, from the table that ``prepare_report`` stored."""
+    return _page(prepared, now, request, columns, costly=False)
+
+
+def _page(labelled: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str], costly: bool) -> DataFrame:
     needed = dict.fromkeys([*columns, "order_id", request.sort_column or "order_id"])
     orders = labelled.where(request.condition(now)).select(*needed)
     order = report_order(orders, request)
-    page = paginate(orders, order, request.page, request.page_size, request.skip_pagination)
+    page = paginate(orders, order, request.page, request.page_size, request.skip_pagination, costly)
     return page.select("row_no", *columns, *TOTAL_HEADERS)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import match_key
+from orderloom.functions.columns import ColumnOrName, as_column
+from orderloom.functions.text import label, match_key
 from orderloom.operators.conform import Field
 from orderloom.operators.frames import computed_once
 from orderloom.runtime import checkpointed, spread
@@ -40,9 +41,50 @@ REJECTION_MESSAGES = {
 RECORDS, QUARANTINE = "payload_records", "payload_quarantine"
 
 
-def account_key(company_id: Column, card_code: Column) -> Column:
+def account_key(company_id: ColumnOrName = "company_id", card_code: ColumnOrName = "card_code") -> Column:
     """An account's natural key as one value, which is null if either part is."""
-    return F.concat(company_id.cast("string"), F.lit(":"), match_key(card_code))
+    return F.concat(as_column(company_id).cast("string"), F.lit(":"), match_key(card_code))
+
+
+def user_key(username: ColumnOrName = "username") -> Column:
+    """A user's natural key, which holds across all companies."""
+    return match_key(username)
+
+
+def with_record_keys(records: DataFrame) -> DataFrame:
+    """Add ``account_key``, ``user_key``, ``card_key`` and ``warehouse_key`` in their compared form.
+
+    A key with a null equals nothing, so such a record gets a key of its own. Its capitals set it apart
+    from all real keys.
+    """
+    alone = label("RECORD ", F.col("payload_id"), "/", F.col("record_no"))
+    return records.withColumns(
+        {
+            "account_key": F.coalesce(account_key(), alone),
+            "user_key": F.coalesce(user_key(), alone),
+            "card_key": match_key("card_code"),
+            "warehouse_key": match_key("warehouse_code"),
+        }
+    )
+
+
+def names_account() -> Column:
+    """Whether the account key of a keyed record is free of nulls."""
+    return F.isnotnull("company_id") & F.isnotnull("card_key")
+
+
+def with_key_lists(parsed: DataFrame) -> DataFrame:
+    """Add ``account_keys`` and ``user_keys`` to parsed payloads: the key of each record, or null."""
+    return computed_once(
+        parsed,
+        account_keys=F.transform("records", lambda record: account_key(record["company_id"], record["card_code"])),
+        user_keys=F.transform("records", lambda record: user_key(record["username"])),
+    )
+
+
+def has_repeat(keys: str) -> Column:
+    """Whether an array holds a key twice. Nulls do not count."""
+    return F.size(F.array_distinct(F.array_compact(keys))) < F.size(F.array_compact(keys))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -51,8 +93,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def sound_records(payloads: DataFrame) -> DataFrame:
-    """The records of all payloads that are not malformed."""
-    return explode_records(parse_payloads(payloads), "payload_id")
+    """The keyed records of all payloads that are not malformed."""
+    return with_record_keys(explode_records(parse_payloads(payloads), "payload_id"))
 
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:
@@ -60,17 +102,13 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
     A payload that names a key twice does not say which record should win, so it is rejected too.
     """
+    repeat = F.when(has_repeat("account_keys"), REPEATED_ACCOUNT).when(has_repeat("user_keys"), REPEATED_USER)
+    return computed_once(with_key_lists(parse_payloads(payloads)), reason=F.coalesce("fault", repeat))
 
-    def repeats(keys: str) -> Column:
-        return F.size(F.array_distinct(keys)) < F.size(keys)
 
-    keyed = computed_once(
-        parse_payloads(payloads),
-        _accounts=F.array_compact(F.transform("records", lambda r: account_key(r["company_id"], r["card_code"]))),
-        _users=F.array_compact(F.transform("records", lambda r: match_key(r["username"]))),
-    )
-    repeat = F.when(repeats("_accounts"), REPEATED_ACCOUNT).when(repeats("_users"), REPEATED_USER)
-    return computed_once(keyed, reason=F.coalesce("fault", repeat)).drop("_accounts", "_users")
+def accepted_records(payloads: DataFrame) -> DataFrame:
+    """The keyed records of the payloads that the sync would apply."""
+    return with_record_keys(explode_records(judge_payloads(payloads).where(F.isnull("reason")), "payload_id"))
 
 
 def rejection_message() -> Column:

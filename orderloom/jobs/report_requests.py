@@ -2,12 +2,13 @@
 
 The report's joins run once. Each call is a set of parameters that becomes a predicate with a precompiled
 pattern, and one scan of the orders evaluates the predicates of many calls. The calls are fetched a batch at
-a time, so neither the application nor the generated code grows with their number.
+a time, so that neither the application nor the generated code grows with their number.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -16,35 +17,36 @@ from orderloom.jobs.order_report import (
     FILTER_COLUMNS,
     REPORT_COLUMNS,
     SORTABLE,
+    TOTAL_HEADERS,
     OrderFilter,
     ReportRequest,
     labelled_orders,
 )
-from orderloom.operators.frames import computed_once, literal_rows, union_all
+from orderloom.operators.frames import literal_rows, union_all
 from orderloom.operators.ordering import SortKey, is_descending, number_rows, sort_key, with_sort_columns
 from orderloom.operators.paging import TOP_K_ROWS, page_count
-from orderloom.runtime import checkpointed, spread
+from orderloom.runtime import checkpointed
 from orderloom.sources.tables import Tables
 
 REPORT_TARGET = "orders"
 CALLS_PER_SCAN = 48
 
-_LAST_PLACE = 2**63 - 1
-
-# Every call's order fits one layout: a call fills the key that suits its column and direction, and leaves
+# Every list's order fits one layout: a list fills the key that suits its column and direction, and leaves
 # the others null.
+_COMMON_KEYS = {"text_up": "string", "text_down": "string", "number_up": "bigint"}
 _COMMON_ORDER = (
     SortKey("text_up"),
     SortKey("text_down", descending=True),
     SortKey("number_up"),
     SortKey("order_id", descending=True),
 )
+_LOWEST_NUMBER = -(2**63)
 
 
 def request_totals(tables: Tables, requests: DataFrame, now: datetime) -> DataFrame:
     """For each call, whether it is ``refused`` and otherwise its ``total_items`` and ``total_pages``."""
-    calls = _calls(requests, accepted=_has_valid_paging())
-    totals = _totals(labelled_orders(_with_spread_orders(tables)), calls, now)
+    orders = checkpointed(labelled_orders(tables).select(*FILTER_COLUMNS))
+    totals = _with_totals(_calls(requests, accepted=_has_valid_paging()), orders, now)
     return totals.select("request_id", "refused", "total_items", "total_pages")
 
 
@@ -53,31 +55,24 @@ def request_pages(tables: Tables, requests: DataFrame, now: datetime) -> DataFra
 
     A call that is ``refused``, or whose page is ``empty``, gets one row with that status and no order.
     """
+    orders = checkpointed(labelled_orders(tables))
     known_column = F.isnull("order_by") | F.lower("order_by").isin(list(SORTABLE))
-    calls = _calls(requests, accepted=_has_valid_paging() & known_column)
-    orders = labelled_orders(_with_spread_orders(tables))
-    orders = checkpointed(orders.select("order_id", "order_day", *FILTER_COLUMNS, *REPORT_COLUMNS))
-    no_places = literal_rows(requests.sparkSession, [], "request_id bigint, row_no bigint, order_id bigint")
-    places = union_all([no_places, *(_places(orders, batch, now) for batch in _batches(calls, _as_request))])
-    rows = places.join(orders.select("order_id", *REPORT_COLUMNS), "order_id")
-    status = F.when(F.col("refused"), "refused").when(F.isnull("row_no"), "empty").otherwise("listed")
-    totals = checkpointed(_totals(orders, calls, now))
-    first_place = F.when(F.col("skip_pagination"), 1).otherwise((F.col("page") - 1) * F.col("items_per_page") + 1)
-    without_rows = totals.where(F.col("refused") | (F.col("total_items") < first_place))
-    return union_all([rows.join(totals, "request_id"), without_rows]).select(
-        "request_id",
-        status.alias("status"),
-        "row_no",
-        *REPORT_COLUMNS,
-        "total_pages",
-        "page",
-        "items_per_page",
-        "total_items",
-    )
-
-
-def _with_spread_orders(tables: Tables) -> Tables:
-    return {**tables, "sales_orders": spread(tables["sales_orders"], "order_id")}
+    unpaged, size = F.col("skip_pagination"), F.col("items_per_page")
+    bounds = {
+        "first": F.when(unpaged, 1).otherwise((F.col("page") - 1) * size + 1),
+        "last": F.least("total_items", F.when(unpaged, None).otherwise(F.col("page") * size)),
+    }
+    status = F.when(F.col("refused"), "refused").when(F.col("first") > F.col("last"), "empty").otherwise("listed")
+    calls = _with_totals(_calls(requests, accepted=_has_valid_paging() & known_column), orders, now)
+    calls = checkpointed(calls.withColumns(bounds).withColumn("status", status))
+    has_rows = F.col("status") == "listed"
+    places = [literal_rows(requests.sparkSession, [], "request_id bigint, row_no bigint, order_id bigint")]
+    for is_deep in (False, True):
+        for batch in _batches(calls.where(has_rows & ((F.col("last") > TOP_K_ROWS) == is_deep))):
+            places.append(_places(orders, batch, now, is_deep))
+    rows = union_all(places).join(orders.select("order_id", *REPORT_COLUMNS), "order_id").join(calls, "request_id")
+    answers = union_all([rows, calls.where(~has_rows)])
+    return answers.select("request_id", "status", "row_no", *REPORT_COLUMNS, *TOTAL_HEADERS)
 
 
 def _has_valid_paging() -> Column:
@@ -90,114 +85,87 @@ def _calls(requests: DataFrame, accepted: Column) -> DataFrame:
     return calls.withColumn("refused", ~accepted.eqNullSafe(True))
 
 
-def _as_filter(call: Row) -> OrderFilter:
-    return OrderFilter(call.company_id, call.date_from, call.date_to, call.search)
+def _batches(calls: DataFrame) -> Iterator[tuple[Row, ...]]:
+    return batched(calls.toLocalIterator(), CALLS_PER_SCAN)
 
 
-def _as_request(call: Row) -> ReportRequest:
-    return ReportRequest(
-        **vars(_as_filter(call)),
-        page_size=call.items_per_page,
-        page=call.page,
-        order_by=call.order_by,
-        direction=call.direction,
-        skip_pagination=bool(call.skip_pagination),
-    )
+def _filter_of(call: Row) -> OrderFilter:
+    return OrderFilter(call.company_id, call.date_from, call.date_to, call.search).simplified()
 
 
-def _batches(calls: DataFrame, read: Callable[[Row], OrderFilter]) -> Iterator[dict]:
-    accepted = calls.where(~F.col("refused")).toLocalIterator()
-    while batch := {call.request_id: read(call) for call in islice(accepted, CALLS_PER_SCAN)}:
-        yield batch
+def _list_of(call: Row) -> ReportRequest:
+    """The sorted list of which a call wants a page. Calls that want the same list give equal results."""
+    unsorted = ReportRequest(**vars(_filter_of(call)))
+    if call.order_by is None:
+        return unsorted
+    return replace(unsorted, order_by=SORTABLE[call.order_by.lower()], direction=call.direction.upper())
 
 
-def _totals(orders: DataFrame, calls: DataFrame, now: datetime) -> DataFrame:
-    orders = orders.select(*FILTER_COLUMNS)
+def _with_totals(calls: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:
     counts = [literal_rows(calls.sparkSession, [], "request_id bigint, total_items bigint")]
-    for number, batch in enumerate(_batches(calls, _as_filter)):
-        if number == 0 and len(batch) == CALLS_PER_SCAN:
-            orders = checkpointed(orders)
-        counts.append(_count_matches(orders, batch, now))
-    totals = calls.join(union_all(counts), "request_id", "left")
-    return totals.withColumn("total_pages", F.when(~F.col("refused"), page_count("total_items", "items_per_page")))
+    counts += (_count_matches(orders, batch, now) for batch in _batches(calls.where(~F.col("refused"))))
+    pages = F.when(~F.col("refused"), page_count("total_items", "items_per_page"))
+    return calls.join(union_all(counts), "request_id", "left").withColumn("total_pages", pages)
 
 
-def _count_matches(orders: DataFrame, batch: Mapping[int, OrderFilter], now: datetime) -> DataFrame:
-    names = {wanted: f"count_{place}" for place, wanted in enumerate(dict.fromkeys(batch.values()))}
+def _count_matches(orders: DataFrame, batch: Sequence[Row], now: datetime) -> DataFrame:
+    names = {wanted: f"count_{number}" for number, wanted in enumerate(dict.fromkeys(map(_filter_of, batch)))}
     counts = orders.agg(*(F.count_if(wanted.condition(now)).alias(name) for wanted, name in names.items()))
     answers = (
-        F.struct(_long(request_id).alias("request_id"), F.col(names[wanted]).alias("total_items"))
-        for request_id, wanted in batch.items()
+        F.struct(F.lit(call.request_id).cast("bigint"), F.col(names[_filter_of(call)]).alias("count")) for call in batch
     )
-    return counts.select(F.inline(F.array(*answers)))
+    return counts.select(F.inline(F.array(*answers)).alias("request_id", "total_items"))
 
 
-def _places(orders: DataFrame, batch: Mapping[int, ReportRequest], now: datetime) -> DataFrame:
+def _places(orders: DataFrame, batch: Sequence[Row], now: datetime, is_deep: bool) -> DataFrame:
     """``(request_id, row_no, order_id)`` for the orders on each call's page."""
-    near = {key: request for key, request in batch.items() if _page_bounds(request)[1] <= TOP_K_ROWS}
-    far = {key: request for key, request in batch.items() if key not in near}
-    ranked = []
-    if near:
-        deepest = max(_page_bounds(request)[1] for request in near.values())
-        ranked.append(_rank_first(_matches(orders, near, now), deepest))
-    if far:
-        ranked.append(_rank_all(_matches(orders, far, now)))
-    bounds = [(key, *_page_bounds(request)) for key, request in batch.items()]
-    pages = literal_rows(orders.sparkSession, bounds, "request_id bigint, first bigint, last bigint")
-    return (
-        union_all(ranked)
-        .join(pages, "request_id")
-        .where(F.col("row_no").between(F.col("first"), F.col("last")))
-        .select("request_id", "row_no", "order_id")
+    lists = {wanted: number for number, wanted in enumerate(dict.fromkeys(map(_list_of, batch)))}
+    members = _members(orders, lists, now)
+    ranked = _rank_all(members) if is_deep else _rank_first(members, max(call.last for call in batch))
+    pages = literal_rows(
+        orders.sparkSession,
+        [(call.request_id, lists[_list_of(call)], call.first, call.last) for call in batch],
+        "request_id bigint, list_no int, first bigint, last bigint",
     )
-
-
-def _page_bounds(request: ReportRequest) -> tuple[int, int]:
-    if request.skip_pagination:
-        return 1, _LAST_PLACE
-    return (request.page - 1) * request.page_size + 1, request.page * request.page_size
-
-
-def _matches(orders: DataFrame, batch: Mapping[int, ReportRequest], now: datetime) -> DataFrame:
-    """One narrow row for each call and order that it lists, with the keys of ``_COMMON_ORDER``."""
-    passed = (F.when(request.condition(now), _long(key)) for key, request in batch.items())
-    keys = {"text_up": F.lit(None).cast("string"), "text_down": F.lit(None).cast("string"), "number_up": _long(None)}
-    for key, request in batch.items():
-        if request.sort_column is not None:
-            name, value = _common_key(orders, request)
-            keys[name] = F.when(F.col("request_id") == key, value).otherwise(keys[name])
+    on_page = F.col("row_no").between(F.col("first"), F.col("last"))
+    return ranked.join(pages, "list_no").where(on_page).select("request_id", "row_no", "order_id")
+
+
+def _members(orders: DataFrame, lists: Mapping[ReportRequest, int], now: datetime) -> DataFrame:
+    """One narrow row for each list and order in it, with the keys of ``_COMMON_ORDER``."""
+    keys = {name: F.lit(None).cast(kind) for name, kind in _COMMON_KEYS.items()}
+    for wanted, number in lists.items():
+        if wanted.sort_column is not None:
+            name, value = _common_key(orders, wanted)
+            keys[name] = F.when(F.col("list_no") == number, value).otherwise(keys[name])
+    memberships = F.array(*(F.when(wanted.condition(now), number) for wanted, number in lists.items()))
     return (
-        computed_once(orders, _passed=F.array(*passed))
-        .withColumn("request_id", F.explode("_passed"))
-        .where(F.col("request_id").isNotNull())
-        .select("request_id", "order_id", *(value.alias(name) for name, value in keys.items()))
+        orders.withColumn("list_no", F.explode(memberships))
+        .where(F.isnotnull("list_no"))
+        .select("list_no", "order_id", *(value.alias(name) for name, value in keys.items()))
     )
 
 
-def _common_key(orders: DataFrame, request: ReportRequest) -> tuple[str, Column]:
-    descending = is_descending(request.direction)
+def _common_key(orders: DataFrame, wanted: ReportRequest) -> tuple[str, Column]:
+    descending = is_descending(wanted.direction)
     numbers = {"order_day": F.unix_date("order_day"), "delivery_count": F.col("delivery_count")}
-    if request.sort_column in numbers:
+    if wanted.sort_column in numbers:
         # A missing date is the lowest value, and flipping the bits of a number reverses its order.
-        value = F.coalesce(numbers[request.sort_column], _long(-_LAST_PLACE))
+        value = F.coalesce(numbers[wanted.sort_column], F.lit(_LOWEST_NUMBER))
         return "number_up", F.bitwise_not(value) if descending else value
-    return "text_down" if descending else "text_up", sort_key(orders, request.sort_column).value
+    return "text_down" if descending else "text_up", sort_key(orders, wanted.sort_column).value
 
 
-def _rank_first(matches: DataFrame, places: int) -> DataFrame:
-    """Each call's first places. Spark applies the limit in every task, before it gathers a call's rows."""
-    keyed, ordering = with_sort_columns(matches, _COMMON_ORDER)
-    row_no = F.row_number().over(Window.partitionBy("request_id").orderBy(*ordering))
+def _rank_first(members: DataFrame, places: int) -> DataFrame:
+    """Each list's first places. Spark applies the limit in every task, before it gathers a list's rows."""
+    keyed, ordering = with_sort_columns(members, _COMMON_ORDER)
+    row_no = F.row_number().over(Window.partitionBy("list_no").orderBy(*ordering))
     return keyed.withColumn("row_no", row_no).where(F.col("row_no") <= places)
 
 
-def _rank_all(matches: DataFrame) -> DataFrame:
-    """All places of each call, from one distributed sort in which the calls' lists follow one another."""
-    numbered = number_rows(matches, [SortKey("request_id"), *_COMMON_ORDER]).rows
-    # One row per call of the batch, so at most CALLS_PER_SCAN rows are broadcast.
-    starts = F.broadcast(numbered.groupBy("request_id").agg(F.min("row_no").alias("start")))
-    return numbered.join(starts, "request_id").withColumn("row_no", F.col("row_no") - F.col("start") + 1)
-
-
-def _long(number: int | None) -> Column:
-    return F.lit(number).cast("bigint")
+def _rank_all(members: DataFrame) -> DataFrame:
+    """All places of each list, from one distributed sort in which the lists follow one another."""
+    numbered = number_rows(members, [SortKey("list_no"), *_COMMON_ORDER]).rows
+    # One row per list of the batch, so at most CALLS_PER_SCAN rows are broadcast.
+    starts = F.broadcast(numbered.groupBy("list_no").agg(F.min("row_no").alias("start")))
+    return numbered.join(starts, "list_no").withColumn("row_no", F.col("row_no") - F.col("start") + 1)

@@ -26,19 +26,25 @@ def publish_merge(
     logged: Sequence[str],
     with_outcome: bool = False,
     errors: DataFrame | None = None,
+    strict: bool = False,
 ) -> Version:
     """Publish the merged table, the run's change log and the source rows set aside, all together.
 
     The log has the ``keys`` and the new ``logged`` values of each touched row. It is computed from those
-    columns alone, which costs less than keeping a copy of the wide join for it.
+    columns alone, which costs less than keeping a copy of the wide join for it. A ``strict`` merge is refused
+    as a whole if any source row would be set aside.
     """
-    tables = {name: result.table(with_outcome), CHANGE_LOG: result.changes(keys, logged), QUARANTINE: result.set_aside}
-    return store.publish(tables, None if errors is None else {ERROR_LOG: errors})
+    log = result.changes(keys, logged)
+    tables = {name: result.table(with_outcome), CHANGE_LOG: log, QUARANTINE: result.set_aside}
+    draft = store.latest().draft().write(tables, append=None if errors is None else {ERROR_LOG: errors})
+    if strict and (set_aside := draft.tables[QUARANTINE].rows):
+        raise ValueError(f"{set_aside} source rows cannot be merged, so nothing was")
+    return draft.publish(has_changes=draft.tables[CHANGE_LOG].rows > 0)
 
 
 def has_changes(merged: Version) -> bool:
     """Whether a published merge touched any row, even if only to set the values it had."""
-    return merged.tables[CHANGE_LOG].rows > 0
+    return merged.state["has_changes"]
 
 
 def change_feed(merged: Version) -> DataFrame:

@@ -4,14 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import union_all
 from orderloom.operators.joins import splittable
 from orderloom.runtime import checkpointed
 
-# A graph that has shrunk to this many edges, 16 bytes each, is finished by one task.
+# What is left of a contracted graph is finished by one task once it is down to this many 16-byte edges.
 EDGES_PER_TASK = 1_000_000
 
 
@@ -28,29 +27,31 @@ def shared_value_edges(values: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the whole-number nodes of the edges ``(a, b)``.
 
-    ``component`` is one of the nodes in it. In each pass every node joins the neighbour, or itself, that
-    comes first in a hashed order, which shrinks the graph by a constant share whatever its shape. So the
-    passes are logarithmic in number even for one long chain (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    ``component`` is one of the nodes in it. In each pass every node joins the first among itself and its
+    neighbours, and the graph is contracted. The first pass goes by id, which does away with the stars that
+    ``shared_value_edges`` makes. Later ones go by a hash, which shrinks a graph of any shape by a constant
+    share, so even one long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     edges = checkpointed(edges)
     passes = []
-    while edges.count() > EDGES_PER_TASK:
-        passes.append(checkpointed(_leaders(edges, seed=len(passes))))
+    while not passes or edges.count() > EDGES_PER_TASK:
+        passes.append(checkpointed(_leaders(edges, pass_no=len(passes))))
         edges = checkpointed(_contract(edges, passes[-1]))
-    components = checkpointed(_finish(edges))
+    components = _finish(edges)
     for leaders in reversed(passes):
-        merged = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        merged = leaders.join(splittable(components.withColumnRenamed("node", "leader")), "leader", "left")
         components = checkpointed(merged.select("node", F.coalesce("component", "leader").alias("component")))
     return components
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("leader"))
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(F.lit(pass_no), node) if pass_no else F.col(node)
+        return F.struct(rank.alias("rank"), F.col(node).alias("leader"))
 
     best = F.least(ranked("a"), ranked("b")).alias("best")
-    ends = union_all(edges.select(F.col(end).alias("node"), best) for end in ("a", "b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best)
     return ends.groupBy("node").agg(F.min_by("best.leader", "best.rank").alias("leader"))
 
 

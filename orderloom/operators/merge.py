@@ -14,7 +14,7 @@ from orderloom.runtime import staged
 Assignments = Sequence[str] | Mapping[str, Column]
 """Target columns and their new values. A plain name takes the source column of the same name."""
 
-OUTCOME = "_outcome"
+OUTCOME, TOUCHED = "_outcome", "_touched"
 KEPT, UPDATED, INSERTED, DELETED, CONFLICT = "kept", "updated", "inserted", "deleted", "conflict"
 
 

@@ -71,14 +71,19 @@ def with_sort_columns(df: DataFrame, order: Sequence[SortKey]) -> tuple[DataFram
     return df.withColumns(computed), ordering
 
 
-def number_rows(df: DataFrame, order: Sequence[SortKey]) -> Numbered:
+def number_rows(df: DataFrame, order: Sequence[SortKey], costly: bool = False) -> Numbered:
     """Sort and number all rows without bringing them into one partition.
 
     The rows are range-partitioned, sorted and checkpointed, which fixes their places even if an executor
     is lost. A row's number is its place in its partition plus the sizes of the partitions before it.
     Rows that tie on every key get neighbouring numbers.
+
+    Spark samples the rows in a pass of its own to choose the ranges. With ``costly``, the rows and their
+    keys are computed once and checkpointed for both passes.
     """
     keyed, ordering = with_sort_columns(df, order)
+    if costly:
+        keyed = checkpointed(keyed)
     placed = checkpointed(
         # The input partition is the last range key, so that a mass of equal rows is split up as well.
         keyed.withColumn("_origin", F.spark_partition_id())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, as_column
 from orderloom.operators.ordering import Numbered, SortKey, number_rows, with_sort_columns
+from orderloom.runtime import checkpointed
 
 DEFAULT_PAGE_SIZE = 16
 
@@ -37,15 +38,21 @@ def paginate(
     page: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
     skip: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """One page of the sorted rows, or all of them with ``skip``. A page past the end is empty.
 
     The result has ``row_no``, the columns of ``df``, then ``total_pages``, ``page``, ``items_per_page`` and
     ``total_items``. ``order`` should end in a unique key, so that no row appears on two pages.
+
+    It takes two passes over ``df``. A ``costly`` input, such as a join of large tables, is computed once and
+    checkpointed for them.
     """
     check_page(page, page_size)
     if skip or page * page_size > TOP_K_ROWS:
-        return page_of(number_rows(df, order), page, page_size, skip)
+        return page_of(number_rows(df, order, costly), page, page_size, skip)
+    if costly:
+        df = checkpointed(df)
     offset = (page - 1) * page_size
     keyed, ordering = with_sort_columns(df, order)
     # A top-k ends in one sorted partition, in which the increasing id counts from 0.

@@ -15,6 +15,9 @@ CHECKSUM_MODULUS = 1_000_000_007
 # A sketch of this size places a cut to within about 0.04% of the rows.
 _SKETCH_SIZE = 8192
 
+# One task merges the sketches of all partitions, so a larger input is read in this many partitions.
+MAX_SKETCHES = 10_000
+
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each table and column: its ``ordinal``, ``row_count``, ``null_count`` and exact ``distinct_count``.
@@ -136,7 +139,9 @@ def key_cuts(table: DataFrame, key: str, parts: int) -> DataFrame:
     if parts < 2:
         raise ValueError("A split needs at least two parts")
     value = as_column(key).cast("bigint")
-    sketched = table.agg(F.kll_sketch_agg_bigint(value, _SKETCH_SIZE).alias("sketch"), F.count(value).alias("key_rows"))
+    sketched = table.coalesce(MAX_SKETCHES).agg(
+        F.kll_sketch_agg_bigint(value, _SKETCH_SIZE).alias("sketch"), F.count(value).alias("key_rows")
+    )
     cuts = F.kll_sketch_get_quantile_bigint("sketch", F.lit([number / parts for number in range(1, parts)]))
     placed = sketched.select(F.posexplode(F.when(F.col("key_rows") > 0, cuts)).alias("place", "cut_value"), "key_rows")
     return placed.select((F.col("place") + 1).alias("cut_no"), "cut_value", "key_rows")

@@ -127,8 +127,8 @@ def fulltext_combined_search_page(spark: SparkSession, data_dir: str) -> DataFra
         none_of=[Search("search_text", "pago a crédito")],
     )
     shown = ["client_id", "card_code", "card_name"]
-    found = checkpointed(load_table(spark, data_dir, ACCOUNTS).join(keys, "client_id", "left_semi").select(*shown))
-    page = paginate(found, [SortKey(F.lower("card_name")), SortKey("client_id", descending=True)])
+    found = load_table(spark, data_dir, ACCOUNTS).join(keys, "client_id", "left_semi").select(*shown)
+    page = paginate(found, [SortKey(F.lower("card_name")), SortKey("client_id", descending=True)], costly=True)
     return page.select("row_no", *shown, "total_items", "total_pages")
 
 
@@ -156,7 +156,7 @@ def fulltext_client_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fulltext_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that three searches find in an index of the order report's search text."""
     tables = report_tables(spark, data_dir)
-    orders = labelled_orders({**tables, "sales_orders": spread(tables["sales_orders"], "order_id")})
+    orders = labelled_orders(tables)
     index = new_catalog(spark).create_index("orders", orders, "order_id", ["search_text"], check_key=False)
     found = occurrences(index, [Search("search_text", text) for text in ("tña d10", "06/2025 OC", "zurvorlum")])
     return found.join(tables["sales_orders"], "order_id").select("search", "order_id", "order_number")

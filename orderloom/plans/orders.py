@@ -48,7 +48,7 @@ def order_listing_deep_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle page of a hundred open orders, sorted by client from Z to A."""
     request = ReportRequest(page_size=100, order_by="Cliente", direction="DESC")
     orders = report.listed_orders(report_tables(spark, data_dir), CLOCK).select("order_id", "client_label")
-    numbered = number_rows(orders, report.report_order(orders, request))
+    numbered = number_rows(orders, report.report_order(orders, request), costly=True)
     middle = max(numbered.total - 1, 0) // (2 * request.page_size) + 1
     page = page_of(numbered, middle, request.page_size)
     return page.select("row_no", "order_id", "client_label", "page", "total_pages", "total_items")

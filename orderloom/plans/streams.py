@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs.client_sync import ACCOUNTS, open_sync_store
+from orderloom.jobs.client_sync import ACCOUNTS
 from orderloom.plans.common import CLOCK, account_index, index_entries, new_store
 from orderloom.plans.orders import report_tables
-from orderloom.plans.sync import with_old_id
+from orderloom.plans.sync import new_sync, with_old_id
 from orderloom.sources.tables import ACCOUNT_TEXTS, load_table, table_path
-from orderloom.sources.tracked import TrackedTables
-from orderloom.streaming.accounts import ALERTS, mirror_table, raise_alerts, track_index
+from orderloom.streaming.accounts import ALERTS, mirror_table, open_copy, raise_alerts, track_index
 from orderloom.streaming.inbox import backfill
 from orderloom.streaming.open_orders import open_orders, track_open_orders
 from orderloom.streaming.payloads import HOURLY_COUNTS, sync_continuously, take_in_payloads
@@ -23,12 +22,11 @@ def stream_fulltext_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the accounts' texts after it has followed the stream of edits."""
-    copy = TrackedTables(new_store(spark, "account-copy"), "client_id")
     schema = load_table(spark, data_dir, ACCOUNTS).select("client_id", *ACCOUNT_TEXTS).schema
-    copy.start_from(ACCOUNTS, table_path(data_dir, ACCOUNTS), schema)
+    store = open_copy(new_store(spark, "account-copy"), ACCOUNTS, table_path(data_dir, ACCOUNTS), schema)
     edits = load_table(spark, data_dir, "account_edits")
-    backfill(edits, "captured_at", lambda stream: mirror_table(stream, copy, ACCOUNTS, ACCOUNT_TEXTS))
-    return copy.read(ACCOUNTS)
+    backfill(edits, "captured_at", lambda stream: mirror_table(stream, store, ACCOUNTS, "client_id"))
+    return store.latest().read(ACCOUNTS)
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +39,9 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_client_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the continuous client sync, each with the payload that last touched it."""
-    store, warehouses = open_sync_store(new_store(spark, "sync"), data_dir), load_table(spark, data_dir, "warehouses")
-    payloads = load_table(spark, data_dir, "sync_payloads")
-    backfill(payloads, "payload_id", lambda stream: sync_continuously(stream, warehouses, store, lambda: CLOCK))
-    return with_old_id(store.latest(), ACCOUNTS, "client_id").select(
+    sync, payloads = new_sync(spark, data_dir), load_table(spark, data_dir, "sync_payloads")
+    backfill(payloads, "payload_id", lambda stream: sync_continuously(stream, sync, lambda: CLOCK))
+    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(
         "old_client_id", "company_id", "card_code", "card_name", "price_list", "seller_id", "last_payload_id"
     )
 

@@ -1,14 +1,17 @@
 """Runs of the client sync and of the payload checks."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.jobs import client_sync as job
-from orderloom.jobs import sync_steps as steps
+from orderloom.jobs import sync_assignments
 from orderloom.jobs.call_outcomes import call_outcomes
-from orderloom.jobs.client_sync import ACCOUNTS, ASSIGNMENTS, LEDGER, USERS
+from orderloom.jobs.client_sync import ACCOUNTS, ASSIGNMENTS, LEDGER, USERS, ClientSync, log_rejections, open_sync_store
 from orderloom.jobs.nightly import refresh
-from orderloom.jobs.payloads import RECORD_FIELDS, RECORDS, sound_records, stage_payloads
+from orderloom.jobs.payloads import RECORD_FIELDS, RECORDS, accepted_records, sound_records, stage_payloads
+from orderloom.jobs.sync_accounts import ACCOUNT_VALUES, preview_accounts
+from orderloom.jobs.sync_users import NEW_USER_DEFAULTS
 from orderloom.jobs.table_changes import publish_merge
 from orderloom.operators.frames import union_all
 from orderloom.plans.common import CLOCK, new_store, store_over
@@ -20,7 +23,7 @@ from orderloom.sources.tables import load_table, load_tables
 
 def client_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the whole backlog, and show each user with their account's name and their warehouse."""
-    synced = _sync(spark, data_dir)
+    synced = _sync(spark, data_dir, ASSIGNMENTS)
     warehouse = synced.read(ASSIGNMENTS).groupBy("user_id").agg(F.min("warehouse_id").alias("warehouse_id"))
     return (
         with_old_id(synced, USERS, "user_id")
@@ -32,13 +35,13 @@ def client_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_sync_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the sync. ``old_client_id`` is null for those that it inserted."""
-    accounts = with_old_id(_sync(spark, data_dir), ACCOUNTS, "client_id")
-    return accounts.select("client_id", "old_client_id", "company_id", "card_code", *steps.ACCOUNT_VALUES)
+    accounts = with_old_id(_sync(spark, data_dir, ACCOUNTS), ACCOUNTS, "client_id")
+    return accounts.select("client_id", "old_client_id", "company_id", "card_code", *ACCOUNT_VALUES)
 
 
 def client_sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users after the sync, each linked to a stored account by id or to a new one by card code."""
-    synced = _sync(spark, data_dir)
+    synced = _sync(spark, data_dir, USERS)
     inserted = with_old_id(synced, ACCOUNTS, "client_id").where(F.isnull("old_client_id"))
     new_cards = inserted.select("client_id", F.col("card_code").alias("new_card_code"))
     return (
@@ -51,7 +54,7 @@ def client_sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
             "name",
             "password",
             "password_validity",
-            *steps.NEW_USER_DEFAULTS,
+            *NEW_USER_DEFAULTS,
             "company_id",
             F.when(F.isnull("new_card_code"), F.col("client_id")).alias("old_client_id"),
             "new_card_code",
@@ -61,35 +64,36 @@ def client_sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offered_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored user with every warehouse that a well-formed payload offers them."""
-    records = steps.with_record_keys(sound_records(load_table(spark, data_dir, "sync_payloads")))
-    return steps.offered_warehouses(*load_tables(spark, data_dir, [USERS, ACCOUNTS, "warehouses"]).values(), records)
+    records = sound_records(load_table(spark, data_dir, "sync_payloads"))
+    users, accounts, warehouses = load_tables(spark, data_dir, [USERS, ACCOUNTS, "warehouses"]).values()
+    return sync_assignments.offered_warehouses(users, accounts, warehouses, records)
 
 
 def client_sync_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse assignments after merging in all payloads as one batch, with each row's outcome."""
     store = store_over(spark, data_dir, ASSIGNMENTS)
-    result = steps.merge_assignments(store.latest().read(ASSIGNMENTS), offered_warehouses(spark, data_dir))
+    result = sync_assignments.merge_assignments(store.latest().read(ASSIGNMENTS), offered_warehouses(spark, data_dir))
     return publish_merge(result, store, ASSIGNMENTS, ["user_id"], ["warehouse_id"], with_outcome=True).read(ASSIGNMENTS)
 
 
 def client_sync_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error log entry of each payload that the sync must reject."""
-    return job.log_rejections(load_table(spark, data_dir, "sync_payloads"), new_store(spark, "errors"), CLOCK)
+    return log_rejections(load_table(spark, data_dir, "sync_payloads"), new_store(spark, "errors"), CLOCK)
 
 
 def client_sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what readers see after an interrupted sync, its restart and a needless repeat."""
-    store = job.open_sync_store(new_store(spark, "sync"), data_dir)
-    payloads, warehouses = load_tables(spark, data_dir, ["sync_payloads", "warehouses"]).values()
+    sync, payloads = new_sync(spark, data_dir), load_table(spark, data_dir, "sync_payloads")
 
     def interrupt(table: str) -> None:
-        raise InterruptedError(f"Recovery drill: stopped after writing {table}")
+        if table == ACCOUNTS:
+            raise InterruptedError("Recovery drill: stopped after the account step")
 
-    job.sync_clients(payloads, warehouses, store, CLOCK, on_step=interrupt)
-    phases = [_as_readers_see(store, "failed")]
+    replace(sync, on_step=interrupt).run(payloads, CLOCK)
+    phases = [_as_readers_see(sync.store, "failed")]
     for phase in ("restarted", "repeated"):
-        reopened = TableStore(spark, store.folder.path)
-        job.sync_clients(payloads, warehouses, reopened, CLOCK).or_raise()
+        reopened = TableStore(spark, sync.store.folder.path)
+        replace(sync, store=reopened).run(payloads, CLOCK).or_raise()
         phases.append(_as_readers_see(reopened, phase))
     return union_all(phases)
 
@@ -101,8 +105,8 @@ def client_sync_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the values of stored accounts that the sync would change."""
-    records = job.accepted_records(load_table(spark, data_dir, "sync_payloads"))
-    return steps.preview_accounts(load_table(spark, data_dir, ACCOUNTS), records)
+    records = accepted_records(load_table(spark, data_dir, "sync_payloads"))
+    return preview_accounts(load_table(spark, data_dir, ACCOUNTS), records)
 
 
 def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +130,14 @@ def with_old_id(synced: Version, name: str, key: str) -> DataFrame:
     return synced.read(name).withColumn(f"old_{key}", F.when(F.col(key) <= highest_stored, F.col(key)))
 
 
-def _sync(spark: SparkSession, data_dir: str) -> Version:
-    store = job.open_sync_store(new_store(spark, "sync"), data_dir)
-    payloads, warehouses = load_tables(spark, data_dir, ["sync_payloads", "warehouses"]).values()
-    return job.sync_clients(payloads, warehouses, store, CLOCK).or_raise()
+def new_sync(spark: SparkSession, data_dir: str, last_table: str = ASSIGNMENTS) -> ClientSync:
+    """A sync into a new store that starts from the stored tables, up to ``last_table``."""
+    warehouses = load_table(spark, data_dir, "warehouses") if last_table == ASSIGNMENTS else None
+    return ClientSync(open_sync_store(new_store(spark, "sync"), data_dir, last_table), warehouses)
+
+
+def _sync(spark: SparkSession, data_dir: str, last_table: str) -> Version:
+    return new_sync(spark, data_dir, last_table).run(load_table(spark, data_dir, "sync_payloads"), CLOCK).or_raise()
 
 
 def _as_readers_see(store: TableStore, phase: str) -> DataFrame:

@@ -6,14 +6,19 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.columns import as_column
+from orderloom.sources.files import Folder
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+BYTES_PER_TASK = 128 * 2**20
 
 _folder_lock = threading.Lock()
 
@@ -58,9 +63,15 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of ``df`` before costly per-row work, if it comes from too few files."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if 0 < len(df.inputFiles()) < cores else df
+    """Give every core a share of a small input before costly per-row work.
+
+    An input with enough files or bytes to occupy the cluster is left as it is, so this shuffle stays small.
+    """
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Folder(spark, unquote(file)).size() for file in files)
+    is_small = 0 < len(files) < cores and sum(sizes) < cores * BYTES_PER_TASK
+    return df.repartition(cores, *map(as_column, keys)) if is_small else df
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

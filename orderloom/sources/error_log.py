@@ -18,4 +18,4 @@ def error_entries(rows: DataFrame, subject: str, reason: Column, message: Column
         reason.alias("reason"),
         F.substring(message, 1, MESSAGE_WIDTH).alias("message"),
         timestamp_literal(local_now(now)).alias("logged_at"),
-    )
+    ).hint("rebalance")

@@ -21,12 +21,19 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._locate("")).isFile()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, which need not exist."""
         if not self.exists(name):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._locate(name)))
 
+    def size(self) -> int:
+        """The bytes at and below the path."""
+        return self._fs.getContentSummary(self._locate("")).getLength()
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._locate(name))
 

@@ -1,9 +1,10 @@
 """Dumps as MySQL-style SQL text, written and loaded in parallel.
 
-A dump is a folder with ``schema.sql``, which is written last and so marks it complete, and one folder of
-text files per table. Every INSERT statement is one line, so the files can be split anywhere::
+A dump is a folder with text files for each table, and ``schema.sql``, which is written last and so marks the
+dump complete. Its first line names the data folder, which sets that apart from what a stopped attempt has left.
+Every INSERT statement is one line, so the files can be split anywhere and loaded in any order::
 
-    cat dump/schema.sql dump/data/*/part-* | mysql portal
+    cat dump/schema.sql dump/<data folder>/*/part-* | mysql portal
 """
 
 import re
@@ -22,7 +23,8 @@ from orderloom.sources.files import Folder
 from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import Tables
 
-SCHEMA_FILE, DATA_FOLDER = "schema.sql", "data"
+SCHEMA_FILE = "schema.sql"
+_DATA_FOLDER_LINE = "-- Data folder: "
 
 # Characters that are escaped within quotes, and the letter that follows the backslash.
 ESCAPES = {"'": "'", '"': '"', "\n": "n", "\r": "r", "\x00": "0", "\x1a": "Z"}
@@ -97,21 +99,18 @@ def insert_statements(name: str, table: DataFrame, rows_per_statement: int = 1)
 
 
 def write_dump(spark: SparkSession, tables: Tables, path: str, rows_per_statement: int = 1) -> None:
-    """Dump the tables into ``path``, which must not exist. It appears only once the dump is complete."""
-    destination = Folder(spark, path)
-    if destination.exists():
-        raise FileExistsError(destination.path)
-    parent_path, _, name = destination.path.rpartition("/")
-    parent, attempt = Folder(spark, parent_path), f"{name}-pending-{uuid.uuid4().hex}"
-    definitions = "".join(create_statement(table_name, table.schema) for table_name, table in tables.items())
+    """Dump the tables into ``path``. It can be run again after a stop, but never writes to a complete dump."""
+    dump, data = Folder(spark, path), f"data-{uuid.uuid4().hex}"
+    if dump.exists(SCHEMA_FILE):
+        raise FileExistsError(f"{dump.path} holds a complete dump already")
+    definitions = "".join(create_statement(name, table.schema) for name, table in tables.items())
 
-    def write(table_name: str, table: DataFrame) -> None:
-        folder = parent.child(f"{attempt}/{DATA_FOLDER}/{_folder_of(table_name)}")
-        insert_statements(table_name, table, rows_per_statement).write.text(folder)
+    def write(name: str) -> None:
+        statements = insert_statements(name, tables[name], rows_per_statement)
+        statements.write.text(dump.child(f"{data}/{_folder_of(name)}"))
 
-    concurrently(spark, (partial(write, *entry) for entry in tables.items()))
-    parent.write_text(f"{attempt}/{SCHEMA_FILE}", "SET NAMES utf8mb4;\n" + definitions)
-    parent.move(attempt, name)
+    concurrently(spark, (partial(write, name) for name in tables))
+    dump.write_text(SCHEMA_FILE, f"{_DATA_FOLDER_LINE}{data}\nSET NAMES utf8mb4;\n{definitions}")
 
 
 def load_dump(spark: SparkSession, path: str, destination: str) -> Version:
@@ -125,15 +124,21 @@ class SqlDump:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._single_file = self._folder.path.endswith(".sql")
-        self.schemas = _parse_definitions(self._definition_lines())
+        if self._folder.is_file():
+            self._data, definitions = None, self._embedded_definitions()
+        elif self._folder.exists(SCHEMA_FILE):
+            first_line, *definitions = self._folder.read_text(SCHEMA_FILE).split("\n")
+            self._data = first_line.removeprefix(_DATA_FOLDER_LINE)
+        else:
+            raise DumpError(f"{self._folder.path} has no {SCHEMA_FILE}, so it is not a complete dump")
+        self.schemas = _parse_definitions(definitions)
 
     def statements(self, name: str) -> DataFrame:
         """A table's INSERT statements, in the column ``sql_line``."""
         if name not in self.schemas:
             raise DumpError(f"The dump declares no table {name!r}")
-        if not self._single_file:
-            return self._lines(f"{DATA_FOLDER}/{_folder_of(name)}")
+        if self._data is not None:
+            return self._lines(f"{self._data}/{_folder_of(name)}")
         opening, line = F.lit(f"INSERT INTO {quoted(name)} "), F.col("sql_line")
         return self._lines().where(line.startswith(opening) | ((line != "") & opening.startswith(line)))
 
@@ -160,11 +165,7 @@ class SqlDump:
     def _lines(self, name: str = "") -> DataFrame:
         return self._spark.read.text(self._folder.child(name), lineSep="\n").toDF("sql_line")
 
-    def _definition_lines(self) -> list[str]:
-        if not self._single_file:
-            if not self._folder.exists(SCHEMA_FILE):
-                raise DumpError(f"{self._folder.path} has no {SCHEMA_FILE}, so it is not a complete dump")
-            return self._folder.read_text(SCHEMA_FILE).split("\n")
+    def _embedded_definitions(self) -> list[str]:
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         lines = self._lines().where(F.col("sql_line").rlike(f"{_TABLE_LINE}|{_COLUMN_LINE}|^\\)"))
         found = lines.select(place, "sql_line").limit(MAX_DEFINITION_LINES + 1).collect()

@@ -12,8 +12,8 @@ a time::
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -21,29 +21,38 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.columns import as_column
+from orderloom.operators.joins import join_summary
 from orderloom.runtime import concurrently
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import Tables
 
+# A table that has collected this many patches is written out whole again.
+PATCHES_PER_REWRITE = 32
+
 _MANIFESTS = "manifests"
 _TABLES = "tables"
+_PATCH_NO = "_patch_no"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table. ``rows`` is unknown for a table that the store did not write."""
+    """A manifest's entry for one table. ``rows`` is unknown for a table that is linked or patched.
+
+    Each of ``patched_keys`` is a folder with the values of ``key`` whose earlier rows a patch has replaced.
+    """
 
     schema: dict[str, Any]
     folders: list[str]
     rows: int | None
+    key: str | None = None
+    patched_keys: list[str] = field(default_factory=list)
 
 
 class Version:
     """The tables that were published together, and the ``state`` that their job recorded with them."""
 
-    def __init__(
-        self, store: "TableStore", number: int, tables: Mapping[str, StoredTable], state: Mapping[str, Any]
-    ):
+    def __init__(self, store: "TableStore", number: int, tables: Mapping[str, StoredTable], state: Mapping[str, Any]):
         self.store = store
         self.number = number
         self.tables = dict(tables)
@@ -57,8 +66,13 @@ class Version:
         if name not in self.tables:
             raise LookupError(f"{self.store.folder.path} has no table {name!r}")
         table = self.tables[name]
-        paths = [self.store.folder.child(path) if _is_own(path) else path for path in table.folders]
-        return self.store.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
+        schema = StructType.fromJson(table.schema)
+        if not table.patched_keys:
+            return self._scan(table.folders, schema)
+        rows = self._scan(table.folders, StructType(list(schema)).add(_PATCH_NO, "integer"))
+        patched = self._scan(table.patched_keys, StructType([schema[table.key]]).add(_PATCH_NO, "integer"))
+        rows = join_summary(rows, patched, [table.key], F.max(_PATCH_NO).alias("_last_patch"))
+        return rows.where(F.col(_PATCH_NO).eqNullSafe(F.col("_last_patch"))).select(*map(as_column, schema.names))
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in (self.tables if names is None else names)}
@@ -67,24 +81,48 @@ class Version:
         """Start the next version. Tables that it leaves alone carry over without being copied."""
         return Draft(self.store, self.number + 1, self.tables, self.state)
 
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = (self.store.folder.child(path) if path.startswith(f"{_TABLES}/") else path for path in folders)
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
 
 class Draft(Version):
-    """A version in the making. Its own job can read it; nobody else sees it before ``publish``."""
+    """A version in the making. Its own job can read it; nobody else sees it before ``publish``.
+
+    If the state names a column as ``sorted_by``, every file with that column is written in its order.
+    """
 
     def write(self, replace: Tables | None = None, append: Tables | None = None) -> "Draft":
         """Write whole tables and additions to tables, all side by side."""
-        writes = [partial(self._write, name, df, None) for name, df in (replace or {}).items()]
-        writes += [partial(self._write, name, df, self.tables.get(name)) for name, df in (append or {}).items()]
-        self.tables.update(concurrently(self.store.spark, writes))
+        writes = {name: partial(self._replaced, name, df) for name, df in (replace or {}).items()}
+        writes |= {name: partial(self._appended, name, df) for name, df in (append or {}).items()}
+        self.tables.update(zip(writes, concurrently(self.store.spark, writes.values())))
         return self
 
+    def patch(self, name: str, key: str, rows: DataFrame, keys: DataFrame | None = None) -> "Draft":
+        """Let ``rows`` take the place of the stored rows with their keys, and write nothing else.
+
+        That keeps the cost of a small batch independent of the table's size; readers leave the replaced
+        rows out. ``keys`` may list further keys beside those of ``rows``, which deletes them.
+        """
+        if name not in self:
+            return self.write({name: rows})
+        table = self.tables[name]
+        parts = [rows.to(StructType.fromJson(table.schema)), *([] if keys is None else [keys.select(as_column(key))])]
+        patch_no = F.lit(len(table.patched_keys) + 1)
+        writes = (partial(self._replaced, name, part.withColumn(_PATCH_NO, patch_no)) for part in parts)
+        written = concurrently(self.store.spark, writes)
+        patched_keys = table.patched_keys + written[-1].folders
+        self.tables[name] = StoredTable(table.schema, table.folders + written[0].folders, None, key, patched_keys)
+        return self.write({name: self.read(name)}) if len(patched_keys) >= PATCHES_PER_REWRITE else self
+
     def link(self, name: str, path: str, schema: StructType) -> "Draft":
         """Take in an existing Parquet table where it lies. It is only ever read."""
         self.tables[name] = StoredTable(schema.jsonValue(), [Folder(self.store.spark, path).path], None)
         return self
 
     def drop(self, name: str) -> "Draft":
-        self.tables.pop(name, None)
+        del self.tables[name]
         return self
 
     def publish(self, **state: Any) -> Version:
@@ -95,19 +133,23 @@ class Draft(Version):
         self.store.folder.write_text(_manifest_name(self.number), manifest)
         return version
 
-    def _write(self, name: str, df: DataFrame, earlier: StoredTable | None) -> tuple[str, StoredTable]:
-        if earlier is not None:
-            df = df.to(StructType.fromJson(earlier.schema))
+    def _replaced(self, name: str, df: DataFrame) -> StoredTable:
         folder = f"{_TABLES}/{re.sub('[^A-Za-z0-9]+', '-', name)}-{uuid.uuid4().hex}"
+        if (column := self.state.get("sorted_by")) in df.columns:
+            df = df.sortWithinPartitions(column)
         written = Observation()
         df.observe(written, F.count("*").alias("rows")).write.parquet(self.store.folder.child(folder))
-        rows = written.get["rows"]
-        if earlier is None:
-            return name, StoredTable(df.schema.toNullable().jsonValue(), [folder], rows)
-        if rows == 0:
-            return name, earlier
-        total = None if earlier.rows is None else earlier.rows + rows
-        return name, StoredTable(earlier.schema, [*earlier.folders, folder], total)
+        return StoredTable(df.schema.toNullable().jsonValue(), [folder], written.get["rows"])
+
+    def _appended(self, name: str, df: DataFrame) -> StoredTable:
+        if name not in self:
+            return self._replaced(name, df)
+        table = self.tables[name]
+        if table.patched_keys:
+            raise ValueError(f"Table {name!r} is patched by key, so new rows must come as a patch too")
+        added = self._replaced(name, df.to(StructType.fromJson(table.schema)))
+        rows = None if table.rows is None else table.rows + added.rows
+        return StoredTable(table.schema, table.folders + added.folders, rows) if added.rows else table
 
 
 class TableStore:
@@ -116,11 +158,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        names = (re.fullmatch(r"([0-9]+)\.json", name) for name in self.folder.names(_MANIFESTS))
+        self._newest_seen = max((int(name[1]) for name in names if name), default=0)
 
     def latest(self) -> Version:
         """What readers see now. Before the first publication that is version 0, which has no tables."""
-        names = [name for name in self.folder.names(_MANIFESTS) if re.fullmatch(r"[0-9]+\.json", name)]
-        return self.version(int(names[-1].removesuffix(".json"))) if names else Version(self, 0, {}, {})
+        number = self._newest_seen
+        while self.folder.exists(_manifest_name(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return self.version(number) if number else Version(self, 0, {}, {})
 
     def version(self, number: int) -> Version:
         manifest = json.loads(self.folder.read_text(_manifest_name(number)))
@@ -131,6 +178,12 @@ class TableStore:
         """Write tables and publish them as the next version."""
         return self.latest().draft().write(replace, append).publish(**state)
 
+    def compact(self) -> Version:
+        """Write each appended or patched table out as one folder. Readers see the same rows as before."""
+        version = self.latest()
+        scattered = version.read_all(name for name, table in version.tables.items() if len(table.folders) > 1)
+        return version.draft().write(scattered).publish() if scattered else version
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The table folders that none of the newest versions needs, for a retention job to clear away.
 
@@ -138,14 +191,11 @@ class TableStore:
         """
         newest = self.latest().number
         kept = (self.version(number) for number in range(max(1, newest - keep_versions + 1), newest + 1))
-        used = {path for version in kept for table in version.tables.values() for path in table.folders}
+        tables = (table for version in kept for table in version.tables.values())
+        used = {path for table in tables for path in table.folders + table.patched_keys}
         present = (f"{_TABLES}/{name}" for name in self.folder.names(_TABLES))
         return [self.folder.child(path) for path in present if path not in used]
 
 
 def _manifest_name(number: int) -> str:
     return f"{_MANIFESTS}/{number:010d}.json"
-
-
-def _is_own(path: str) -> bool:
-    return path.startswith(f"{_TABLES}/")

@@ -1,91 +1,49 @@
-"""Stored tables that follow a change feed at a cost in proportion to the changes.
+"""Stored tables that follow a change feed, at a cost in proportion to the changes.
 
-Applying changes rewrites nothing. The new rows are appended with their ``change_seq``, and the keys are noted
-in a log; a reader keeps the rows of each key's latest change. Deletes stay in the log for good, so that a
-late update cannot revive a key. Now and then a compaction folds the appended rows in.
+Beside the tables, the store notes the highest ``change_seq`` that it has applied to each key. Deleted keys stay
+in that log for good, so that a late update cannot revive them.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from orderloom.functions.columns import as_column
 from orderloom.operators.changes import SEQ, is_delete, latest_changes
-from orderloom.operators.frames import union_all
-from orderloom.operators.joins import splittable
-from orderloom.runtime import checkpointed
-from orderloom.sources.store import TableStore, Version
+from orderloom.runtime import checkpointed, concurrently
+from orderloom.sources.store import PATCHES_PER_REWRITE, Draft, TableStore, Version
 from orderloom.sources.tables import Tables
 
-BATCHES_PER_COMPACTION = 32
+APPLIED = "applied_changes"
 
-# The log has two parts. Readers need only the changes since the last compaction.
-_RECENT, _SETTLED = "recent_changes", "settled_changes"
 
+def follow_changes(store: TableStore, key: str, changes: DataFrame, derive: Callable[[DataFrame], Tables]) -> Version:
+    """Publish the changes that are newer than those applied so far. Replays and late ones have no effect.
 
-class TrackedTables:
-    """The tables of one store, whose rows all belong to values of ``key``."""
+    ``derive`` turns the deciding inserts and updates into the new rows of each table.
+    """
+    version = store.latest()
+    fresh = latest_changes(changes, key)
+    if APPLIED in version:
+        applied = _highest(version.read(APPLIED), key).withColumnRenamed(SEQ, "_applied")
+        fresh = fresh.join(applied, key, "left").where(F.isnull("_applied") | (F.col(SEQ) > F.col("_applied")))
+    fresh = checkpointed(fresh)
+    if fresh.isEmpty():
+        return version
+    draft = version.draft()
+    tables = derive(fresh.where(~is_delete()))
+    patches = [partial(draft.patch, name, key, rows, keys=fresh) for name, rows in tables.items()]
+    concurrently(store.spark, [*patches, partial(_note_applied, draft, fresh.select(as_column(key), SEQ), key)])
+    return draft.publish()
 
-    def __init__(self, store: TableStore, key: str):
-        self.store = store
-        self.key = key
 
-    def start_from(self, name: str, path: str, schema: StructType) -> None:
-        """Use an existing Parquet table, where it lies, as the first state of ``name`` if it has none."""
-        version = self.store.latest()
-        if name not in version:
-            version.draft().link(name, path, StructType([*schema, StructField(SEQ, LongType())])).publish()
+def _highest(log: DataFrame, key: str) -> DataFrame:
+    return log.groupBy(as_column(key)).agg(F.max(SEQ).alias(SEQ))
 
-    def read(self, name: str, version: Version | None = None) -> DataFrame:
-        """The current rows, with the ``change_seq`` that produced them or null."""
-        version = version or self.store.latest()
-        rows = version.read(name)
-        if _RECENT not in version:
-            return rows
-        current = F.isnull("_applied") | (F.col(SEQ) == F.col("_applied"))
-        return self._with_applied(rows, version, _RECENT).where(current).select(*map(as_column, rows.columns))
 
-    def apply(self, changes: DataFrame, derive: Callable[[DataFrame], Tables]) -> Version:
-        """Publish the changes that are newer than those applied so far. Replays have no effect.
-
-        ``derive`` turns the deciding inserts and updates into the new rows of each table.
-        """
-        version = self.store.latest()
-        latest = self._with_applied(latest_changes(changes, self.key), version, _RECENT, _SETTLED)
-        fresh = checkpointed(latest.where(F.isnull("_applied") | (F.col(SEQ) > F.col("_applied"))))
-        additions = derive(fresh.where(~is_delete()))
-        if all(name in version for name in additions) and fresh.isEmpty():
-            return version
-        log = {_RECENT: fresh.select(as_column(self.key), SEQ)}
-        version = version.draft().write(append={**additions, **log}).publish()
-        return self.compact() if len(version.tables[_RECENT].folders) >= BATCHES_PER_COMPACTION else version
-
-    def compact(self) -> Version:
-        """Rewrite the tables without their superseded rows. Readers see the same rows before and after."""
-        version = self.store.latest()
-        if _RECENT not in version:
-            return version
-        names = [name for name in version.tables if name not in (_RECENT, _SETTLED)]
-        return self.replace_all({name: self.read(name, version) for name in names}, version)
-
-    def replace_all(self, tables: Tables, version: Version) -> Version:
-        """Publish new contents for all tables, and go on remembering which changes were applied."""
-        log = self._applied(version, _RECENT, _SETTLED)
-        settled = {} if log is None else {_SETTLED: log.withColumnRenamed("_applied", SEQ)}
-        return version.draft().write({**tables, **settled}).drop(_RECENT).publish()
-
-    def stamp(self, rows: DataFrame, version: Version) -> DataFrame:
-        """Mark rows that reflect all applied changes, so that they can join the store as a new table."""
-        return self._with_applied(rows, version, _RECENT).withColumnRenamed("_applied", SEQ)
-
-    def _applied(self, version: Version, *parts: str) -> DataFrame | None:
-        logs = [version.read(part) for part in parts if part in version]
-        return union_all(logs).groupBy(as_column(self.key)).agg(F.max(SEQ).alias("_applied")) if logs else None
-
-    def _with_applied(self, rows: DataFrame, version: Version, *parts: str) -> DataFrame:
-        log = self._applied(version, *parts)
-        if log is None:
-            return rows.withColumn("_applied", F.lit(None).cast("bigint"))
-        return rows.join(splittable(log), self.key, "left")
+def _note_applied(draft: Draft, entries: DataFrame, key: str) -> None:
+    draft.write(append={APPLIED: entries})
+    if len(draft.tables[APPLIED].folders) > PATCHES_PER_REWRITE:
+        draft.write({APPLIED: _highest(draft.read(APPLIED), key)})

@@ -4,20 +4,19 @@ None of these jobs has a watermark: no edit is too late. Each is idempotent in `
 Spark runs again after a stop does no harm.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from orderloom.fulltext.bulk import PhraseSet, saved_searches
 from orderloom.fulltext.index import FullTextIndex
-from orderloom.operators.changes import SEQ, is_delete
+from orderloom.operators.changes import CHANGE_TYPE, SEQ, is_delete
 from orderloom.operators.joins import unmatched
 from orderloom.runtime import checkpointed
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import ACCOUNT_TEXTS
-from orderloom.sources.tracked import TrackedTables
+from orderloom.sources.tracked import follow_changes
 from orderloom.streaming.inbox import into_store
 
 ALERTS = "search_alerts"
@@ -28,13 +27,22 @@ def track_index(edits: DataFrame, index: FullTextIndex) -> DataStreamWriter:
     return into_store(edits, index.store, lambda batch, _: index.apply_changes(batch))
 
 
-def mirror_table(edits: DataFrame, copy: TrackedTables, name: str, columns: Sequence[str]) -> DataStreamWriter:
-    """Keep a copy of a table's key and ``columns`` current. It is published after every batch."""
+def open_copy(store: TableStore, name: str, path: str, schema: StructType) -> TableStore:
+    """Start the copy of a table from its Parquet files, where they lie, unless the store has it already."""
+    version = store.latest()
+    if name not in version:
+        version.draft().link(name, path, StructType(list(schema)).add(SEQ, "long")).publish()
+    return store
+
+
+def mirror_table(edits: DataFrame, store: TableStore, name: str, key: str) -> DataStreamWriter:
+    """Keep the copy of a table current from edits that carry all its columns. Each batch is published."""
+    columns = store.latest().read(name).columns
 
-    def apply(batch: DataFrame, _: int) -> None:
-        copy.apply(batch, lambda rows: {name: rows.select(copy.key, *columns, SEQ)})
+    def merge_in(batch: DataFrame, _: int) -> None:
+        follow_changes(store, key, batch.select(*columns, CHANGE_TYPE), lambda rows: {name: rows.select(*columns)})
 
-    return into_store(edits, copy.store, apply)
+    return into_store(edits, store, merge_in)
 
 
 def raise_alerts(edits: DataFrame, requests: DataFrame, store: TableStore) -> DataStreamWriter:

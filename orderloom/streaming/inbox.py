@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from orderloom.runtime import new_folder
+from orderloom.runtime import new_folder, spread
 from orderloom.sources.files import Folder
 from orderloom.sources.store import TableStore
 
@@ -21,7 +21,7 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, max_fi
 
 
 def into_store(
-    stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``handle``. The caller chooses a trigger and starts it.
 
@@ -45,7 +45,7 @@ def backfill(table: DataFrame, arrival: str, job: Callable[[DataFrame], DataStre
     work = Folder(spark, new_folder(spark, "backfill"))
     cuts = table.agg(F.percentile_approx(arrival, [number / batches for number in range(batches)])).scalar()
     batch_no = F.size(F.filter("_cuts", lambda cut, place: (place > 0) & (cut < F.col(arrival))))
-    batched = table.withColumn("_cuts", cuts).withColumn("batch", batch_no).drop("_cuts")
+    batched = spread(table, arrival).withColumn("_cuts", cuts).withColumn("batch", batch_no).drop("_cuts")
     batched.write.partitionBy("batch").parquet(work.child("waiting"))
     waiting = [name for number in range(batches) if work.exists(name := f"waiting/batch={number}")]
     if not waiting:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.jobs.order_report import delivery_counts, is_open, with_parties
-from orderloom.operators.changes import CHANGE_TYPE, SEQ
+from orderloom.runtime import staged
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import Tables
-from orderloom.sources.tracked import TrackedTables
 from orderloom.streaming.inbox import into_store
 
 LIVE_ORDERS = "live_orders"
@@ -21,21 +20,17 @@ def track_open_orders(deliveries: DataFrame, tables: Tables, store: TableStore)
     """Store each listable order's running delivery count. A batch writes only the orders that it changes.
 
     The counts are Spark's streaming state, two numbers per order and never expired, so give a large
-    deployment the RocksDB state store. The batch's number serves as ``change_seq``, which makes a repeated
-    batch harmless.
+    deployment the RocksDB state store. A batch that Spark runs again writes the same totals again.
     """
-    stored = TrackedTables(store, "order_id")
 
-    def listed(counts: DataFrame) -> Tables:
-        orders = with_parties(tables["sales_orders"].join(counts, "order_id"), tables)
-        return {LIVE_ORDERS: orders.select(*_SHOWN, "order_ts", "under_way", SEQ)}
-
-    def update(counts: DataFrame, batch_no: int) -> None:
-        stored.apply(counts.withColumns({SEQ: F.lit(batch_no).cast("bigint"), CHANGE_TYPE: F.lit("UPDATE")}), listed)
+    def update(counts: DataFrame, _: int) -> None:
+        # Running the batch to its end first commits the state of every partition, whatever the joins skip.
+        orders = with_parties(tables["sales_orders"].join(staged(counts), "order_id"), tables)
+        store.latest().draft().patch(LIVE_ORDERS, "order_id", orders.select(*_SHOWN, "order_ts", "under_way")).publish()
 
     return into_store(delivery_counts(deliveries), store, update, mode="update")
 
 
 def open_orders(store: TableStore, now: datetime) -> DataFrame:
     """The orders that are open at the UTC time ``now``. Fully shipped ones drop out as the day turns."""
-    return TrackedTables(store, "order_id").read(LIVE_ORDERS).where(is_open(now)).select(*_SHOWN)
+    return store.latest().read(LIVE_ORDERS).where(is_open(now)).select(*_SHOWN)

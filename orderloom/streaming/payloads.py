@@ -1,13 +1,14 @@
 """Streams of sync payloads."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.jobs.client_sync import sync_clients
+from orderloom.jobs.client_sync import ClientSync
 from orderloom.jobs.payloads import intake_tables, parse_once
 from orderloom.operators.frames import union_all
 from orderloom.sources.store import TableStore
@@ -16,22 +17,13 @@ from orderloom.streaming.inbox import into_store
 HOURLY_COUNTS = "hourly_counts"
 
 
-def sync_continuously(
-    payloads: DataFrame,
-    warehouses: DataFrame,
-    store: TableStore,
-    clock: Callable[[], datetime],
-    referring_tables: Sequence[DataFrame] = (),
-) -> DataStreamWriter:
+def sync_continuously(payloads: DataFrame, sync: ClientSync, clock: Callable[[], datetime]) -> DataStreamWriter:
     """Run the client sync on every batch. The store's ledger keeps a repeated batch from applying twice.
 
     A failure is logged and then stops the stream, so that the batch is tried again on restart.
     """
-
-    def sync(batch: DataFrame, _: int) -> None:
-        sync_clients(batch, warehouses, store, clock(), referring_tables).or_raise()
-
-    return into_store(payloads, store, sync)
+    sync = replace(sync, small_batches=True)
+    return into_store(payloads, sync.store, lambda batch, _: sync.run(batch, clock()).or_raise())
 
 
 def take_in_payloads(payloads: DataFrame, store: TableStore) -> DataStreamWriter:

@@ -13,12 +13,12 @@ from orderloom.jobs.client_sync import (
     LEDGER,
     SYNCED_TABLES,
     USERS,
-    accepted_records,
+    ClientSync,
     log_rejections,
     open_sync_store,
-    sync_clients,
 )
-from orderloom.jobs.sync_steps import preview_accounts
+from orderloom.jobs.payloads import accepted_records
+from orderloom.jobs.sync_accounts import preview_accounts
 from orderloom.sources.error_log import ERROR_LOG
 from tests.support import NOW, bag, bag_of, frame, payload, table, write_tables
 from tests.sync_model import random_tables, strict_outcomes, sync_one_by_one
@@ -45,7 +45,8 @@ def record(code, username, seller=5, warehouse="W2", company=1):
 def sync(store, tmp_path):
     def run(payloads, tables=SMALL, **options):
         open_sync_store(store, write_tables(tmp_path / "tables", **tables))
-        return sync_clients(table("sync_payloads", payloads), table("warehouses", tables["warehouses"]), store, NOW, **options)
+        job = ClientSync(store, table("warehouses", tables["warehouses"]), **options)
+        return job.run(table("sync_payloads", payloads), NOW)
 
     return run
 
@@ -62,10 +63,12 @@ def test_a_backlog_ends_as_if_its_payloads_were_applied_one_by_one(sync, seed, i
     assert_same_as_one_by_one(sync(tables["sync_payloads"], tables).or_raise(), tables)
 
 
-def test_splitting_a_backlog_over_runs_changes_nothing(sync):
+@pytest.mark.parametrize("small_batches", [False, True])
+def test_splitting_a_backlog_over_runs_changes_nothing(sync, small_batches):
     tables = random_tables(4)
-    sync([call for call in tables["sync_payloads"] if call["payload_id"] < 70], tables).or_raise()
-    version = sync(tables["sync_payloads"], tables).or_raise()
+    earlier = [call for call in tables["sync_payloads"] if call["payload_id"] < 70]
+    sync(earlier, tables, small_batches=small_batches).or_raise()
+    version = sync(tables["sync_payloads"], tables, small_batches=small_batches).or_raise()
     assert_same_as_one_by_one(version, tables)
     assert version.tables[LEDGER].rows == len(tables["sync_payloads"])
     assert max(bag(version.read(ERROR_LOG), "payload_id").values()) == 1

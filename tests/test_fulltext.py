@@ -154,7 +154,7 @@ def test_an_updated_index_equals_a_fresh_one_through_all_its_upkeep(catalog, ind
         lambda: index.apply_changes(feed),
         lambda: index.apply_changes(feed.union(late)),
         lambda: (index.drop_column("body"), index.add_column(current, "body")),
-        index.compact,
+        index.store.compact,
         lambda: index.rebuild(current),
         lambda: index.apply_changes(late),
     ):

@@ -116,6 +116,12 @@ def test_table_log_and_quarantine_are_published_together(store):
     assert has_changes(version)
 
 
+def test_a_strict_merge_with_a_conflict_publishes_nothing(store):
+    with pytest.raises(ValueError, match="2 source rows"):
+        publish_merge(merged(source=[*SOURCE, SOURCE[0]]), store, "prices", ["key"], ["price"], strict=True)
+    assert store.latest().number == 0
+
+
 def test_an_empty_source_empties_the_table_and_an_empty_merge_touches_nothing(store):
     emptied = publish_merge(merged(source=[]), store, "prices", ["key"], ["price"])
     assert has_changes(emptied) and emptied.read("prices").collect() == []

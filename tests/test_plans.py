@@ -46,6 +46,12 @@ REQUIRED_COLUMNS = {"erp_extract": 0, "user_warehouses": 2, "sync_payloads": 2,
 MAY_REPEAT = {"erp_extract", "user_warehouses", "account_edits"}
 
 
+def with_more_nulls(row, columns):
+    """Seeded by the row, so that the copies of a replayed edit stay copies."""
+    rng = random.Random(repr(row))
+    return row | {column: None for column in columns if rng.random() < 0.02}
+
+
 @pytest.fixture(scope="module")
 def data_dir(data_root, tmp_path_factory):
     """The sample tables, shuffled, with more nulls and with repeated rows wherever those can occur."""
@@ -53,7 +59,7 @@ def data_dir(data_root, tmp_path_factory):
     for name in [*SCHEMAS, "documents"]:
         sample = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
         optional = sample.column_names[REQUIRED_COLUMNS.get(name, 1) :]
-        rows = [row | {column: None for column in optional if rng.random() < 0.02} for row in sample.to_pylist()]
+        rows = [with_more_nulls(row, optional) for row in sample.to_pylist()]
         if name in MAY_REPEAT:
             rows += rng.sample(rows, len(rows) // 20)
         rng.shuffle(rows)

@@ -63,4 +63,4 @@ def test_the_orders_of_a_very_large_account_are_split_in_every_join(spark, hot):
         "client_addresses": ids("address_id", "address", "project"),
     }
     links = {name: F.col("key") + offset for offset, name in enumerate(["client_id", "user_id", "address_id"])}
-    assert split_joins(with_parties(hot.withColumns(links), tables)) == 3
+    assert split_joins(with_parties(hot.withColumns(links), tables)) == len(tables)

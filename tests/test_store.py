@@ -5,8 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from orderloom.runtime import CHECKPOINT_SETTING, concurrently, new_folder, shared_folder, staged
-from orderloom.sources import tracked
-from orderloom.sources.tracked import TrackedTables
+from orderloom.sources.tracked import APPLIED, follow_changes
 from tests.support import bag, bag_of, frame
 
 
@@ -41,21 +40,35 @@ def test_a_draft_that_was_overtaken_cannot_be_published(store):
     assert bag(store.latest().read("a")) == bag_of((2,))
 
 
+def test_patches_replace_and_delete_by_key_without_rewriting_the_table(store):
+    def links(*values):
+        return frame("n bigint, link string", *values)
+
+    first = store.publish({"links": links((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"))})
+    second = first.draft().patch("links", "n", links((1, "f"), (4, "g"))).publish()
+    third = second.draft().patch("links", "n", links((4, "h")), keys=numbers(2, 4)).publish()
+    expected = bag_of((1, "f"), (3, "d"), (4, "h"), (None, "e"))
+    assert bag(third.read("links")) == expected
+    assert third.tables["links"].folders[0] == first.tables["links"].folders[0] and store.unused_folders() == []
+    compacted = store.compact()
+    assert (bag(compacted.read("links")), compacted.tables["links"].rows) == (expected, 4)
+
+
 def test_tracked_tables_survive_replays_late_changes_and_compaction(store, monkeypatch):
-    monkeypatch.setattr(tracked, "BATCHES_PER_COMPACTION", 2)
-    tables = TrackedTables(store, "key")
+    for module in ("store", "tracked"):
+        monkeypatch.setattr(f"orderloom.sources.{module}.PATCHES_PER_REWRITE", 1)
 
     def apply(*changes):
         feed = frame("key int, change_seq bigint, change_type string, text string", *changes)
-        return tables.apply(feed, lambda rows: {"texts": rows.select("key", "text", "change_seq")})
+        return follow_changes(store, "key", feed, lambda rows: {"texts": rows.select("key", "text", "change_seq")})
 
     apply((1, 10, "INSERT", "one"), (2, 11, "INSERT", "two"))
     compacted = apply((1, 20, "DELETE", None), (2, 21, "UPDATE", "second"))
-    assert compacted.tables["texts"].rows == 1
+    assert (compacted.tables["texts"].rows, compacted.tables[APPLIED].rows) == (1, 2)
     assert apply((1, 15, "UPDATE", "late"), (2, 21, "UPDATE", "second")).number == compacted.number
-    assert bag(tables.read("texts")) == bag_of((2, "second", 21))
+    assert bag(store.latest().read("texts")) == bag_of((2, "second", 21))
     apply((1, 30, "INSERT", "back"))
-    assert bag(tables.read("texts")) == bag_of((1, "back", 30), (2, "second", 21))
+    assert bag(store.latest().read("texts")) == bag_of((1, "back", 30), (2, "second", 21))
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

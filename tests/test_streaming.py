@@ -9,12 +9,11 @@ import pytest
 
 from orderloom.fulltext.index import FullTextIndex
 from orderloom.fulltext.search import Search, matching_keys
-from orderloom.jobs.client_sync import ACCOUNTS, ASSIGNMENTS, USERS, open_sync_store
+from orderloom.jobs.client_sync import ACCOUNTS, ASSIGNMENTS, USERS, ClientSync, open_sync_store
 from orderloom.jobs.payloads import QUARANTINE, RECORDS
 from orderloom.sources.error_log import ERROR_LOG
 from orderloom.sources.tables import SCHEMAS
-from orderloom.sources.tracked import TrackedTables
-from orderloom.streaming.accounts import ALERTS, mirror_table, raise_alerts, track_index
+from orderloom.streaming.accounts import ALERTS, mirror_table, open_copy, raise_alerts, track_index
 from orderloom.streaming.inbox import backfill, drain, into_store, read_inbox
 from orderloom.streaming.open_orders import open_orders, track_open_orders
 from orderloom.streaming.payloads import HOURLY_COUNTS, sync_continuously, take_in_payloads
@@ -63,13 +62,13 @@ def test_an_index_is_searchable_after_every_batch(feed, tmp_path):
 
 def test_a_copy_follows_late_and_replayed_edits(feed, store, tmp_path):
     stored = [dict(client_id=n, card_name="stored") for n in (1, 2, 3)]
-    copy, folder = TrackedTables(store, "client_id"), write_tables(tmp_path / "tables", client_accounts=stored)
-    copy.start_from(ACCOUNTS, f"{folder}/{ACCOUNTS}.parquet", table(ACCOUNTS, []).select("client_id", "card_name").schema)
-    land = feed("account_edits", lambda edits: mirror_table(edits, copy, ACCOUNTS, ["card_name"]))
+    path = f"{write_tables(tmp_path / 'tables', client_accounts=stored)}/{ACCOUNTS}.parquet"
+    open_copy(store, ACCOUNTS, path, table(ACCOUNTS, []).select("client_id", "card_name").schema)
+    land = feed("account_edits", lambda edits: mirror_table(edits, store, ACCOUNTS, "client_id"))
     land(edit(5, 1, "DELETE"), edit(6, 2, card_name="new"), edit(7, 9, "DELETE"))
     lose_last_commit(store)
     land(edit(1, 1, card_name="late"), edit(2, 2, card_name="late"), edit(3, 9, "INSERT"), edit(4, 4, "INSERT"))
-    assert bag(copy.read(ACCOUNTS)) == bag_of((2, "new", 6), (3, "stored", None), (4, None, 4))
+    assert bag(store.latest().read(ACCOUNTS)) == bag_of((2, "new", 6), (3, "stored", None), (4, None, 4))
 
 
 def test_each_match_raises_one_alert(feed, store):
@@ -87,7 +86,8 @@ def test_each_match_raises_one_alert(feed, store):
 def test_a_continuous_sync_applies_and_logs_each_payload_once(feed, store, tmp_path):
     open_sync_store(store, write_tables(tmp_path / "tables", client_accounts=[], portal_users=[], user_warehouses=[]))
     warehouses = table("warehouses", [dict(warehouse_id=8, warehouse_code="W", company_id=1)])
-    land = feed("sync_payloads", lambda payloads: sync_continuously(payloads, warehouses, store, lambda: NOW))
+    sync = ClientSync(store, warehouses)
+    land = feed("sync_payloads", lambda payloads: sync_continuously(payloads, sync, lambda: NOW))
     record = dict(cardcode="C", companyId=1, sellerId=0, username="sam")
     land(payload(1, record, {}), payload(2, record, record))
     lose_last_commit(store)
