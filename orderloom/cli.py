@@ -268,6 +268,6 @@ def _parser() -> argparse.ArgumentParser:
         command("stream-intake", _stream_intake, "inbox", "store"),
         command("stream-index", _stream_index, "inbox", "index"),
     ):
-        stream.add_argument("--every", help='keep running at this interval, such as "1 minute" (default: stop when done)')
+        stream.add_argument("--every", help='go on at an interval such as "1 minute" (default: stop when done)')
     command("plan", _plan, "plan", "data")
     return parser

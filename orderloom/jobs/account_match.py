@@ -106,11 +106,9 @@ def best_candidates(pairs: DataFrame, model: Version) -> DataFrame:
     weights = F.create_map(*(F.lit(item) for entry in model.read(WEIGHTS).collect() for item in entry))
     log_odds = F.aggregate(_evidence(), F.lit(0.0), lambda total, evidence: total + weights[evidence])
     ranked = F.struct((-log_odds).alias("against"), "candidate_id", F.col("name").alias("name_agreement"))
-    return (
-        pairs.groupBy("row")
-        .agg(F.min(ranked).alias("best"))
-        .select("row", "best.candidate_id", (1 / (1 + F.exp("best.against"))).alias("match_probability"), "best.name_agreement")
-    )
+    best = pairs.groupBy("row").agg(F.min(ranked).alias("best"))
+    probability = (1 / (1 + F.exp("best.against"))).alias("match_probability")
+    return best.select("row", "best.candidate_id", probability, "best.name_agreement")
 
 
 def _row() -> Column:
@@ -143,6 +141,7 @@ def _similar_names(given: DataFrame, stored: DataFrame) -> DataFrame:
         places = rows.select(name).distinct().withColumn("place", F.explode(F.sequence(first, past_end)))
         return places.select(F.xxhash64(variant).alias("variant"), name)
 
+    # The variants outnumber the names thirtyfold, which Spark's size estimates miss: forbid a broadcast.
     pairs = variants(given).join(variants(stored).withColumnRenamed("name", "stored_name").hint("merge"), "variant")
     close = F.levenshtein("name", "stored_name", 2) >= 0
     return pairs.select("name", "stored_name").distinct().where((F.col("name") == F.col("stored_name")) | close)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs.payloads import judge_payloads, rejection_message, with_record_keys
+from orderloom.jobs.payloads import rejection_message, validate_payloads, with_record_keys
 from orderloom.jobs.sync_accounts import resolve_accounts, upsert_accounts, with_audit_columns
 from orderloom.jobs.sync_assignments import last_offers, upsert_assignments
 from orderloom.jobs.sync_users import resolve_users, upsert_users
@@ -61,7 +61,7 @@ def open_sync_store(store: TableStore, tables_dir: str, last_table: str = ASSIGN
 
 def log_rejections(payloads: DataFrame, store: TableStore, now: datetime) -> DataFrame:
     """Only validate: append an entry for each payload that the sync must reject, and return the log."""
-    return store.publish(append={ERROR_LOG: _rejections(judge_payloads(payloads), now)}).read(ERROR_LOG)
+    return store.publish(append={ERROR_LOG: _rejections(validate_payloads(payloads), now)}).read(ERROR_LOG)
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,8 @@ class ClientSync:
         accounts, users, assignments = map(stored.get, SYNCED_TABLES)
 
         def highest(column: str) -> int:
-            return highest_id(column, *(df for df in (*stored.values(), *self.referring_tables) if column in df.columns))
+            candidates = (*stored.values(), *self.referring_tables)
+            return highest_id(column, *(table for table in candidates if column in table.columns))
 
         steps = {
             ACCOUNTS: lambda: resolve_accounts(accounts, records, highest("client_id")),
@@ -141,7 +142,7 @@ class ClientSync:
 def _stage(payloads: DataFrame) -> DataFrame:
     """Parse once: a row per accepted record, and a row without ``record_no`` for each other payload."""
     accepted = F.posexplode_outer(F.when(F.isnull("reason"), F.col("records"))).alias("record_no", "record")
-    rows = judge_payloads(payloads).select("payload_id", "reason", accepted)
+    rows = validate_payloads(payloads).select("payload_id", "reason", accepted)
     return staged(with_record_keys(rows.select("payload_id", "reason", "record_no", "record.*")))
 
 
@@ -151,5 +152,6 @@ def _note_payloads(draft: Draft, batch: DataFrame, now: datetime) -> None:
     draft.write(append={LEDGER: ledger, ERROR_LOG: _rejections(payloads, now)})
 
 
-def _rejections(judged: DataFrame, now: datetime) -> DataFrame:
-    return error_entries(judged.where(F.isnotnull("reason")), "payload_id", F.col("reason"), rejection_message(), now)
+def _rejections(validated: DataFrame, now: datetime) -> DataFrame:
+    rejected = validated.where(F.isnotnull("reason"))
+    return error_entries(rejected, "payload_id", F.col("reason"), rejection_message(), now)

@@ -227,7 +227,9 @@ def answer_request(
     return _page(prepared, now, request, columns, costly=False)
 
 
-def _page(labelled: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str], costly: bool) -> DataFrame:
+def _page(
+    labelled: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str], costly: bool
+) -> DataFrame:
     needed = dict.fromkeys([*columns, "order_id", request.sort_column or "order_id"])
     orders = labelled.where(request.condition(now)).select(*needed)
     order = report_order(orders, request)

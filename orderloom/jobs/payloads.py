@@ -97,7 +97,7 @@ def sound_records(payloads: DataFrame) -> DataFrame:
     return with_record_keys(explode_records(parse_payloads(payloads), "payload_id"))
 
 
-def judge_payloads(payloads: DataFrame) -> DataFrame:
+def validate_payloads(payloads: DataFrame) -> DataFrame:
     """The parsed payloads with the ``reason`` for which the sync must reject them, or null.
 
     A payload that names a key twice does not say which record should win, so it is rejected too.
@@ -108,7 +108,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
 def accepted_records(payloads: DataFrame) -> DataFrame:
     """The keyed records of the payloads that the sync would apply."""
-    return with_record_keys(explode_records(judge_payloads(payloads).where(F.isnull("reason")), "payload_id"))
+    return with_record_keys(explode_records(validate_payloads(payloads).where(F.isnull("reason")), "payload_id"))
 
 
 def rejection_message() -> Column:

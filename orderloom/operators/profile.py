@@ -35,10 +35,11 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             text.cast("string").alias("text"),
         )
 
-    cells = union_all(
-        table.select(F.inline(F.array(*(cell(no, field) for no, (owner, field, _) in enumerate(columns) if owner == name))))
-        for name, table in tables.items()
-    )
+    def cells_of(name: str) -> DataFrame:
+        own = (cell(column_no, field) for column_no, (owner, field, _) in enumerate(columns) if owner == name)
+        return tables[name].select(F.inline(F.array(*own)))
+
+    cells = union_all(map(cells_of, tables))
     is_null = F.isnull("number") & F.isnull("text")
     measures = {
         "row_count": F.sum("count"),
@@ -96,19 +97,19 @@ def dangling_keys(tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, tu
     links = [(child, key, parent) for parent, (key, children) in foreign_keys.items() for child in children]
     parent_numbers = {parent: number for number, parent in enumerate(foreign_keys)}
 
+    def pointer(parent: str, key: str) -> list[Column]:
+        return [F.lit(parent_numbers[parent]).alias("parent_no"), as_column(key).alias("id")]
+
     def uses_in(table: str) -> DataFrame:
         uses = (
-            F.struct(F.lit(no).alias("link_no"), F.lit(parent_numbers[parent]).alias("parent_no"), as_column(key).alias("id"))
-            for no, (child, key, parent) in enumerate(links)
+            F.struct(F.lit(link_no).alias("link_no"), *pointer(parent, key))
+            for link_no, (child, key, parent) in enumerate(links)
             if child == table
         )
         return tables[table].select(F.inline(F.array(*uses)))
 
     used = union_all(map(uses_in, dict.fromkeys(child for child, _, _ in links)))
-    known = union_all(
-        tables[parent].select(F.lit(parent_numbers[parent]).alias("parent_no"), as_column(key).alias("id"))
-        for parent, (key, _) in foreign_keys.items()
-    )
+    known = union_all(tables[parent].select(*pointer(parent, key)) for parent, (key, _) in foreign_keys.items())
     is_orphan = F.isnotnull("id") & F.isnull("known")
     measures = {
         "row_count": F.sum("count"),

@@ -140,7 +140,8 @@ def fulltext_project_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("addresses"))
     ).where(F.col("phrase") != "")
     accounts = spread(load_table(spark, data_dir, ACCOUNTS), "client_id")
-    found = PhraseSet(projects.withColumn("field", F.lit("search_text"))).find_in_table(accounts, ["client_id"], ["search_text"])
+    phrases = PhraseSet(projects.withColumn("field", F.lit("search_text")))
+    found = phrases.find_in_table(accounts, ["client_id"], ["search_text"])
     mentions = found.groupBy("phrase").agg(F.count("*").alias("accounts"), F.min("client_id").alias("first_client_id"))
     return projects.join(mentions, "phrase", "left").fillna(0, ["accounts"])
 

@@ -107,7 +107,8 @@ def update_order_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders after each has moved to its creator's warehouse, with the warehouse that it had before."""
     store = store_over(spark, data_dir, "sales_orders")
     orders = store.latest().read("sales_orders").withColumn("previous_warehouse_id", F.lit(None).cast("bigint"))
-    assigned = load_table(spark, data_dir, "user_warehouses").groupBy("user_id").agg(F.min("warehouse_id").alias("lowest"))
+    assignments = load_table(spark, data_dir, "user_warehouses")
+    assigned = assignments.groupBy("user_id").agg(F.min("warehouse_id").alias("lowest"))
     move = {"warehouse_id": from_source("lowest"), "previous_warehouse_id": from_target("warehouse_id")}
     moved = store.publish({"sales_orders": update_from(orders, assigned, ["user_id"], move, flag="updated")})
     return moved.read("sales_orders").select("order_id", "warehouse_id", "previous_warehouse_id", "updated")

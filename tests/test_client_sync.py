@@ -121,7 +121,8 @@ def test_rejections_are_appended_with_their_first_reason(store):
 
 def test_a_preview_compares_with_the_last_accepted_record():
     rejected = payload(3, record("C1", "a", seller=7), record("c1", "b", seller=7))
-    payloads = [payload(2, record("c1 ", "u1", seller=-1)), payload(1, record("C1", "u1"), record("C9", "u9")), rejected]
+    superseded = payload(1, record("C1", "u1"), record("C9", "u9"))
+    payloads = [payload(2, record("c1 ", "u1", seller=-1)), superseded, rejected]
     changes = preview_accounts(table(ACCOUNTS, SMALL[ACCOUNTS]), accepted_records(table("sync_payloads", payloads)))
     assert bag(changes) == bag_of((1, "seller_id", "9", None, 2))
 

@@ -13,7 +13,12 @@ from orderloom.operators.changes import apply_changes
 from tests.support import bag, bag_of, column, executed_plan, frame, plain_starts, plain_words, table
 
 SHAPE = "id bigint, title string, body string"
-ROWS = [(1, "Playa Azul", "hotel en la playa"), (2, "Azul playa", "Almacén central"), (3, "Playas", None), (4, "playa", "azul")]
+ROWS = [
+    (1, "Playa Azul", "hotel en la playa"),
+    (2, "Azul playa", "Almacén central"),
+    (3, "Playas", None),
+    (4, "playa", "azul"),
+]
 
 
 def changes(*values):
@@ -176,11 +181,14 @@ def test_an_audit_finds_missing_obsolete_and_moved_entries(index):
 def test_a_catalog_lists_every_column_even_one_without_words(catalog, index):
     catalog.create_index("blank", frame(SHAPE, *ROWS).withColumn("title", F.lit("-")), "id", ["title"])
     assert bag(catalog.describe()) == bag_of(
-        ("places", "title", "id", 4, 3, 6, 6), ("places", "body", "id", 3, 7, 7, 7), ("blank", "title", "id", 0, 0, 0, 0)
+        ("places", "title", "id", 4, 3, 6, 6),
+        ("places", "body", "id", 3, 7, 7, 7),
+        ("blank", "title", "id", 0, 0, 0, 0),
     )
 
 
 def test_compacting_in_two_steps_keeps_deletes_and_ignores_late_updates(store):
-    compact_changes(changes((1, 1, "INSERT", "a", None), (1, 5, "DELETE", "x", None), (2, 2, "INSERT", "b B", None)), "id", "title", store)
+    first = changes((1, 1, "INSERT", "a", None), (1, 5, "DELETE", "x", None), (2, 2, "INSERT", "b B", None))
+    compact_changes(first, "id", "title", store)
     log = compact_changes(changes((1, 3, "UPDATE", "late", None), (2, 2, "INSERT", "b B", None)), "id", "title", store)
     assert log.orderBy("id").collect() == [(1, 5, True, 2, []), (2, 2, False, 0, ["b", "b"])]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from orderloom.jobs.payloads import QUARANTINE, RECORDS, judge_payloads, stage_payloads
+from orderloom.jobs.payloads import QUARANTINE, RECORDS, stage_payloads, validate_payloads
 from orderloom.operators.conform import Field, conform, width_violations
 from orderloom.sources.json_records import field_drift, parse_records
 from tests.support import NOW, bag, bag_of, executed_plan, frame, payload, table
@@ -52,8 +52,8 @@ def test_one_bad_number_spoils_its_whole_body():
 
 def test_a_filter_on_the_verdict_does_not_parse_the_body_again(store):
     stored = store.publish({"payloads": table("sync_payloads", [payload(1)])}).read("payloads")
-    with_filter = executed_plan(judge_payloads(stored).where("reason IS NULL"))
-    assert with_filter.count("from_json") == executed_plan(judge_payloads(stored)).count("from_json")
+    with_filter = executed_plan(validate_payloads(stored).where("reason IS NULL"))
+    assert with_filter.count("from_json") == executed_plan(validate_payloads(stored)).count("from_json")
 
 
 def test_drift_counts_what_is_unknown_missing_nested_or_cut():

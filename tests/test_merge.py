@@ -166,14 +166,19 @@ def test_only_repeated_keys_that_the_target_has_are_conflicts():
 
 
 def test_reconcile_tells_absent_rows_from_null_values():
-    target, source = rows((1, None, "a"), (2, 5, "b"), (3, None, None)), rows((1, None, "z"), (2, None, "b"), (None,) * 3)
+    target = rows((1, None, "a"), (2, 5, "b"), (3, None, None))
+    source = rows((1, None, "z"), (2, None, "b"), (None,) * 3)
     assert bag(reconcile(target, source, "key", ["price"])) == bag_of(
-        (1, "same", None, None), (2, "different", None, 5), (3, "target_only", None, None), (None, "source_only", None, None)
+        (1, "same", None, None),
+        (2, "different", None, 5),
+        (3, "target_only", None, None),
+        (None, "source_only", None, None),
     )
 
 
 def test_a_lookup_takes_the_lowest_match_or_the_fallback():
-    found = lookup_one(rows(*TARGET[1:]), rows((2, 8, "x"), (2, 7, "y"), (None, 1, "z")), ["key"], "price", "found", "price")
+    prices = rows((2, 8, "x"), (2, 7, "y"), (None, 1, "z"))
+    found = lookup_one(rows(*TARGET[1:]), prices, ["key"], "price", "found", "price")
     assert bag(found, "key", "candidates", "found") == bag_of((2, 2, 7), (3, 0, 30), (None, 0, 40))
 
 

@@ -36,7 +36,8 @@ def test_an_account_needs_many_orders_to_outvote_its_city(store):
     questions = [(1, 2, 10), (1, 3, 12), (None, 99, 13), (1, 99, 10), (7, 1, 10)]
 
     def orders(rows):
-        return table("sales_orders", [dict(order_id=n, company_id=r[0], client_id=r[1], warehouse_id=r[2]) for n, r in enumerate(rows)])
+        names = ("order_id", "company_id", "client_id", "warehouse_id")
+        return table("sales_orders", [dict(zip(names, (number, *row))) for number, row in enumerate(rows)])
 
     train_warehouse_model(orders(history), accounts, store)
     suggested = suggest_warehouses(orders(questions).drop("warehouse_id"), accounts, store.latest())
@@ -45,7 +46,8 @@ def test_an_account_needs_many_orders_to_outvote_its_city(store):
 
 def test_without_examples_there_is_no_suggestion(store):
     orders, accounts = table("sales_orders", [dict(order_id=1)]), table("client_accounts", [])
-    assert bag(suggest_warehouses(orders, accounts, train_warehouse_model(orders, accounts, store))) == bag_of((1, None))
+    model = train_warehouse_model(orders, accounts, store)
+    assert bag(suggest_warehouses(orders, accounts, model)) == bag_of((1, None))
 
 
 def test_accounts_are_found_by_name_when_id_and_card_code_are_hidden(spark, data_root, store):

@@ -62,6 +62,7 @@ REFUSED = [{"direction": "UP"}, {"direction": None}, {"page": 0}, {"page_size":
 def tables(spark, tmp_path_factory):
     usual = dict(order_number="PO", company_id=1, client_id=1, address_id=1, user_id=1, warehouse_id=1)
     states = [(order_id, state) for order_id, (_, order_states, _) in ORDERS.items() for state in order_states]
+    states.append((None, 1))
     folder = write_tables(
         tmp_path_factory.mktemp("report"),
         companies=[dict(company_id=1, prefix="AA")],
@@ -69,8 +70,8 @@ def tables(spark, tmp_path_factory):
         client_accounts=[dict(client_id=1, company_id=1, card_code="C1"), dict(client_id=2, company_id=7)],
         client_addresses=[dict(address_id=1, address="Main")],
         portal_users=[dict(user_id=1, name="Sam")],
-        sales_orders=[{**usual, "order_id": key, "order_ts": time, **other} for key, (time, _, other) in ORDERS.items()],
-        deliveries=[dict(delivery_id=n, order_id=key, state=state) for n, (key, state) in enumerate([*states, (None, 1)])],
+        sales_orders=[dict(usual, order_id=key, order_ts=time, **other) for key, (time, _, other) in ORDERS.items()],
+        deliveries=[dict(delivery_id=n, order_id=key, state=state) for n, (key, state) in enumerate(states)],
     )
     return load_tables(spark, folder, REPORT_TABLES)
 
@@ -83,7 +84,10 @@ def prepared(spark, tables, tmp_path_factory):
 @pytest.fixture(scope="module")
 def saved_calls():
     calls = [{**vars(ReportRequest()), **call} for call in [*(call for call, _ in CALLS), *REFUSED]]
-    saved = [dict(call, request_id=n, target="orders", items_per_page=call["page_size"]) for n, call in enumerate(calls)]
+    saved = [
+        dict(call, request_id=number, target="orders", items_per_page=call["page_size"])
+        for number, call in enumerate(calls)
+    ]
     return table("portal_requests", [*saved, dict(request_id=-1, target="card_name", search="hotel")])
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.profile import column_checksums, column_counts, dangling_keys
 from orderloom.runtime import new_folder
-from orderloom.sources.snapshot import SnapshotError, export_snapshot, is_complete, open_snapshot, restore_snapshot, verify_snapshot
+from orderloom.sources.snapshot import (
+    SnapshotError,
+    export_snapshot,
+    is_complete,
+    open_snapshot,
+    restore_snapshot,
+    verify_snapshot,
+)
 from orderloom.sources.sql_dump import DumpError, SqlDump, insert_statements, load_dump, write_dump
 from tests.support import bag, bag_of, column, frame
 
@@ -22,7 +29,8 @@ TEXTS = [None, "", "NULL", " a ", "it's", "''", '"', "\\", "\\n", "\\'", "a\r\nb
 @pytest.fixture(scope="module")
 def tables():
     every_type = "a boolean, b smallint, c bigint, d double, e decimal(6,2), f binary, g date, h timestamp_ntz"
-    values = (True, -3, -(2**63), 1.5e-20, Decimal("-1.50"), b"\x00'", date(2024, 2, 29), datetime(2025, 3, 9, 2, 30, 0, 10))
+    moment = datetime(2025, 3, 9, 2, 30, 0, 10)
+    values = (True, -3, -(2**63), 1.5e-20, Decimal("-1.50"), b"\x00'", date(2024, 2, 29), moment)
     return {
         "texts": frame("`N° a.b` int, `odd``name` string", *enumerate(TEXTS), (0, None), (99, "'\\" * 50_000)),
         "every type": frame(every_type, values, (None,) * 8),
@@ -66,7 +74,8 @@ def test_a_snapshot_that_has_lost_a_file_is_refused(spark, tmp_path):
 
 
 def test_statements_are_single_lines_with_fixed_formats():
-    rows = frame("n int, text string, at timestamp_ntz", (-1, "a'\"\\\n\r\x00\x1a\t", datetime(2025, 3, 9, 2, 30)), (None,) * 3)
+    moment = datetime(2025, 3, 9, 2, 30)
+    rows = frame("n int, text string, at timestamp_ntz", (-1, "a'\"\\\n\r\x00\x1a\t", moment), (None,) * 3)
     assert column(insert_statements("t", rows), "sql_line") == [
         r"""INSERT INTO `t` VALUES (-1,'a\'\"\\\n\r\0\Z""" + "\t','2025-03-09 02:30:00.000000');",
         "INSERT INTO `t` VALUES (NULL,NULL,NULL);",
@@ -109,7 +118,9 @@ def test_a_single_file_dump_from_another_tool_loads(spark, tmp_path):
     assert contents(SqlDump(spark, str(path)).tables()) == {"notes": expected}
 
 
-@pytest.mark.parametrize("ending", ["(1,'a'),(2,'b')", "(1,'a'),(2,'b);", "(1,'a\\');", "(1,'a'),(2);", "(1,'a',2,'b');", ""])
+@pytest.mark.parametrize(
+    "ending", ["(1,'a'),(2,'b')", "(1,'a'),(2,'b);", "(1,'a\\');", "(1,'a'),(2);", "(1,'a',2,'b');", ""]
+)
 def test_a_cut_off_statement_is_refused(spark, tmp_path, ending):
     path, destination = tmp_path / "dump.sql", str(tmp_path / "loaded")
     path.write_text(HEADER + ("INSERT INTO `notes` VALUES " + ending if ending else "INSERT INTO `no"))
@@ -141,7 +152,8 @@ def test_profiles_tell_nulls_from_empty_text_and_keep_empty_tables():
 
 
 def test_dangling_keys_are_counted_by_row_and_by_value():
-    tables = {"parent": frame("id int", (1,)), "child": frame("id int", *zip([1, 2, 2, 3, None])), "none": frame("id int")}
+    ids = {"parent": [1], "child": [1, 2, 2, 3, None], "none": []}
+    tables = {name: frame("id int", *zip(values)) for name, values in ids.items()}
     assert bag(dangling_keys(tables, {"parent": ("id", ["child", "none"])})) == bag_of(
         ("child", "id", 5, 1, 3, 2), ("none", "id", 0, 0, 0, 0)
     )

@@ -58,7 +58,8 @@ def test_lag_percentiles_count_replays_once():
     edits = [(seq, start, start + timedelta(microseconds=lag)) for seq, lag in enumerate(lags)]
     edits += edits[-5000:]
     rng.shuffle(edits)
-    [row] = change_lag(frame("change_seq bigint, changed_at timestamp_ntz, captured_at timestamp_ntz", *edits)).collect()
+    shape = "change_seq bigint, changed_at timestamp_ntz, captured_at timestamp_ntz"
+    [row] = change_lag(frame(shape, *edits)).collect()
     assert (row.change_date, row.edits, row.max_lag) == (start.date(), len(lags), lags[-1])
     for name, share in LAG_PERCENTILES.items():
         assert holds_place(lags, row[name], share * len(lags), 0.005 * len(lags) + 1)

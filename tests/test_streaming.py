@@ -94,7 +94,8 @@ def test_a_continuous_sync_applies_and_logs_each_payload_once(feed, store, tmp_p
     resent = payload(3, dict(record, cardcode="c", warehouseCode="w"))
     land(resent)
     version = store.latest()
-    assert bag(version.read(ACCOUNTS), "card_code", "seller_id", "last_payload_id") == bag_of(("C", 0, 3), (None, None, 1))
+    accounts = bag(version.read(ACCOUNTS), "card_code", "seller_id", "last_payload_id")
+    assert accounts == bag_of(("C", 0, 3), (None, None, 1))
     assert bag(version.read(USERS), "user_id", "client_id") == bag_of((1, 1), (2, None))
     assert bag(version.read(ASSIGNMENTS)) == bag_of((1, 8))
     assert column(version.read(ERROR_LOG), "payload_id") == [2]

@@ -20,7 +20,9 @@ def events():
     rng = random.Random(3)
     sizes = {"hot": 150, "rare": 4, "single": 1}
     return [
-        (key, time, rng.choice([None, time])) for key, size in sizes.items() for time in rng.sample(range(-100, 200), size)
+        (key, time, rng.choice([None, time]))
+        for key, size in sizes.items()
+        for time in rng.sample(range(-100, 200), size)
     ]
 
 
@@ -33,7 +35,8 @@ def test_each_event_learns_when_the_next_one_is(events):
 
 
 def test_each_row_gets_the_last_value_up_to_its_time(events):
-    questions = [(key, time) for key in ("hot", "rare", "unknown", None) for time in (*range(-110, 210, 7), 2**63 - 1)] * 2
+    times = [*range(-110, 210, 7), 2**63 - 1]
+    questions = [(key, time) for key in ("hot", "rare", "unknown", None) for time in times] * 2
     expected = Counter()
     for key, time in questions:
         if known := [value for k, t, value in events if k == key and t <= time and value is not None]:
