@@ -42,11 +42,11 @@ def edited_accounts(counted_edits: str = "true") -> str:
     return f"""(
         SELECT client_id, card_name, address, search_text, change_seq
         FROM (
-            SELECT client_id, card_name, address, search_text, change_seq, change_type
+            SELECT DISTINCT client_id, card_name, address, search_text, change_seq, change_type
             FROM account_edits WHERE {counted_edits}
             UNION ALL
             SELECT client_id, card_name, address, search_text, NULL, 'INSERT' FROM client_accounts)
-        QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY change_seq DESC NULLS LAST) = 1
+        QUALIFY change_seq IS NOT DISTINCT FROM max(change_seq) OVER (PARTITION BY client_id)
             AND change_type <> 'DELETE')"""
 
 
@@ -164,4 +164,4 @@ synced_accounts AS (
             a.card_code AS card_code, CASE WHEN r.seller_id >= 0 THEN r.seller_id END AS seller_id)
         FROM first_accounts a
         JOIN accepted r ON r.account_key = a.account_key AND r.payload_id IS DISTINCT FROM a.payload_id)
-    QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY payload_id DESC NULLS LAST) = 1)"""
+    QUALIFY payload_id IS NOT DISTINCT FROM max(payload_id) OVER (PARTITION BY client_id))"""
