@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.fulltext.index import Catalog, FullTextIndex
 from orderloom.fulltext.search import contains
-from orderloom.jobs.client_sync import ClientSync, open_sync_store
+from orderloom.jobs.client_sync import ACCOUNTS, USERS, ClientSync, open_sync_store
 from orderloom.jobs.nightly import refresh
 from orderloom.jobs.order_report import REPORT_TABLES, ReportRequest, export_orders, list_orders
 from orderloom.jobs.table_changes import has_changes, publish_merge
@@ -61,6 +61,8 @@ def _orders(spark: SparkSession, args: Arguments) -> Result:
     """Show a page of the order report, or export all of it."""
     request = ReportRequest(**{name: getattr(args, name) for name in vars(ReportRequest())})
     tables = load_tables(spark, args.data, REPORT_TABLES)
+    if args.synced:
+        tables |= TableStore(spark, args.synced).latest().read_all([ACCOUNTS, USERS])
     if args.export:
         return export_orders(tables, _now(args), request, TableStore(spark, args.export))
     return list_orders(tables, _now(args), request)
@@ -81,6 +83,11 @@ def _merge(spark: SparkSession, args: Arguments) -> Result:
     return merged
 
 
+def _read(spark: SparkSession, args: Arguments) -> Result:
+    """Show a table of a store, or copy it out as plain Parquet."""
+    return TableStore(spark, args.store).latest().read(args.name)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> Result:
     """Rewrite the tables of a store or index that many batches have added to."""
     return TableStore(spark, args.store).compact()
@@ -111,6 +118,11 @@ def _index_update(spark: SparkSession, args: Arguments) -> Result:
     return FullTextIndex(spark, args.index).apply_changes(spark.read.parquet(args.changes))
 
 
+def _index_optimize(spark: SparkSession, args: Arguments) -> Result:
+    """Cluster an index by term, for faster searches."""
+    return FullTextIndex(spark, args.index).optimize()
+
+
 def _index_list(spark: SparkSession, args: Arguments) -> Result:
     """List a catalog's indexes with the size of each column."""
     return Catalog(spark, args.catalog).describe()
@@ -237,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     orders.add_argument("--order-by", help="a report column or its header")
     orders.add_argument("--direction", default="ASC")
     orders.add_argument("--all", dest="skip_pagination", action="store_true", help="all pages")
+    orders.add_argument("--synced", metavar="STORE", help="take accounts and users from the store of a sync")
     orders.add_argument("--export", metavar="STORE", help="publish the whole report in this folder")
 
     command("sync", _sync, "data", "store")
@@ -246,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("--insert", nargs="+", required=True, help="columns that a new row takes")
     merging.add_argument("--delete-missing", action="store_true", help="delete the rows that the source lacks")
     merging.add_argument("--strict", action="store_true", help="fail on a conflict instead of quarantining it")
+    command("read", _read, "store", "name")
     command("compact", _compact, "store")
 
     command("index-build", _index_build, "index", "table", "key").add_argument("columns", nargs="+")
@@ -253,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     command("index-drop", _index_drop, "index", "column")
     command("index-rebuild", _index_rebuild, "index", "table")
     command("index-update", _index_update, "index", "changes")
+    command("index-optimize", _index_optimize, "index")
     command("index-list", _index_list, "catalog")
     command("search", _search, "index", "table", "column", "text")
 

@@ -14,12 +14,15 @@ from orderloom.fulltext.index import FullTextIndex
 from orderloom.functions.columns import ColumnOrName, as_column
 from orderloom.functions.text import words
 from orderloom.operators.frames import computed_once, union_all
-from orderloom.operators.joins import matched, splittable, unmatched
+from orderloom.operators.joins import splittable, unmatched
 from orderloom.runtime import checkpointed, staged
 
 # How many words travel with each place. Longer phrases are found by their head and then checked in the text.
 HEAD_WORDS = 4
 
+# Phrases with up to this many characters in all are sent to every executor. More are joined by a shuffle.
+BROADCAST_CHARACTERS = 4_000_000
+
 
 def phrase_of(text: ColumnOrName) -> Column:
     """A text's words joined by single spaces, which is empty if it has none."""
@@ -37,7 +40,9 @@ class PhraseSet:
             .distinct()
             .withColumns({"length": F.size(terms), "head": F.substring_index("phrase", " ", HEAD_WORDS)})
         )
-        self._has_long_phrases = not self._phrases.where(F.col("length") > HEAD_WORDS).isEmpty()
+        longest, characters = self._phrases.agg(F.max("length"), F.sum(F.length("phrase"))).fillna(0).collect()[0]
+        self._has_long_phrases = longest > HEAD_WORDS
+        self._is_small = characters <= BROADCAST_CHARACTERS
 
     def find_in_table(self, table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """The distinct ``keys``, ``field`` and ``phrase`` of the matches in the table's text columns."""
@@ -59,7 +64,8 @@ class PhraseSet:
             return F.when(adjacent, F.array(token["term"])).otherwise(F.array(F.lit(""), token["term"]))
 
         texts = (
-            matched(index.postings(), vocabulary, ["field", "term"])
+            index.postings()
+            .join(self._joinable(vocabulary.distinct()), ["field", "term"], "left_semi")
             .groupBy(as_column(index.key), "field")
             .agg(F.sort_array(F.flatten(F.collect_list(placed))).alias("tokens"))
         )
@@ -73,20 +79,25 @@ class PhraseSet:
         heads = (
             texts.select(*text_id, "terms", F.posexplode("terms").alias("place", "term"))
             .select(*text_id, "place", "term", F.slice("terms", F.col("place") + 1, HEAD_WORDS).alias("ahead"))
-            .join(splittable(openings.distinct()), ["field", "term"])
+            .join(self._joinable(openings.distinct()), ["field", "term"])
             .select(*text_id, "place", F.array_join(F.slice("ahead", 1, F.col("size")), " ").alias("head"))
         )
         proposed = heads.select(*text_id, F.col("head").alias("phrase"))
         if self._has_long_phrases:
             proposed = union_all([proposed, self._extend(heads, texts, keys)])
-        return proposed.join(self._phrases, ["field", "phrase"], "left_semi").select(*text_id, "phrase").distinct()
+        found = proposed.join(self._joinable(self._phrases), ["field", "phrase"], "left_semi")
+        return found.select(*text_id, "phrase").distinct()
+
+    def _joinable(self, from_phrases: DataFrame) -> DataFrame:
+        """Fix the join by the measured size. Spark underrates exploded texts and might broadcast those."""
+        return F.broadcast(from_phrases) if self._is_small else splittable(from_phrases).hint("merge")
 
     def _extend(self, heads: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Read on from each head of a long phrase. A text is joined once, to all its candidate places."""
         text_id = [*map(as_column, keys), "field"]
         lengths = self._phrases.where(F.col("length") > HEAD_WORDS).select("field", "head", "length").distinct()
         return (
-            heads.join(splittable(lengths), ["field", "head"])
+            heads.join(self._joinable(lengths), ["field", "head"])
             .groupBy(*text_id)
             .agg(F.collect_list(F.struct("place", "length")).alias("candidates"))
             .join(texts, [*keys, "field"])

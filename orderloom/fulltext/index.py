@@ -90,6 +90,17 @@ class FullTextIndex:
         feed = changes.select(as_column(self.key), SEQ, CHANGE_TYPE, *map(as_column, columns))
         return follow_changes(self.store, self.key, feed, lambda rows: _postings_tables(rows, self.key, columns))
 
+    def optimize(self) -> Version:
+        """Fold the applied changes in, and give each file a range of terms so that a search skips most files.
+
+        That shuffles all postings once, which pays off for an index that is searched often. The key is part
+        of the range, so a very common word still takes up many files.
+        """
+        version = self.store.latest()
+        tables = version.read_all(map(_table_of, version.state["columns"]))
+        clustered = {name: rows.repartitionByRange("term", as_column(self.key)) for name, rows in tables.items()}
+        return version.draft().write(clustered).publish()
+
     def stale_entries(self, table: DataFrame, column: str) -> DataFrame:
         """The entries that disagree with the table: ``missing``, ``obsolete`` or ``moved``."""
         indexed = self.postings(column).select(as_column(self.key), "term", F.col("positions").alias("indexed"))

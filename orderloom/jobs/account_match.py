@@ -42,7 +42,7 @@ def match_accounts(extract: DataFrame, accounts: DataFrame, store: TableStore, t
     ``match_probability`` and ``name_agreement`` describe the row's best candidate, if it has any.
     """
     pairs = checkpointed(candidate_pairs(extract, accounts))
-    model = train_match_model(pairs.where(F.isnotnull("row.client_id")), store)
+    model = train_match_model(labelled_pairs(pairs, accounts), store)
     best = best_candidates(pairs.where(F.isnull("row.client_id")), model)
     rows = extract.where(F.isnull("client_id")).withColumn("row", _row())
     return rows.join(splittable(best), "row", "left").select(
@@ -82,14 +82,31 @@ def candidate_pairs(extract: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("row", "given", "candidate_id", "stored")
         .agg(F.bool_or(F.col("name") != _ANY_NAME).alias("names_similar"))
     )
-    return pairs.select("row", "candidate_id", *(_agreement(name).alias(name) for name in COMPARISONS))
+    agreements = (_agreement(name).alias(name) for name in COMPARISONS)
+    return pairs.select("row", "candidate_id", F.col("stored.account_key").alias("candidate_key"), *agreements)
 
 
-def train_match_model(pairs: DataFrame, store: TableStore) -> Version:
-    """Publish the log odds that each outcome of each comparison adds, from pairs whose row has an id."""
-    is_match = (F.col("row.client_id") == F.col("candidate_id")).alias("is_match")
+def labelled_pairs(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The pairs whose row has an id, with ``is_match``.
+
+    A stored duplicate of the row's own account is neither right nor wrong, so it is no example at all.
+    """
+    own_accounts = accounts.select("client_id", account_key().alias("own_key"))
+    is_match = F.col("client_id") == F.col("candidate_id")
+    is_same_client = (F.col("own_key") == F.col("candidate_key")).eqNullSafe(True)
+    return (
+        pairs.withColumn("client_id", F.col("row.client_id"))
+        .where(F.isnotnull("client_id"))
+        .join(own_accounts, "client_id", "left")
+        .where(is_match | ~is_same_client)
+        .withColumn("is_match", is_match)
+    )
+
+
+def train_match_model(examples: DataFrame, store: TableStore) -> Version:
+    """Publish the log odds that each outcome of each comparison adds, from labelled pairs."""
     # At most two rows for each outcome in COMPARISONS.
-    tallies = pairs.select(is_match, F.explode(_evidence()).alias("evidence")).groupBy("evidence", "is_match").count()
+    tallies = examples.withColumn("evidence", F.explode(_evidence())).groupBy("evidence", "is_match").count()
     seen = Counter({(evidence, matches): count for evidence, matches, count in tallies.collect()})
     weights = [(_PRIOR, math.log((seen[_PRIOR, True] + 1) / (seen[_PRIOR, False] + 1)))]
     for name, outcomes in COMPARISONS.items():
@@ -123,7 +140,7 @@ def _traits(rows: DataFrame) -> DataFrame:
         account_key=account_key(),
     )
     scopes = F.array("account_key", F.col("company_id").cast("string"), F.lit(""))
-    return named.withColumns({"traits": F.struct(*COMPARISONS), "scopes": scopes})
+    return named.withColumns({"traits": F.struct(*COMPARISONS, "account_key"), "scopes": scopes})
 
 
 def _similar_names(given: DataFrame, stored: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def shared_value_edges(values: DataFrame) -> DataFrame:
     Each node is tied to the lowest node with the value, so a value that n nodes share costs n edges.
     """
     hubs = values.groupBy("value").agg(F.min("node").alias("a"), F.count("*").alias("nodes"))
-    tied = values.join(splittable(hubs.where(F.col("nodes") > 1)), "value")
+    # Neither side has a known bound, and Spark underrates values that come from an explode.
+    tied = values.join(splittable(hubs.where(F.col("nodes") > 1)).hint("merge"), "value")
     return tied.where(F.col("a") != F.col("node")).select("a", F.col("node").alias("b")).distinct()
 
 

@@ -140,8 +140,15 @@ rejections AS (
 accepted AS (
     FROM records ANTI JOIN rejections USING (payload_id))"""
 
-# The accounts after the sync. It builds on PAYLOADS.
-SYNCED_ACCOUNTS = f"""
+
+def highest_id(column: str, *tables: str) -> str:
+    ids = " UNION ALL ".join(f"SELECT {column} FROM {table}" for table in tables)
+    return f"(SELECT coalesce(max({column}), 0) FROM ({ids}))"
+
+
+def synced_accounts(*referring_tables: str) -> str:
+    """The accounts after the sync, with new ids above those in the referring tables. It builds on PAYLOADS."""
+    return f"""
 stored_accounts AS (
     SELECT * EXCLUDE (search_text), company_id || ':' || {match_key("card_code")} AS account_key
     FROM client_accounts),
@@ -149,10 +156,8 @@ first_accounts AS (
     SELECT *, client_id AS old_client_id FROM stored_accounts
     UNION ALL BY NAME
     SELECT * REPLACE (CASE WHEN seller_id >= 1 THEN seller_id END AS seller_id),
-           row_number() OVER (ORDER BY payload_id, record_no) + (
-               SELECT coalesce(max(client_id), 0)
-               FROM (SELECT client_id FROM client_accounts UNION ALL SELECT client_id FROM portal_users)
-           ) AS client_id
+           row_number() OVER (ORDER BY payload_id, record_no)
+               + {highest_id("client_id", "client_accounts", *referring_tables)} AS client_id
     FROM (
         FROM accepted ANTI JOIN stored_accounts USING (account_key)
         QUALIFY account_key IS NULL OR payload_id = min(payload_id) OVER (PARTITION BY account_key))),

@@ -1,6 +1,6 @@
 """What the streaming plans end up with, in DuckDB SQL over the whole input at once."""
 
-from orderloom.plans.common_sql import PAYLOADS, REPORT, SYNCED_ACCOUNTS, edited_accounts, postings, spaced
+from orderloom.plans.common_sql import PAYLOADS, REPORT, edited_accounts, postings, spaced, synced_accounts
 
 STREAM_FULLTEXT_INDEX = f"""
 SELECT client_id, term, positions FROM {postings(edited_accounts(), "client_id", "search_text")}"""
@@ -18,7 +18,7 @@ SELECT DISTINCT request_id, change_seq, client_id, changed_at
 FROM searches JOIN texts ON field = target AND trim(phrase) <> '' AND contains(text, phrase)"""
 
 STREAM_CLIENT_SYNC = f"""
-WITH {PAYLOADS}, {SYNCED_ACCOUNTS}
+WITH {PAYLOADS}, {synced_accounts()}
 SELECT old_client_id, company_id, card_code, card_name, price_list, seller_id, payload_id AS last_payload_id
 FROM synced_accounts"""
 

@@ -15,7 +15,7 @@ from orderloom.jobs.sync_users import NEW_USER_DEFAULTS
 from orderloom.jobs.table_changes import publish_merge
 from orderloom.operators.frames import union_all
 from orderloom.plans.common import CLOCK, new_store, store_over
-from orderloom.runtime import new_folder
+from orderloom.runtime import new_folder, spread
 from orderloom.sources.json_records import field_drift
 from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import load_table, load_tables
@@ -116,7 +116,7 @@ def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the payloads stray from the declared record: unknown, missing, nested and cut fields."""
-    return field_drift(load_table(spark, data_dir, "sync_payloads"), "body", RECORD_FIELDS)
+    return field_drift(spread(load_table(spark, data_dir, "sync_payloads"), "payload_id"), "body", RECORD_FIELDS)
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

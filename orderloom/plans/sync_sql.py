@@ -1,9 +1,11 @@
 """What the sync's plans return, in DuckDB SQL."""
 
-from orderloom.plans.common_sql import PAYLOADS, SYNCED_ACCOUNTS, match_key
+from orderloom.plans.common_sql import PAYLOADS, highest_id, match_key, synced_accounts
 
-# Every user as first stored, each link that a record sets, and the users at the end.
-_SYNCED_USERS = f"""
+
+def _synced_users(*referring_tables: str) -> str:
+    """Every user as first stored, each link that a record sets, and the users at the end."""
+    return f"""{synced_accounts("portal_users")},
 stored_users AS (
     SELECT *, user_id AS old_user_id, {match_key("username")} AS user_key FROM portal_users),
 linked_records AS (
@@ -14,10 +16,8 @@ first_users AS (
     UNION ALL BY NAME
     SELECT name, username, password, company_id, client_id, user_key, payload_id,
            TIMESTAMP '2025-06-30 21:00:00' AS password_validity, 1 AS active, 1 AS profile_id, 1 AS user_type_id,
-           row_number() OVER (ORDER BY payload_id, record_no) + (
-               SELECT coalesce(max(user_id), 0)
-               FROM (SELECT user_id FROM portal_users UNION ALL SELECT user_id FROM user_warehouses)
-           ) AS user_id
+           row_number() OVER (ORDER BY payload_id, record_no)
+               + {highest_id("user_id", "portal_users", *referring_tables)} AS user_id
     FROM (
         FROM linked_records ANTI JOIN stored_users USING (user_key)
         QUALIFY user_key IS NULL OR payload_id = min(payload_id) OVER (PARTITION BY user_key))),
@@ -33,8 +33,9 @@ synced_users AS (
         FROM user_history GROUP BY user_id
     ) h USING (user_id))"""
 
+
 CLIENT_SYNC = f"""
-WITH {PAYLOADS}, {SYNCED_ACCOUNTS}, {_SYNCED_USERS},
+WITH {PAYLOADS}, {_synced_users("user_warehouses")},
 assigned AS (
     SELECT u.user_id, first(w.warehouse_id ORDER BY r.payload_id DESC, w.warehouse_id) AS warehouse_id
     FROM first_users u
@@ -56,13 +57,13 @@ LEFT JOIN synced_accounts a ON a.client_id = u.client_id
 LEFT JOIN assigned n ON n.user_id = u.user_id"""
 
 CLIENT_SYNC_ACCOUNTS = f"""
-WITH {PAYLOADS}, {SYNCED_ACCOUNTS}
+WITH {PAYLOADS}, {synced_accounts()}
 SELECT client_id, old_client_id, company_id, card_code, card_name, email, alias, address, zip_code, city,
        country, price_list, seller_id
 FROM synced_accounts"""
 
 CLIENT_SYNC_USERS = f"""
-WITH {PAYLOADS}, {SYNCED_ACCOUNTS}, {_SYNCED_USERS}
+WITH {PAYLOADS}, {_synced_users()}
 SELECT u.user_id, u.old_user_id, u.username, u.name, u.password, u.password_validity, u.active, u.profile_id,
        u.user_type_id, u.company_id, CASE WHEN a.client_id IS NULL THEN u.client_id END AS old_client_id,
        a.card_code AS new_card_code
@@ -102,7 +103,7 @@ SELECT payload_id, reason,
 FROM rejections"""
 
 CLIENT_SYNC_ROLLBACK = f"""
-WITH {PAYLOADS}, {SYNCED_ACCOUNTS}, {_SYNCED_USERS}
+WITH {PAYLOADS}, {_synced_users()}
 SELECT 'failed' AS phase, 0::BIGINT AS payloads_applied, (SELECT count(*) FROM client_accounts) AS account_rows,
        (SELECT count(*) FROM portal_users) AS user_rows
 UNION ALL

@@ -46,7 +46,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        pending = f"_pending-{uuid.uuid4().hex}"
+        pending = f"{name}.pending-{uuid.uuid4().hex}"
         stream = self._fs.create(self._locate(pending), False)
         try:
             stream.write(text.encode("utf-8"))

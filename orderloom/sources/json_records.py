@@ -1,10 +1,10 @@
 """Typed records from a column of JSON bodies.
 
-A body is an array of flat objects, or one lone object. It is read and judged within its own row, so nothing
+A body is an array of flat objects, or one lone object. It is read and checked within its own row, so nothing
 is shuffled and one bad body cannot fail the job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,7 @@ def parse_records(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFram
     def without_nested(values: Column, place: Column) -> Column:
         return F.map_filter(values, lambda name, text: ~_is_nested(place, name, text))
 
-    # Few bodies have a value that looks nested, and only those are parsed a second time.
-    in_doubt = F.exists("_objects", lambda values: F.exists(F.map_values(values), _looks_nested))
-    parsed = computed_once(_with_objects(df, body), _variants=F.when(in_doubt, _variants(body)))
+    parsed = _with_objects(df, body, in_doubt=lambda _, text: _looks_nested(text))
     flat = F.when(F.isnull("_variants"), F.col("_objects")).otherwise(F.transform("_objects", without_nested))
     fault = F.when(F.isnull("_flat"), BAD_JSON).when(F.exists("_flat", has_bad_number), BAD_NUMBER)
     typed = computed_once(computed_once(parsed, _flat=flat), fault=fault, _records=F.transform("_flat", record))
@@ -62,22 +60,24 @@ def field_drift(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFrame:
     """
     widths = F.create_map(*(F.lit(item) for field in fields for item in (field.source_name, field.width)))
 
+    def is_too_long(name: Column, text: Column) -> Column:
+        return (F.length(text) > widths[name]).eqNullSafe(True)
+
     def observed(values: Column, place: Column) -> Column:
         def describe(entry: Column) -> Column:
             name, text = entry["key"], entry["value"]
-            too_long = F.coalesce(F.length(text) > widths[name], F.lit(False))
             return F.struct(
                 name.alias("field_name"),
                 text.isNull().alias("json_nulls"),
                 _is_nested(place, name, text).alias("nested"),
-                (too_long & _is_string(place, name)).alias("cut"),
+                (is_too_long(name, text) & _is_string(place, name)).alias("cut"),
             )
 
         # Each record also gives one null entry, so that the same aggregation counts the records.
         return F.array_append(F.transform(F.map_entries(values), describe), None)
 
     measures = ("json_nulls", "nested", "cut")
-    parsed = computed_once(_with_objects(df, body), _variants=_variants(body))
+    parsed = _with_objects(df, body, in_doubt=lambda name, text: _looks_nested(text) | is_too_long(name, text))
     entries = parsed.select(F.inline(F.flatten(F.transform("_objects", observed))))
     counts = checkpointed(
         entries.groupBy("field_name").agg(
@@ -101,8 +101,12 @@ def field_drift(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def _with_objects(df: DataFrame, body: str) -> DataFrame:
-    """Add ``_objects``: the body's objects as maps of text, or null if the JSON is bad."""
+def _with_objects(df: DataFrame, body: str, in_doubt: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``_objects``: the body's objects as maps of text, or null if the JSON is bad.
+
+    Text does not tell a string from the array or number that it looks like. The few bodies with a field for
+    which that is ``in_doubt`` are parsed a second time, into the typed ``_variants`` that ``_is_string`` reads.
+    """
     text = F.coalesce(as_column(body), F.lit("[]"))
     # The parser stops after the first value and ignores what follows. So it is given "[body, seal]", with a
     # seal that the body cannot hold, and must find that seal in second place.
@@ -111,7 +115,13 @@ def _with_objects(df: DataFrame, body: str) -> DataFrame:
     parsed = computed_once(df, _sealed=F.from_json(sealed, "array<array<map<string,string>>>", _STRICT))
     objects, found_seal = F.get("_sealed", 0), F.get(F.get("_sealed", 1), 0)["seal"]
     is_one_value = (found_seal == seal) & (~_is_object(text) | (F.size(objects) == 1))
-    return computed_once(parsed, _objects=F.when(is_one_value & F.forall(objects, F.isnotnull), objects))
+    has_doubt = F.exists(objects, lambda values: F.size(F.map_filter(values, in_doubt)) > 0)
+    variants = F.coalesce(F.from_json(_as_array(text), "array<map<string,variant>>"), F.array())
+    return computed_once(
+        parsed,
+        _objects=F.when(is_one_value & F.forall(objects, F.isnotnull), objects),
+        _variants=F.when(has_doubt, variants),
+    )
 
 
 def _is_object(text: Column) -> Column:
@@ -122,11 +132,6 @@ def _as_array(text: Column) -> Column:
     return F.when(_is_object(text), label("[", text, "]")).otherwise(text)
 
 
-def _variants(body: str) -> Column:
-    """The objects of a well-formed body with typed values, which tell a string from what it looks like."""
-    return F.coalesce(F.from_json(_as_array(as_column(body)), "array<map<string,variant>>"), F.array())
-
-
 def _is_string(place: Column, name: Column) -> Column:
     return F.schema_of_variant(F.get("_variants", place)[name]).eqNullSafe("STRING")
 

@@ -21,8 +21,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def export_snapshot(spark: SparkSession, tables: Tables, path: str, as_of: datetime | None = None) -> Version:
     """Write the tables side by side, and then the manifest that completes the snapshot.
 
-    Run again after a stop, it writes all tables afresh and ignores the leftovers. A complete snapshot is
-    never written to. ``as_of`` records the instant that the tables stand for.
+    Run again after a stop, it writes all tables afresh and ignores the leftovers. It never writes to a
+    complete snapshot or among other files. ``as_of`` records the instant that the tables stand for.
     """
     return _new_draft(spark, path).write(tables).publish(as_of=as_of and as_of.isoformat(sep=" "))
 
@@ -52,10 +52,10 @@ def restore_snapshot(spark: SparkSession, path: str, destination: str) -> Versio
 
 
 def _new_draft(spark: SparkSession, path: str) -> Draft:
-    existing = TableStore(spark, path).latest()
-    if existing.number > 0:
-        raise FileExistsError(f"{path} holds published tables already")
-    return existing.draft()
+    store = TableStore(spark, path)
+    if not store.is_vacant():
+        raise FileExistsError(f"{path} holds published tables or other files already")
+    return store.latest().draft()
 
 
 def _read_tables(snapshot: Version) -> Tables:

@@ -101,8 +101,8 @@ def insert_statements(name: str, table: DataFrame, rows_per_statement: int = 1)
 def write_dump(spark: SparkSession, tables: Tables, path: str, rows_per_statement: int = 1) -> None:
     """Dump the tables into ``path``. It can be run again after a stop, but never writes to a complete dump."""
     dump, data = Folder(spark, path), f"data-{uuid.uuid4().hex}"
-    if dump.exists(SCHEMA_FILE):
-        raise FileExistsError(f"{dump.path} holds a complete dump already")
+    if any(not name.startswith(("data-", f"{SCHEMA_FILE}.")) for name in dump.names()):
+        raise FileExistsError(f"{dump.path} holds a complete dump or other files already")
     definitions = "".join(create_statement(name, table.schema) for name, table in tables.items())
 
     def write(name: str) -> None:
@@ -144,7 +144,7 @@ class SqlDump:
 
     def table(self, name: str) -> DataFrame:
         """A table's typed rows. Reading them fails on a statement that is cut off or has the wrong shape."""
-        schema, prefix = self.schemas[name], _insert_prefix(name)
+        statements, schema, prefix = self.statements(name), self.schemas[name], _insert_prefix(name)
         row = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE}){{{len(schema) - 1}}}+\s*+\)"
         line = F.col("sql_line")
         rows = F.substr(line, F.lit(len(prefix) + 1))
@@ -153,7 +153,7 @@ class SqlDump:
         values = F.when(whole, F.regexp_extract_all(rows, F.lit(f"(?s){_VALUE}"), 0)).otherwise(refusal)
         starts = F.sequence(F.lit(0), F.size("values") - 1, F.lit(len(schema)))
         return (
-            computed_once(self.statements(name), values=values)
+            computed_once(statements, values=values)
             .select("values", F.explode(starts).alias("start"))
             .select(F.explode(F.array(F.slice("values", F.col("start") + 1, len(schema)))).alias("row"))
             .select(*(_typed(F.col("row")[place], field) for place, field in enumerate(schema)))

@@ -174,6 +174,11 @@ class TableStore:
         tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
         return Version(self, number, tables, manifest["state"])
 
+    def is_vacant(self) -> bool:
+        """Whether the folder holds nothing but, at most, the leftovers of drafts."""
+        foreign = [name for name in self.folder.names() if name not in (_TABLES, _MANIFESTS)]
+        return not foreign and self.latest().number == 0
+
     def publish(self, replace: Tables | None = None, append: Tables | None = None, **state: Any) -> Version:
         """Write tables and publish them as the next version."""
         return self.latest().draft().write(replace, append).publish(**state)

@@ -18,8 +18,8 @@ _SHOWN = ("order_id", "card_code", "created_by", "delivery_count")
 def track_open_orders(deliveries: DataFrame, tables: Tables, store: TableStore) -> DataStreamWriter:
     """Store each listable order's running delivery count. A batch writes only the orders that it changes.
 
-    The counts are Spark's streaming state, two numbers per order and never expired, so give a large
-    deployment the RocksDB state store. A batch that Spark runs again writes the same totals again.
+    The counts are Spark's streaming state, two numbers per order and never expired, which
+    ``build_session`` keeps on disk. A batch that Spark runs again writes the same totals again.
     """
 
     def update(counts: DataFrame, _: int) -> None:

@@ -50,3 +50,4 @@ def test_an_index_is_built_tracked_and_searched(run, tmp_path):
 def test_a_database_is_backed_up_and_restored(run, data, tmp_path):
     run("backup", data, tmp_path / "snapshot")
     assert "companies: 9 rows" in run("restore", tmp_path / "snapshot", tmp_path / "restored")
+    assert "prefix" in run("read", tmp_path / "restored", "companies")

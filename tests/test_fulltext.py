@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.fulltext import bulk
 from orderloom.fulltext.bulk import PhraseSet, answer_requests, phrase_of
 from orderloom.fulltext.change_log import compact_changes
 from orderloom.fulltext.index import Catalog, FullTextIndex
@@ -77,7 +78,9 @@ def test_occurrences_agree_with_a_scan(corpus):
 
 
 @pytest.mark.parametrize("from_index", [False, True])
-def test_bulk_search_agrees_with_a_scan(corpus, from_index):
+@pytest.mark.parametrize("broadcast_characters", [0, bulk.BROADCAST_CHARACTERS])
+def test_bulk_search_agrees_with_a_scan(corpus, from_index, broadcast_characters, monkeypatch):
+    monkeypatch.setattr(bulk, "BROADCAST_CHARACTERS", broadcast_characters)
     rows, searches, built = corpus
     wanted = [(field, search) for field in ("title", "body") for search in [*searches, "", None]]
     phrases = PhraseSet(frame("field string, search string", *wanted).withColumn("phrase", phrase_of("search")))
@@ -160,6 +163,7 @@ def test_an_updated_index_equals_a_fresh_one_through_all_its_upkeep(catalog, ind
         lambda: index.apply_changes(feed.union(late)),
         lambda: (index.drop_column("body"), index.add_column(current, "body")),
         index.store.compact,
+        index.optimize,
         lambda: index.rebuild(current),
         lambda: index.apply_changes(late),
     ):

@@ -62,6 +62,14 @@ def test_a_stopped_export_is_refused_and_can_be_run_again(spark, tmp_path):
         export_snapshot(spark, {"a": numbers}, path)
 
 
+@pytest.mark.parametrize("write", [export_snapshot, write_dump])
+def test_nothing_is_written_into_the_folder_of_an_input(spark, tmp_path, write):
+    path = str(tmp_path / "numbers")
+    spark.range(5).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        write(spark, {"numbers": spark.read.parquet(path)}, path)
+
+
 def test_a_snapshot_that_has_lost_a_file_is_refused(spark, tmp_path):
     path, destination = str(tmp_path / "snapshot"), str(tmp_path / "restored")
     export_snapshot(spark, {"a": spark.range(0, 10, 1, 2)}, path)
