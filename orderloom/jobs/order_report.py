@@ -1,7 +1,7 @@
 """The portal's order report: one labelled row per listed order, searched, sorted and paged."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,9 @@ from orderloom.functions.patterns import is_blank
 from orderloom.functions.text import label, search_text, tagged_id
 from orderloom.operators.conform import Field, conform, width_violations
 from orderloom.operators.filters import date_range, optional_equals, optional_search
-from orderloom.operators.ordering import SortKey, is_descending, sort_key
-from orderloom.operators.paging import DEFAULT_PAGE_SIZE, check_page, paginate
-from orderloom.runtime import spread, staged
+from orderloom.operators.ordering import SortKey, is_descending, number_as_stored, sort_key, sort_rows
+from orderloom.operators.paging import DEFAULT_PAGE_SIZE, check_page, paginate, with_totals
+from orderloom.runtime import checkpointed, spread, staged
 from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import Tables
 
@@ -131,7 +131,7 @@ class ReportRequest(OrderFilter):
 def delivery_counts(deliveries: DataFrame) -> DataFrame:
     """For each order with a live delivery: ``delivery_count``, and whether any is still ``under_way``.
 
-    A delivery is live if its state is known and is not cancelled. Works on a stream as well.
+    A delivery is live if its state is known and is not cancelled.
     """
     state = F.col("state")
     return (
@@ -209,7 +209,7 @@ def list_orders(
     columns: Sequence[str] = REPORT_COLUMNS,
 ) -> DataFrame:
     """Answer one call of the report at the UTC time ``now``: ``row_no``, ``columns`` and the page totals."""
-    return _page(labelled_orders(tables), now, request, columns, costly=True)
+    return _page(_requested(labelled_orders(tables), now, request, columns), request, columns, costly=True)
 
 
 def prepare_report(tables: Tables, store: TableStore) -> DataFrame:
@@ -224,30 +224,21 @@ def answer_request(
     prepared: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str] = REPORT_COLUMNS
 ) -> DataFrame:
     """Like ``list_orders``, from the table that ``prepare_report`` stored."""
-    return _page(prepared, now, request, columns, costly=False)
-
-
-def _page(
-    labelled: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str], costly: bool
-) -> DataFrame:
-    needed = dict.fromkeys([*columns, "order_id", request.sort_column or "order_id"])
-    orders = labelled.where(request.condition(now)).select(*needed)
-    order = report_order(orders, request)
-    page = paginate(orders, order, request.page, request.page_size, request.skip_pagination, costly)
-    return page.select("row_no", *columns, *TOTAL_HEADERS)
+    return _page(_requested(prepared, now, request, columns), request, columns, costly=False)
 
 
 def export_orders(tables: Tables, now: datetime, request: ReportRequest, store: TableStore) -> Version:
-    """Publish the whole sorted report under its headers. A last column, ``row_no``, records the order."""
-    report = list_orders(tables, now, replace(request, skip_pagination=True))
-    headed = (F.col(name).alias(header) for name, header in (COLUMN_HEADERS | TOTAL_HEADERS).items())
-    return store.publish({EXPORT: report.select(*headed, "row_no")})
+    """Publish all pages of the report under the portal's headers, as Parquet files in sorted order."""
+    orders = checkpointed(_requested(labelled_orders(tables), now, request, REPORT_COLUMNS))
+    rows = sort_rows(orders, report_order(orders, request)).select(*REPORT_COLUMNS)
+    report = with_totals(rows, F.lit(orders.count()), request.page, request.page_size)
+    return store.publish({EXPORT: report.withColumnsRenamed(COLUMN_HEADERS | TOTAL_HEADERS)})
 
 
 def read_export(version: Version) -> DataFrame:
-    """An exported report under its plain column names."""
+    """An exported report under its plain column names, with each row's place in ``row_no``."""
     names = {header: name for name, header in (COLUMN_HEADERS | TOTAL_HEADERS).items()}
-    return version.read(EXPORT).withColumnsRenamed(names).select("row_no", *names.values())
+    return number_as_stored(version.read(EXPORT)).withColumnsRenamed(names)
 
 
 def stage_orders(tables: Tables, now: datetime, wanted: OrderFilter, store: TableStore) -> Version:
@@ -304,3 +295,14 @@ def exclusion_reasons(tables: Tables, now: datetime) -> DataFrame:
             "order_id", "company_id", reason.alias("reason"), F.zeroifnull("delivery_rows").alias("delivery_rows")
         )
     )
+
+
+def _requested(labelled: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str]) -> DataFrame:
+    needed = dict.fromkeys([*columns, "order_id", request.sort_column or "order_id"])
+    return labelled.where(request.condition(now)).select(*needed)
+
+
+def _page(orders: DataFrame, request: ReportRequest, columns: Sequence[str], costly: bool) -> DataFrame:
+    order = report_order(orders, request)
+    page = paginate(orders, order, request.page, request.page_size, request.skip_pagination, costly)
+    return page.select("row_no", *columns, *TOTAL_HEADERS)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from orderloom.functions.columns import ColumnOrName, as_column
 from orderloom.functions.dates import parse_date
 from orderloom.functions.text import natural_key
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import literal_rows, union_all
 from orderloom.runtime import checkpointed
 
 # monotonically_increasing_id() counts the rows of each partition in its lower 33 bits.
@@ -71,6 +71,12 @@ def with_sort_columns(df: DataFrame, order: Sequence[SortKey]) -> tuple[DataFram
     return df.withColumns(computed), ordering
 
 
+def sort_rows(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
+    """All rows in order, over as many partitions as they need."""
+    keyed, ordering = with_sort_columns(df, order)
+    return keyed.orderBy(*ordering).select(*map(as_column, df.columns))
+
+
 def number_rows(df: DataFrame, order: Sequence[SortKey], costly: bool = False) -> Numbered:
     """Sort and number all rows without bringing them into one partition.
 
@@ -96,7 +102,18 @@ def number_rows(df: DataFrame, order: Sequence[SortKey], costly: bool = False) -
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
     row_no = start + F.col("_place").bitwiseAND(2**_PLACE_BITS - 1)
-    return Numbered(placed.withColumn("row_no", row_no).drop("_place"), sum(sizes.values()))
+    return Numbered(placed.select(row_no.alias("row_no"), "*").drop("_place"), sum(sizes.values()))
+
+
+def number_as_stored(table: DataFrame) -> DataFrame:
+    """Add ``row_no`` to the scan of a Parquet table that one job wrote in sorted order. Nothing is sorted."""
+    rows = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    sizes = dict(rows.groupBy("_file").count().collect())
+    files = sorted(sizes, key=lambda name: (int(name.split("-")[1]), len(name), name))
+    starts = list(zip(files, accumulate(map(sizes.get, files), initial=1)))
+    return rows.join(literal_rows(table.sparkSession, starts, "_file string, _start bigint"), "_file").select(
+        (F.col("_start") + F.col("_place")).alias("row_no"), *map(as_column, table.columns)
+    )
 
 
 def highest_id(column: str, *tables: DataFrame) -> int:

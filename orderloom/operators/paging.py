@@ -60,9 +60,9 @@ def paginate(
         keyed.orderBy(*ordering)
         .offset(offset)
         .limit(page_size)
-        .select(*map(as_column, df.columns), (F.monotonically_increasing_id() + offset + 1).alias("row_no"))
+        .select((F.monotonically_increasing_id() + offset + 1).alias("row_no"), *map(as_column, df.columns))
     )
-    return _with_totals(rows, row_total(df), page, page_size)
+    return with_totals(rows, row_total(df), page, page_size)
 
 
 def page_of(numbered: Numbered, page: int, page_size: int, skip: bool = False) -> DataFrame:
@@ -72,13 +72,13 @@ def page_of(numbered: Numbered, page: int, page_size: int, skip: bool = False) -
     if not skip:
         before, last = (min(pages * page_size, numbered.total) for pages in (page - 1, page))
         rows = rows.where(F.col("row_no").between(before + 1, last))
-    return _with_totals(rows, F.lit(numbered.total), page, page_size)
+    return with_totals(rows, F.lit(numbered.total), page, page_size)
 
 
-def _with_totals(rows: DataFrame, total: Column, page: int, page_size: int) -> DataFrame:
+def with_totals(rows: DataFrame, total: Column, page: int, page_size: int) -> DataFrame:
+    """Add ``total_pages``, ``page``, ``items_per_page`` and ``total_items``."""
     return rows.withColumn("total_items", total.cast("bigint")).select(
-        "row_no",
-        *(as_column(name) for name in rows.columns if name != "row_no"),
+        *map(as_column, rows.columns),
         page_count("total_items", F.lit(page_size)).alias("total_pages"),
         F.lit(page).cast("bigint").alias("page"),
         F.lit(page_size).cast("bigint").alias("items_per_page"),

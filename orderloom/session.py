@@ -12,11 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams would otherwise keep the checkpoints of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state is never expired, because no row is too late, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A sync runs more generated classes than the default cache holds, and a stream repeats them each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

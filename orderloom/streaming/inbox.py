@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.runtime import new_folder, spread
 from orderloom.sources.files import Folder
-from orderloom.sources.store import TableStore
+from orderloom.sources.store import Draft, TableStore
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
@@ -20,15 +20,26 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, max_fi
     return reader.parquet(f"{inbox}/*")
 
 
-def into_store(
-    stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands each batch to ``handle``. The caller chooses a trigger and starts it.
+def into_store(stream: DataFrame, store: TableStore, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that hands each batch to ``handle``, which must be harmless to run again on the same batch.
 
-    The stream's progress is kept within the store, so the two are always copied and restored together.
+    The caller chooses a trigger and starts it. The stream's progress is kept within the store, so the two are
+    always copied and restored together.
     """
     progress = store.folder.child("stream_progress")
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(handle)
+
+
+def exactly_once(stream: DataFrame, store: TableStore, write: Callable[[DataFrame, Draft], None]) -> DataStreamWriter:
+    """A writer for work that must not be repeated. Each batch's number is published with what it wrote."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        draft = store.latest().draft()
+        if batch_no > draft.state.get("batch_no", -1):
+            write(batch, draft)
+            draft.publish(batch_no=batch_no)
+
+    return into_store(stream, store, handle)
 
 
 def drain(writer: DataStreamWriter) -> None:

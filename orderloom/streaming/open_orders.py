@@ -3,13 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.jobs.order_report import delivery_counts, is_open, with_parties
+from orderloom.operators.frames import union_all
 from orderloom.runtime import staged
-from orderloom.sources.store import TableStore
+from orderloom.sources.store import Draft, TableStore
 from orderloom.sources.tables import Tables
-from orderloom.streaming.inbox import into_store
+from orderloom.streaming.inbox import exactly_once
 
 LIVE_ORDERS = "live_orders"
 _SHOWN = ("order_id", "card_code", "created_by", "delivery_count")
@@ -18,16 +20,20 @@ _SHOWN = ("order_id", "card_code", "created_by", "delivery_count")
 def track_open_orders(deliveries: DataFrame, tables: Tables, store: TableStore) -> DataStreamWriter:
     """Store each listable order's running delivery count. A batch writes only the orders that it changes.
 
-    The counts are Spark's streaming state, two numbers per order and never expired, which
-    ``build_session`` keeps on disk. A batch that Spark runs again writes the same totals again.
+    No delivery is too late, so a count could never be expired from streaming state. The stored table holds
+    the running counts instead.
     """
 
-    def update(counts: DataFrame, _: int) -> None:
-        # Running the batch to its end first commits the state of every partition, whatever the joins skip.
-        orders = with_parties(tables["sales_orders"].join(staged(counts), "order_id"), tables)
-        store.latest().draft().patch(LIVE_ORDERS, "order_id", orders.select(*_SHOWN, "order_ts", "under_way")).publish()
+    def update(batch: DataFrame, draft: Draft) -> None:
+        counts = staged(delivery_counts(batch))
+        if LIVE_ORDERS in draft:
+            earlier = draft.read(LIVE_ORDERS).join(counts, "order_id", "left_semi").select(*counts.columns)
+            totals = F.sum("delivery_count").alias("delivery_count"), F.bool_or("under_way").alias("under_way")
+            counts = union_all([counts, earlier]).groupBy("order_id").agg(*totals)
+        orders = with_parties(tables["sales_orders"].join(counts, "order_id"), tables)
+        draft.patch(LIVE_ORDERS, "order_id", orders.select(*_SHOWN, "order_ts", "under_way"))
 
-    return into_store(delivery_counts(deliveries), store, update, mode="update")
+    return exactly_once(deliveries, store, update)
 
 
 def open_orders(store: TableStore, now: datetime) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderloom.jobs.client_sync import ClientSync
 from orderloom.jobs.payloads import intake_tables, parse_once
 from orderloom.operators.frames import union_all
-from orderloom.sources.store import TableStore
-from orderloom.streaming.inbox import into_store
+from orderloom.sources.store import Draft, TableStore
+from orderloom.streaming.inbox import exactly_once, into_store
 
 HOURLY_COUNTS = "hourly_counts"
 
@@ -27,22 +27,16 @@ def sync_continuously(payloads: DataFrame, sync: ClientSync, clock: Callable[[],
 
 
 def take_in_payloads(payloads: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Stage records, quarantine malformed payloads and keep hourly counts, all three in step.
+    """Stage records, quarantine malformed payloads and keep hourly counts, all three in step."""
 
-    The batch's number is published with them, so a batch that Spark runs again is recognised.
-    """
-
-    def take_in(batch: DataFrame, batch_no: int) -> None:
-        version = store.latest()
-        if batch_no <= version.state.get("batch_no", -1):
-            return
+    def take_in(batch: DataFrame, draft: Draft) -> None:
         parsed = parse_once(batch)
-        counts = [_count_each(parsed), *([version.read(HOURLY_COUNTS)] if HOURLY_COUNTS in version else [])]
+        earlier = [draft.read(HOURLY_COUNTS)] if HOURLY_COUNTS in draft else []
         sums = (F.sum(name).alias(name) for name in ("payloads", "malformed", "records"))
-        hourly = union_all(counts).groupBy("hour_start").agg(*sums)
-        version.draft().write({HOURLY_COUNTS: hourly}, append=intake_tables(parsed)).publish(batch_no=batch_no)
+        hourly = union_all([_count_each(parsed), *earlier]).groupBy("hour_start").agg(*sums)
+        draft.write({HOURLY_COUNTS: hourly}, append=intake_tables(parsed))
 
-    return into_store(payloads, store, take_in)
+    return exactly_once(payloads, store, take_in)
 
 
 def _count_each(parsed: DataFrame) -> DataFrame:

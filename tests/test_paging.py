@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import paging
-from orderloom.operators.ordering import SortKey, assign_ids, highest_id, number_rows, sort_key
+from orderloom.operators.ordering import (
+    SortKey,
+    assign_ids,
+    highest_id,
+    number_as_stored,
+    number_rows,
+    sort_key,
+    sort_rows,
+)
 from orderloom.operators.paging import paginate
 from tests.support import bag, bag_of, column, frame, settings
 
@@ -77,6 +85,13 @@ def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(spark):
     assert max(bag(numbered.rows, F.spark_partition_id()).values()) < 2000
 
 
+def test_a_table_written_in_order_is_numbered_as_it_lies(items, sorted_ids, store):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "4"}):
+        stored = store.publish({"items": sort_rows(items, ORDER)}).read("items")
+    assert len(stored.inputFiles()) > 8
+    assert bag(number_as_stored(stored), "row_no", "id") == bag_of(*enumerate(sorted_ids, 1))
+
+
 def test_new_ids_do_not_depend_on_the_order_or_splitting_of_the_input():
     codes = [("b",), (None,), ("B",), ("b",), ("é",)]
     expected = bag_of((None, 11), ("B", 12), ("b", 13), ("b", 14), ("é", 15))
