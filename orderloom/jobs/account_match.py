@@ -29,8 +29,9 @@ COMPARISONS = {
 }
 _PRIOR = "prior"
 
-# In a name shorter than this, one slip makes another name.
-SHORTEST_SLIPPED_NAME = 5
+# The lengths at which a name may differ by a slip. In a shorter one a slip makes another name, and a longer one
+# does not fit the ERP's name field, so nobody typed it there. Such names must agree in full.
+TYPED_NAME_LENGTHS = (5, 255)
 
 _DESCRIPTION = ("company_id", "card_code", "card_name", "price_list")
 _ANY_NAME = "ANY"
@@ -153,7 +154,7 @@ def _similar_names(given: DataFrame, stored: DataFrame) -> DataFrame:
     def variants(rows: DataFrame) -> DataFrame:
         name, place = F.col("name"), F.col("place")
         past_end = F.length(name) + 1
-        first = F.when(F.length(name) >= SHORTEST_SLIPPED_NAME, 1).otherwise(past_end)
+        first = F.when(F.length(name).between(*TYPED_NAME_LENGTHS), 1).otherwise(past_end)
         variant = F.concat(F.substring(name, 1, place - 1), F.substr(name, place + 1))
         places = rows.select(name).distinct().withColumn("place", F.explode(F.sequence(first, past_end)))
         return places.select(F.xxhash64(variant).alias("variant"), name)

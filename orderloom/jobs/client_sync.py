@@ -80,6 +80,13 @@ class ClientSync:
     small_batches: bool = False
     on_step: Callable[[str], None] | None = None
 
+    def __post_init__(self) -> None:
+        version = self.store.latest()
+        if ACCOUNTS not in version:
+            raise LookupError(f"{self.store.folder.path} has not been opened for the sync")
+        if ASSIGNMENTS in version and self.warehouses is None:
+            raise ValueError("Syncing warehouse assignments needs the warehouses")
+
     def run(self, payloads: DataFrame, now: datetime) -> SyncResult:
         """Apply the payloads that the store has not dealt with, in ``payload_id`` order, at UTC time ``now``.
 

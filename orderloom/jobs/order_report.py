@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import format_date, local_now
-from orderloom.functions.patterns import is_blank
 from orderloom.functions.text import label, search_text, tagged_id
 from orderloom.operators.conform import Field, conform, width_violations
 from orderloom.operators.filters import date_range, optional_equals, optional_search
@@ -85,18 +84,10 @@ class OrderFilter:
     date_to: date | None = None
     search: str | None = None
 
-    @property
-    def has_range(self) -> bool:
-        return self.date_from is not None and self.date_to is not None
-
-    def simplified(self) -> "OrderFilter":
-        """The filter without the parameters that have no effect, so that equivalent filters are equal."""
-        dates = (self.date_from, self.date_to) if self.has_range else (None, None)
-        return OrderFilter(self.company_id or 0, *dates, None if is_blank(self.search) else self.search.lower())
-
     def condition(self, now: datetime) -> Column:
         """The filter as a predicate over ``labelled_orders``, at the UTC time ``now``."""
-        in_time = date_range("order_ts", self.date_from, self.date_to) if self.has_range else is_open(now)
+        has_range = self.date_from is not None and self.date_to is not None
+        in_time = date_range("order_ts", self.date_from, self.date_to) if has_range else is_open(now)
         in_company = optional_equals("company_id", self.company_id)
         return in_company & in_time & optional_search("search_text", self.search, is_lower_case=True)
 

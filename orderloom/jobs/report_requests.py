@@ -1,12 +1,11 @@
 """Answering all saved calls of the order report in one run.
 
-The report's joins run once. Each call is a set of parameters that becomes a predicate with a precompiled
-pattern, and one scan of the orders evaluates the predicates of many calls. The calls are fetched a batch at
-a time, so that neither the application nor the generated code grows with their number.
+The report's joins run once. Calls that ask for the same thing are folded together; each distinct filter then
+becomes a predicate with a precompiled pattern, and one scan of the orders evaluates many of them. The filters
+are fetched a batch at a time, so that the generated code does not grow with their number.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import batched
 
@@ -25,11 +24,11 @@ from orderloom.jobs.order_report import (
 from orderloom.operators.frames import literal_rows, union_all
 from orderloom.operators.ordering import SortKey, is_descending, number_rows, sort_key, with_sort_columns
 from orderloom.operators.paging import TOP_K_ROWS, page_count
-from orderloom.runtime import checkpointed
+from orderloom.runtime import checkpointed, staged
 from orderloom.sources.tables import Tables
 
 REPORT_TARGET = "orders"
-CALLS_PER_SCAN = 48
+FILTERS_PER_SCAN = 48
 
 # Every list's order fits one layout: a list fills the key that suits its column and direction, and leaves
 # the others null.
@@ -64,13 +63,14 @@ def request_pages(tables: Tables, requests: DataFrame, now: datetime) -> DataFra
     }
     status = F.when(F.col("refused"), "refused").when(F.col("first") > F.col("last"), "empty").otherwise("listed")
     calls = _with_totals(_calls(requests, accepted=_has_valid_paging() & known_column), orders, now)
-    calls = checkpointed(calls.withColumns(bounds).withColumn("status", status))
+    calls = staged(calls.withColumns(bounds).withColumn("status", status))
     has_rows = F.col("status") == "listed"
-    places = [literal_rows(requests.sparkSession, [], "request_id bigint, row_no bigint, order_id bigint")]
-    for is_deep in (False, True):
-        for batch in _batches(calls.where(has_rows & ((F.col("last") > TOP_K_ROWS) == is_deep))):
-            places.append(_places(orders, batch, now, is_deep))
-    rows = union_all(places).join(orders.select("order_id", *REPORT_COLUMNS), "order_id").join(calls, "request_id")
+    rows = (
+        _ranked_lists(orders, calls.where(has_rows), now)
+        .join(calls.where(has_rows), "list_key")
+        .where(F.col("row_no").between(F.col("first"), F.col("last")))
+        .join(orders.select("order_id", *REPORT_COLUMNS), "order_id")
+    )
     answers = union_all([rows, calls.where(~has_rows)])
     return answers.select("request_id", "status", "row_no", *REPORT_COLUMNS, *TOTAL_HEADERS)
 
@@ -80,65 +80,64 @@ def _has_valid_paging() -> Column:
 
 
 def _calls(requests: DataFrame, accepted: Column) -> DataFrame:
-    widened = {name: F.col(name).cast("bigint") for name in ("page", "items_per_page")}
-    calls = requests.where(F.col("target") == REPORT_TARGET).withColumns(widened)
-    return calls.withColumn("refused", ~accepted.eqNullSafe(True))
-
-
-def _batches(calls: DataFrame) -> Iterator[tuple[Row, ...]]:
-    return batched(calls.toLocalIterator(), CALLS_PER_SCAN)
-
-
-def _filter_of(call: Row) -> OrderFilter:
-    return OrderFilter(call.company_id, call.date_from, call.date_to, call.search).simplified()
+    """The report's calls. Those that list the same orders share a ``filter_key``, in the same order a ``list_key``."""
+    has_range = F.isnotnull("date_from") & F.isnotnull("date_to")
+    wanted = F.struct(
+        F.zeroifnull("company_id").alias("company_id"),
+        *(F.when(has_range, F.col(name)).alias(name) for name in ("date_from", "date_to")),
+        F.when(F.trim("search") != "", F.col("search")).alias("search"),
+    )
+    direction = F.when(F.isnotnull("order_by"), F.lower("direction")).otherwise("asc")
+    sort = F.struct(F.lower("order_by").alias("order_by"), direction.alias("direction"))
+    return requests.where(F.col("target") == REPORT_TARGET).select(
+        "request_id",
+        (~accepted.eqNullSafe(True)).alias("refused"),
+        *(F.col(name).cast("bigint") for name in ("page", "items_per_page")),
+        "skip_pagination",
+        wanted.alias("filter"),
+        sort.alias("sort"),
+        F.to_json(wanted).alias("filter_key"),
+        F.to_json(F.struct(wanted, sort)).alias("list_key"),
+    )
 
 
-def _list_of(call: Row) -> ReportRequest:
-    """The sorted list of which a call wants a page. Calls that want the same list give equal results."""
-    unsorted = ReportRequest(**vars(_filter_of(call)))
-    if call.order_by is None:
-        return unsorted
-    return replace(unsorted, order_by=SORTABLE[call.order_by.lower()], direction=call.direction.upper())
+def _batches(parameters: DataFrame) -> Iterator[tuple[Row, ...]]:
+    return batched(parameters.toLocalIterator(), FILTERS_PER_SCAN)
 
 
 def _with_totals(calls: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:
-    counts = [literal_rows(calls.sparkSession, [], "request_id bigint, total_items bigint")]
-    counts += (_count_matches(orders, batch, now) for batch in _batches(calls.where(~F.col("refused"))))
+    totals = [literal_rows(calls.sparkSession, [], "filter_key string, total_items bigint")]
+    for batch in _batches(calls.where(~F.col("refused")).select("filter_key", "filter").distinct()):
+        counts = F.array(*(F.count_if(OrderFilter(**row.filter.asDict()).condition(now)) for row in batch))
+        by_key = F.map_from_arrays(F.lit([row.filter_key for row in batch]), counts)
+        totals.append(orders.agg(by_key.alias("counts")).select(F.explode("counts").alias("filter_key", "total_items")))
+    total = F.when(~F.col("refused"), F.col("total_items"))
     pages = F.when(~F.col("refused"), page_count("total_items", "items_per_page"))
-    return calls.join(union_all(counts), "request_id", "left").withColumn("total_pages", pages)
+    return calls.join(union_all(totals), "filter_key", "left").withColumns({"total_items": total, "total_pages": pages})
 
 
-def _count_matches(orders: DataFrame, batch: Sequence[Row], now: datetime) -> DataFrame:
-    names = {wanted: f"count_{number}" for number, wanted in enumerate(dict.fromkeys(map(_filter_of, batch)))}
-    counts = orders.agg(*(F.count_if(wanted.condition(now)).alias(name) for wanted, name in names.items()))
-    answers = (
-        F.struct(F.lit(call.request_id).cast("bigint"), F.col(names[_filter_of(call)]).alias("count")) for call in batch
-    )
-    return counts.select(F.inline(F.array(*answers)).alias("request_id", "total_items"))
-
-
-def _places(orders: DataFrame, batch: Sequence[Row], now: datetime, is_deep: bool) -> DataFrame:
-    """``(request_id, row_no, order_id)`` for the orders on each call's page."""
-    lists = {wanted: number for number, wanted in enumerate(dict.fromkeys(map(_list_of, batch)))}
-    members = _members(orders, lists, now)
-    ranked = _rank_all(members) if is_deep else _rank_first(members, max(call.last for call in batch))
-    pages = literal_rows(
-        orders.sparkSession,
-        [(call.request_id, lists[_list_of(call)], call.first, call.last) for call in batch],
-        "request_id bigint, list_no int, first bigint, last bigint",
-    )
-    on_page = F.col("row_no").between(F.col("first"), F.col("last"))
-    return ranked.join(pages, "list_no").where(on_page).select("request_id", "row_no", "order_id")
+def _ranked_lists(orders: DataFrame, calls: DataFrame, now: datetime) -> DataFrame:
+    """``(list_key, row_no, order_id)`` for each list, at least as far as any call reads it."""
+    lists = calls.groupBy("list_key", "filter", "sort").agg(F.max("last").alias("depth"))
+    places = [literal_rows(calls.sparkSession, [], "list_key string, row_no bigint, order_id bigint")]
+    for is_deep in (False, True):
+        for batch in _batches(lists.where((F.col("depth") > TOP_K_ROWS) == is_deep)):
+            wanted = [ReportRequest(**row.filter.asDict(), **row.sort.asDict()) for row in batch]
+            members = _members(orders, wanted, now)
+            ranked = _rank_all(members) if is_deep else _rank_first(members, max(row.depth for row in batch))
+            list_key = F.lit([row.list_key for row in batch])[F.col("list_no")]
+            places.append(ranked.select(list_key.alias("list_key"), "row_no", "order_id"))
+    return union_all(places)
 
 
-def _members(orders: DataFrame, lists: Mapping[ReportRequest, int], now: datetime) -> DataFrame:
+def _members(orders: DataFrame, lists: Sequence[ReportRequest], now: datetime) -> DataFrame:
     """One narrow row for each list and order in it, with the keys of ``_COMMON_ORDER``."""
     keys = {name: F.lit(None).cast(kind) for name, kind in _COMMON_KEYS.items()}
-    for wanted, number in lists.items():
+    for number, wanted in enumerate(lists):
         if wanted.sort_column is not None:
             name, value = _common_key(orders, wanted)
             keys[name] = F.when(F.col("list_no") == number, value).otherwise(keys[name])
-    memberships = F.array(*(F.when(wanted.condition(now), number) for wanted, number in lists.items()))
+    memberships = F.array(*(F.when(wanted.condition(now), number) for number, wanted in enumerate(lists)))
     return (
         orders.withColumn("list_no", F.explode(memberships))
         .where(F.isnotnull("list_no"))
@@ -166,6 +165,6 @@ def _rank_first(members: DataFrame, places: int) -> DataFrame:
 def _rank_all(members: DataFrame) -> DataFrame:
     """All places of each list, from one distributed sort in which the lists follow one another."""
     numbered = number_rows(members, [SortKey("list_no"), *_COMMON_ORDER]).rows
-    # One row per list of the batch, so at most CALLS_PER_SCAN rows are broadcast.
+    # One row per list of the batch, so at most FILTERS_PER_SCAN rows are broadcast.
     starts = F.broadcast(numbered.groupBy("list_no").agg(F.min("row_no").alias("start")))
     return numbered.join(starts, "list_no").withColumn("row_no", F.col("row_no") - F.col("start") + 1)

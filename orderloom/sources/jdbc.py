@@ -22,7 +22,7 @@ def read_jdbc_table(
     span of the key is divided into ``partitions`` equal parts. Without a key one connection reads it all.
     ``table`` and ``key`` are SQL identifiers as the database expects them.
     """
-    properties = {"fetchsize": "10000", **(properties or {})}
+    properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})}
     if key is not None and cuts:
         return spark.read.jdbc(url, table, predicates=range_predicates(key, cuts), properties=properties)
     if key is not None:

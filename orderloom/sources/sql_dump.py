@@ -1,18 +1,19 @@
 """Dumps as MySQL-style SQL text, written and loaded in parallel.
 
 A dump is a folder with text files for each table, and ``schema.sql``, which is written last and so marks the
-dump complete. Its first line names the data folder, which sets that apart from what a stopped attempt has left.
-Every INSERT statement is one line, so the files can be split anywhere and loaded in any order::
+dump complete. Its first line has the row counts, and names the data folder to set it apart from what a stopped
+attempt has left. Every INSERT statement is one line, so the files can be loaded in any order::
 
     cat dump/schema.sql dump/<data folder>/*/part-* | mysql portal
 """
 
+import json
 import re
 import uuid
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +25,7 @@ from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import Tables
 
 SCHEMA_FILE = "schema.sql"
-_DATA_FOLDER_LINE = "-- Data folder: "
+_CONTENTS_LINE = "-- Contents: "
 
 # Characters that are escaped within quotes, and the letter that follows the backslash.
 ESCAPES = {"'": "'", '"': '"', "\n": "n", "\r": "r", "\x00": "0", "\x1a": "Z"}
@@ -82,20 +83,20 @@ def create_statement(name: str, schema: T.StructType) -> str:
 
 
 def insert_statements(name: str, table: DataFrame, rows_per_statement: int = 1) -> DataFrame:
-    """The table's rows as one-line INSERT statements, in the column ``sql_line``."""
+    """The table's rows as one-line INSERT statements: ``sql_line``, and the ``row_count`` that it holds."""
     if rows_per_statement < 1:
         raise ValueError("A statement must hold at least one row")
     row = F.concat(F.lit("("), F.concat_ws(",", *map(_literal, table.schema)), F.lit(")"))
-    rows = table.select(row.alias("rows"))
+    rows = table.select(row.alias("rows"), F.lit(1).alias("row_count"))
     if rows_per_statement > 1:
         place = F.row_number().over(Window.partitionBy("split").orderBy("rows"))
         rows = (
             rows.withColumn("split", F.spark_partition_id())
             .withColumn("statement", F.ceil(place / rows_per_statement))
             .groupBy("split", "statement")
-            .agg(F.array_join(F.collect_list("rows"), ",").alias("rows"))
+            .agg(F.array_join(F.collect_list("rows"), ",").alias("rows"), F.count("*").alias("row_count"))
         )
-    return rows.select(F.concat(F.lit(_insert_prefix(name)), "rows", F.lit(";")).alias("sql_line"))
+    return rows.select(F.concat(F.lit(_insert_prefix(name)), "rows", F.lit(";")).alias("sql_line"), "row_count")
 
 
 def write_dump(spark: SparkSession, tables: Tables, path: str, rows_per_statement: int = 1) -> None:
@@ -105,17 +106,26 @@ def write_dump(spark: SparkSession, tables: Tables, path: str, rows_per_statemen
         raise FileExistsError(f"{dump.path} holds a complete dump or other files already")
     definitions = "".join(create_statement(name, table.schema) for name, table in tables.items())
 
-    def write(name: str) -> None:
+    def write(name: str) -> tuple[str, int]:
+        written = Observation()
         statements = insert_statements(name, tables[name], rows_per_statement)
-        statements.write.text(dump.child(f"{data}/{_folder_of(name)}"))
+        counted = statements.observe(written, F.sum("row_count").alias("rows"))
+        counted.select("sql_line").write.text(dump.child(f"{data}/{_folder_of(name)}"))
+        return name, written.get["rows"] or 0
 
-    concurrently(spark, (partial(write, name) for name in tables))
-    dump.write_text(SCHEMA_FILE, f"{_DATA_FOLDER_LINE}{data}\nSET NAMES utf8mb4;\n{definitions}")
+    row_counts = dict(concurrently(spark, (partial(write, name) for name in tables)))
+    contents = json.dumps({"data_folder": data, "row_counts": row_counts})
+    dump.write_text(SCHEMA_FILE, f"{_CONTENTS_LINE}{contents}\nSET NAMES utf8mb4;\n{definitions}")
 
 
 def load_dump(spark: SparkSession, path: str, destination: str) -> Version:
-    """Load all tables of a dump into a store, which shows none of them if any statement is refused."""
-    return TableStore(spark, destination).publish(SqlDump(spark, path).tables())
+    """Load all tables of a dump into a store, which shows none of them if a statement is cut off or missing."""
+    dump = SqlDump(spark, path)
+    draft = TableStore(spark, destination).latest().draft().write(dump.tables())
+    for name, recorded in dump.row_counts.items():
+        if draft.tables[name].rows != recorded:
+            raise DumpError(f"Table {name} has {draft.tables[name].rows} rows, but the dump records {recorded}")
+    return draft.publish()
 
 
 class SqlDump:
@@ -125,12 +135,14 @@ class SqlDump:
         self._spark = spark
         self._folder = Folder(spark, path)
         if self._folder.is_file():
-            self._data, definitions = None, self._embedded_definitions()
+            contents, definitions = {}, self._embedded_definitions()
         elif self._folder.exists(SCHEMA_FILE):
             first_line, *definitions = self._folder.read_text(SCHEMA_FILE).split("\n")
-            self._data = first_line.removeprefix(_DATA_FOLDER_LINE)
+            contents = json.loads(first_line.removeprefix(_CONTENTS_LINE))
         else:
             raise DumpError(f"{self._folder.path} has no {SCHEMA_FILE}, so it is not a complete dump")
+        self._data: str | None = contents.get("data_folder")
+        self.row_counts: dict[str, int] = contents.get("row_counts", {})
         self.schemas = _parse_definitions(definitions)
 
     def statements(self, name: str) -> DataFrame:
@@ -139,8 +151,10 @@ class SqlDump:
             raise DumpError(f"The dump declares no table {name!r}")
         if self._data is not None:
             return self._lines(f"{self._data}/{_folder_of(name)}")
-        opening, line = F.lit(f"INSERT INTO {quoted(name)} "), F.col("sql_line")
-        return self._lines().where(line.startswith(opening) | ((line != "") & opening.startswith(line)))
+        # Cut-off openings and other kinds of insert are taken too, so that they are refused and not passed over.
+        opening, line = F.lit(_insert_prefix(name)), F.col("sql_line")
+        target = F.regexp_extract(line, rf"^(?:INSERT|REPLACE)[A-Z_ ]* {_NAME}", 1)
+        return self._lines().where((target == name.replace("`", "``")) | ((line != "") & opening.startswith(line)))
 
     def table(self, name: str) -> DataFrame:
         """A table's typed rows. Reading them fails on a statement that is cut off or has the wrong shape."""

@@ -113,8 +113,10 @@ def test_bad_parameters_are_refused(call):
         ReportRequest(**call)
 
 
-def test_saved_calls_get_the_pages_that_they_would_get_alone(tables, saved_calls, monkeypatch):
-    monkeypatch.setattr(report_requests, "CALLS_PER_SCAN", 14)
+@pytest.mark.parametrize("top_k_rows", [2, report_requests.TOP_K_ROWS])
+def test_saved_calls_get_the_pages_that_they_would_get_alone(tables, saved_calls, top_k_rows, monkeypatch):
+    monkeypatch.setattr(report_requests, "TOP_K_ROWS", top_k_rows)
+    monkeypatch.setattr(report_requests, "FILTERS_PER_SCAN", 7)
     rows = request_pages(tables, saved_calls, NOW).orderBy("request_id", "row_no").collect()
     expected = []
     for number, (_, orders) in enumerate(CALLS):

@@ -137,6 +137,19 @@ def test_a_cut_off_statement_is_refused(spark, tmp_path, ending):
     assert not is_complete(spark, destination)
 
 
+def test_an_unsupported_kind_of_insert_is_refused_and_not_passed_over(spark, tmp_path):
+    (tmp_path / "dump.sql").write_text(HEADER + "INSERT IGNORE INTO `notes` VALUES (1,'a');")
+    with pytest.raises(PySparkException, match="cut off or malformed"):
+        SqlDump(spark, str(tmp_path / "dump.sql")).table("notes").collect()
+
+
+def test_a_dump_that_has_lost_a_file_is_refused(spark, tmp_path):
+    write_dump(spark, {"a": spark.range(0, 10, 1, 2)}, str(tmp_path / "dump"))
+    next(tmp_path.glob("dump/*/*/part-*")).unlink()
+    with pytest.raises(DumpError, match="has 5 rows"):
+        load_dump(spark, str(tmp_path / "dump"), str(tmp_path / "loaded"))
+
+
 def test_a_dump_without_all_its_definitions_is_refused(spark, tmp_path):
     with pytest.raises(DumpError, match="not a complete dump"):
         SqlDump(spark, str(tmp_path))
