@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         _report(args.run(SparkSession.getActiveSession() or build_session(), args), args)
-    except (ValueError, LookupError, FileExistsError, SnapshotError, DumpError) as refusal:
+    except (ValueError, LookupError, FileExistsError, AnalysisException, SnapshotError, DumpError) as refusal:
         print(f"orderloom: {refusal}", file=sys.stderr)
         return 1
     return 0

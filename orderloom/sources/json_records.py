@@ -125,7 +125,7 @@ def _with_objects(df: DataFrame, body: str, in_doubt: Callable[[Column, Column],
 
 
 def _is_object(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.btrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def _as_array(text: Column) -> Column:

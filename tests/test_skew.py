@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs.order_report import with_parties
 from orderloom.operators.joins import lookup_one, matched, unmatched
 from orderloom.operators.merge import merge, reconcile, update_from
+from orderloom.streaming.inbox import backfill, into_store
 from tests.support import executed_plan, settings
 
 
@@ -52,6 +53,16 @@ def test_lookups_updates_and_filters_split_a_hot_key(hot):
     assert split_joins(reconcile(hot.where("key <> 7"), hot, "key", ["value"])) == 1
 
 
+def test_a_hot_key_is_split_within_the_batch_of_a_stream(hot, store):
+    splits = []
+
+    def look_up(batch, _):
+        splits.append(split_joins(lookup_one(batch, hot, ["key"], "value", "lowest")))
+
+    backfill(hot, "key", lambda stream: into_store(stream, store, look_up), batches=1)
+    assert splits == [1]
+
+
 def test_the_orders_of_a_very_large_account_are_split_in_every_join(spark, hot):
     def ids(name, *columns):
         return spark.range(12_000).select(F.col("id").alias(name), *(F.col("id").alias(other) for other in columns))
