@@ -12,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs.payloads import rejection_message, validate_payloads, with_record_keys
+from orderloom.functions.text import match_key
+from orderloom.jobs.payloads import rejection_message, user_key, validate_payloads, with_record_keys
 from orderloom.jobs.sync_accounts import resolve_accounts, upsert_accounts, with_audit_columns
 from orderloom.jobs.sync_assignments import last_offers, upsert_assignments
 from orderloom.jobs.sync_users import resolve_users, upsert_users
 from orderloom.operators.frames import literal_rows
+from orderloom.operators.joins import join_summary, matched
 from orderloom.operators.merge import TOUCHED
 from orderloom.operators.ordering import highest_id
 from orderloom.runtime import concurrently, staged
@@ -70,8 +72,8 @@ class ClientSync:
 
     ``warehouses`` is needed if the store has assignments. New ids lie above every ``client_id`` and ``user_id``
     in the store and in ``referring_tables``, so that a dangling link never comes to mean a new row. With
-    ``small_batches`` a run writes only the rows that it touches, and otherwise whole tables. ``on_step``
-    hears of each table that has been written.
+    ``small_batches`` a run picks out the rows that it can touch and writes only those, and otherwise whole
+    tables. ``on_step`` hears of each table that has been written.
     """
 
     store: TableStore
@@ -118,7 +120,8 @@ class ClientSync:
     def _new_tables(self, stored: Tables, batch: DataFrame, span: int, run: int, now: datetime) -> Tables:
         """Each step reads the history of the records and not another step's output, so all run at once."""
         records = batch.where(F.isnotnull("record_no"))
-        accounts, users, assignments = map(stored.get, SYNCED_TABLES)
+        concerned = _within_reach(stored, records) if self.small_batches else stored
+        accounts, users, assignments = map(concerned.get, SYNCED_TABLES)
 
         def highest(column: str) -> int:
             candidates = (*stored.values(), *self.referring_tables)
@@ -153,6 +156,17 @@ def _stage(payloads: DataFrame) -> DataFrame:
     return staged(with_record_keys(rows.select("payload_id", "reason", "record_no", "record.*")))
 
 
+def _within_reach(stored: Tables, records: DataFrame) -> Tables:
+    """Narrow the tables to the accounts with a card code that was sent, their users, and the users sent."""
+    narrowed = {ACCOUNTS: staged(matched(stored[ACCOUNTS], records, [match_key("card_code")]).hint("rebalance"))}
+    if USERS in stored:
+        users = join_summary(stored[USERS], records, [user_key()], F.count("*").alias("_records"))
+        users = join_summary(users, narrowed[ACCOUNTS], ["client_id"], F.count("*").alias("_accounts"))
+        reached = users.where(F.isnotnull("_records") | F.isnotnull("_accounts")).drop("_records", "_accounts")
+        narrowed[USERS] = staged(reached.hint("rebalance"))
+    return {**stored, **narrowed}
+
+
 def _note_payloads(draft: Draft, batch: DataFrame, now: datetime) -> None:
     payloads = batch.where(F.zeroifnull("record_no") == 0)
     ledger = payloads.select("payload_id", F.isnull("reason").alias("applied")).hint("rebalance")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import as_column
 from orderloom.operators.changes import SEQ, is_delete, latest_changes
+from orderloom.operators.joins import matched
 from orderloom.runtime import checkpointed, concurrently
 from orderloom.sources.store import PATCHES_PER_REWRITE, Draft, TableStore, Version
 from orderloom.sources.tables import Tables
@@ -27,7 +28,7 @@ def follow_changes(store: TableStore, key: str, changes: DataFrame, derive: Call
     version = store.latest()
     fresh = latest_changes(changes, key)
     if APPLIED in version:
-        applied = _highest(version.read(APPLIED), key).withColumnRenamed(SEQ, "_applied")
+        applied = _highest(matched(version.read(APPLIED), changes, [key]), key).withColumnRenamed(SEQ, "_applied")
         fresh = fresh.join(applied, key, "left").where(F.isnull("_applied") | (F.col(SEQ) > F.col("_applied")))
     fresh = checkpointed(fresh)
     if fresh.isEmpty():

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.jobs.order_report import delivery_counts, is_open, with_parties
-from orderloom.operators.frames import union_all
 from orderloom.runtime import staged
 from orderloom.sources.store import Draft, TableStore
 from orderloom.sources.tables import Tables
@@ -26,11 +25,15 @@ def track_open_orders(deliveries: DataFrame, tables: Tables, store: TableStore)
 
     def update(batch: DataFrame, draft: Draft) -> None:
         counts = staged(delivery_counts(batch))
-        if LIVE_ORDERS in draft:
-            earlier = draft.read(LIVE_ORDERS).join(counts, "order_id", "left_semi").select(*counts.columns)
-            totals = F.sum("delivery_count").alias("delivery_count"), F.bool_or("under_way").alias("under_way")
-            counts = union_all([counts, earlier]).groupBy("order_id").agg(*totals)
         orders = with_parties(tables["sales_orders"].join(counts, "order_id"), tables)
+        if LIVE_ORDERS in draft:
+            stored = draft.read(LIVE_ORDERS).join(counts, "order_id", "left_semi")
+            before = stored.select("order_id", F.struct("delivery_count", "under_way").alias("before"))
+            totals = {
+                "delivery_count": F.col("delivery_count") + F.zeroifnull("before.delivery_count"),
+                "under_way": F.col("under_way") | F.col("before.under_way").eqNullSafe(True),
+            }
+            orders = orders.join(before, "order_id", "left").withColumns(totals)
         draft.patch(LIVE_ORDERS, "order_id", orders.select(*_SHOWN, "order_ts", "under_way"))
 
     return exactly_once(deliveries, store, update)

@@ -74,6 +74,14 @@ def test_splitting_a_backlog_over_runs_changes_nothing(sync, small_batches):
     assert max(bag(version.read(ERROR_LOG), "payload_id").values()) == 1
 
 
+def test_batches_that_reach_few_of_the_stored_rows_miss_none_that_matter(sync):
+    tables = random_tables(6, payloads=12, codes=8)
+    for last_id in (-2, 2, 6):
+        landed = [call for call in tables["sync_payloads"] if call["payload_id"] <= last_id]
+        version = sync(landed, tables, small_batches=True).or_raise()
+        assert_same_as_one_by_one(version, dict(tables, sync_payloads=landed))
+
+
 def test_inserts_get_defaults_and_ids_that_nothing_refers_to(sync):
     orders = frame("client_id bigint, user_id bigint", (40, 50))
     version = sync([payload(7, record("C2", "u3", seller=0))], referring_tables=[orders]).or_raise()
