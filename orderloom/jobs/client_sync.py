@@ -21,8 +21,9 @@ from orderloom.operators.frames import literal_rows
 from orderloom.operators.joins import join_summary, matched
 from orderloom.operators.merge import TOUCHED
 from orderloom.operators.ordering import highest_id
-from orderloom.runtime import concurrently, staged
+from orderloom.runtime import concurrently, scratch_folder, staged
 from orderloom.sources.error_log import ERROR_LOG, error_entries
+from orderloom.sources.files import Folder
 from orderloom.sources.store import Draft, TableStore, Version
 from orderloom.sources.tables import Tables, load_as_stored, table_path
 
@@ -96,31 +97,36 @@ class ClientSync:
         A failure is logged and returned, and leaves all tables as they were.
         """
         try:
-            return SyncResult(self._apply(payloads, now))
+            with scratch_folder(self.store.spark) as scratch:
+                return SyncResult(self._apply(payloads, now, scratch))
         except Exception as error:
             whole_run = literal_rows(self.store.spark, [(None,)], "payload_id bigint")
             message = F.lit(f"{type(error).__name__}: {error}")
             entry = error_entries(whole_run, "payload_id", F.lit(RUN_FAILED), message, now)
             return SyncResult(self.store.publish(append={ERROR_LOG: entry}), error)
 
-    def _apply(self, payloads: DataFrame, now: datetime) -> Version:
+    def _apply(self, payloads: DataFrame, now: datetime, scratch: Folder) -> Version:
         before = self.store.latest()
-        if LEDGER in before:
-            payloads = payloads.join(before.read(LEDGER), "payload_id", "left_anti")
         lowest, highest = payloads.agg(F.min("payload_id"), F.max("payload_id")).collect()[0]
-        if lowest is None:
+        if LEDGER in before:
+            # The bounds let a run over recent payloads skip nearly all of a long ledger.
+            seen = before.read(LEDGER).where(F.col("payload_id").between(lowest, highest))
+            payloads = payloads.join(seen, "payload_id", "left_anti")
+        if lowest is None or (LEDGER in before and payloads.isEmpty()):
             return before
-        draft, batch = before.draft(), _stage(payloads)
+        draft, batch = before.draft(), staged(_flatten(payloads), scratch)
+        records = batch.where(F.isnotnull("record_no"))
         stored = before.read_all(name for name in SYNCED_TABLES if name in before)
-        work_out = partial(self._new_tables, stored, batch, highest - lowest, draft.number, now)
+        concerned = _within_reach(stored, records, scratch) if self.small_batches else stored
+        work_out = partial(self._new_tables, stored, concerned, records, highest - lowest, draft.number, now)
         tables, _ = concurrently(self.store.spark, [work_out, partial(_note_payloads, draft, batch, now)])
         concurrently(self.store.spark, (partial(self._write, draft, name, rows) for name, rows in tables.items()))
         return draft.publish()
 
-    def _new_tables(self, stored: Tables, batch: DataFrame, span: int, run: int, now: datetime) -> Tables:
+    def _new_tables(
+        self, stored: Tables, concerned: Tables, records: DataFrame, span: int, run: int, now: datetime
+    ) -> Tables:
         """Each step reads the history of the records and not another step's output, so all run at once."""
-        records = batch.where(F.isnotnull("record_no"))
-        concerned = _within_reach(stored, records) if self.small_batches else stored
         accounts, users, assignments = map(concerned.get, SYNCED_TABLES)
 
         def highest(column: str) -> int:
@@ -149,21 +155,22 @@ class ClientSync:
             self.on_step(name)
 
 
-def _stage(payloads: DataFrame) -> DataFrame:
-    """Parse once: a row per accepted record, and a row without ``record_no`` for each other payload."""
+def _flatten(payloads: DataFrame) -> DataFrame:
+    """A row per accepted record, and a row without ``record_no`` for each other payload."""
     accepted = F.posexplode_outer(F.when(F.isnull("reason"), F.col("records"))).alias("record_no", "record")
     rows = validate_payloads(payloads).select("payload_id", "reason", accepted)
-    return staged(with_record_keys(rows.select("payload_id", "reason", "record_no", "record.*")))
+    return with_record_keys(rows.select("payload_id", "reason", "record_no", "record.*"))
 
 
-def _within_reach(stored: Tables, records: DataFrame) -> Tables:
+def _within_reach(stored: Tables, records: DataFrame, scratch: Folder) -> Tables:
     """Narrow the tables to the accounts with a card code that was sent, their users, and the users sent."""
-    narrowed = {ACCOUNTS: staged(matched(stored[ACCOUNTS], records, [match_key("card_code")]).hint("rebalance"))}
+    accounts = matched(stored[ACCOUNTS], records, [match_key("card_code")])
+    narrowed = {ACCOUNTS: staged(accounts.hint("rebalance"), scratch)}
     if USERS in stored:
         users = join_summary(stored[USERS], records, [user_key()], F.count("*").alias("_records"))
         users = join_summary(users, narrowed[ACCOUNTS], ["client_id"], F.count("*").alias("_accounts"))
         reached = users.where(F.isnotnull("_records") | F.isnotnull("_accounts")).drop("_records", "_accounts")
-        narrowed[USERS] = staged(reached.hint("rebalance"))
+        narrowed[USERS] = staged(reached.hint("rebalance"), scratch)
     return {**stored, **narrowed}
 
 

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.columns import as_column
-from orderloom.sources.files import Folder
+from orderloom.sources.files import Folder, ScratchFolder
 
 T = TypeVar("T")
 
@@ -45,19 +45,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A place below the shared folder for tables that are not needed after a ``with`` block."""
+    return ScratchFolder(spark, shared_folder(spark))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table in the shared folder.
+def staged(df: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, or ``within`` a scratch folder.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when it
     decides whether to broadcast it.
     """
-    folder = new_folder(df.sparkSession, "staged")
+    folder = within.child(uuid.uuid4().hex) if within else new_folder(df.sparkSession, "staged")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -65,3 +65,17 @@ class Folder:
 
     def _locate(self, name: str):
         return self._new_path(self.child(name))
+
+
+class ScratchFolder(Folder):
+    """A folder with a new random name below ``parent``, made for one ``with`` block and removed at its end."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "ScratchFolder":
+        self.create()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._fs.delete(self._locate(""), True)

@@ -55,10 +55,10 @@ def backfill(table: DataFrame, arrival: str, job: Callable[[DataFrame], DataStre
     spark = table.sparkSession
     work = Folder(spark, new_folder(spark, "backfill"))
     cuts = table.agg(F.percentile_approx(arrival, [number / batches for number in range(batches)])).scalar()
-    batch_no = F.size(F.filter("_cuts", lambda cut, place: (place > 0) & (cut < F.col(arrival))))
-    batched = spread(table, arrival).withColumn("_cuts", cuts).withColumn("batch", batch_no).drop("_cuts")
-    batched.write.partitionBy("batch").parquet(work.child("waiting"))
-    waiting = [name for number in range(batches) if work.exists(name := f"waiting/batch={number}")]
+    passed = F.filter("_cuts", lambda cut, place: (place > 0) & (cut < F.col(arrival)))
+    batched = spread(table, arrival).withColumn("_cuts", cuts).withColumn("_batch", F.zeroifnull(F.array_size(passed)))
+    batched.drop("_cuts").write.partitionBy("_batch").parquet(work.child("waiting"))
+    waiting = [name for number in range(batches) if work.exists(name := f"waiting/_batch={number}")]
     if not waiting:
         # An empty table still makes one batch, so that the job publishes its outputs.
         waiting = ["waiting/empty"]

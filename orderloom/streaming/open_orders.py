@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.jobs.order_report import delivery_counts, is_open, with_parties
-from orderloom.runtime import staged
+from orderloom.runtime import scratch_folder, staged
 from orderloom.sources.store import Draft, TableStore
 from orderloom.sources.tables import Tables
 from orderloom.streaming.inbox import exactly_once
@@ -24,17 +24,12 @@ def track_open_orders(deliveries: DataFrame, tables: Tables, store: TableStore)
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        counts = staged(delivery_counts(batch))
-        orders = with_parties(tables["sales_orders"].join(counts, "order_id"), tables)
-        if LIVE_ORDERS in draft:
-            stored = draft.read(LIVE_ORDERS).join(counts, "order_id", "left_semi")
-            before = stored.select("order_id", F.struct("delivery_count", "under_way").alias("before"))
-            totals = {
-                "delivery_count": F.col("delivery_count") + F.zeroifnull("before.delivery_count"),
-                "under_way": F.col("under_way") | F.col("before.under_way").eqNullSafe(True),
-            }
-            orders = orders.join(before, "order_id", "left").withColumns(totals)
-        draft.patch(LIVE_ORDERS, "order_id", orders.select(*_SHOWN, "order_ts", "under_way"))
+        with scratch_folder(store.spark) as scratch:
+            counts = staged(delivery_counts(batch), scratch)
+            orders = with_parties(tables["sales_orders"].join(counts, "order_id"), tables)
+            if LIVE_ORDERS in draft:
+                orders = _add_earlier(orders, draft.read(LIVE_ORDERS).join(counts, "order_id", "left_semi"))
+            draft.patch(LIVE_ORDERS, "order_id", orders.select(*_SHOWN, "order_ts", "under_way"))
 
     return exactly_once(deliveries, store, update)
 
@@ -42,3 +37,12 @@ def track_open_orders(deliveries: DataFrame, tables: Tables, store: TableStore)
 def open_orders(store: TableStore, now: datetime) -> DataFrame:
     """The orders that are open at the UTC time ``now``. Fully shipped ones drop out as the day turns."""
     return store.latest().read(LIVE_ORDERS).where(is_open(now)).select(*_SHOWN)
+
+
+def _add_earlier(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    before = stored.select("order_id", F.struct("delivery_count", "under_way").alias("before"))
+    totals = {
+        "delivery_count": F.col("delivery_count") + F.zeroifnull("before.delivery_count"),
+        "under_way": F.col("under_way") | F.col("before.under_way").eqNullSafe(True),
+    }
+    return orders.join(before, "order_id", "left").withColumns(totals)

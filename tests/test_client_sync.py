@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ from orderloom.jobs.client_sync import (
 )
 from orderloom.jobs.payloads import accepted_records
 from orderloom.jobs.sync_accounts import preview_accounts
+from orderloom.runtime import shared_folder
 from orderloom.sources.error_log import ERROR_LOG
 from tests.support import NOW, bag, bag_of, frame, payload, table, write_tables
 from tests.sync_model import random_tables, strict_outcomes, sync_one_by_one
@@ -106,9 +108,10 @@ def test_a_failure_after_any_step_is_logged_and_changes_no_table(sync, store, la
     assert entry.message.startswith("OSError: disk full")
 
 
-def test_a_repeated_run_publishes_nothing(sync):
+def test_a_repeated_run_publishes_nothing_and_no_run_leaves_scratch_tables(spark, sync):
     payloads = [payload(1, record(None, None))]
     assert sync(payloads).or_raise().number == sync(payloads).or_raise().number
+    assert list(Path(shared_folder(spark)).glob("scratch-*")) == []
 
 
 def test_rejections_are_appended_with_their_first_reason(store):
