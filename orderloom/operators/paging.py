@@ -55,14 +55,10 @@ def paginate(
         df = checkpointed(df)
     offset = (page - 1) * page_size
     keyed, ordering = with_sort_columns(df, order)
-    # A top-k ends in one sorted partition, in which the increasing id counts from 0.
-    rows = (
-        keyed.orderBy(*ordering)
-        .offset(offset)
-        .limit(page_size)
-        .select((F.monotonically_increasing_id() + offset + 1).alias("row_no"), *map(as_column, df.columns))
-    )
-    return with_totals(rows, row_total(df), page, page_size)
+    # At most TOP_K_ROWS rows are left here, and in one partition the increasing id counts them from 0.
+    top = keyed.orderBy(*ordering).limit(offset + page_size).coalesce(1).sortWithinPartitions(*ordering)
+    rows = top.select((F.monotonically_increasing_id() + 1).alias("row_no"), *map(as_column, df.columns))
+    return with_totals(rows.where(F.col("row_no") > offset), row_total(df), page, page_size)
 
 
 def page_of(numbered: Numbered, page: int, page_size: int, skip: bool = False) -> DataFrame:

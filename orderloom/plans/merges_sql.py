@@ -127,3 +127,18 @@ SELECT client_id, min(client_id) OVER (PARTITION BY company_id, card_key) AS sur
        (SELECT count(*) FROM portal_users WHERE client_id = a.client_id) AS users_moved,
        (SELECT count(*) FROM sales_orders WHERE client_id = a.client_id) AS orders_moved
 FROM accounts a WHERE company_id IS NOT NULL AND card_key IS NOT NULL QUALIFY client_id <> survivor_id"""
+
+DUPLICATE_ACCOUNT_GROUPS = f"""
+WITH RECURSIVE traits AS (
+    SELECT client_id, 'key ' || company_id || ' ' || {match_key("card_code")} AS trait FROM client_accounts
+    UNION
+    SELECT client_id, 'mail ' || trim(piece, ' ')
+    FROM (SELECT client_id, unnest(string_split(lower(email), ',')) AS piece FROM client_accounts)
+    WHERE contains(piece, '@')),
+links AS MATERIALIZED (
+    SELECT DISTINCT a.client_id AS here, b.client_id AS there FROM traits a JOIN traits b USING (trait)),
+reached (client_id, member) AS (
+    SELECT client_id, client_id FROM client_accounts
+    UNION
+    SELECT client_id, there FROM reached JOIN links ON here = member)
+SELECT client_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY client_id"""

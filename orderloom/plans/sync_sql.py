@@ -111,6 +111,40 @@ SELECT unnest(['restarted', 'repeated']),
        (SELECT count(*) FROM sync_payloads ANTI JOIN rejections USING (payload_id)),
        (SELECT count(*) FROM first_accounts), (SELECT count(*) FROM first_users)"""
 
+CLIENT_SYNC_CALL_OUTCOMES = f"""
+WITH RECURSIVE {PAYLOADS},
+uses AS MATERIALIZED (
+    SELECT payload_id, kind, kind || ' ' || key AS key, count(*) AS copies
+    FROM (SELECT payload_id, unnest(['account', 'user']) AS kind, unnest([account_key, user_key]) AS key FROM records)
+    GROUP BY ALL),
+stored AS MATERIALIZED (
+    SELECT 'account ' || company_id || ':' || {match_key("card_code")} AS key FROM client_accounts
+    UNION
+    SELECT 'user ' || {match_key("username")} FROM portal_users),
+calls AS MATERIALIZED (
+    SELECT payload_id, row_number() OVER (ORDER BY payload_id) AS turn, fault,
+           list(struct_pack(kind, key := uses.key, copies, is_stored := stored.key IS NOT NULL)) AS keys
+    FROM sync_payloads LEFT JOIN faults USING (payload_id) LEFT JOIN uses USING (payload_id)
+    LEFT JOIN stored ON stored.key = uses.key
+    GROUP BY payload_id, fault),
+replay (turn, payload_id, outcome, new_keys, created) AS (
+    SELECT 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, []::STRUCT(kind VARCHAR, copies BIGINT)[], []::VARCHAR[]
+    UNION ALL
+    SELECT turn, payload_id,
+           CASE WHEN fault IS NOT NULL THEN 'malformed'
+                ELSE coalesce(list_min(clashes) || '_conflict', 'committed') END AS verdict,
+           CASE verdict WHEN 'committed' THEN [(k.kind, k.copies) FOR k IN unknown] END,
+           CASE verdict WHEN 'committed' THEN created || [k.key FOR k IN unknown] ELSE created END
+    FROM (
+        SELECT c.turn, c.payload_id, fault, created,
+               [k FOR k IN keys IF (k.is_stored OR list_contains(created, k.key)) IS NOT TRUE] AS unknown,
+               [k.kind FOR k IN keys IF k.copies > 1 AND (k.is_stored OR list_contains(created, k.key))] AS clashes
+        FROM replay r JOIN calls c ON c.turn = r.turn + 1))
+SELECT payload_id, outcome,
+       coalesce(list_sum([k.copies FOR k IN new_keys IF k.kind = 'account']), 0)::BIGINT AS accounts_inserted,
+       coalesce(list_sum([k.copies FOR k IN new_keys IF k.kind = 'user']), 0)::BIGINT AS users_inserted
+FROM replay WHERE turn > 0"""
+
 CLIENT_SYNC_PREVIEW = f"""
 WITH {PAYLOADS},
 latest AS (

@@ -162,11 +162,15 @@ def test_every_order_gets_the_first_reason_that_applies(tables):
     }
 
 
-def test_filters_reach_the_scans_and_a_first_page_needs_no_full_sort(tables):
+def test_filters_reach_the_scans(tables):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         scans = executed_plan(report.listed_orders(tables, NOW, OrderFilter(company_id=1, **MARCH)))
     assert "EqualTo(company_id,1)" in scans and "GreaterThanOrEqual(order_ts,2024-03-01T00:00)" in scans
     assert "Not(EqualTo(state,3))" in scans and "password" not in scans
-    page = list_orders(tables, NOW)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("call", [{}, {"page": 3, "order_by": "Cliente"}, {"order_by": "Fecha"}], ids=str)
+def test_an_early_page_needs_no_full_sort(tables, call):
+    page = list_orders(tables, NOW, ReportRequest(**call))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in page
     assert not any(node in page for node in ("Window", "NestedLoop", "Cartesian", "Python", "rangepartitioning"))

@@ -43,6 +43,12 @@ def test_shallow_and_deep_pages_add_up_to_the_whole_list(items, sorted_ids, monk
     assert all(row.page == (row.row_no + 9) // 10 for row in rows)
 
 
+def test_a_list_that_spark_knows_to_fit_on_one_page_is_numbered_in_order(items, sorted_ids):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = paginate(items, ORDER, page_size=100).collect()
+    assert [(row.row_no, row.id) for row in rows] == list(enumerate(sorted_ids, 1))
+
+
 def test_skipping_pagination_keeps_order_and_totals(items, sorted_ids):
     rows = paginate(items, ORDER, page=9, page_size=47, skip=True).collect()
     assert [row.id for row in rows] == sorted_ids
