@@ -23,32 +23,32 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each table and column: its ``ordinal``, ``row_count``, ``null_count`` and exact ``distinct_count``.
 
     All cells go through one aggregation by column and value, in which each task first folds its own repeats.
+    Sixty-four neighbouring numbers share a group and have one bit each in it, so dense ids shuffle few rows.
     """
     columns = [(name, field, place) for name, table in tables.items() for place, field in enumerate(table.schema, 1)]
 
     def cell(column_no: int, field: T.StructField) -> Column:
-        number = _as_number(field)
-        text = as_column(field.name) if number is None else F.lit(None)
-        return F.struct(
-            F.lit(column_no).alias("column_no"),
-            F.lit(number).cast("bigint").alias("number"),
-            text.cast("string").alias("text"),
-        )
+        value, number, text = as_column(field.name), _as_number(field), F.lit("")
+        if number is None:
+            number, text = F.lit(0), F.coalesce(value.cast("string"), text)
+        number = F.zeroifnull(number).cast("bigint")
+        bit = F.call_function("shiftleft", value.isNotNull().cast("bigint"), number.bitwiseAND(63).cast("int"))
+        block = F.shiftright(number, 6)
+        return F.struct(F.lit(column_no).alias("column_no"), block.alias("block"), text.alias("text"), bit.alias("bit"))
 
     def cells_of(name: str) -> DataFrame:
         own = (cell(column_no, field) for column_no, (owner, field, _) in enumerate(columns) if owner == name)
         return tables[name].select(F.inline(F.array(*own)))
 
     cells = union_all(map(cells_of, tables))
-    is_null = F.isnull("number") & F.isnull("text")
     measures = {
-        "row_count": F.sum("count"),
-        "null_count": F.sum(F.when(is_null, F.col("count"))),
-        "distinct_count": F.count_if(~is_null),
+        "row_count": F.sum("cells"),
+        "null_count": F.sum("nulls"),
+        "distinct_count": F.sum(F.bit_count("bits")),
     }
     counts = (
-        cells.groupBy("column_no", "number", "text")
-        .count()
+        cells.groupBy("column_no", "block", "text")
+        .agg(F.count("*").alias("cells"), F.count_if(F.col("bit") == 0).alias("nulls"), F.bit_or("bit").alias("bits"))
         .groupBy("column_no")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
@@ -71,13 +71,15 @@ def column_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
         value, number = as_column(field.name), _as_number(field)
         if number is None:
             number = F.length(value.cast("string"))
-        # Decimal sums of ten-digit terms have room for far more rows than a 64-bit sum has.
-        total = F.sum(F.pmod(number, CHECKSUM_MODULUS).cast("decimal(18,0)"))
+        # The two 15-bit halves of the terms are added up apart, so that no number of rows overflows a sum.
+        term = F.pmod(number, CHECKSUM_MODULUS)
+        high, low = F.sum(F.shiftright(term, 15)), F.sum(term.bitwiseAND(2**15 - 1))
+        total = high % CHECKSUM_MODULUS * 2**15 + low
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(value)).alias("null_count"),
-            F.zeroifnull(F.pmod(total, CHECKSUM_MODULUS).cast("bigint")).alias("checksum"),
+            F.zeroifnull(total % CHECKSUM_MODULUS).alias("checksum"),
         )
 
     return union_all(

@@ -172,6 +172,11 @@ def test_profiles_tell_nulls_from_empty_text_and_keep_empty_tables():
     )
 
 
+def test_distinct_numbers_are_counted_exactly_on_both_sides_of_zero():
+    numbers = frame("n smallint", *zip([*range(-130, 130), *range(-130, 130, 3), None]))
+    assert bag(column_counts({"t": numbers}), "null_count", "distinct_count") == bag_of((1, 260))
+
+
 def test_dangling_keys_are_counted_by_row_and_by_value():
     ids = {"parent": [1], "child": [1, 2, 2, 3, None], "none": []}
     tables = {name: frame("id int", *zip(values)) for name, values in ids.items()}
