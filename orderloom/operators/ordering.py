@@ -71,6 +71,16 @@ def with_sort_columns(df: DataFrame, order: Sequence[SortKey]) -> tuple[DataFram
     return df.withColumns(computed), ordering
 
 
+def partition_of(increasing_id: str) -> Column:
+    """The partition in which ``monotonically_increasing_id`` gave out an id."""
+    return F.shiftright(increasing_id, _PLACE_BITS).cast("int")
+
+
+def place_in_partition(increasing_id: str) -> Column:
+    """How many rows of its partition came before the one with this ``monotonically_increasing_id``."""
+    return F.col(increasing_id).bitwiseAND(2**_PLACE_BITS - 1)
+
+
 def sort_rows(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
     """All rows in order, over as many partitions as they need."""
     keyed, ordering = with_sort_columns(df, order)
@@ -97,11 +107,11 @@ def number_rows(df: DataFrame, order: Sequence[SortKey], costly: bool = False) -
         .sortWithinPartitions(*ordering)
         .select(*map(as_column, df.columns), F.monotonically_increasing_id().alias("_place"))
     )
-    partition = F.shiftright("_place", _PLACE_BITS).cast("int")
+    partition = partition_of("_place")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
-    row_no = start + F.col("_place").bitwiseAND(2**_PLACE_BITS - 1)
+    row_no = start + place_in_partition("_place")
     return Numbered(placed.select(row_no.alias("row_no"), "*").drop("_place"), sum(sizes.values()))
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, as_column
-from orderloom.operators.ordering import Numbered, SortKey, number_rows, with_sort_columns
+from orderloom.operators.ordering import (
+    Numbered,
+    SortKey,
+    number_rows,
+    partition_of,
+    place_in_partition,
+    with_sort_columns,
+)
 from orderloom.runtime import checkpointed
 
 DEFAULT_PAGE_SIZE = 16
@@ -45,20 +52,21 @@ def paginate(
     The result has ``row_no``, the columns of ``df``, then ``total_pages``, ``page``, ``items_per_page`` and
     ``total_items``. ``order`` should end in a unique key, so that no row appears on two pages.
 
-    It takes two passes over ``df``. A ``costly`` input, such as a join of large tables, is computed once and
-    checkpointed for them.
+    Rows and totals take a pass over ``df`` each, which suits a stored table. A ``costly`` input, such as a
+    join of large tables, is computed only once.
     """
     check_page(page, page_size)
     if skip or page * page_size > TOP_K_ROWS:
         return page_of(number_rows(df, order, costly), page, page_size, skip)
-    if costly:
-        df = checkpointed(df)
     offset = (page - 1) * page_size
     keyed, ordering = with_sort_columns(df, order)
+    total = row_total(df)
+    if costly:
+        keyed, total = _leaders_and_total(keyed, ordering, offset + page_size)
     # At most TOP_K_ROWS rows are left here, and in one partition the increasing id counts them from 0.
     top = keyed.orderBy(*ordering).limit(offset + page_size).coalesce(1).sortWithinPartitions(*ordering)
     rows = top.select((F.monotonically_increasing_id() + 1).alias("row_no"), *map(as_column, df.columns))
-    return with_totals(rows.where(F.col("row_no") > offset), row_total(df), page, page_size)
+    return with_totals(rows.where(F.col("row_no") > offset), total, page, page_size)
 
 
 def page_of(numbered: Numbered, page: int, page_size: int, skip: bool = False) -> DataFrame:
@@ -80,3 +88,15 @@ def with_totals(rows: DataFrame, total: Column, page: int, page_size: int) -> Da
         F.lit(page_size).cast("bigint").alias("items_per_page"),
         "total_items",
     )
+
+
+def _leaders_and_total(df: DataFrame, ordering: Sequence[Column], places: int) -> tuple[DataFrame, Column]:
+    """In one pass, each partition's first rows and the number of all rows. Nothing else leaves a task."""
+    leader = F.when(place_in_partition("_id") < places, F.struct(*map(as_column, df.columns)))
+    partitions = checkpointed(
+        df.sortWithinPartitions(*ordering)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .groupBy(partition_of("_id"))
+        .agg(F.collect_list(leader).alias("leaders"), F.count("*").alias("rows"))
+    )
+    return partitions.select(F.inline("leaders")), partitions.agg(F.sum("rows")).scalar()

@@ -35,9 +35,11 @@ def sorted_ids(ranks):
     return [number for number, _ in sorted(ranks, key=lambda item: (-(item[1] or 0), item[0]))]
 
 
-def test_shallow_and_deep_pages_add_up_to_the_whole_list(items, sorted_ids, monkeypatch):
+@pytest.mark.parametrize("costly", [False, True])
+def test_shallow_and_deep_pages_add_up_to_the_whole_list(items, sorted_ids, costly, monkeypatch):
     monkeypatch.setattr(paging, "TOP_K_ROWS", 20)
-    rows = [row for page in range(1, 7) for row in paginate(items, ORDER, page, 10).collect()]
+    pages = [paginate(items.coalesce(2), ORDER, page, 10, costly=costly) for page in range(1, 7)]
+    rows = [row for page in pages for row in page.collect()]
     assert [(row.row_no, row.id) for row in rows] == list(enumerate(sorted_ids, 1))
     assert {(row.total_pages, row.items_per_page, row.total_items) for row in rows} == {(5, 10, 47)}
     assert all(row.page == (row.row_no + 9) // 10 for row in rows)
@@ -61,8 +63,9 @@ def test_a_page_past_the_end_is_empty(items, page, page_size):
 
 
 @pytest.mark.parametrize("skip", [False, True])
-def test_an_empty_list_has_no_rows(items, skip):
-    assert paginate(items.where("id < 0"), ORDER, skip=skip).collect() == []
+@pytest.mark.parametrize("costly", [False, True])
+def test_an_empty_list_has_no_rows(items, skip, costly):
+    assert paginate(items.where("id < 0"), ORDER, skip=skip, costly=costly).collect() == []
 
 
 @pytest.mark.parametrize("page, page_size", [(0, 16), (1, 0), (-1, 16), (None, 16)])
