@@ -13,7 +13,7 @@ from orderloom.operators.conform import Field, conform, width_violations
 from orderloom.operators.filters import date_range, optional_equals, optional_search
 from orderloom.operators.ordering import SortKey, is_descending, number_as_stored, sort_key, sort_rows
 from orderloom.operators.paging import DEFAULT_PAGE_SIZE, check_page, paginate, with_totals
-from orderloom.runtime import checkpointed, spread, staged
+from orderloom.runtime import checkpointed, staged
 from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import Tables
 
@@ -158,7 +158,8 @@ def labelled_orders(tables: Tables) -> DataFrame:
 
     Deliveries are counted before the join, so an order stays one row however many it has.
     """
-    orders = spread(tables["sales_orders"], "order_id").join(delivery_counts(tables["deliveries"]), "order_id")
+    # Both sides grow with the orders and the counts are partitioned by order already, so neither is broadcast.
+    orders = tables["sales_orders"].join(delivery_counts(tables["deliveries"]).hint("merge"), "order_id")
     warehouses = tables["warehouses"].select("warehouse_id", "warehouse_code")
     project = F.coalesce("project", F.lit("Default"))
     labels = {
