@@ -79,7 +79,7 @@ def _index_changes(index: FullTextIndex, synced: Version) -> None:
     indexed_run = index.store.latest().state.get("sync_run", 0)
     if indexed_run < synced.number:
         touched = accounts.where(F.col("sync_run") > indexed_run)
-        feed = touched.withColumns({SEQ: F.col("sync_run"), CHANGE_TYPE: F.lit("UPDATE")})
+        feed = touched.withColumns({SEQ: F.lit(synced.number).cast("bigint"), CHANGE_TYPE: F.lit("UPDATE")})
         index.apply_changes(spread(feed, "client_id"))
         index.store.publish(sync_run=synced.number)
 

@@ -60,9 +60,7 @@ def paginate(
         return page_of(number_rows(df, order, costly), page, page_size, skip)
     offset = (page - 1) * page_size
     keyed, ordering = with_sort_columns(df, order)
-    total = row_total(df)
-    if costly:
-        keyed, total = _leaders_and_total(keyed, ordering, offset + page_size)
+    keyed, total = _leaders_and_total(keyed, ordering, offset + page_size) if costly else (keyed, row_total(df))
     # At most TOP_K_ROWS rows are left here, and in one partition the increasing id counts them from 0.
     top = keyed.orderBy(*ordering).limit(offset + page_size).coalesce(1).sortWithinPartitions(*ordering)
     rows = top.select((F.monotonically_increasing_id() + 1).alias("row_no"), *map(as_column, df.columns))

@@ -35,7 +35,11 @@ def exactly_once(stream: DataFrame, store: TableStore, write: Callable[[DataFram
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         draft = store.latest().draft()
-        if batch_no > draft.state.get("batch_no", -1):
+        published = draft.state.get("batch_no", -1)
+        # Spark only ever repeats the last batch. Skipping an earlier number would drop new rows unseen.
+        if batch_no < published:
+            raise RuntimeError(f"The stream's progress in {store.folder.path} is older than the store's tables")
+        if batch_no > published:
             write(batch, draft)
             draft.publish(batch_no=batch_no)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderloom.fulltext.index import FullTextIndex
 from orderloom.fulltext.search import Search, matching_keys
@@ -114,6 +115,12 @@ def test_intake_counts_each_payload_once_in_its_own_hour(feed, store):
     assert bag(version.read(QUARANTINE), "payload_id", "body") == bag_of((1, "[{"))
 
 
+def test_a_stream_that_has_lost_its_progress_stops_instead_of_skipping_rows(feed, store):
+    store.publish(batch_no=7)
+    with pytest.raises(StreamingQueryException, match="older than the store's tables"):
+        feed("sync_payloads", lambda payloads: take_in_payloads(payloads, store))(payload(1))
+
+
 def test_shipped_deliveries_count_once_their_order_opens(feed, store):
     parties = dict(client_id=1, address_id=1, user_id=1)
     times = {1: datetime(2025, 1, 1), 2: datetime(2025, 6, 30, 8)}
