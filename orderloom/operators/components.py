@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import splittable
-from orderloom.runtime import checkpointed
+from orderloom.runtime import staged
 
 # What is left of a contracted graph is finished by one task once it is down to this many 16-byte edges.
 EDGES_PER_TASK = 1_000_000
@@ -34,15 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share, so even one long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    edges = checkpointed(edges)
+    # A checkpoint would pass on Spark's size estimate, which every join multiplies until planning stalls.
+    edges = staged(edges)
     passes = []
     while not passes or edges.count() > EDGES_PER_TASK:
-        passes.append(checkpointed(_leaders(edges, pass_no=len(passes))))
-        edges = checkpointed(_contract(edges, passes[-1]))
+        passes.append(staged(_leaders(edges, pass_no=len(passes))))
+        edges = staged(_contract(edges, passes[-1]))
     components = _finish(edges)
     for leaders in reversed(passes):
         merged = leaders.join(splittable(components.withColumnRenamed("node", "leader")), "leader", "left")
-        components = checkpointed(merged.select("node", F.coalesce("component", "leader").alias("component")))
+        components = staged(merged.select("node", F.coalesce("component", "leader").alias("component")))
     return components
 
 

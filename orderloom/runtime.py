@@ -72,7 +72,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     An input with enough files or bytes to occupy the cluster is left as it is, so this shuffle stays small.
     """
-    spark, files = df.sparkSession, df.inputFiles()
+    # The list stays in the JVM. DataFrame.inputFiles would fetch a large table's file names one by one.
+    spark, files = df.sparkSession, df._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     sizes = (Folder(spark, unquote(file)).size() for file in files)
     is_small = 0 < len(files) < cores and sum(sizes) < cores * BYTES_PER_TASK

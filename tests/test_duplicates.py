@@ -45,6 +45,12 @@ def test_groups_follow_long_chains_and_large_stars(edges_per_task, monkeypatch):
     assert bag(account_groups(table("client_accounts", accounts))) == plain_groups(accounts)
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 0)
+    chain = spark.range(20_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    assert list(bag(components.connected_components(chain), "component").values()) == [20_001]
+
+
 def test_accounts_without_links_are_groups_of_one():
     assert bag(account_groups(table("client_accounts", [dict(client_id=4)]))) == bag_of((4, 4, 1))
 
