@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import splittable
-from orderloom.runtime import staged
+from orderloom.runtime import scratch_folder, staged
+from orderloom.sources.files import Folder
 
 # What is left of a contracted graph is finished by one task once it is down to this many 16-byte edges.
 EDGES_PER_TASK = 1_000_000
@@ -25,25 +26,27 @@ def shared_value_edges(values: DataFrame) -> DataFrame:
     return tied.where(F.col("a") != F.col("node")).select("a", F.col("node").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, within: Folder | None = None) -> DataFrame:
     """``(node, component)`` for the whole-number nodes of the edges ``(a, b)``.
 
     ``component`` is one of the nodes in it. In each pass every node joins the first among itself and its
     neighbours, and the graph is contracted. The first pass goes by id, which does away with the stars that
     ``shared_value_edges`` makes. Later ones go by a hash, which shrinks a graph of any shape by a constant
-    share, so even one long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    share, so even one long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
+    The result is staged ``within`` the given folder, and the tables of the passes are removed.
     """
-    # A checkpoint would pass on Spark's size estimate, which every join multiplies until planning stalls.
-    edges = staged(edges)
-    passes = []
-    while not passes or edges.count() > EDGES_PER_TASK:
-        passes.append(staged(_leaders(edges, pass_no=len(passes))))
-        edges = staged(_contract(edges, passes[-1]))
-    components = _finish(edges)
-    for leaders in reversed(passes):
-        merged = leaders.join(splittable(components.withColumnRenamed("node", "leader")), "leader", "left")
-        components = staged(merged.select("node", F.coalesce("component", "leader").alias("component")))
+    with scratch_folder(edges.sparkSession) as scratch:
+        # A checkpoint would pass on Spark's size estimate, which every join multiplies until planning stalls.
+        edges = staged(edges, scratch)
+        passes = []
+        while not passes or edges.count() > EDGES_PER_TASK:
+            passes.append(staged(_leaders(edges, pass_no=len(passes)), scratch))
+            edges = staged(_contract(edges, passes[-1]), scratch)
+        components = _finish(edges)
+        while passes:
+            merged = passes.pop().join(splittable(components.withColumnRenamed("node", "leader")), "leader", "left")
+            labelled = merged.select("node", F.coalesce("component", "leader").alias("component"))
+            components = staged(labelled, scratch if passes else within)
     return components
 
 
