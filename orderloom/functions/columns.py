@@ -1,4 +1,4 @@
-"""Naming columns."""
+"""Naming columns, and looking values up among constants."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,13 @@ def quoted(name: str) -> str:
 def as_column(column: ColumnOrName) -> Column:
     """The column with exactly this name, or the given expression."""
     return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def range_number(value: Column, starts: Column, count: int) -> Column:
+    """How many of the ``count`` ascending ``starts`` are at most ``value``, by binary search."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(starts, found + step) <= value, found + step).otherwise(found)
+
+    halving_steps = [2**power for power in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance) if count else F.lit(0)
