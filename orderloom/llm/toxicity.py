@@ -1,57 +1,29 @@
 """Finding toxic passages as the maximal scoring segments of a text's word log-odds.
 
-A word scores the log-odds of meeting it in toxic rather than clean text, under a Dirichlet prior (Monroe, Colaresi
-and Quinn, 2008). In clean text of n words, about K n exp(-λS) segments reach a score of S by chance (Karlin and
-Altschul, 1990). That number is a passage's E-value. It keeps a long text from looking toxic just for its length,
-while a short toxic passage is not diluted by the clean text around it.
+In clean text of n words, about K n exp(-λS) segments reach a score of S by chance (Karlin and Altschul, 1990). That
+number is a passage's E-value. It keeps a long text from looking toxic just for its length, while a short toxic
+passage is not diluted by the clean text around it.
 """
 
 from dataclasses import dataclass
-from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import as_lists, as_structs, mix, owners_of, places_in, sorted_sets
+from orderloom.llm.arrays import as_lists, as_structs, owners_of
 from orderloom.llm.columns import Shared, text_function, with_fields
 from orderloom.llm.examples import sample_labels, with_texts
+from orderloom.llm.lexicon import FOLDS, UNIT, Lexicon, count_terms
 from orderloom.llm.segments import maximal_segments
 from orderloom.llm.words import LETTERS_AND_DIGITS, PASSAGE_FIELDS, Words
 from orderloom.runtime import scratch_folder, spread, staged
-from orderloom.sources.files import Folder
 
-_FOLDS = 4
-_STEM_BYTES = 4
 _FAMILY_SHINGLE_WORDS = 5
-
-# Log-odds are whole numbers of this unit, so that sums are exact wherever a text lies in its batch.
-_UNIT = 2**-12
-
-# However rare toxic words are, an ordinary word scores no more than this, or no passage would ever end.
-_MAX_ORDINARY_SCORE = -0.02
-
 _SEGMENTS = f"struct<n_words: bigint, passages: array<struct<{PASSAGE_FIELDS}, log_odds: double>>>"
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The sorted hashes of telling words and stems. ``scores`` has theirs, followed by that of any other word."""
-
-    terms: np.ndarray
-    scores: np.ndarray
-
-    def segments(self, texts: list[bytes]) -> pa.Array:
-        """Each text's number of words and its maximal segments. A word that is not listed is scored by its stem."""
-        words = Words(texts, LETTERS_AND_DIGITS)
-        by_word, by_stem = (places_in(self.terms, terms) for terms in _terms(words))
-        first, last, totals = maximal_segments(self.scores[np.where(by_word >= 0, by_word, by_stem)], words.owners)
-        segments = as_structs(**words.passages(first, last), log_odds=totals * _UNIT)
-        per_text = np.bincount(words.owners[first], minlength=len(texts))
-        return as_structs(n_words=words.counts, passages=as_lists(segments, per_text))
-
-
 @dataclass(frozen=True)
 class Chance:
     """The extreme-value law of clean text: K, its segments per word, and λ, how fast they thin out with the score."""
@@ -90,8 +62,8 @@ def train_toxicity_model(
     """Learn from at most ``max_examples`` labelled documents, keeping the ``max_terms`` most significant terms.
 
     A term counts once per document, and near copies count as one document, or all the rare words of a much copied
-    text would look toxic. The prior adds ``prior_count`` sightings to each term, split as the classes' sizes are.
-    The law of chance and the curve are fitted on examples scored by lexicons that have not seen them.
+    text would look toxic. The Dirichlet prior of a term weighs as much as ``prior_count`` sightings of it. The law
+    of chance and the curve are fitted on examples scored by lexicons that have not seen them.
 
     ``sample_labels`` says which labels count. Without examples of both kinds no word tells anything, and every text
     gets the smoothed share of toxic examples.
@@ -101,15 +73,11 @@ def train_toxicity_model(
         family = text_function(_families, "bigint")("text").alias("family")
         sampled = with_texts(sample_labels(labels, label, max_examples), docs).select("doc_id", "label", family)
         unrelated = sampled.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-        folds = unrelated.groupBy("doc_id", "label").agg(F.pmod(F.min("family"), F.lit(_FOLDS)).alias("fold"))
+        folds = unrelated.groupBy("doc_id", "label").agg(F.pmod(F.min("family"), F.lit(FOLDS)).alias("fold"))
         examples = with_texts(staged(folds, scratch), docs)
 
-        terms, counts, totals, least = _term_counts(examples, max_terms, scratch)
-        lexicon = _lexicon(terms, counts.sum(0), totals.sum(0), least, prior_count)
-        unseen = [
-            _lexicon(terms, counts.sum(0) - counts[fold], totals.sum(0) - totals[fold], least, prior_count)
-            for fold in range(_FOLDS)
-        ]
+        counts = count_terms(examples, max_terms, scratch)
+        lexicon, unseen = counts.lexicon(prior_count), [counts.lexicon(prior_count, fold) for fold in range(FOLDS)]
         trials = staged(_scanned_by_fold(examples, unseen), scratch)
         chance = _fit_chance(trials.where("label = 0"))
         points = trials.groupBy("doc_id", "label").agg(F.max(chance.evidence()).alias("evidence"))
@@ -125,20 +93,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
     row is scored on its own, so null ids and repeated rows make no difference, and no rows give no rows.
     """
     lexicon, chance = Shared(docs.sparkSession, model.lexicon), model.chance
-    scanned = with_fields(spread(docs), text_function(lambda texts: lexicon.value.segments(texts), _SEGMENTS)("text"))
+    segments = text_function(lambda texts: _segments(texts, lexicon.value), _SEGMENTS)
+    scanned = with_fields(spread(docs), segments("text"))
     rated = F.transform("passages", lambda segment: segment.withField("e_value", F.exp(-chance.surprise(segment))))
     log_odds = model.intercept + model.slope * chance.evidence()
     significant = F.filter(rated, lambda passage: passage["e_value"] <= max_e_value)
     return scanned.withColumns({"score": 1 / (1 + F.exp(-log_odds)), "passages": significant})
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    return words.hashes().view(np.int64), mix(words.hashes(_STEM_BYTES)).view(np.int64)
-
-
-def _distinct_terms(texts: list[bytes]) -> pa.Array:
+def _segments(texts: list[bytes], lexicon: Lexicon) -> pa.Array:
     words = Words(texts, LETTERS_AND_DIGITS)
-    return as_lists(*sorted_sets(np.column_stack(_terms(words)).ravel(), 2 * words.counts))
+    first, last, totals = maximal_segments(lexicon.scores_of(words), words.owners)
+    segments = as_structs(**words.passages(first, last), log_odds=totals * UNIT)
+    per_text = np.bincount(words.owners[first], minlength=len(texts))
+    return as_structs(n_words=words.counts, passages=as_lists(segments, per_text))
 
 
 def _families(texts: list[bytes]) -> pa.Array:
@@ -149,48 +117,12 @@ def _families(texts: list[bytes]) -> pa.Array:
     return pa.array(least)
 
 
-def _term_counts(examples: DataFrame, max_terms: int, scratch: Folder) -> tuple:
-    """Promising terms, their counts by fold, label and term, all terms' counts, and the G that is significant."""
-    cells = {f"in_{fold}_{label}": (fold, label) for fold in range(_FOLDS) for label in (0, 1)}
-    terms = F.explode(text_function(_distinct_terms, "array<bigint>")("text")).alias("term")
-    tallies = (F.expr(f"count_if(fold = {fold} AND label = {label}) AS {name}") for name, (fold, label) in cells.items())
-    counted = staged(examples.select("fold", "label", terms).groupBy("term").agg(*tallies), scratch)
-    vocabulary, *totals = counted.agg(F.count("*"), *(F.zeroifnull(F.sum(name)) for name in cells)).first()
-    totals = np.reshape(totals, (_FOLDS, 2))
-
-    # Among this many terms, less than one is expected to reach this G statistic by chance.
-    least = 2 * log(vocabulary + 2)
-    seen = [sum(F.col(f"in_{fold}_{label}") for fold in range(_FOLDS)) for label in (0, 1)]
-    expected = [sum(seen) * float(share) for share in _shares(totals.sum(0))]
-    g = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / due) for count, due in zip(seen, expected))
-    # Leaving out a fold can make a term significant that is not so in all of them.
-    promising = counted.where(g >= least / 2).orderBy(g.desc(), "term").limit(max_terms).toArrow().sort_by("term")
-    counts = np.array([promising[name].to_numpy() for name in cells]).reshape(_FOLDS, 2, len(promising))
-    return promising["term"].to_numpy(), counts, totals, least
-
-
-def _shares(totals: np.ndarray) -> np.ndarray:
-    return (totals + 1) / (totals.sum() + 2)
-
-
-def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, least: float, prior_count: float) -> Lexicon:
-    """Terms that fail a G-test are pooled into one ordinary word."""
-    shares = _shares(totals)[:, None]
-    g = 2 * (counts * np.log(counts.clip(min=1) / (shares * counts.sum(0).clip(min=1)))).sum(0)
-    terms, counts = terms[g >= least], counts[:, g >= least]
-    posterior = np.column_stack([counts, totals - counts.sum(1)]) + prior_count * shares
-    clean, toxic = np.log(posterior / posterior.sum(1, keepdims=True))
-    scores = toxic - clean
-    scores[-1] = min(scores[-1], _MAX_ORDINARY_SCORE)
-    return Lexicon(terms, np.rint(scores / _UNIT).astype(np.int64))
-
-
 def _scanned_by_fold(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     shared = Shared(examples.sparkSession, lexicons)
 
     def scan(texts: list[bytes], folds: pa.Array) -> pa.Array:
-        rows = [np.flatnonzero(folds.to_numpy() == fold) for fold in range(_FOLDS)]
-        parts = [lexicon.segments([texts[row] for row in own]) for lexicon, own in zip(shared.value, rows)]
+        rows = [np.flatnonzero(folds.to_numpy() == fold) for fold in range(FOLDS)]
+        parts = [_segments([texts[row] for row in own], lexicon) for lexicon, own in zip(shared.value, rows)]
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(rows)))
 
     return with_fields(examples, text_function(scan, _SEGMENTS)("text", "fold")).drop("text")

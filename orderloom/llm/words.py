@@ -8,6 +8,7 @@ import pyarrow as pa
 from orderloom.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges
 
 WHITE_SPACE = " \t\n\v\f\r"
+PASSAGE_FIELDS = "first_word: bigint, last_word: bigint, start: bigint, end: bigint"
 
 _ASCII_LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -40,16 +41,18 @@ class Words:
         buffers = [None, pa.py_buffer(offsets_of(self.lengths)), pa.py_buffer(self.data[self.data != ord(" ")])]
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
-    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of at most ``stem_bytes``."""
-        lengths = self.lengths.clip(max=stem_bytes)
-        blocks = (lengths + 7) >> 3
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        blocks = (self.lengths + 7) >> 3
         done = ranges(0, blocks) << 3
-        left = np.repeat(lengths, blocks) - done
-        eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        values = eight_bytes_at[np.repeat(self.starts, blocks) + done] & _FIRST_BYTES[left.clip(max=8)]
+        left = np.repeat(self.lengths, blocks) - done
+        values = self._numbers_at(np.repeat(self.starts, blocks) + done, left.clip(max=8))
         return np.add.reduceat(mix(mix(values) + left.view(np.uint64)), offsets_of(blocks)[:-1])
 
+    def stems(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of each word, up to eight, as a number."""
+        return self._numbers_at(self.starts, self.lengths.clip(max=size))
+
     def spaced(self, values: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
         """A value for each word with ``gap`` fillers around every text, and where each text starts among them."""
         line = np.full(len(values) + gap * (len(self.counts) + 1), filler, values.dtype)
@@ -83,5 +86,6 @@ class Words:
             "end": characters_before(self.starts[last] + self.lengths[last]) - origin,
         }
 
-
-PASSAGE_FIELDS = "first_word: bigint, last_word: bigint, start: bigint, end: bigint"
+    def _numbers_at(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return eight_bytes_at[starts] & _FIRST_BYTES[sizes]
