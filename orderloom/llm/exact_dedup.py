@@ -64,14 +64,18 @@ class DigestIndex:
             )
             return self._spark.table(name)
 
+    def unseen(self, digests: DataFrame) -> DataFrame:
+        """``(digest, keep_id)`` for those of ``text_digests`` that the index lacks."""
+        offered = self._bucketed(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+        return offered.join(self.entries().hint("merge"), "digest", "left_anti")
+
     def append(self, digests: DataFrame, batch: str) -> None:
-        """Add the unseen ones of ``text_digests``. A batch whose name is already there is a retry and does nothing."""
+        """Add the unseen digests. A batch whose name is already there is a retry and does nothing."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch):
             raise ValueError(f"{batch!r} cannot name a batch; use letters, digits, dots and dashes")
         if self._folder.exists(f"batches/{batch}"):
             return
-        offered = self._bucketed(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
-        unseen = offered.join(self.entries().hint("merge"), "digest", "left_anti").withColumn("batch", F.lit(batch))
+        unseen = self.unseen(digests).withColumn("batch", F.lit(batch))
         with self._table_name() as name:
             writer = unseen.write.format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
             writer.option("path", self._folder.child(f"pending/{name}")).saveAsTable(name)

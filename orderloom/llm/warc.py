@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from orderloom.functions.columns import range_number
 from orderloom.llm.warc_records import (
     NO_ADDRESS,
     PAGE_ID_FIELD,
@@ -182,17 +183,9 @@ def _shards(outlines: DataFrame, shard_bytes: int) -> tuple[Column, int]:
     sampled = outlines.where(F.pmod(F.xxhash64("place"), F.lit(spacing)) < weight).select("place.*").distinct()
     sample = sorted(map(tuple, sampled.collect()))
     cuts = sorted({sample[len(sample) * number // wanted] for number in range(1, wanted)} if sample else ())
-    if not cuts:
-        return F.lit(0), 1
-
     listed = ", ".join(f"struct({page}L, {content}L)" for page, content in cuts)
     starts = F.expr(f"array({listed})").cast(f"array<{_PLACE_TYPE}>")
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(starts, found + step) <= F.col("place"), found + step).otherwise(found)
-
-    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(halving_steps, F.lit(0), advance), len(cuts) + 1
+    return range_number(F.col("place"), starts, len(cuts)), len(cuts) + 1
 
 
 @dataclass(frozen=True)
