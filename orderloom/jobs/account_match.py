@@ -7,6 +7,7 @@ says about a match (Fellegi and Sunter, "A theory for record linkage", 1969).
 
 import math
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +23,19 @@ WEIGHTS = "match_weights"
 
 # What is compared, and the ways in which a row and a candidate can stand to each other in it.
 COMPARISONS = {
-    "name": ("same", "similar", "different", "unknown"),
+    "name": ("same", "similar", "similar_but_short", "different", "unknown"),
     "company_id": ("same", "different", "unknown"),
     "card_key": ("same", "different", "unknown"),
     "price_list": ("same", "different", "unknown"),
 }
 _PRIOR = "prior"
 
-# The lengths at which a name may differ by a slip. In a shorter one a slip makes another name, and a longer one
-# does not fit the ERP's name field, so nobody typed it there. Such names must agree in full.
-TYPED_NAME_LENGTHS = (5, 255)
+# A slip in a name with fewer letters often makes another name, so the model weighs it apart.
+SHORT_NAME_LETTERS = 5
 
 _DESCRIPTION = ("company_id", "card_code", "card_name", "price_list")
-_ANY_NAME = "ANY"
+_DETAILS = tuple(name for name in COMPARISONS if name != "name")
+_KEY_MARK = "KEY "
 
 
 def match_accounts(extract: DataFrame, accounts: DataFrame, store: TableStore, threshold: float = 0.5) -> DataFrame:
@@ -57,31 +58,33 @@ def match_accounts(extract: DataFrame, accounts: DataFrame, store: TableStore, t
 def candidate_pairs(extract: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct extract ``row`` with each ``candidate_id``, and how the two stand in every comparison.
 
-    Namesakes are never paired off one by one. Of the accounts with a given name, a row meets the lowest id
-    with its natural key, the lowest in its company and the lowest of all.
+    Namesakes are never paired off one by one. Among the accounts with a given name or natural key, a row meets
+    the lowest id for each combination of details that can agree and that can be unknown. No other namesake
+    agrees in more, so the likeliest one is among those.
     """
     given = _traits(extract.select("client_id", *_DESCRIPTION).distinct()).select(
-        _row().alias("row"), "name", "account_key", "scopes", F.col("traits").alias("given")
+        _row().alias("row"), "name", "key_handle", F.col("traits").alias("given")
     )
-    stored = _traits(accounts).select("client_id", "name", "account_key", "scopes", F.col("traits").alias("stored"))
+    stored = _traits(accounts).select("client_id", "name", "key_handle", F.col("traits").alias("stored"))
     given, stored = checkpointed(given), checkpointed(stored)
-    similar = given.join(splittable(_similar_names(given, stored)), "name")
-
-    def lookups(by_name: DataFrame, name: str, by_key: DataFrame, *keep: str) -> DataFrame:
-        named = by_name.select(*keep, F.col(name).alias("name"), F.explode("scopes").alias("scope"))
-        keyed = by_key.select(*keep, F.lit(_ANY_NAME).alias("name"), F.col("account_key").alias("scope"))
-        return union_all([named, keyed])
 
+    gaps = sum(F.col("stored")[name].isNull().cast("int") * 2**place for place, name in enumerate(_DETAILS))
+    filed = stored.select("client_id", "stored", gaps.alias("gaps"), F.explode(F.array("name", "key_handle")))
+    filed = filed.withColumnRenamed("col", "handle").where(F.isnotnull("handle"))
     lowest = (
-        lookups(stored, "name", stored, "client_id", "stored")
-        .groupBy("name", "scope")
+        filed.withColumn("scope", F.explode(_scopes("stored")))
+        .groupBy("handle", "gaps", "scope")
         .agg(F.min("client_id").alias("candidate_id"), F.min_by("stored", "client_id").alias("stored"))
     )
+    by_name = given.join(splittable(_similar_names(given, stored)), "name").selectExpr("row", "given", "handle")
+    by_key = given.selectExpr("row", "given", "key_handle AS handle")
     pairs = (
-        lookups(similar, "stored_name", given, "row", "given")
-        .join(splittable(lowest), ["name", "scope"])
+        union_all([by_name, by_key])
+        .join(splittable(filed.select("handle", "gaps").distinct()), "handle")
+        .withColumn("scope", F.explode(_scopes("given")))
+        .join(splittable(lowest).hint("merge"), ["handle", "gaps", "scope"])
         .groupBy("row", "given", "candidate_id", "stored")
-        .agg(F.bool_or(F.col("name") != _ANY_NAME).alias("names_similar"))
+        .agg(F.bool_or(~F.col("handle").startswith(_KEY_MARK)).alias("names_similar"))
     )
     agreements = (_agreement(name).alias(name) for name in COMPARISONS)
     return pairs.select("row", "candidate_id", F.col("stored.account_key").alias("candidate_key"), *agreements)
@@ -140,36 +143,46 @@ def _traits(rows: DataFrame) -> DataFrame:
         card_key=match_key("card_code"),
         account_key=account_key(),
     )
-    scopes = F.array("account_key", F.col("company_id").cast("string"), F.lit(""))
-    return named.withColumns({"traits": F.struct(*COMPARISONS, "account_key"), "scopes": scopes})
+    # The capitals keep natural keys apart from names, which are compared in lower case.
+    key_handle = F.concat(F.lit(_KEY_MARK), "account_key")
+    return named.withColumns({"traits": F.struct(*COMPARISONS, "account_key"), "key_handle": key_handle})
+
+
+def _scopes(side: str) -> Column:
+    """Every combination of a side's details, with null for those that it leaves out."""
+    combinations = (
+        F.struct(*(F.when(F.lit(used), F.col(side)[name]).alias(name) for name, used in zip(_DETAILS, choice)))
+        for choice in product((False, True), repeat=len(_DETAILS))
+    )
+    return F.array_distinct(F.array(*combinations))
 
 
 def _similar_names(given: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pairs of distinct ``name`` and ``stored_name`` that are equal once each has lost at most one letter.
+    """Each given ``name`` and stored one, its ``handle``, that are equal once each has lost at most one letter.
 
     The names that share such a variant differ from it in one letter, so their number is bounded by the
-    alphabet and not by the table.
+    alphabet and not by the table. Variants travel as hashes, so even a very long name costs little to shuffle.
     """
+    name, place = F.col("name"), F.col("place")
+    given, stored = (rows.select(name, F.xxhash64(name).alias("id")).dropna().distinct() for rows in (given, stored))
 
-    def variants(rows: DataFrame) -> DataFrame:
-        name, place = F.col("name"), F.col("place")
-        past_end = F.length(name) + 1
-        first = F.when(F.length(name).between(*TYPED_NAME_LENGTHS), 1).otherwise(past_end)
+    def variants(names: DataFrame, id_column: str) -> DataFrame:
         variant = F.concat(F.substring(name, 1, place - 1), F.substr(name, place + 1))
-        places = rows.select(name).distinct().withColumn("place", F.explode(F.sequence(first, past_end)))
-        return places.select(F.xxhash64(variant).alias("variant"), name)
+        places = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+        return places.select(F.xxhash64(variant).alias("variant"), F.col("id").alias(id_column)).distinct()
 
     # The variants outnumber the names thirtyfold, which Spark's size estimates miss: forbid a broadcast.
-    pairs = variants(given).join(variants(stored).withColumnRenamed("name", "stored_name").hint("merge"), "variant")
-    close = F.levenshtein("name", "stored_name", 2) >= 0
-    return pairs.select("name", "stored_name").distinct().where((F.col("name") == F.col("stored_name")) | close)
+    pairs = variants(given, "id").join(variants(stored, "stored_id").hint("merge"), "variant").drop("variant")
+    named = pairs.distinct().join(given, "id").join(stored.toDF("handle", "stored_id"), "stored_id")
+    return named.select("name", "handle").where(F.levenshtein("name", "handle", 2) >= 0)
 
 
 def _agreement(name: str) -> Column:
     given, stored = F.col("given")[name], F.col("stored")[name]
     outcome = F.when(given.isNull() | stored.isNull(), "unknown").when(given == stored, "same")
     if "similar" in COMPARISONS[name]:
-        outcome = outcome.when(F.col("names_similar"), "similar")
+        is_short = F.least(F.length(given), F.length(stored)) < SHORT_NAME_LETTERS
+        outcome = outcome.when(F.col("names_similar"), F.when(is_short, "similar_but_short").otherwise("similar"))
     return outcome.otherwise("different")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from orderloom.jobs.account_match import match_accounts
+from orderloom.jobs.account_match import candidate_pairs, match_accounts
 from orderloom.jobs.warehouse_model import suggest_warehouses, train_warehouse_model
 from orderloom.plans.models import learn_account_match, learn_order_warehouse
 from orderloom.sources.tables import load_table
@@ -81,3 +81,19 @@ def test_the_examples_decide_whether_a_namesake_in_another_company_is_a_match(st
     matches = match_accounts(table("erp_extract", extract), table("client_accounts", accounts), store)
     expected = [(*question, answer) for question, answer in zip(questions, [0, 1, None, None, None])]
     assert bag(matches, "company_id", "card_name", "matched_client_id") == bag_of(*expected)
+
+
+def test_no_length_of_name_rules_out_a_slip_and_the_namesake_that_agrees_most_wins(store):
+    usual = [f"Posada {letter * 3} del Sur" for letter in "abcdefghijkl"] + [letter * 4 for letter in "stuvwx"]
+    known = [dict(client_id=n, company_id=1, card_name=name, price_list=n % 3) for n, name in enumerate(usual)]
+    twins = [dict(account, client_id=50 + account["client_id"], price_list=9) for account in known[:6]]
+    slips = [dict(account, card_name=account["card_name"][:-1] + "z") for account in known]
+    others = [("Roma", 1), ("ab" * 130, 1), ("Hotel Central", 1), ("Hotel Central", 7), ("Hotel Central", None)]
+    others += [("Hotel Central", 1)] * 300
+    unseen = [dict(client_id=100 + n, company_id=1, card_name=name, price_list=p) for n, (name, p) in enumerate(others)]
+    asked = [("Rona", 1, 100), ("ab" * 60 + "x" + "ab" * 70, 1, 101), ("Hotel Central", 7, 103)]
+    questions = [dict(company_id=1, card_name=name, price_list=price_list) for name, price_list, _ in asked]
+    extract, accounts = table("erp_extract", known + slips + questions), table("client_accounts", known + twins + unseen)
+    assert bag(match_accounts(extract, accounts, store), "card_name", "price_list", "matched_client_id") == bag_of(*asked)
+    met = candidate_pairs(extract.where("card_name = 'Hotel Central'"), accounts)
+    assert bag(met, "candidate_id", "price_list") == bag_of((102, "different"), (103, "same"), (104, "unknown"))
