@@ -18,6 +18,8 @@ from orderloom.runtime import checkpointed
 BAD_JSON, BAD_NUMBER = "bad_json", "bad_number"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_STRING_MARK = "s"
 
 
 def parse_records(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFrame:
@@ -40,7 +42,7 @@ def parse_records(df: DataFrame, body: str, fields: Sequence[Field]) -> DataFram
         return F.map_filter(values, lambda name, text: ~_is_nested(place, name, text))
 
     parsed = _with_objects(df, body, in_doubt=lambda _, text: _looks_nested(text))
-    flat = F.when(F.isnull("_variants"), F.col("_objects")).otherwise(F.transform("_objects", without_nested))
+    flat = F.when(F.isnull("_marked"), F.col("_objects")).otherwise(F.transform("_objects", without_nested))
     fault = F.when(F.isnull("_flat"), BAD_JSON).when(F.exists("_flat", has_bad_number), BAD_NUMBER)
     typed = computed_once(computed_once(parsed, _flat=flat), fault=fault, _records=F.transform("_flat", record))
     records = F.when(F.isnull("fault"), F.col("_records")).alias("records")
@@ -105,7 +107,7 @@ def _with_objects(df: DataFrame, body: str, in_doubt: Callable[[Column, Column],
     """Add ``_objects``: the body's objects as maps of text, or null if the JSON is bad.
 
     Text does not tell a string from the array or number that it looks like. The few bodies with a field for
-    which that is ``in_doubt`` are parsed a second time, into the typed ``_variants`` that ``_is_string`` reads.
+    which that is ``in_doubt`` are parsed a second time, into ``_marked``, with a mark opening every string.
     """
     text = F.coalesce(as_column(body), F.lit("[]"))
     # The parser stops after the first value and ignores what follows. So it is given "[body, seal]", with a
@@ -116,11 +118,11 @@ def _with_objects(df: DataFrame, body: str, in_doubt: Callable[[Column, Column],
     objects, found_seal = F.get("_sealed", 0), F.get(F.get("_sealed", 1), 0)["seal"]
     is_one_value = (found_seal == seal) & (~_is_object(text) | (F.size(objects) == 1))
     has_doubt = F.exists(objects, lambda values: F.size(F.map_filter(values, in_doubt)) > 0)
-    variants = F.coalesce(F.from_json(_as_array(text), "array<map<string,variant>>"), F.array())
+    marked = F.regexp_replace(_as_array(text), _STRING, f'"{_STRING_MARK}$1')
     return computed_once(
         parsed,
         _objects=F.when(is_one_value & F.forall(objects, F.isnotnull), objects),
-        _variants=F.when(has_doubt, variants),
+        _marked=F.when(has_doubt, F.from_json(marked, "array<map<string,string>>")),
     )
 
 
@@ -133,7 +135,7 @@ def _as_array(text: Column) -> Column:
 
 
 def _is_string(place: Column, name: Column) -> Column:
-    return F.schema_of_variant(F.get("_variants", place)[name]).eqNullSafe("STRING")
+    return F.get("_marked", place)[label(_STRING_MARK, name)].startswith(_STRING_MARK).eqNullSafe(True)
 
 
 def _looks_nested(text: Column) -> Column:

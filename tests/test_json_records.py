@@ -27,6 +27,7 @@ def parse(body):
         (f'[{{"zip": 1234567, "note": {"9" * 45}, "companyId": -2147483648}}]', [("12345", "9" * 45, -(2**31))]),
         ('[{"zip": null, "note": ["a"], "companyId": {}}, {"note": "[1]"}]', [(None,) * 3, (None, "[1]", None)]),
         ('{"zip": "{}", "note": {"a": 1}}', [("{}", None, None)]),
+        ('[{"note": "[VIP] \\"a\\\\"}, {"extra": {"a": 1, "a": 2}}]', [(None, '[VIP] "a\\', None), (None,) * 3]),
     ],
 )
 def test_well_formed_bodies(body, records):
@@ -72,6 +73,12 @@ def test_drift_counts_what_is_unknown_missing_nested_or_cut():
     )
 
 
+def test_an_ignored_field_that_repeats_a_key_makes_no_string_count_as_nested():
+    body = '[{"note": "[VIP] Hotel"}, {"note": "x", "extra": {"a": 1, "a": 2}}]'
+    drift = field_drift(frame("body string", (body,)), "body", FIELDS)
+    assert bag(drift.where("nested > 0"), "field_name") == bag_of(("extra",))
+
+
 def test_malformed_payloads_are_quarantined_with_their_bodies(store):
     payloads = [payload(1, {"cardcode": "A"}, {"cardcode": "A"}), {"payload_id": 2, "sent_at": NOW, "body": "[{"}]
     version = stage_payloads(table("sync_payloads", payloads), store)
