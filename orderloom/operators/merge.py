@@ -79,10 +79,7 @@ def merge(
     """
     keyed_target, keys = with_keys(target, on)
     keyed_source, _ = with_keys(source, on)
-    summary = keyed_source.groupBy(*keys).agg(
-        F.count("*").alias("_matches"), *(F.first(as_column(name)).alias(name) for name in source.columns)
-    )
-    matches = F.col("_matches")
+    summary, matches = _per_key(keyed_source, keys), F.col("_matches")
     outcome = F.when(matches == 1, UPDATED).when(matches > 1, CONFLICT)
     stored = (
         keyed_target.alias("target")
@@ -195,15 +192,16 @@ def update_from(
     assignments: Assignments,
     flag: str | None = None,
 ) -> DataFrame:
-    """Update the target rows that have a match in ``source``, which must hold one row per key.
+    """Update the target rows that have a match in ``source``. One with several matches fails the update.
 
     All assignments read the row as it was before. ``flag`` names an added column that tells whether a row
     was matched.
     """
     keyed_target, keys = with_keys(target, on)
-    keyed_source, _ = with_keys(source.withColumn("_matched", F.lit(True)), on)
-    is_matched = F.col("_matched").isNotNull()
-    joined = keyed_target.alias("target").join(splittable(keyed_source).alias("source"), keys, "left")
+    summary = _per_key(with_keys(source, on)[0], keys)
+    is_matched = F.col("_matches").isNotNull()
+    is_clear = F.assert_true(~is_matched | (F.col("_matches") == 1), "Several source rows match one target row")
+    joined = keyed_target.alias("target").join(splittable(summary).alias("source"), keys, "left").where(is_clear.isNull())
     flags = [is_matched.alias(flag)] if flag else []
     return joined.select(*_updated_columns(target, assignments, is_matched), *flags)
 
@@ -221,6 +219,12 @@ def rows_for(target: DataFrame, source: DataFrame, assignments: Assignments) ->
     )
 
 
+def _per_key(keyed_source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each key, and in ``_matches`` how many there are."""
+    values = (F.first(as_column(name)).alias(name) for name in keyed_source.columns if name not in keys)
+    return keyed_source.groupBy(*keys).agg(F.count("*").alias("_matches"), *values)
+
+
 def _updated_columns(target: DataFrame, assignments: Assignments, applies: Column) -> list[Column]:
     values = _values(target, assignments)
     columns = []

@@ -188,6 +188,13 @@ def test_all_assignments_of_an_update_read_the_old_row():
     assert bag(updated) == bag_of((1, 10, "a", False), (2, None, "20", True), (None, 40, "d", False))
 
 
+def test_an_update_never_multiplies_a_row():
+    repeated = rows((2, 1, "x"), (2, 2, "y"))
+    assert bag(update_from(rows(TARGET[0]), repeated, ["key"], ["price"])) == bag_of(TARGET[0])
+    with pytest.raises(PySparkException, match="Several source rows"):
+        update_from(rows(*TARGET), repeated, ["key"], ["price"]).count()
+
+
 def test_a_delete_keeps_rows_whose_condition_is_unknown(store):
     store.publish({"prices": rows(*TARGET)})
     assert delete_rows(store, "prices", F.col("key") > 1) == 2
