@@ -17,9 +17,14 @@ def compact_changes(changes: DataFrame, key: str, column: str, store: TableStore
 
     An entry has the key's highest ``change_seq``, whether it was ``deleted``, the ``words`` of its text and
     how many other changes it has ``superseded``. Deletes stay, so that a late update cannot revive a key.
-    The log forgets which changes were superseded, so one that is replayed in a later run counts again.
+    A run that is retried with the same changes does nothing. Otherwise the log forgets which changes were
+    superseded, so one that is replayed among others in a later run counts again.
     """
     version = store.latest()
+    hashes = F.xxhash64(as_column(key), SEQ).cast("decimal(38,0)")
+    fingerprint = str(changes.agg(F.sum(hashes)).first()[0])
+    if version.state.get("last_changes") == fingerprint:
+        return version.read(COMPACTED_LOG)
     entries = changes.select(
         as_column(key),
         SEQ,
@@ -41,4 +46,4 @@ def compact_changes(changes: DataFrame, key: str, column: str, store: TableStore
         .join(superseded, key)
         .select(as_column(key), SEQ, "deleted", "superseded", F.coalesce("words", words("text")).alias("words"))
     )
-    return version.draft().write({COMPACTED_LOG: log}).publish().read(COMPACTED_LOG)
+    return version.draft().write({COMPACTED_LOG: log}).publish(last_changes=fingerprint).read(COMPACTED_LOG)

@@ -1,7 +1,7 @@
 """The life of a full-text index: build, alter, keep current, audit and rebuild.
 
-An index is one postings table per indexed column. Each file holds the postings of a share of the rows,
-sorted by term, so that Parquet statistics let a search skip all but a few pages of it.
+An index is one postings table per indexed column. Each file holds a range of terms and keys, so that Parquet
+statistics let a search skip all but a few files, and a very common word still takes up many.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from orderloom.fulltext.postings import build_postings
 from orderloom.functions.columns import as_column
-from orderloom.operators.changes import CHANGE_TYPE, SEQ
+from orderloom.operators.changes import CHANGE_TYPE, FEED, SEQ
 from orderloom.operators.frames import literal_rows, union_all
 from orderloom.runtime import concurrently, spread
 from orderloom.sources.files import Folder
 from orderloom.sources.store import Draft, TableStore, Version
-from orderloom.sources.tracked import follow_changes
+from orderloom.sources.tracked import follow_changes, note_covered
 
 
 class FullTextIndex:
@@ -33,11 +33,18 @@ class FullTextIndex:
 
     @classmethod
     def build(
-        cls, table: DataFrame, key: str, columns: Sequence[str], path: str, check_key: bool = True
+        cls,
+        table: DataFrame,
+        key: str,
+        columns: Sequence[str],
+        path: str,
+        check_key: bool = True,
+        covered: Sequence[DataFrame] = (),
     ) -> "FullTextIndex":
         """Index text columns by a key, refusing one that is null or repeats.
 
         ``check_key`` may be turned off for a table that is unique by construction and costly to compute.
+        ``covered`` is as for ``rebuild``.
         """
         spark = table.sparkSession
         if not columns or len(set(columns)) < len(columns):
@@ -45,8 +52,8 @@ class FullTextIndex:
         draft = TableStore(spark, path).latest().draft()
         if draft.state:
             raise FileExistsError(f"{path} holds an index already")
-        draft.state.update(key=key, columns=list(columns), sorted_by="term")
-        _populate(draft, table, columns, check_key).publish()
+        draft.state.update(key=key, columns=list(columns), clustered_by=["term", key])
+        _populate(draft, table, columns, check_key, covered).publish()
         return cls(spark, path)
 
     @property
@@ -79,27 +86,24 @@ class FullTextIndex:
             raise ValueError("The last column of an index cannot be dropped")
         return version.draft().drop(_table_of(column)).publish(columns=remaining)
 
-    def rebuild(self, table: DataFrame) -> Version:
-        """Index all current rows anew, by the stored key and columns."""
+    def rebuild(self, table: DataFrame, covered: Sequence[DataFrame] = ()) -> Version:
+        """Index all current rows anew, by the stored key and columns.
+
+        ``covered`` has, for each feed, the changes that the table holds although the index may not have seen them.
+        Neither they nor older changes to their keys have any effect if they turn up later.
+        """
         version = self.store.latest()
-        return _populate(version.draft(), table, version.state["columns"]).publish()
+        return _populate(version.draft(), table, version.state["columns"], covered=covered).publish()
 
     def apply_changes(self, changes: DataFrame) -> Version:
         """Follow a change feed that carries all indexed columns. Only the changed rows are indexed again."""
-        columns = self.columns
-        feed = changes.select(as_column(self.key), SEQ, CHANGE_TYPE, *map(as_column, columns))
+        columns, named = self.columns, [FEED] if FEED in changes.columns else []
+        feed = changes.select(as_column(self.key), SEQ, CHANGE_TYPE, *named, *map(as_column, columns))
         return follow_changes(self.store, self.key, feed, lambda rows: _postings_tables(rows, self.key, columns))
 
     def optimize(self) -> Version:
-        """Fold the applied changes in, and give each file a range of terms so that a search skips most files.
-
-        That shuffles all postings once, which pays off for an index that is searched often. The key is part
-        of the range, so a very common word still takes up many files.
-        """
-        version = self.store.latest()
-        tables = version.read_all(map(_table_of, version.state["columns"]))
-        clustered = {name: rows.repartitionByRange("term", as_column(self.key)) for name, rows in tables.items()}
-        return version.draft().write(clustered).publish()
+        """Fold the applied changes into the ranges of terms, so that a search need not read them on their own."""
+        return self.store.compact()
 
     def stale_entries(self, table: DataFrame, column: str) -> DataFrame:
         """The entries that disagree with the table: ``missing``, ``obsolete`` or ``moved``."""
@@ -173,10 +177,14 @@ def _postings_tables(rows: DataFrame, key: str, columns: Sequence[str]) -> dict[
     return {_table_of(column): build_postings(rows, column, key) for column in columns}
 
 
-def _populate(draft: Draft, table: DataFrame, columns: Sequence[str], check_key: bool = True) -> Draft:
+def _populate(
+    draft: Draft, table: DataFrame, columns: Sequence[str], check_key: bool = True, covered: Sequence[DataFrame] = ()
+) -> Draft:
     key = draft.state["key"]
     write = partial(draft.write, _postings_tables(spread(table, key), key, columns))
     concurrently(table.sparkSession, [partial(_require_unique, table, key), write] if check_key else [write])
+    for changes in covered:
+        note_covered(draft, key, changes)
     return draft
 
 

@@ -15,7 +15,8 @@ from orderloom.fulltext.index import Catalog, FullTextIndex
 from orderloom.functions.dates import local_now
 from orderloom.jobs.client_sync import ACCOUNTS, SYNCED_TABLES, ClientSync, open_sync_store
 from orderloom.jobs.order_report import EXPORT, ReportRequest, export_orders
-from orderloom.operators.changes import CHANGE_TYPE, SEQ
+from orderloom.jobs.table_changes import as_feed_of
+from orderloom.operators.changes import CHANGE_TYPE
 from orderloom.operators.frames import union_all
 from orderloom.runtime import concurrently, spread
 from orderloom.sources.snapshot import export_snapshot, is_complete, open_snapshot
@@ -79,7 +80,7 @@ def _index_changes(index: FullTextIndex, synced: Version) -> None:
     indexed_run = index.store.latest().state.get("sync_run", 0)
     if indexed_run < synced.number:
         touched = accounts.where(F.col("sync_run") > indexed_run)
-        feed = touched.withColumns({SEQ: F.lit(synced.number).cast("bigint"), CHANGE_TYPE: F.lit("UPDATE")})
+        feed = as_feed_of(synced, touched.withColumn(CHANGE_TYPE, F.lit("UPDATE")))
         index.apply_changes(spread(feed, "client_id"))
         index.store.publish(sync_run=synced.number)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import label
-from orderloom.operators.changes import CHANGE_TYPE, SEQ
+from orderloom.operators.changes import CHANGE_TYPE, FEED, SEQ
 from orderloom.operators.frames import union_all
 from orderloom.operators.merge import MergeResult, delete_where
 from orderloom.runtime import concurrently
@@ -48,9 +48,14 @@ def has_changes(merged: Version) -> bool:
 
 
 def change_feed(merged: Version) -> DataFrame:
-    """A published merge's log as a change feed. The store's version number orders successive merges."""
+    """A published merge's log as a feed that is named after its store and ordered by the store's versions."""
     log = merged.read(CHANGE_LOG).withColumnRenamed("merge_action", CHANGE_TYPE)
-    return log.withColumn(SEQ, F.lit(merged.number).cast("bigint"))
+    return as_feed_of(merged, log)
+
+
+def as_feed_of(version: Version, changes: DataFrame) -> DataFrame:
+    """Name and number the changes that a version of a store has made."""
+    return changes.withColumns({FEED: F.lit(version.store.folder.path), SEQ: F.lit(version.number).cast("bigint")})
 
 
 def group_errors(failed: DataFrame, group: str, now: datetime) -> DataFrame:

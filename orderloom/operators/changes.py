@@ -1,6 +1,7 @@
 """Change feeds: rows with a key, a ``change_seq``, a ``change_type`` and the values after the change.
 
-A feed may be out of order and may replay changes. For each key the highest ``change_seq`` decides.
+A feed may be out of order and may replay changes. For each key the highest ``change_seq`` decides. Numbers of
+different feeds cannot be compared, so every feed but a table's tracked edits has its name in a ``change_feed`` column.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from orderloom.functions.columns import as_column
 
 SEQ = "change_seq"
 CHANGE_TYPE = "change_type"
+FEED = "change_feed"
 
 
 def is_delete() -> Column:

@@ -1,5 +1,6 @@
 """Runs that build, change, audit and search full-text indexes."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,19 @@ from orderloom.fulltext.change_log import compact_changes
 from orderloom.fulltext.index import FullTextIndex
 from orderloom.fulltext.postings import dictionary, positions_text
 from orderloom.fulltext.search import Search, contains, matching_keys, occurrences
+from orderloom.functions.dates import timestamp_literal
 from orderloom.jobs.order_report import labelled_orders, listed_orders
 from orderloom.jobs.report_requests import REPORT_TARGET
+from orderloom.jobs.table_changes import change_feed, publish_merge
 from orderloom.operators.changes import apply_changes
+from orderloom.operators.merge import merge_unique
 from orderloom.operators.ordering import SortKey
 from orderloom.operators.paging import paginate, row_total
 from orderloom.plans.common import CLOCK, account_index, index_entries, new_catalog, new_store
 from orderloom.plans.orders import report_tables
 from orderloom.runtime import checkpointed, concurrently, spread
 from orderloom.sources.tables import ACCOUNT_TEXTS, load_table
+from orderloom.sources.tracked import follow_changes
 
 ACCOUNTS = "client_accounts"
 
@@ -63,6 +68,30 @@ def fulltext_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_entries(index)
 
 
+def fulltext_index_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index after a rebuild as of 8 July 2025, the edits that came or were seen later, a merge and a replay."""
+    columns, instant = ["card_name", "search_text"], timestamp_literal(datetime(2025, 7, 8))
+    index, store = account_index(spark, data_dir, *columns), new_store(spark, "account-texts")
+    store.publish({ACCOUNTS: load_table(spark, data_dir, ACCOUNTS).select("client_id", *columns)})
+    edits = load_table(spark, data_dir, "account_edits")
+
+    def edit_table(changes: DataFrame) -> DataFrame:
+        edited = follow_changes(store, "client_id", changes, lambda rows: {ACCOUNTS: rows.select("client_id", *columns)})
+        return edited.read(ACCOUNTS)
+
+    committed = edits.where(F.col("changed_at") <= instant)
+    index.rebuild(edit_table(committed), covered=[committed])
+
+    tracked = edits.where(F.greatest("changed_at", "captured_at") > instant)
+    accounts, _ = concurrently(spark, [partial(edit_table, tracked), partial(index.apply_changes, tracked)])
+
+    upsert = merge_unique(accounts, load_table(spark, data_dir, "erp_extract"), "client_id", ["card_name"])
+    index.apply_changes(change_feed(publish_merge(upsert, store, ACCOUNTS, ["client_id"], columns)))
+
+    index.apply_changes(edits)
+    return index_entries(index)
+
+
 def fulltext_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every column in a catalog of three indexes."""
     catalog = new_catalog(spark)

@@ -113,3 +113,11 @@ WITH {REPORT}
 SELECT search, order_id, order_number
 FROM (SELECT *, unnest(['tña d10', '06/2025 OC', 'zurvorlum']) AS search FROM report)
 WHERE {holds("search_text", "search")}"""
+
+FULLTEXT_INDEX_LIFECYCLE = f"""
+WITH usable AS (
+    FROM erp_extract QUALIFY count(client_id) OVER (PARTITION BY client_id) = 1),
+merged AS (
+    SELECT client_id, CASE WHEN u.client_id IS NULL THEN a.card_name ELSE u.card_name END AS card_name, search_text
+    FROM {edited_accounts()} a FULL JOIN usable u USING (client_id))
+SELECT client_id, field, term, positions FROM {postings("merged", "client_id", "card_name", "search_text")}"""

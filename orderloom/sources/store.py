@@ -17,13 +17,13 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.columns import as_column
 from orderloom.operators.joins import join_summary
-from orderloom.runtime import concurrently
+from orderloom.runtime import checkpointed, concurrently
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import Tables
 
@@ -33,6 +33,7 @@ PATCHES_PER_REWRITE = 32
 _MANIFESTS = "manifests"
 _TABLES = "tables"
 _PATCH_NO = "_patch_no"
+_FOLDER_LETTERS = 64
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,9 @@ class Version:
 class Draft(Version):
     """A version in the making. Its own job can read it; nobody else sees it before ``publish``.
 
-    If the state names a column as ``sorted_by``, every file with that column is written in its order.
+    If the state lists columns as ``clustered_by``, every file with those columns is written in their order. A
+    whole table's files each get a range of them too, which takes a shuffle. Any other table that is rewritten
+    after patches is laid out by their key.
     """
 
     def write(self, replace: Tables | None = None, append: Tables | None = None) -> "Draft":
@@ -110,7 +113,7 @@ class Draft(Version):
         table = self.tables[name]
         parts = [rows.to(StructType.fromJson(table.schema)), *([] if keys is None else [keys.select(as_column(key))])]
         patch_no = F.lit(len(table.patched_keys) + 1)
-        writes = (partial(self._replaced, name, part.withColumn(_PATCH_NO, patch_no)) for part in parts)
+        writes = (partial(self._written, name, part.withColumn(_PATCH_NO, patch_no)) for part in parts)
         written = concurrently(self.store.spark, writes)
         patched_keys = table.patched_keys + written[-1].folders
         self.tables[name] = StoredTable(table.schema, table.folders + written[0].folders, None, key, patched_keys)
@@ -133,10 +136,21 @@ class Draft(Version):
         self.store.folder.write_text(_manifest_name(self.number), manifest)
         return version
 
+    def _clustering(self, df: DataFrame) -> list[Column]:
+        names = self.state.get("clustered_by", [])
+        return list(map(as_column, names)) if set(names) <= set(df.columns) else []
+
     def _replaced(self, name: str, df: DataFrame) -> StoredTable:
-        folder = f"{_TABLES}/{re.sub('[^A-Za-z0-9]+', '-', name)}-{uuid.uuid4().hex}"
-        if (column := self.state.get("sorted_by")) in df.columns:
-            df = df.sortWithinPartitions(column)
+        patch_key = self.tables[name].key if name in self else None
+        if columns := self._clustering(df) or (patch_key in df.columns and [as_column(patch_key)]):
+            # Choosing the ranges takes a pass of its own, which should not compute the rows a second time.
+            df = checkpointed(df).repartitionByRange(*columns)
+        return self._written(name, df)
+
+    def _written(self, name: str, df: DataFrame) -> StoredTable:
+        folder = f"{_TABLES}/{re.sub('[^A-Za-z0-9]+', '-', name)[:_FOLDER_LETTERS]}-{uuid.uuid4().hex}"
+        if columns := self._clustering(df):
+            df = df.sortWithinPartitions(*columns)
         written = Observation()
         df.observe(written, F.count("*").alias("rows")).write.parquet(self.store.folder.child(folder))
         return StoredTable(df.schema.toNullable().jsonValue(), [folder], written.get["rows"])
@@ -147,7 +161,7 @@ class Draft(Version):
         table = self.tables[name]
         if table.patched_keys:
             raise ValueError(f"Table {name!r} is patched by key, so new rows must come as a patch too")
-        added = self._replaced(name, df.to(StructType.fromJson(table.schema)))
+        added = self._written(name, df.to(StructType.fromJson(table.schema)))
         rows = None if table.rows is None else table.rows + added.rows
         return StoredTable(table.schema, table.folders + added.folders, rows) if added.rows else table
 

@@ -1,7 +1,7 @@
 """Stored tables that follow a change feed, at a cost in proportion to the changes.
 
-Beside the tables, the store notes the highest ``change_seq`` that it has applied to each key. Deleted keys stay
-in that log for good, so that a late update cannot revive them.
+Beside the tables, the store has a log for each feed, with the highest ``change_seq`` applied to each key. Deleted keys
+stay in it for good, so that a late update cannot revive them. Changes of different feeds take effect as they come.
 """
 
 from collections.abc import Callable
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import as_column
-from orderloom.operators.changes import SEQ, is_delete, latest_changes
+from orderloom.operators.changes import FEED, SEQ, is_delete, latest_changes
 from orderloom.operators.joins import matched
 from orderloom.runtime import checkpointed, concurrently
 from orderloom.sources.store import PATCHES_PER_REWRITE, Draft, TableStore, Version
@@ -25,10 +25,10 @@ def follow_changes(store: TableStore, key: str, changes: DataFrame, derive: Call
 
     ``derive`` turns the deciding inserts and updates into the new rows of each table.
     """
-    version = store.latest()
+    version, log = store.latest(), _log_of(changes)
     fresh = latest_changes(changes, key)
-    if APPLIED in version:
-        applied = _highest(matched(version.read(APPLIED), changes, [key]), key).withColumnRenamed(SEQ, "_applied")
+    if log in version:
+        applied = _highest(matched(version.read(log), changes, [key]), key).withColumnRenamed(SEQ, "_applied")
         fresh = fresh.join(applied, key, "left").where(F.isnull("_applied") | (F.col(SEQ) > F.col("_applied")))
     fresh = checkpointed(fresh)
     if fresh.isEmpty():
@@ -36,15 +36,27 @@ def follow_changes(store: TableStore, key: str, changes: DataFrame, derive: Call
     draft = version.draft()
     tables = derive(fresh.where(~is_delete()))
     patches = [partial(draft.patch, name, key, rows, keys=fresh) for name, rows in tables.items()]
-    concurrently(store.spark, [*patches, partial(_note_applied, draft, fresh.select(as_column(key), SEQ), key)])
+    concurrently(store.spark, [*patches, partial(_extend_log, draft, log, fresh.select(as_column(key), SEQ), key)])
     return draft.publish()
 
 
+def note_covered(draft: Draft, key: str, changes: DataFrame) -> None:
+    """Record that the draft's tables were written from a state that holds these changes already."""
+    _extend_log(draft, _log_of(changes), _highest(changes, key), key)
+
+
+def _log_of(changes: DataFrame) -> str:
+    names = [name for (name,) in changes.select(FEED).distinct().take(2)] if FEED in changes.columns else []
+    if len(names) > 1:
+        raise ValueError(f"The changes of the feeds {names} have no common order; apply one feed at a time")
+    return ":".join([APPLIED, *filter(None, names)])
+
+
 def _highest(log: DataFrame, key: str) -> DataFrame:
     return log.groupBy(as_column(key)).agg(F.max(SEQ).alias(SEQ))
 
 
-def _note_applied(draft: Draft, entries: DataFrame, key: str) -> None:
-    draft.write(append={APPLIED: entries})
-    if len(draft.tables[APPLIED].folders) > PATCHES_PER_REWRITE:
-        draft.write({APPLIED: _highest(draft.read(APPLIED), key)})
+def _extend_log(draft: Draft, log: str, entries: DataFrame, key: str) -> None:
+    draft.write(append={log: entries})
+    if len(draft.tables[log].folders) > PATCHES_PER_REWRITE:
+        draft.write({log: _highest(draft.read(log), key)})

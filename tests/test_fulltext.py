@@ -1,6 +1,8 @@
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from orderloom.fulltext.change_log import compact_changes
 from orderloom.fulltext.index import Catalog, FullTextIndex
 from orderloom.fulltext.postings import build_postings, positions_text
 from orderloom.fulltext.search import Search, contains, matching_keys, occurrences
-from orderloom.operators.changes import apply_changes
-from tests.support import bag, bag_of, column, executed_plan, frame, plain_starts, plain_words, table
+from orderloom.jobs.table_changes import change_feed, publish_merge
+from orderloom.operators.changes import FEED, apply_changes
+from orderloom.operators.merge import merge_unique
+from tests.support import bag, bag_of, column, executed_plan, frame, plain_starts, plain_words, settings, table
 
 SHAPE = "id bigint, title string, body string"
 ROWS = [
@@ -171,6 +175,50 @@ def test_an_updated_index_equals_a_fresh_one_through_all_its_upkeep(catalog, ind
         assert entries(index) == fresh
 
 
+def test_edits_and_a_merge_do_not_undo_each_other(index, store):
+    edits = changes((1, 500, "UPDATE", "edited", None), (2, 501, "DELETE", None, None))
+    index.apply_changes(edits)
+    edited = apply_changes(frame(SHAPE, *ROWS), edits, "id", ["title", "body"]).drop("change_seq")
+    upsert = merge_unique(edited, frame(SHAPE, (1, "merged", None), (2, "back", None)), "id", ["title"])
+    merged = publish_merge(upsert, store, "places", ["id"], ["title", "body"])
+    for feed in (change_feed(merged), edits):
+        index.apply_changes(feed)
+        assert index.stale_entries(merged.read("places"), "title").isEmpty()
+    index.apply_changes(changes((1, 502, "UPDATE", "latest", None)))
+    index.apply_changes(change_feed(merged))
+    assert found(index, "title", "latest") == [1]
+    with pytest.raises(ValueError, match="one feed at a time"):
+        index.apply_changes(edits.withColumn(FEED, F.col("id").cast("string")))
+
+
+def test_a_late_edit_does_not_undo_the_rebuild_that_covers_it(index):
+    late = changes((1, 5, "UPDATE", "old", None), (2, 6, "UPDATE", "revived", None))
+    committed = changes((1, 8, "UPDATE", "new", None), (2, 9, "DELETE", None, None))
+    current = apply_changes(frame(SHAPE, *ROWS), committed, "id", ["title", "body"])
+    index.rebuild(current, covered=[committed])
+    index.apply_changes(late)
+    assert all(index.stale_entries(current, name).isEmpty() for name in index.columns)
+
+
+def test_few_files_span_a_rare_word_after_a_build_a_rebuild_and_a_compaction(spark, catalog):
+    texts = spark.range(0, 4000, 1, 8).selectExpr("id", "concat('a common w', id * 7 % 4000, ' z') AS title", "'' AS body")
+
+    def files_spanning(term):
+        files = [pq.read_table(urlparse(file).path)["term"].to_pylist() for file in built.postings("title").inputFiles()]
+        assert len(files) >= 8
+        return sum(terms[0] <= term <= terms[-1] for terms in files)
+
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        built = catalog.create_index("many", texts, "id", ["title"])
+        for upkeep in (
+            lambda: None,
+            lambda: built.rebuild(texts),
+            lambda: (built.apply_changes(changes((1, 1, "UPDATE", "a z", None))), built.store.compact()),
+        ):
+            upkeep()
+            assert files_spanning("w1234") == 1 and files_spanning("common") > 1
+
+
 def test_an_audit_finds_missing_obsolete_and_moved_entries(index):
     current = frame(SHAPE, (1, "PLAYA, azul!", None), (2, "playa playa", None), (3, None, None), (5, "sol", None))
     assert bag(index.stale_entries(current, "title")) == bag_of(
@@ -193,6 +241,7 @@ def test_a_catalog_lists_every_column_even_one_without_words(catalog, index):
 
 def test_compacting_in_two_steps_keeps_deletes_and_ignores_late_updates(store):
     first = changes((1, 1, "INSERT", "a", None), (1, 5, "DELETE", "x", None), (2, 2, "INSERT", "b B", None))
-    compact_changes(first, "id", "title", store)
+    for _ in range(2):
+        assert bag(compact_changes(first, "id", "title", store), "id", "superseded") == bag_of((1, 1), (2, 0))
     log = compact_changes(changes((1, 3, "UPDATE", "late", None), (2, 2, "INSERT", "b B", None)), "id", "title", store)
     assert log.orderBy("id").collect() == [(1, 5, True, 2, []), (2, 2, False, 0, ["b", "b"])]

@@ -9,7 +9,7 @@ from orderloom.jobs.order_report import ReportRequest, list_orders, read_export
 from orderloom.sources.snapshot import open_snapshot
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import STORED_TABLES, load_table, load_tables
-from tests.support import NOW, bag, payload, table
+from tests.support import NOW, bag, edit, payload, table
 
 
 def test_a_stopped_night_resumes_and_the_next_builds_on_it(spark, data_root, tmp_path, monkeypatch):
@@ -39,7 +39,14 @@ def test_a_stopped_night_resumes_and_the_next_builds_on_it(spark, data_root, tmp
     report = list_orders({**tables, **synced.read_all(SYNCED_TABLES)}, NOW, ReportRequest(skip_pagination=True))
     assert bag(read_export(TableStore(spark, f"{folder}/reports/2025-06-30").latest())) == bag(report)
 
-    later = table("sync_payloads", [payload(10**9, dict(cardcode="Z1", companyId=1, cardname="Hotel Tomorrow"))])
+    # During the day the index follows an edit whose number is far above that of any sync run.
+    edited = synced.read(ACCOUNTS).dropna(subset=["card_code", "company_id"]).first()
+    edits = table("account_edits", [edit(10**6, edited.client_id, card_name="Hotel Today")])
+    Catalog(spark, f"{folder}/catalog").index(ACCOUNTS).apply_changes(edits)
+
+    cards = [("Z1", 1), (edited.card_code, edited.company_id)]
+    records = (dict(cardcode=code, companyId=company, cardname="Hotel Tomorrow") for code, company in cards)
+    later = table("sync_payloads", [payload(10**9, *records)])
     nightly.refresh(spark, data, payloads.union(later), folder, NOW + timedelta(days=1))
     assert bag(open_snapshot(spark, f"{folder}/backups/2025-07-01").read(ACCOUNTS)) == bag(synced.read(ACCOUNTS))
     index, accounts = Catalog(spark, f"{folder}/catalog").index(ACCOUNTS), synced.store.latest().read(ACCOUNTS)
