@@ -20,11 +20,12 @@ from orderloom.jobs.table_changes import has_changes, publish_merge
 from orderloom.operators.merge import merge
 from orderloom.operators.paging import DEFAULT_PAGE_SIZE
 from orderloom.session import build_session
-from orderloom.sources.jdbc import read_jdbc_tables
 from orderloom.sources.snapshot import SnapshotError, export_snapshot, open_snapshot, restore_snapshot, verify_snapshot
-from orderloom.sources.sql_dump import DumpError, load_dump, write_dump
+from orderloom.sources.sql_dump import load_dump, write_dump
+from orderloom.sources.sql_values import DumpError
 from orderloom.sources.store import TableStore, Version
-from orderloom.sources.tables import SCHEMAS, SPLIT_KEYS, STORED_TABLES, Tables, load_as_stored, load_table, load_tables
+from orderloom.sources.tables import SCHEMAS, Tables, load_table, load_tables
+from orderloom.sources.whole_source import read_source
 from orderloom.streaming.accounts import track_index
 from orderloom.streaming.inbox import drain, read_inbox
 from orderloom.streaming.payloads import sync_continuously, take_in_payloads
@@ -33,11 +34,11 @@ Arguments = argparse.Namespace
 Result = DataFrame | Version | None
 
 # Connection properties, and the environment variables that keep them off the command line.
-DATABASE_LOGIN = {"user": "ORDERLOOM_DB_USER", "password": "ORDERLOOM_DB_PASSWORD"}
+JDBC_LOGIN = {"user": "ORDERLOOM_DB_USER", "password": "ORDERLOOM_DB_PASSWORD"}
 
 _PLACES = {
     "data": "folder with one <table>.parquet per table",
-    "database": "folder with one <table>.parquet per table, or a jdbc: URL",
+    "origin": "folder with one <table>.parquet per table, or a jdbc: URL",
     "store": "folder in which the results are published",
     "table": "path of a Parquet table",
     "source": "path of the Parquet table to merge in",
@@ -111,7 +112,8 @@ def _index_drop(spark: SparkSession, args: Arguments) -> Result:
 
 def _index_rebuild(spark: SparkSession, args: Arguments) -> Result:
     """Index all current rows of a table anew."""
-    return FullTextIndex(spark, args.index).rebuild(spark.read.parquet(args.table))
+    covered = [spark.read.parquet(path) for path in args.covered]
+    return FullTextIndex(spark, args.index).rebuild(spark.read.parquet(args.table), covered)
 
 
 def _index_update(spark: SparkSession, args: Arguments) -> Result:
@@ -135,8 +137,8 @@ def _search(spark: SparkSession, args: Arguments) -> Result:
 
 
 def _backup(spark: SparkSession, args: Arguments) -> Result:
-    """Write a snapshot of the portal's tables."""
-    return export_snapshot(spark, _database(spark, args), args.snapshot)
+    """Write a snapshot of all tables of a folder or a server."""
+    return export_snapshot(spark, _origin(spark, args), args.snapshot)
 
 
 def _verify(spark: SparkSession, args: Arguments) -> Result:
@@ -150,8 +152,8 @@ def _restore(spark: SparkSession, args: Arguments) -> Result:
 
 
 def _dump(spark: SparkSession, args: Arguments) -> Result:
-    """Dump the portal's tables as SQL text."""
-    return write_dump(spark, _database(spark, args), args.dump, args.rows_per_statement)
+    """Dump all tables of a folder or a server as SQL text."""
+    return write_dump(spark, _origin(spark, args), args.dump, args.rows_per_statement)
 
 
 def _load(spark: SparkSession, args: Arguments) -> Result:
@@ -201,11 +203,9 @@ def _client_sync(spark: SparkSession, args: Arguments) -> ClientSync:
     return ClientSync(open_sync_store(TableStore(spark, args.store), args.data), warehouses, [orders])
 
 
-def _database(spark: SparkSession, args: Arguments) -> Tables:
-    if not args.database.startswith("jdbc:"):
-        return load_as_stored(spark, args.database, STORED_TABLES)
-    login = {name: os.environ[variable] for name, variable in DATABASE_LOGIN.items() if variable in os.environ}
-    return read_jdbc_tables(spark, args.database, SPLIT_KEYS, login)
+def _origin(spark: SparkSession, args: Arguments) -> Tables:
+    login = {name: os.environ[variable] for name, variable in JDBC_LOGIN.items() if variable in os.environ}
+    return read_source(spark, args.origin, args.tables, login)
 
 
 def _follow(writer: DataStreamWriter, args: Arguments) -> None:
@@ -266,16 +266,19 @@ def _parser() -> argparse.ArgumentParser:
     command("index-build", _index_build, "index", "table", "key").add_argument("columns", nargs="+")
     command("index-add", _index_add, "index", "table", "column")
     command("index-drop", _index_drop, "index", "column")
-    command("index-rebuild", _index_rebuild, "index", "table")
+    rebuild = command("index-rebuild", _index_rebuild, "index", "table")
+    rebuild.add_argument("--covered", nargs="*", default=[], help="Parquet change feeds that the table holds already")
     command("index-update", _index_update, "index", "changes")
     command("index-optimize", _index_optimize, "index")
     command("index-list", _index_list, "catalog")
     command("search", _search, "index", "table", "column", "text")
 
-    command("backup", _backup, "database", "snapshot")
+    backup, dump = command("backup", _backup, "origin", "snapshot"), command("dump", _dump, "origin", "dump")
+    dump.add_argument("--rows-per-statement", type=int, default=1)
+    for copy in (backup, dump):
+        copy.add_argument("--tables", nargs="+", help="copy these tables only")
     command("verify", _verify, "snapshot")
     command("restore", _restore, "snapshot", "store")
-    command("dump", _dump, "database", "dump").add_argument("--rows-per-statement", type=int, default=1)
     command("load", _load, "dump", "store")
     command("nightly", _nightly, "data", "folder")
 

@@ -1,6 +1,7 @@
 """Figures by which to check a copy of many tables, or to plan one."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,31 +64,34 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each table and column: ``row_count``, ``null_count`` and a ``checksum``, in one scan of each table.
 
-    The checksum adds up whole numbers, the microseconds of timestamps and the lengths of all else as text,
-    modulo ``CHECKSUM_MODULUS``.
+    The checksum adds up whole numbers, truths, the microseconds of timestamps, the bytes of binary values and the
+    lengths of all else as text, modulo ``CHECKSUM_MODULUS``.
     """
 
-    def measures(field: T.StructField) -> Column:
+    def checksum(field: T.StructField) -> Column:
         value, number = as_column(field.name), _as_number(field)
         if number is None:
-            number = F.length(value.cast("string"))
+            number = F.length(value if isinstance(field.dataType, T.BinaryType) else value.cast("string"))
         # The two 15-bit halves of the terms are added up apart, so that no number of rows overflows a sum.
         term = F.pmod(number, CHECKSUM_MODULUS)
         high, low = F.sum(F.shiftright(term, 15)), F.sum(term.bitwiseAND(2**15 - 1))
         total = high % CHECKSUM_MODULUS * 2**15 + low
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            F.zeroifnull(total % CHECKSUM_MODULUS).alias("checksum"),
-        )
+        return F.zeroifnull(total % CHECKSUM_MODULUS).alias("checksum")
 
-    return union_all(
-        table.agg(F.array(*map(measures, table.schema)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
-        for name, table in tables.items()
-    )
+    return _measured(tables, checksum).drop("ordinal")
+
+
+def column_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table and column: ``ordinal``, ``row_count``, ``null_count`` and ``total_length``.
+
+    That is the number of code points of a text column and of elements of a list column, and otherwise 0.
+    """
+
+    def total_length(field: T.StructField) -> Column:
+        length = {T.StringType: F.length, T.ArrayType: F.array_size}.get(type(field.dataType), lambda _: F.lit(0))
+        return F.zeroifnull(F.sum(length(as_column(field.name)))).alias("total_length")
+
+    return _measured(tables, total_length)
 
 
 def dangling_keys(tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
@@ -150,11 +154,31 @@ def key_cuts(table: DataFrame, key: str, parts: int) -> DataFrame:
     return placed.select((F.col("place") + 1).alias("cut_no"), "cut_value", "key_rows")
 
 
+def _measured(tables: Mapping[str, DataFrame], measure: Callable[[T.StructField], Column]) -> DataFrame:
+    def figures(ordinal: int, field: T.StructField) -> Column:
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(ordinal).alias("ordinal"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(as_column(field.name))).alias("null_count"),
+            measure(field),
+        )
+
+    return union_all(
+        table.agg(F.array(*starmap(figures, enumerate(table.schema, 1))).alias("columns")).select(
+            F.lit(name).alias("table_name"), F.inline("columns")
+        )
+        for name, table in tables.items()
+    )
+
+
 def _as_number(field: T.StructField) -> Column | None:
     """A column as whole numbers that tell its values apart, if its type has such a form."""
     value = as_column(field.name)
     if isinstance(field.dataType, T.IntegralType):
         return value
+    if isinstance(field.dataType, T.BooleanType):
+        return value.cast("int")
     if isinstance(field.dataType, T.TimestampNTZType):
         return epoch_micros(value)
     if isinstance(field.dataType, T.TimestampType):

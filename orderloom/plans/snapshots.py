@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import timestamp_literal
 from orderloom.operators.changes import SEQ, apply_changes, diff_rows
 from orderloom.operators.frames import union_all
-from orderloom.operators.profile import column_checksums, column_counts, dangling_keys, key_cuts
+from orderloom.operators.profile import column_checksums, column_counts, column_lengths, dangling_keys, key_cuts
 from orderloom.runtime import concurrently, new_folder
 from orderloom.sources.snapshot import export_snapshot, restore_snapshot
 from orderloom.sources.sql_dump import SqlDump, write_dump
@@ -21,6 +21,7 @@ from orderloom.sources.tables import (
     load_table,
     load_tables,
 )
+from orderloom.sources.whole_source import read_source
 
 ACCOUNTS = "client_accounts"
 
@@ -30,6 +31,12 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_counts(_back_up(spark, data_dir).read_all())
 
 
+def snapshot_whole_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up whatever tables the folder holds, and measure the rows, nulls and lengths of each written column."""
+    snapshot = export_snapshot(spark, read_source(spark, str(data_dir)), new_folder(spark, "snapshot"))
+    return column_lengths(snapshot.read_all())
+
+
 def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a backup to a new place, and take a checksum of each restored column."""
     backup = _back_up(spark, data_dir).store.folder.path
@@ -41,7 +48,7 @@ def snapshot_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "dump")
     write_dump(spark, load_as_stored(spark, data_dir, STORED_TABLES), path)
     dump = SqlDump(spark, path)
-    return union_all(dump.statements(name).select(F.lit(name).alias("table_name"), "sql_line") for name in dump.schemas)
+    return union_all(dump.statements(name).select(F.lit(name).alias("table_name"), "*") for name in dump.outline.tables)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

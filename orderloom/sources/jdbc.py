@@ -1,11 +1,15 @@
-"""Reading the tables of a live database, for a snapshot or a dump."""
+"""Reading the tables of a live SQL server, for a snapshot or a dump."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_PARTITIONS = 32
 
+# The codes of TINYINT, BIGINT, INTEGER and SMALLINT in java.sql.Types.
+_WHOLE_NUMBER_TYPES = ("-6", "-5", "4", "5")
+
 
 def read_jdbc_table(
     spark: SparkSession,
@@ -20,7 +24,7 @@ def read_jdbc_table(
 
     The ranges end at ``cuts`` (see ``key_cuts``), which stay even despite gaps and skew. Without cuts, the
     span of the key is divided into ``partitions`` equal parts. Without a key one connection reads it all.
-    ``table`` and ``key`` are SQL identifiers as the database expects them.
+    ``table`` and ``key`` are SQL identifiers as the server expects them.
     """
     properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})}
     if key is not None and cuts:
@@ -39,12 +43,39 @@ def read_jdbc_tables(
     keys: Mapping[str, str | None],
     properties: Mapping[str, str] | None = None,
     partitions: int = DEFAULT_PARTITIONS,
+    cuts: Mapping[str, Sequence[int]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read each table in ``keys``, split by the column that it maps to.
+    """Read each table in ``keys``, split by the column that it maps to, at its ``cuts`` if it has any.
 
-    The connections share no transaction. For a consistent result, read a paused replica or a quiet database.
+    The connections share no transaction. For a consistent result, read a paused replica or a quiet server.
     """
-    return {table: read_jdbc_table(spark, url, table, properties, key, partitions) for table, key in keys.items()}
+    return {
+        table: read_jdbc_table(spark, url, table, properties, key, partitions, (cuts or {}).get(table, ()))
+        for table, key in keys.items()
+    }
+
+
+def find_jdbc_tables(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None
+) -> dict[str, tuple[str, str | None]]:
+    """For each table of the connection's own schema, its SQL identifier and that of a column to split it by.
+
+    That is the first whole-number column of its primary key, or else of the table, or ``None``.
+    """
+    jvm, found = spark._jvm, {}
+    options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+    dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+    connect = dialect.createConnectionFactory(options(url, "any", jvm.PythonUtils.toScalaMap(dict(properties or {}))))
+    with closing(connect.apply(-1)) as connection:
+        about, home = connection.getMetaData(), (connection.getCatalog(), connection.getSchema())
+        kinds = dict(_rows(about.getTables(*home, "%", None), "TABLE_NAME", "TABLE_TYPE"))
+        for table in (name for name, kind in kinds.items() if kind in ("TABLE", "BASE TABLE")):
+            primary = {name for (name,) in _rows(about.getPrimaryKeys(*home, table), "COLUMN_NAME")}
+            columns = _rows(about.getColumns(*home, table, "%"), "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE")
+            numbers = [name for owner, name, kind in columns if owner == table and kind in _WHOLE_NUMBER_TYPES]
+            key = min(numbers, key=lambda name: name not in primary, default=None)
+            found[table] = dialect.quoteIdentifier(table), key and dialect.quoteIdentifier(key)
+    return found
 
 
 def range_predicates(key: str, cuts: Iterable[int]) -> list[str]:
@@ -52,3 +83,9 @@ def range_predicates(key: str, cuts: Iterable[int]) -> list[str]:
     ends = sorted({int(cut) for cut in cuts})
     inner = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(ends, ends[1:])]
     return [f"{key} IS NULL", f"{key} <= {ends[0]}", *inner, f"{key} > {ends[-1]}"]
+
+
+def _rows(result, *columns: str) -> Iterator[tuple[str, ...]]:
+    with closing(result):
+        while result.next():
+            yield tuple(map(result.getString, columns))

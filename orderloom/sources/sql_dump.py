@@ -5,98 +5,63 @@ dump complete. Its first line has the row counts, and names the data folder to s
 attempt has left. Every INSERT statement is one line, so the files can be loaded in any order::
 
     cat dump/schema.sql dump/<data folder>/*/part-* | mysql portal
+
+A single file from another tool can be loaded too, if each of its INSERT statements is one line.
 """
 
 import json
-import re
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.functions.columns import as_column, quoted
-from orderloom.operators.frames import computed_once
-from orderloom.runtime import concurrently
+from orderloom.functions.columns import quoted, range_number
+from orderloom.operators.frames import computed_once, literal_rows, union_all
+from orderloom.runtime import concurrently, new_folder, scratch_folder
 from orderloom.sources.files import Folder
+from orderloom.sources.sql_outline import IGNORED, INSERT_HEAD, DumpColumn, Outline
+from orderloom.sources.sql_values import BYTEWISE, VALUE, DumpError, declared_type, literal, loaded_type, typed
 from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import Tables
 
 SCHEMA_FILE = "schema.sql"
 _CONTENTS_LINE = "-- Contents: "
 
-# Characters that are escaped within quotes, and the letter that follows the backslash.
-ESCAPES = {"'": "'", '"': '"', "\n": "n", "\r": "r", "\x00": "0", "\x1a": "Z"}
-# Escapes that other tools write as well.
-FURTHER_ESCAPES = {"\t": "t", "\b": "b"}
-
-# Spark types and the SQL types they are declared as.
-SQL_TYPES = {
-    "boolean": "BOOLEAN",
-    "tinyint": "TINYINT",
-    "smallint": "SMALLINT",
-    "int": "INT",
-    "bigint": "BIGINT",
-    "float": "FLOAT",
-    "double": "DOUBLE",
-    "string": "LONGTEXT",
-    "binary": "LONGBLOB",
-    "date": "DATE",
-    "timestamp_ntz": "DATETIME(6)",
-}
-# SQL types that can be loaded, by the Spark type they become.
-LOADED_TYPES = {
-    "boolean": ("boolean", "bool"),
-    "tinyint": ("tinyint",),
-    "smallint": ("smallint", "tinyint unsigned", "year"),
-    "int": ("int", "integer", "mediumint", "mediumint unsigned", "smallint unsigned"),
-    "bigint": ("bigint", "int unsigned", "integer unsigned"),
-    "decimal(20,0)": ("bigint unsigned",),
-    "float": ("float",),
-    "double": ("double",),
-    "string": ("char", "varchar", "tinytext", "text", "mediumtext", "longtext", "enum", "set", "json", "time"),
-    "binary": ("binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob"),
-    "date": ("date",),
-    "timestamp_ntz": ("datetime", "timestamp"),
-}
-
-# The most lines of table definitions that are read from a single-file dump.
-MAX_DEFINITION_LINES = 200_000
-
-_NAME = r"`((?:[^`]|``)+)`"
-_TABLE_LINE = rf"^CREATE TABLE (?:IF NOT EXISTS )?{_NAME}"
-_COLUMN_LINE = rf"^\s+{_NAME} (\w+)(\([0-9, ]+\))?( unsigned| UNSIGNED)?"
-
-# All quantifiers are possessive, so that matching a long statement needs neither backtracking nor stack.
-_VALUE = r"(?:X?'(?:[^'\\]++|\\.|'')*+'|[^\s,;()']++)"
-
-
-class DumpError(RuntimeError):
-    """A dump is incomplete, or declares something that cannot be loaded."""
-
 
 def create_statement(name: str, schema: T.StructType) -> str:
-    columns = ",\n".join(f"  {quoted(field.name)} {_sql_type(field)}" for field in schema)
+    columns = ",\n".join(f"  {quoted(field.name)} {declared_type(field)}" for field in schema)
     return f"CREATE TABLE {quoted(name)} (\n{columns}\n) DEFAULT CHARSET=utf8mb4;\n"
 
 
 def insert_statements(name: str, table: DataFrame, rows_per_statement: int = 1) -> DataFrame:
     """The table's rows as one-line INSERT statements: ``sql_line``, and the ``row_count`` that it holds."""
-    if rows_per_statement < 1:
+    row = F.concat(F.lit("("), F.concat_ws(",", *map(literal, table.schema)), F.lit(")"))
+    rows = pack_rows(table.select(row), rows_per_statement)
+    line = F.concat(F.lit(f"INSERT INTO {quoted(name)} VALUES "), "rows", F.lit(";"))
+    return rows.select(line.alias("sql_line"), "row_count")
+
+
+def pack_rows(texts: DataFrame, size: int) -> DataFrame:
+    """Join up to ``size`` neighbouring texts with commas, as ``rows`` and ``row_count``. No row leaves its task."""
+    if size < 1:
         raise ValueError("A statement must hold at least one row")
-    row = F.concat(F.lit("("), F.concat_ws(",", *map(_literal, table.schema)), F.lit(")"))
-    rows = table.select(row.alias("rows"), F.lit(1).alias("row_count"))
-    if rows_per_statement > 1:
-        place = F.row_number().over(Window.partitionBy("split").orderBy("rows"))
-        rows = (
-            rows.withColumn("split", F.spark_partition_id())
-            .withColumn("statement", F.ceil(place / rows_per_statement))
-            .groupBy("split", "statement")
-            .agg(F.array_join(F.collect_list("rows"), ",").alias("rows"), F.count("*").alias("row_count"))
-        )
-    return rows.select(F.concat(F.lit(_insert_prefix(name)), "rows", F.lit(";")).alias("sql_line"), "row_count")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = pa.ListArray.from_arrays([*range(0, len(batch), size), len(batch)], batch[0].cast(pa.string()))
+            yield pa.record_batch({"rows": pc.binary_join(lists, ","), "row_count": pc.list_value_length(lists)})
+
+    if size == 1:
+        return texts.toDF("rows").withColumn("row_count", F.lit(1))
+    return texts.toDF("rows").mapInArrow(pack, "rows string, row_count int")
 
 
 def write_dump(spark: SparkSession, tables: Tables, path: str, rows_per_statement: int = 1) -> None:
@@ -119,149 +84,112 @@ def write_dump(spark: SparkSession, tables: Tables, path: str, rows_per_statemen
 
 
 def load_dump(spark: SparkSession, path: str, destination: str) -> Version:
-    """Load all tables of a dump into a store, which shows none of them if a statement is cut off or missing."""
-    dump = SqlDump(spark, path)
-    draft = TableStore(spark, destination).latest().draft().write(dump.tables())
+    """Load all tables of a dump into a store, which shows none of them if any statement cannot be loaded.
+
+    The state's ``origins`` has the schema and the name that each table had in the dump.
+    """
+    with scratch_folder(spark) as scratch:
+        dump = SqlDump(spark, path, scratch)
+        try:
+            draft = TableStore(spark, destination).latest().draft().write(dump.tables())
+        except SparkRuntimeException as error:
+            raise DumpError(error.getMessage()) from error
     for name, recorded in dump.row_counts.items():
         if draft.tables[name].rows != recorded:
             raise DumpError(f"Table {name} has {draft.tables[name].rows} rows, but the dump records {recorded}")
-    return draft.publish()
+    return draft.publish(origins={name: [table.schema, table.name] for name, table in dump.outline.tables.items()})
 
 
 class SqlDump:
-    """A dump to read: a folder from ``write_dump``, or one ``.sql`` file with definitions and rows."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        if self._folder.is_file():
-            contents, definitions = {}, self._embedded_definitions()
-        elif self._folder.exists(SCHEMA_FILE):
-            first_line, *definitions = self._folder.read_text(SCHEMA_FILE).split("\n")
-            contents = json.loads(first_line.removeprefix(_CONTENTS_LINE))
+    """A dump to read: a folder from ``write_dump``, or one ``.sql`` file with definitions and rows.
+
+    A file is read once, and its lines are filed by table in the shared folder or ``within`` a scratch folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, within: Folder | None = None):
+        self._spark, source = spark, Folder(spark, path)
+        self.row_counts: dict[str, int] = {}
+        # For each table and order of its columns, the statements.
+        self._statements: dict[str, dict[tuple[str, ...], DataFrame]] = defaultdict(dict)
+        if source.is_file():
+            self._split_file(source.path, within.child(uuid.uuid4().hex) if within else new_folder(spark, "dump-lines"))
+        elif source.exists(SCHEMA_FILE):
+            self._open_folder(source)
         else:
-            raise DumpError(f"{self._folder.path} has no {SCHEMA_FILE}, so it is not a complete dump")
-        self._data: str | None = contents.get("data_folder")
-        self.row_counts: dict[str, int] = contents.get("row_counts", {})
-        self.schemas = _parse_definitions(definitions)
+            raise DumpError(f"{source.path} has no {SCHEMA_FILE}, so it is not a complete dump")
 
     def statements(self, name: str) -> DataFrame:
         """A table's INSERT statements, in the column ``sql_line``."""
-        if name not in self.schemas:
-            raise DumpError(f"The dump declares no table {name!r}")
-        if self._data is not None:
-            return self._lines(f"{self._data}/{_folder_of(name)}")
-        # Cut-off openings and other kinds of insert are taken too, so that they are refused and not passed over.
-        opening, line = F.lit(_insert_prefix(name)), F.col("sql_line")
-        target = F.regexp_extract(line, rf"^(?:INSERT|REPLACE)[A-Z_ ]* {_NAME}", 1)
-        return self._lines().where((target == name.replace("`", "``")) | ((line != "") & opening.startswith(line)))
+        self._columns(name)
+        return union_all([literal_rows(self._spark, [], "sql_line string"), *self._statements[name].values()])
 
     def table(self, name: str) -> DataFrame:
         """A table's typed rows. Reading them fails on a statement that is cut off or has the wrong shape."""
-        statements, schema, prefix = self.statements(name), self.schemas[name], _insert_prefix(name)
-        row = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE}){{{len(schema) - 1}}}+\s*+\)"
-        line = F.col("sql_line")
-        rows = F.substr(line, F.lit(len(prefix) + 1))
-        whole = line.startswith(prefix) & rows.rlike(rf"(?s)\A{row}(?:\s*+,\s*+{row})*+;\s*+\z")
-        refusal = F.raise_error(F.lit(f"A statement of table {name} is cut off or malformed"))
-        values = F.when(whole, F.regexp_extract_all(rows, F.lit(f"(?s){_VALUE}"), 0)).otherwise(refusal)
-        starts = F.sequence(F.lit(0), F.size("values") - 1, F.lit(len(schema)))
-        return (
-            computed_once(statements, values=values)
-            .select("values", F.explode(starts).alias("start"))
-            .select(F.explode(F.array(F.slice("values", F.col("start") + 1, len(schema)))).alias("row"))
-            .select(*(_typed(F.col("row")[place], field) for place, field in enumerate(schema)))
-        )
+        columns = self._columns(name)
+        shape = ", ".join(f"{quoted(column.name)} {loaded_type(column.sql_type)}" for column in columns)
+        parts = (_rows(lines, name, columns, order) for order, lines in self._statements[name].items())
+        return union_all([literal_rows(self._spark, [], shape), *parts])
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in self.schemas}
+        return {name: self.table(name) for name in self.outline.tables}
+
+    def _columns(self, name: str) -> list[DumpColumn]:
+        if name not in self.outline.tables:
+            raise DumpError(f"The dump declares no table {name!r}")
+        return self.outline.tables[name].columns
+
+    def _lines(self, *paths: str) -> DataFrame:
+        return self._spark.read.text(list(paths), lineSep="\n").toDF("sql_line")
 
-    def _lines(self, name: str = "") -> DataFrame:
-        return self._spark.read.text(self._folder.child(name), lineSep="\n").toDF("sql_line")
+    def _open_folder(self, folder: Folder) -> None:
+        first_line, *definitions = folder.read_text(SCHEMA_FILE).split("\n")
+        contents = json.loads(first_line.removeprefix(_CONTENTS_LINE))
+        self.outline, self.row_counts = Outline(enumerate(definitions)), contents["row_counts"]
+        for name, table in self.outline.tables.items():
+            lines = self._lines(folder.child(f"{contents['data_folder']}/{_folder_of(name)}"))
+            self._statements[name][tuple(column.name for column in table.columns)] = lines
 
-    def _embedded_definitions(self) -> list[str]:
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = self._lines().where(F.col("sql_line").rlike(f"{_TABLE_LINE}|{_COLUMN_LINE}|^\\)"))
-        found = lines.select(place, "sql_line").limit(MAX_DEFINITION_LINES + 1).collect()
-        if len(found) > MAX_DEFINITION_LINES:
-            raise DumpError(f"The dump has over {MAX_DEFINITION_LINES} lines of table definitions")
-        return [line for _, line in sorted(found)]
+    def _split_file(self, path: str, work: str) -> None:
+        line = F.col("sql_line")
+        place = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
+        head = F.when(line.rlike(r"\)\s*+;\s*+\z"), F.regexp_extract(line, INSERT_HEAD, 0)).otherwise("")
+        spoken = self._lines(path).where(~line.rlike(r"\A\s*+(?:\z|#|--(?:\s|\z))") | line.contains("*/"))
+        filed = spoken.select(place.alias("place"), head.alias("head"), line).withColumn("head_id", F.xxhash64("head"))
+        filed.write.partitionBy("head_id").parquet(work)
+        filed = self._spark.read.schema(filed.schema).parquet(work)
+
+        is_outline = F.col("head_id") == F.xxhash64(F.lit(""))
+        outline = filed.where(is_outline).select("place", F.make_valid_utf8(line)).orderBy("place")
+        self.outline = Outline(outline.toLocalIterator())
+
+        sections, groups = self.outline.sections, defaultdict(list)
+        starts = F.expr(f"array({', '.join('array({}L, {}L)'.format(*section.place) for section in sections[1:])})")
+        inserts = filed.where(~is_outline).withColumn("section", range_number(F.col("place"), starts, len(sections) - 1))
+        for row in inserts.select("head_id", "head", "section").distinct().toLocalIterator():
+            if sections[row.section].kind != IGNORED:
+                name, order = self.outline.target_of(row.head, sections[row.section])
+                groups[name, tuple(order)].append(row)
+        for (name, order), rows in groups.items():
+            own = F.concat_ws(" ", "head_id", "section").isin([f"{row.head_id} {row.section}" for row in rows])
+            in_own_files = F.col("head_id").isin([row.head_id for row in rows])
+            self._statements[name][order] = inserts.where(in_own_files & own).select(line)
 
 
 def _folder_of(table: str) -> str:
     return "table-" + quote(table, safe="").replace("%", "+")
 
 
-def _insert_prefix(name: str) -> str:
-    return f"INSERT INTO {quoted(name)} VALUES "
-
-
-def _sql_type(field: T.StructField) -> str:
-    name = field.dataType.simpleString()
-    if isinstance(field.dataType, T.DecimalType):
-        return name.upper()
-    if name not in SQL_TYPES:
-        raise TypeError(f"Column {field.name} of type {name} has no SQL form")
-    return SQL_TYPES[name]
-
-
-def _literal(field: T.StructField) -> Column:
-    value, opening = as_column(field.name), "'"
-    if isinstance(field.dataType, (T.NumericType, T.BooleanType)):
-        return F.coalesce(value.cast("string"), F.lit("NULL"))
-    if isinstance(field.dataType, T.TimestampNTZType):
-        # date_format would pass through the session's zone and move times that daylight saving skips.
-        whole_seconds = F.substring_index(value.cast("string"), ".", 1)
-        fraction = F.rpad(F.split_part(value.cast("string"), F.lit("."), F.lit(2)), 6, "0")
-        value = F.concat(whole_seconds, F.lit("."), fraction)
-    elif isinstance(field.dataType, T.BinaryType):
-        value, opening = F.hex(value), "X'"
-    elif isinstance(field.dataType, T.StringType):
-        for character, letter in {"\\": "\\", **ESCAPES}.items():
-            value = F.replace(value, F.lit(character), F.lit("\\" + letter))
-    return F.coalesce(F.concat(F.lit(opening), value.cast("string"), F.lit("'")), F.lit("NULL"))
-
-
-def _parse_definitions(lines: list[str]) -> dict[str, T.StructType]:
-    schemas, columns = {}, None
-    for line in lines:
-        if opening := re.match(_TABLE_LINE, line):
-            table, columns = opening[1].replace("``", "`"), []
-        elif columns is not None and (column := re.match(_COLUMN_LINE, line)):
-            name, sql_type, size, unsigned = column.groups(default="")
-            columns.append(f"`{name}` {_spark_type(sql_type.lower(), size, unsigned.lower())}")
-        elif columns is not None and line.startswith(")"):
-            schemas[table], columns = T.StructType.fromDDL(", ".join(columns)), None
-    if columns is not None:
-        raise DumpError(f"The definition of table {table} is cut off")
-    return schemas
-
-
-def _spark_type(sql_type: str, size: str, unsigned: str) -> str:
-    if sql_type in ("decimal", "numeric"):
-        return f"decimal{size}"
-    for spark_type, sql_types in LOADED_TYPES.items():
-        if sql_type + unsigned in sql_types:
-            return spark_type
-    raise DumpError(f"Columns of type {sql_type}{unsigned} cannot be loaded")
-
-
-def _typed(value: Column, field: T.StructField) -> Column:
-    text = F.when(value.startswith("'"), _unescape(F.substring(value, 2, F.length(value) - 2))).otherwise(value)
-    typed = text.cast(field.dataType)
-    if isinstance(field.dataType, T.BinaryType):
-        typed = F.when(value.startswith("'"), typed).otherwise(F.unhex(F.regexp_replace(value, "^X'|^0x|'$", "")))
-    return F.when(~value.isin("NULL", "null"), typed).alias(field.name)
-
-
-def _unescape(text: Column) -> Column:
-    """Decode quoted text from left to right, so that an escaped backslash never starts another escape."""
-    codes = {"\\" + letter: character for character, letter in (ESCAPES | FURTHER_ESCAPES).items()} | {"''": "'"}
-    meanings = F.create_map(*(F.lit(item) for pair in codes.items() for item in pair))
-
-    def decode(piece: Column) -> Column:
-        return F.coalesce(meanings[piece], F.when(piece.startswith("\\"), F.substring(piece, 2, 1)), piece)
-
-    pieces = F.regexp_extract_all(text, F.lit(r"(?s)[^'\\]++|\\.|''"), 0)
-    has_escape = text.contains("\\") | text.contains("''")
-    return F.when(has_escape, F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+def _rows(statements: DataFrame, name: str, columns: Sequence[DumpColumn], order: Sequence[str]) -> DataFrame:
+    row = rf"\(\s*+{VALUE}(?:\s*+,\s*+{VALUE}){{{len(order) - 1}}}+\s*+\)"
+    rows = F.regexp_replace(F.decode(F.col("sql_line").cast("binary"), BYTEWISE), INSERT_HEAD, "")
+    whole = F.col("rows").rlike(rf"(?s)\A{row}(?:\s*+,\s*+{row})*+\s*+;\s*+\z")
+    refusal = F.raise_error(F.lit(f"A statement of table {name} is cut off or malformed"))
+    values = F.when(whole, F.regexp_extract_all("rows", F.lit(f"(?s){VALUE}"), 0)).otherwise(refusal)
+    starts = F.sequence(F.lit(0), F.size("values") - 1, F.lit(len(order)))
+    cells = {name: F.col("row")[place] for place, name in enumerate(order)}
+    return (
+        computed_once(computed_once(statements, rows=rows), values=values)
+        .select("values", F.explode(starts).alias("start"))
+        .select(F.explode(F.array(F.slice("values", F.col("start") + 1, len(order)))).alias("row"))
+        .select(*(typed(cells.get(name, F.lit("NULL")), sql_type).alias(name) for name, sql_type, _ in columns))
+    )

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.runtime import concurrently
+from orderloom.sources.files import Folder
 
 Tables = Mapping[str, DataFrame]
 
@@ -29,6 +30,7 @@ SCHEMAS = {
     ),
     "deliveries": "delivery_id bigint, order_id bigint, state int",
     "sync_payloads": "payload_id bigint, sent_at timestamp_ntz, body string",
+    "payload_arrivals": "payload_id bigint, arrived_at timestamp_ntz",
     "erp_extract": "client_id bigint, company_id bigint, card_code string, card_name string, price_list int",
     "account_edits": (
         "change_seq bigint, client_id bigint, change_type string, changed_at timestamp_ntz, "
@@ -40,19 +42,17 @@ SCHEMAS = {
     ),
 }
 
-# The tables of the portal's own state, each with the column by which a parallel read splits it. The other
-# tables are inputs that reach the portal.
-SPLIT_KEYS = {
-    "companies": "company_id",
-    "warehouses": "warehouse_id",
-    "client_accounts": "client_id",
-    "client_addresses": "address_id",
-    "portal_users": "user_id",
-    "user_warehouses": "user_id",
-    "sales_orders": "order_id",
-    "deliveries": "delivery_id",
-}
-STORED_TABLES = tuple(SPLIT_KEYS)
+# The tables of the portal's own state. The other tables are inputs that reach the portal.
+STORED_TABLES = (
+    "companies",
+    "warehouses",
+    "client_accounts",
+    "client_addresses",
+    "portal_users",
+    "user_warehouses",
+    "sales_orders",
+    "deliveries",
+)
 
 # The account columns that an edit sets.
 ACCOUNT_TEXTS = ("card_name", "address", "search_text")
@@ -82,8 +82,16 @@ def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return {name: load_table(spark, data_dir, name) for name in names}
 
 
-def load_as_stored(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Scan tables with whatever columns their files have. A backup must keep undeclared ones too."""
-    names = list(names)
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """All tables in a folder. Names that begin with a dot or an underscore are hidden, as they are from Spark."""
+    entries = (entry for entry in Folder(spark, data_dir).names() if not entry.startswith((".", "_")))
+    if names := [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]:
+        return names
+    raise LookupError(f"There is no table in {data_dir}")
+
+
+def load_as_stored(spark: SparkSession, data_dir: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Scan the named tables, or all, with whatever columns their files have. A backup must keep undeclared ones too."""
+    names = table_names(spark, data_dir) if names is None else list(names)
     scans = (partial(spark.read.parquet, table_path(data_dir, name)) for name in names)
     return dict(zip(names, concurrently(spark, scans)))

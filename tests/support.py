@@ -41,6 +41,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def spoil_rows(path):
+    """Wipe a Parquet file's rows but not its statistics, so that only a scan which skips it succeeds."""
+    data = path.read_bytes()
+    footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+    path.write_bytes(data[:4] + bytes(footer - 4) + data[footer:])
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
 def payload(payload_id, *records, sent_at=NOW):
     return {"payload_id": payload_id, "sent_at": sent_at, "body": json.dumps(records)}
 
@@ -94,13 +102,13 @@ def settings(values):
 
 def assert_matches_sql(df, sql, data_dir):
     """Compare names, types and rows, repeats included, with DuckDB's answer over the same tables."""
-    with duckdb.connect() as database:
+    with duckdb.connect() as engine:
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
-        database.register("actual", df.toArrow())
-        database.execute(f"CREATE TABLE expected AS {sql}")
-        actual, expected = database.table("actual"), database.table("expected")
+            engine.read_parquet(str(path)).create_view(path.stem)
+        engine.register("actual", df.toArrow())
+        engine.execute(f"CREATE TABLE expected AS {sql}")
+        actual, expected = engine.table("actual"), engine.table("expected")
         assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
-        assert database.sql("FROM actual EXCEPT ALL FROM expected").fetchall() == []
-        assert database.sql("FROM expected EXCEPT ALL FROM actual").fetchall() == []
+        assert engine.sql("FROM actual EXCEPT ALL FROM expected").fetchall() == []
+        assert engine.sql("FROM expected EXCEPT ALL FROM actual").fetchall() == []
         assert len(expected) > 0, "An empty result proves nothing"

@@ -47,7 +47,18 @@ def test_an_index_is_built_tracked_and_searched(run, tmp_path):
     assert "card_name" in run("index-list", tmp_path / "catalog")
 
 
-def test_a_database_is_backed_up_and_restored(run, data, tmp_path):
-    run("backup", data, tmp_path / "snapshot")
+def test_a_folder_is_backed_up_and_restored(run, data, tmp_path):
+    assert "embeddings: 500 rows" in run("backup", data, tmp_path / "snapshot")
     assert "companies: 9 rows" in run("restore", tmp_path / "snapshot", tmp_path / "restored")
     assert "prefix" in run("read", tmp_path / "restored", "companies")
+
+
+def test_backups_and_dumps_find_unknown_tables_and_skip_none(run, spark, tmp_path):
+    origin = write_tables(tmp_path / "origin", companies=[])
+    spark.range(3).write.parquet(f"{origin}/price lists.parquet")
+    run("dump", origin, tmp_path / "dump")
+    for printed in (run("backup", origin, tmp_path / "all"), run("load", tmp_path / "dump", tmp_path / "loaded")):
+        assert "price lists: 3 rows" in printed and "companies: 0 rows" in printed
+    assert "price lists" not in run("backup", origin, tmp_path / "some", "--tables", "companies")
+    assert "absent" in run("backup", origin, tmp_path / "none", "--tables", "companies", "absent", status=1)
+    assert "no table" in run("backup", tmp_path / "dump", tmp_path / "none", status=1)

@@ -12,7 +12,7 @@ from orderloom.functions.patterns import contains_pattern, is_blank
 from orderloom.functions.text import clear_id, folded, label, match_key, natural_key, search_text, tagged_id, words
 from tests.support import column, frame, plain_words
 
-examples = settings(max_examples=40, deadline=None, derandomize=True, database=None)
+examples = settings(max_examples=40, deadline=None, derandomize=True)
 
 
 def evaluate(expression, *texts):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.profile import key_cuts
 from orderloom.sources.jdbc import read_jdbc_table, read_jdbc_tables
 from orderloom.sources.snapshot import export_snapshot
+from orderloom.sources.whole_source import read_source
 from tests.support import bag, bag_of, column, frame
 
 ORDERS = [(key, f"order {key}") for key in [None, -4, *range(60), 7, 7, 10**12]]
@@ -17,10 +18,11 @@ def url(spark, tmp_path_factory):
     address = "jdbc:derby:memory:portal;create=true"
     frame("ID bigint, NOTE string", *ORDERS).coalesce(1).write.jdbc(address, "orders")
     frame("ID bigint").write.jdbc(address, "nothing")
+    frame("NOTE string", ("no number",)).coalesce(1).write.jdbc(address, '"Odd name"')
     return address
 
 
-def test_a_database_is_read_in_parallel_into_a_snapshot(spark, url, tmp_path):
+def test_a_server_is_read_in_parallel_into_a_snapshot(spark, url, tmp_path):
     tables = read_jdbc_tables(spark, url, {"orders": "ID", "nothing": "ID"}, partitions=4)
     assert tables["orders"].rdd.getNumPartitions() == 4
     snapshot = export_snapshot(spark, tables, str(tmp_path / "snapshot"))
@@ -32,3 +34,15 @@ def test_cuts_keep_the_ranges_even_despite_gaps(spark, url):
     orders = read_jdbc_table(spark, url, "orders", key="ID", cuts=[*cuts, *cuts])
     assert bag(orders) == bag_of(*ORDERS)
     assert max(bag(orders, F.spark_partition_id()).values()) == 16
+
+
+def test_all_tables_of_a_server_are_found_and_read_in_even_ranges(spark, url):
+    tables = read_source(spark, url, partitions=4)
+    assert {name: bag(table) for name, table in tables.items()} == {
+        "ORDERS": bag_of(*ORDERS),
+        "NOTHING": bag_of(),
+        "Odd name": bag_of(("no number",)),
+    }
+    assert max(bag(tables["ORDERS"], F.spark_partition_id()).values()) == 16
+    with pytest.raises(LookupError, match="no table absent"):
+        read_source(spark, url, ["ORDERS", "absent"])

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.operators.profile import column_checksums, column_counts, dangling_keys
+from orderloom.plans.snapshots import snapshot_whole_source
 from orderloom.runtime import new_folder
 from orderloom.sources.snapshot import (
     SnapshotError,
@@ -20,8 +21,10 @@ from orderloom.sources.snapshot import (
     restore_snapshot,
     verify_snapshot,
 )
-from orderloom.sources.sql_dump import DumpError, SqlDump, insert_statements, load_dump, write_dump
-from tests.support import bag, bag_of, column, frame
+from orderloom.sources.sql_dump import SqlDump, insert_statements, load_dump, write_dump
+from orderloom.sources.sql_values import DumpError
+from tests import support
+from tests.support import bag, bag_of, column, executed_plan, frame
 
 TEXTS = [None, "", "NULL", " a ", "it's", "''", '"', "\\", "\\n", "\\'", "a\r\nb\x00\x1a\t", "),(", ");", "ñ📦\u2028"]
 
@@ -81,6 +84,23 @@ def test_a_snapshot_that_has_lost_a_file_is_refused(spark, tmp_path):
     assert not is_complete(spark, destination)
 
 
+def test_a_backup_takes_every_table_that_it_finds_and_fails_on_an_unreadable_one(spark, tmp_path):
+    rows = frame("text string, list array<float>, x double", ("📦ñ", [None, 1.0], float("nan")), ("", [], None))
+    rows.union(rows).write.parquet(str(tmp_path / "new.parquet"))
+    frame("id int").write.parquet(str(tmp_path / "empty.parquet"))
+    assert bag(snapshot_whole_source(spark, str(tmp_path))) == bag_of(
+        ("new", "text", 1, 4, 0, 4), ("new", "list", 2, 4, 0, 4), ("new", "x", 3, 4, 2, 0), ("empty", "id", 1, 0, 0, 0)
+    )
+    (tmp_path / "broken.parquet").mkdir()
+    with pytest.raises(PySparkException):
+        snapshot_whole_source(spark, str(tmp_path))
+
+
+def test_rows_are_packed_into_statements_without_a_shuffle(spark):
+    packed = insert_statements("t", spark.range(0, 14, 1, 2), rows_per_statement=3)
+    assert column(packed, "row_count") == [3, 3, 1] * 2 and "Exchange" not in executed_plan(packed)
+
+
 def test_statements_are_single_lines_with_fixed_formats():
     moment = datetime(2025, 3, 9, 2, 30)
     rows = frame("n int, text string, at timestamp_ntz", (-1, "a'\"\\\n\r\x00\x1a\t", moment), (None,) * 3)
@@ -99,7 +119,7 @@ def test_a_dump_loads_back_exactly(spark, tables, tmp_path, rows_per_statement):
         write_dump(spark, tables, path)
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True)
 @given(st.lists(st.text("\\'\"n0Z,();X \n\r\x00\x1a\x85é"), min_size=100, max_size=200))
 def test_any_text_survives_a_dump(spark, texts):
     path, rows = new_folder(spark, "dump"), frame("a string, b string", *zip(texts, reversed(texts)))
@@ -132,17 +152,105 @@ def test_a_single_file_dump_from_another_tool_loads(spark, tmp_path):
 def test_a_cut_off_statement_is_refused(spark, tmp_path, ending):
     path, destination = tmp_path / "dump.sql", str(tmp_path / "loaded")
     path.write_text(HEADER + ("INSERT INTO `notes` VALUES " + ending if ending else "INSERT INTO `no"))
-    with pytest.raises(PySparkException, match="cut off or malformed"):
+    with pytest.raises(DumpError, match="cut off or malformed"):
         load_dump(spark, str(path), destination)
     assert not is_complete(spark, destination)
 
 
 def test_an_unsupported_kind_of_insert_is_refused_and_not_passed_over(spark, tmp_path):
     (tmp_path / "dump.sql").write_text(HEADER + "INSERT IGNORE INTO `notes` VALUES (1,'a');")
-    with pytest.raises(PySparkException, match="cut off or malformed"):
+    with pytest.raises(DumpError, match="cut off or malformed"):
         SqlDump(spark, str(tmp_path / "dump.sql")).table("notes").collect()
 
 
+WHOLE_SERVER = b"""/*!40101 SET @OLD=@@CHARACTER_SET_CLIENT */;
+CREATE SCHEMA /*!32312 IF NOT EXISTS*/ `shop`;
+USE `shop`;
+create table t (id int NOT NULL, on_sale bit(1), flags bit(12), photo blob, kind enum('a,b',')') COMMENT 'x;y',
+  twice int GENERATED ALWAYS AS ((`id` * 2)) VIRTUAL, KEY k (id, kind));
+CREATE TABLE `log` (
+  `id` int
+);
+INSERT INTO `t` VALUES (1,_binary '\x01',_binary '\x01\\0',_binary '\xff\xc3\\'\\\\','\xc3\xb1');
+INSERT INTO t VALUES (2,b'0',b'101',0x00ff,NULL);
+insert into `t` (`flags`, ID) values (7,3),(NULL,4);
+   INSERT INTO `t` VALUES (5,'\\0',0x0102,'','') ;
+DELIMITER ;;
+/*!50003 CREATE*/ /*!50017 DEFINER=`root`@`%`*/ /*!50003 TRIGGER `noted` AFTER INSERT ON `t` FOR EACH ROW BEGIN
+INSERT INTO `log` VALUES (1);
+END */;;
+CREATE DEFINER=`root`@`%` PROCEDURE `fill`()
+BEGIN
+  -- It's not run by a load.
+  CREATE TABLE nothing (id int);
+INSERT INTO `t` VALUES (9,0,0,NULL,NULL);
+  INSERT INTO nothing SELECT 1;
+END ;;
+CREATE TRIGGER short AFTER DELETE ON t FOR EACH ROW
+INSERT INTO `log` VALUES (2);;
+DELIMITER ;
+/* Left out:
+INSERT INTO `log` VALUES (3);
+*/
+use erp;
+CREATE TABLE `t` (`note` text);
+INSERT INTO `t` VALUES ('-- /* INSERT');
+INSERT INTO shop.t (id) VALUES (6);
+"""
+
+
+@pytest.mark.parametrize("split_bytes", ["100", "128m"])
+def test_all_that_a_dump_command_writes_is_loaded_or_known_to_hold_no_rows(spark, tmp_path, split_bytes):
+    (tmp_path / "dump.sql").write_bytes(WHOLE_SERVER)
+    with support.settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
+        loaded = load_dump(spark, str(tmp_path / "dump.sql"), str(tmp_path / "loaded"))
+    assert {name: bag(table) for name, table in loaded.read_all().items()} == {
+        "shop.t": bag_of(
+            (1, True, 256, b"\xff\xc3'\\", "ñ"),
+            (2, False, 5, b"\x00\xff", None),
+            (3, None, 7, None, None),
+            (4, None, None, None, None),
+            (5, False, 258, b"", ""),
+            (6, None, None, None, None),
+        ),
+        "shop.log": bag_of(),
+        "erp.t": bag_of(("-- /* INSERT",)),
+    }
+    assert loaded.state["origins"]["erp.t"] == ["erp", "t"]
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        ("SET NAMES utf8;\n", "no table"),
+        (HEADER + "INSERT INTO other VALUES (1,'a');", "undeclared table other"),
+        (HEADER + "USE elsewhere;\nINSERT INTO notes VALUES (1,'a');", "undeclared table elsewhere.notes"),
+        (HEADER * 2, "notes twice"),
+        (HEADER + "INSERT INTO notes (note) VALUES ('a');", "do not fit"),
+        (HEADER + "INSERT INTO notes (id, id) VALUES (1,2);", "do not fit"),
+        (HEADER + "INSERT INTO notes VALUES\n(1,'a');", "cut off"),
+        (HEADER + "UNLOCK TABLES; INSERT INTO notes VALUES (1,'a');", "cut off"),
+        (HEADER + "SET x = 1\nINSERT INTO notes VALUES (1,'a');\nUNLOCK TABLES;", "cut off"),
+        (HEADER + "/* never closed\nINSERT INTO notes VALUES (1,'a');", "cut off"),
+        (HEADER + "/*!40000 INSERT INTO notes VALUES (1,'a') */;", "cannot be loaded"),
+        (HEADER + "UPDATE notes SET id = 2;", "cannot be loaded"),
+        (HEADER + "CREATE TABLE copy (id int) SELECT id FROM notes;", "cannot be loaded"),
+        (HEADER + "INSERT INTO notes VALUES (1,DEFAULT);", "malformed"),
+    ],
+)
+def test_no_statement_that_may_hold_rows_is_passed_over(spark, tmp_path, text, complaint):
+    (tmp_path / "dump.sql").write_text(text)
+    with pytest.raises(DumpError, match=complaint):
+        load_dump(spark, str(tmp_path / "dump.sql"), str(tmp_path / "loaded"))
+    assert not is_complete(spark, str(tmp_path / "loaded"))
+
+
+def test_no_dump_is_refused_for_the_size_of_its_definitions(spark, tmp_path):
+    columns = ",\n".join(f"  `c{number}` int" for number in range(100))
+    (tmp_path / "dump.sql").write_text("".join(f"CREATE TABLE `t{number}` (\n{columns}\n);\n" for number in range(2001)))
+    assert len(SqlDump(spark, str(tmp_path / "dump.sql")).outline.tables) == 2001
+
+
 def test_a_dump_that_has_lost_a_file_is_refused(spark, tmp_path):
     write_dump(spark, {"a": spark.range(0, 10, 1, 2)}, str(tmp_path / "dump"))
     next(tmp_path.glob("dump/*/*/part-*")).unlink()
