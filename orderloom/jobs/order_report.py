@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from orderloom.functions.dates import format_date, local_now
 from orderloom.functions.text import label, search_text, tagged_id
 from orderloom.operators.conform import Field, conform, width_violations
 from orderloom.operators.filters import date_range, optional_equals, optional_search
+from orderloom.operators.frames import literal_rows, union_all
 from orderloom.operators.ordering import SortKey, is_descending, number_as_stored, sort_key, sort_rows
-from orderloom.operators.paging import DEFAULT_PAGE_SIZE, check_page, paginate, with_totals
-from orderloom.runtime import checkpointed, staged
+from orderloom.operators.paging import DEFAULT_PAGE_SIZE, TOP_K_ROWS, check_page, first_rows, paginate, with_totals
+from orderloom.runtime import checkpointed, scratch_folder, staged
 from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import Tables
 
@@ -68,6 +69,19 @@ STAGING, QUARANTINE = "order_report_staging", "order_report_quarantine"
 # What a filter reads.
 FILTER_COLUMNS = ("company_id", "order_ts", "under_way", "search_text")
 
+# A date range up to this long keeps so few orders that it pays to pick out their deliveries before counting.
+SHORT_RANGE = timedelta(days=31)
+
+# For each table that labels draw on: its key, the order's column that refers to it, and its texts by their names here.
+_LABEL_SOURCES = {
+    "client_accounts": ("client_id", "client_id", {"card_code": "card_code", "card_name": "card_name"}),
+    "companies": ("company_id", "account_company", {"prefix": "prefix"}),
+    "portal_users": ("user_id", "user_id", {"created_by": "name"}),
+    "client_addresses": ("address_id", "address_id", {"address": "address", "project": "project"}),
+    "warehouses": ("warehouse_id", "warehouse_id", {"warehouse_code": "warehouse_code"}),
+}
+_BORROWED_COLUMNS = {"card_name", "warehouse_label", "client_label", "created_by", "search_text"}
+
 SORTABLE = {title.lower(): name for name, header in COLUMN_HEADERS.items() for title in (name, header)}
 
 
@@ -143,47 +157,24 @@ def with_parties(orders: DataFrame, tables: Tables) -> DataFrame:
 
     Every table is joined on its unique key, so Spark can split the orders of a very large account.
     """
-    account_company = F.col("company_id").alias("account_company")
-    accounts = tables["client_accounts"].select("client_id", "card_code", "card_name", account_company)
+    account_company = "company_id AS account_company"
+    accounts = tables["client_accounts"].selectExpr("client_id", "card_code", "card_name", account_company)
     return (
         orders.join(accounts, "client_id")
-        .join(tables["companies"].select(account_company, "prefix"), "account_company")
-        .join(tables["portal_users"].select("user_id", F.col("name").alias("created_by")), "user_id")
+        .join(tables["companies"].selectExpr(account_company, "prefix"), "account_company")
+        .join(tables["portal_users"].selectExpr("user_id", "name AS created_by"), "user_id")
         .join(tables["client_addresses"].select("address_id", "address", "project"), "address_id")
     )
 
 
 def labelled_orders(tables: Tables) -> DataFrame:
-    """Every order that some call of the report can list, with the report's columns and ``search_text``.
-
-    Deliveries are counted before the join, so an order stays one row however many it has.
-    """
-    # Both sides grow with the orders and the counts are partitioned by order already, so neither is broadcast.
-    orders = tables["sales_orders"].join(delivery_counts(tables["deliveries"]).hint("merge"), "order_id")
-    warehouses = tables["warehouses"].select("warehouse_id", "warehouse_code")
-    project = F.coalesce("project", F.lit("Default"))
-    labels = {
-        "id": tagged_id("order_id", "order"),
-        "order_label": label("# ", F.col("order_id")),
-        "warehouse_label": label(F.col("prefix"), " - ", F.col("warehouse_code")),
-        "order_day": F.col("order_ts").cast("date"),
-        "order_date": format_date("order_ts"),
-        "client_label": label(F.col("card_code"), " - ", F.col("address"), " (", project, ")"),
-    }
-    # Saved searches depend on this exact layout, with its repeated label and its empty sixth item.
-    searched = ("order_label", "order_label", "warehouse_label", "order_date", "order_number", F.lit(""))
-    return (
-        with_parties(orders, tables)
-        .join(warehouses, "warehouse_id", "left")
-        .withColumns(labels)
-        .withColumn("search_text", F.lower(search_text(*searched, "created_by")))
-        .select("order_id", "order_day", "client_id", "card_name", *FILTER_COLUMNS, *REPORT_COLUMNS)
-    )
+    """Every order that some call of the report can list, with the report's columns and ``search_text``."""
+    return _labelled(_listable(tables, OrderFilter()), tables)
 
 
 def listed_orders(tables: Tables, now: datetime, wanted: OrderFilter = OrderFilter()) -> DataFrame:
     """The labelled orders that pass the filter, in no order."""
-    return labelled_orders(tables).where(wanted.condition(now))
+    return _labelled(_listable(tables, wanted), tables).where(wanted.condition(now))
 
 
 def report_order(orders: DataFrame, request: ReportRequest) -> list[SortKey]:
@@ -200,8 +191,31 @@ def list_orders(
     request: ReportRequest = ReportRequest(),
     columns: Sequence[str] = REPORT_COLUMNS,
 ) -> DataFrame:
-    """Answer one call of the report at the UTC time ``now``: ``row_no``, ``columns`` and the page totals."""
-    return _page(_requested(labelled_orders(tables), now, request, columns), request, columns, costly=True)
+    """Answer one call of the report at the UTC time ``now``: ``row_no``, ``columns`` and the page totals.
+
+    An early page is ranked and counted in one pass, in which the joins carry ids and no text but what is searched
+    or sorted by. The texts for its labels are then fetched for the page's rows alone.
+    """
+    end = request.page * request.page_size
+    if request.skip_pagination or end > TOP_K_ROWS:
+        return _page(_needed(listed_orders(tables, now, request), request, columns), request, columns, costly=True)
+
+    orders = _listable(tables, request)
+    texts = [name for _, _, names in _LABEL_SOURCES.values() for name in names]
+    facts = {name: kind for name, kind in orders.dtypes if name not in texts}
+    ranks_by_text = request.search or request.sort_column in _BORROWED_COLUMNS
+    orders = _with_labels(_with_warehouse(orders, tables)) if ranks_by_text else _with_own_labels(orders)
+    orders = _needed(orders.where(request.condition(now)), request, list(facts))
+    rows, total = first_rows(orders, report_order(orders, request), end)
+
+    rows = [{**row.asDict(), "row_no": row_no} for row_no, row in enumerate(rows, 1)][end - request.page_size :]
+    facts["row_no"] = "bigint"
+    if shows_text := not _BORROWED_COLUMNS.isdisjoint(columns):
+        rows, facts = _with_fetched_texts(rows, tables), facts | dict.fromkeys(texts, "string")
+    shape = ", ".join(f"{name} {kind}" for name, kind in facts.items())
+    page = literal_rows(orders.sparkSession, [tuple(map(row.get, facts)) for row in rows], shape)
+    page = _with_labels(page) if shows_text else _with_own_labels(page)
+    return with_totals(page.select("row_no", *columns), F.lit(total), request.page, request.page_size).coalesce(1)
 
 
 def prepare_report(tables: Tables, store: TableStore) -> DataFrame:
@@ -216,12 +230,12 @@ def answer_request(
     prepared: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str] = REPORT_COLUMNS
 ) -> DataFrame:
     """Like ``list_orders``, from the table that ``prepare_report`` stored."""
-    return _page(_requested(prepared, now, request, columns), request, columns, costly=False)
+    return _page(_needed(prepared.where(request.condition(now)), request, columns), request, columns, costly=False)
 
 
 def export_orders(tables: Tables, now: datetime, request: ReportRequest, store: TableStore) -> Version:
     """Publish all pages of the report under the portal's headers, as Parquet files in sorted order."""
-    orders = checkpointed(_requested(labelled_orders(tables), now, request, REPORT_COLUMNS))
+    orders = checkpointed(_needed(listed_orders(tables, now, request), request, REPORT_COLUMNS))
     rows = sort_rows(orders, report_order(orders, request)).select(*REPORT_COLUMNS)
     report = with_totals(rows, F.lit(orders.count()), request.page, request.page_size)
     return store.publish({EXPORT: report.withColumnsRenamed(COLUMN_HEADERS | TOTAL_HEADERS)})
@@ -237,13 +251,10 @@ def stage_orders(tables: Tables, now: datetime, wanted: OrderFilter, store: Tabl
     """Load the report into its staging table, and quarantine the rows that are too wide for it, uncut."""
     report = listed_orders(tables, now, wanted).select("order_id", *REPORT_COLUMNS)
     checked = report.withColumn("violations", width_violations(report, STAGING_FIELDS))
-    checked = staged(checked.withColumn("fits", F.size("violations") == 0))
-    return store.publish(
-        {
-            STAGING: conform(checked.where("fits"), STAGING_FIELDS),
-            QUARANTINE: checked.where(~F.col("fits")).drop("fits"),
-        }
-    )
+    with scratch_folder(store.spark) as scratch:
+        checked = staged(checked.withColumn("fits", F.size("violations") == 0), scratch)
+        fitting, too_wide = checked.where("fits"), checked.where("NOT fits").drop("fits")
+        return store.publish({STAGING: conform(fitting, STAGING_FIELDS), QUARANTINE: too_wide})
 
 
 def exclusion_reasons(tables: Tables, now: datetime) -> DataFrame:
@@ -289,9 +300,66 @@ def exclusion_reasons(tables: Tables, now: datetime) -> DataFrame:
     )
 
 
-def _requested(labelled: DataFrame, now: datetime, request: ReportRequest, columns: Sequence[str]) -> DataFrame:
-    needed = dict.fromkeys([*columns, "order_id", request.sort_column or "order_id"])
-    return labelled.where(request.condition(now)).select(*needed)
+def _listable(tables: Tables, wanted: OrderFilter) -> DataFrame:
+    """The orders with all their parties and a live delivery. At least those that ``wanted`` can list are there.
+
+    Deliveries are counted before the join, so an order stays one row however many it has.
+    """
+    orders, deliveries = tables["sales_orders"], tables["deliveries"]
+    if wanted.date_from and wanted.date_to and wanted.date_to - wanted.date_from <= SHORT_RANGE:
+        orders = orders.where(date_range("order_ts", wanted.date_from, wanted.date_to))
+        counts = delivery_counts(deliveries.join(orders, "order_id", "left_semi"))
+    else:
+        # Both sides grow with the orders and the counts are partitioned by order already, so neither is broadcast.
+        counts = delivery_counts(deliveries).hint("merge")
+    return with_parties(orders.join(counts, "order_id"), tables)
+
+
+def _with_warehouse(orders: DataFrame, tables: Tables) -> DataFrame:
+    return orders.join(tables["warehouses"].select("warehouse_id", "warehouse_code"), "warehouse_id", "left")
+
+
+def _with_own_labels(orders: DataFrame) -> DataFrame:
+    labels = {
+        "id": tagged_id("order_id", "order"),
+        "order_label": label("# ", F.col("order_id")),
+        "order_day": F.col("order_ts").cast("date"),
+        "order_date": format_date("order_ts"),
+    }
+    return orders.withColumns(labels)
+
+
+def _with_labels(orders: DataFrame) -> DataFrame:
+    project = F.coalesce("project", F.lit("Default"))
+    labels = {
+        "warehouse_label": label(F.col("prefix"), " - ", F.col("warehouse_code")),
+        "client_label": label(F.col("card_code"), " - ", F.col("address"), " (", project, ")"),
+    }
+    # Saved searches depend on this exact layout, with its repeated label and its empty sixth item.
+    searched = ("order_label", "order_label", "warehouse_label", "order_date", "order_number", F.lit(""), "created_by")
+    return _with_own_labels(orders).withColumns(labels).withColumn("search_text", F.lower(search_text(*searched)))
+
+
+def _labelled(listable: DataFrame, tables: Tables) -> DataFrame:
+    labelled = _with_labels(_with_warehouse(listable, tables))
+    return labelled.select("order_id", "order_day", "client_id", "card_name", *FILTER_COLUMNS, *REPORT_COLUMNS)
+
+
+def _with_fetched_texts(page: list[dict], tables: Tables) -> list[dict]:
+    """Look up the texts for a page's orders in one job. Lists of ids let its scans skip nearly all of each table."""
+
+    def lookup(table: str, key: str, link: str, names: dict[str, str]) -> DataFrame:
+        ids = ", ".join({str(row[link]) for row in page if row[link] is not None}) or "NULL"
+        texts = ", ".join(f"'{name}', {column}" for name, column in names.items())
+        return tables[table].where(f"{key} IN ({ids})").selectExpr(f"'{link}' link", f"{key} id", f"map({texts}) texts")
+
+    found = union_all(lookup(table, *source) for table, source in _LABEL_SOURCES.items()).collect()
+    texts = {(row.link, row.id): row.texts for row in found}
+    return [row | {name: text for link in row.items() for name, text in texts.get(link, {}).items()} for row in page]
+
+
+def _needed(orders: DataFrame, request: ReportRequest, columns: Sequence[str]) -> DataFrame:
+    return orders.select(*dict.fromkeys([*columns, "order_id", request.sort_column or "order_id"]))
 
 
 def _page(orders: DataFrame, request: ReportRequest, columns: Sequence[str], costly: bool) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,6 +17,9 @@ from orderloom.runtime import checkpointed
 # monotonically_increasing_id() counts the rows of each partition in its lower 33 bits.
 _PLACE_BITS = 33
 
+# This many rows are too few to be worth sampling and dealing into ranges.
+ROWS_FOR_ONE_RANGE = 100_000
+
 
 @dataclass(frozen=True, eq=False)
 class SortKey:
@@ -99,7 +102,12 @@ def number_rows(df: DataFrame, order: Sequence[SortKey], costly: bool = False) -
     """
     keyed, ordering = with_sort_columns(df, order)
     if costly:
-        keyed = checkpointed(keyed)
+        counted = Observation()
+        keyed = checkpointed(keyed.observe(counted, F.count("*").alias("rows")))
+        if (total := counted.get["rows"]) <= ROWS_FOR_ONE_RANGE:
+            row_no = (F.monotonically_increasing_id() + 1).alias("row_no")
+            in_order = keyed.coalesce(1).sortWithinPartitions(*ordering)
+            return Numbered(in_order.select(row_no, *map(as_column, df.columns)), total)
     placed = checkpointed(
         # The input partition is the last range key, so that a mass of equal rows is split up as well.
         keyed.withColumn("_origin", F.spark_partition_id())

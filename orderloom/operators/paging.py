@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, as_column
@@ -67,6 +67,18 @@ def paginate(
     return with_totals(rows.where(F.col("row_no") > offset), total, page, page_size)
 
 
+def first_rows(df: DataFrame, order: Sequence[SortKey], places: int) -> tuple[list[Row], int]:
+    """Fetch the first rows, at most ``TOP_K_ROWS``, and count all rows in the same pass. Nothing is sorted in full."""
+    if places > TOP_K_ROWS:
+        raise ValueError(f"Only the first {TOP_K_ROWS} rows can be fetched, not {places}")
+    counted = Observation()
+    # Spark reads only the beginning of a partition that it knows to be in order. The added key rules that out.
+    keys = [*order, SortKey(F.spark_partition_id())]
+    keyed, ordering = with_sort_columns(df.observe(counted, F.count("*").alias("rows")), keys)
+    rows = keyed.orderBy(*ordering).limit(places).collect()
+    return rows, len(rows) if len(rows) < places else counted.get["rows"]
+
+
 def page_of(numbered: Numbered, page: int, page_size: int, skip: bool = False) -> DataFrame:
     """A page of rows that are numbered already, so that many pages can share one sort."""
     check_page(page, page_size)

@@ -99,8 +99,11 @@ def test_the_rows_of_a_page(tables):
 
 
 @pytest.mark.parametrize("call, expected", CALLS, ids=str)
-def test_which_orders_a_call_lists(prepared, call, expected):
-    assert column(answer_request(prepared, NOW, ReportRequest(**call), ["order_id"]), "order_id") == expected
+def test_which_orders_a_call_lists(tables, prepared, call, expected):
+    request, shown = ReportRequest(**call), ["order_id", *report.REPORT_COLUMNS]
+    rows = answer_request(prepared, NOW, request, shown).collect()
+    assert [row.order_id for row in rows] == expected
+    assert list_orders(tables, NOW, request, shown).collect() == rows
 
 
 def test_a_shipped_order_closes_at_local_midnight(tables):
@@ -170,7 +173,20 @@ def test_filters_reach_the_scans(tables):
 
 
 @pytest.mark.parametrize("call", [{}, {"page": 3, "order_by": "Cliente"}, {"order_by": "Fecha"}], ids=str)
-def test_an_early_page_needs_no_full_sort(tables, call):
-    page = list_orders(tables, NOW, ReportRequest(**call))._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in page
-    assert not any(node in page for node in ("Window", "NestedLoop", "Cartesian", "Python", "rangepartitioning"))
+def test_an_early_page_is_ranked_without_a_full_sort_or_a_text_that_it_does_not_sort_by(tables, call, monkeypatch):
+    plans, frames = [], type(tables["sales_orders"])
+    collect = frames.collect
+
+    def collect_and_note(df):
+        rows = collect(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(frames, "collect", collect_and_note)
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        list_orders(tables, NOW, ReportRequest(**call))
+    ranking, labelling = plans
+    assert all(part in ranking for part in ("TakeOrderedAndProject", "Join", "sales_orders", "deliveries"))
+    assert not any(node in ranking for node in ("Window", "NestedLoop", "Cartesian", "Python", "rangepartitioning"))
+    assert "prefix" not in ranking and ("project" in ranking) == (call.get("order_by") == "Cliente")
+    assert "Join" not in labelling and "sales_orders" not in labelling
