@@ -2,14 +2,14 @@
 
 The report's joins run once. Calls that ask for the same thing are folded together; each distinct filter then
 becomes a predicate with a precompiled pattern, and one scan of the orders evaluates many of them. The filters
-are fetched a batch at a time, so that the generated code does not grow with their number.
+are fetched a batch at a time and each batch's result is stored, so no plan grows with their number.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.jobs.order_report import (
@@ -21,15 +21,20 @@ from orderloom.jobs.order_report import (
     ReportRequest,
     labelled_orders,
 )
-from orderloom.operators.frames import literal_rows, union_all
+from orderloom.operators.frames import union_all
+from orderloom.operators.joins import join_summary
 from orderloom.operators.ordering import SortKey, is_descending, number_rows, sort_key, with_sort_columns
 from orderloom.operators.paging import TOP_K_ROWS, page_count
-from orderloom.runtime import checkpointed, staged
+from orderloom.runtime import scratch_folder, staged
+from orderloom.sources.files import Folder
 from orderloom.sources.tables import Tables
 
 REPORT_TARGET = "orders"
 FILTERS_PER_SCAN = 48
 
+# A list's rows meet the calls that read them in stretches of 2 ** _STRETCH_BITS, and no others.
+_STRETCH_BITS = 7
+
 # Every list's order fits one layout: a list fills the key that suits its column and direction, and leaves
 # the others null.
 _COMMON_KEYS = {"text_up": "string", "text_down": "string", "number_up": "bigint"}
@@ -40,13 +45,15 @@ _COMMON_ORDER = (
     SortKey("order_id", descending=True),
 )
 _LOWEST_NUMBER = -(2**63)
+_PLACES = "list_id bigint, row_no bigint, order_id bigint"
 
 
 def request_totals(tables: Tables, requests: DataFrame, now: datetime) -> DataFrame:
     """For each call, whether it is ``refused`` and otherwise its ``total_items`` and ``total_pages``."""
-    orders = checkpointed(labelled_orders(tables).select(*FILTER_COLUMNS))
-    totals = _with_totals(_calls(requests, accepted=_has_valid_paging()), orders, now)
-    return totals.select("request_id", "refused", "total_items", "total_pages")
+    with scratch_folder(requests.sparkSession) as scratch:
+        orders = staged(labelled_orders(tables).select(*FILTER_COLUMNS), scratch)
+        totals = _with_totals(_calls(requests, _has_valid_paging(), scratch), orders, now, scratch)
+        return staged(totals.select("request_id", "refused", "total_items", "total_pages"))
 
 
 def request_pages(tables: Tables, requests: DataFrame, now: datetime) -> DataFrame:
@@ -54,7 +61,6 @@ def request_pages(tables: Tables, requests: DataFrame, now: datetime) -> DataFra
 
     A call that is ``refused``, or whose page is ``empty``, gets one row with that status and no order.
     """
-    orders = checkpointed(labelled_orders(tables))
     known_column = F.isnull("order_by") | F.lower("order_by").isin(list(SORTABLE))
     unpaged, size = F.col("skip_pagination"), F.col("items_per_page")
     bounds = {
@@ -62,25 +68,30 @@ def request_pages(tables: Tables, requests: DataFrame, now: datetime) -> DataFra
         "last": F.least("total_items", F.when(unpaged, None).otherwise(F.col("page") * size)),
     }
     status = F.when(F.col("refused"), "refused").when(F.col("first") > F.col("last"), "empty").otherwise("listed")
-    calls = _with_totals(_calls(requests, accepted=_has_valid_paging() & known_column), orders, now)
-    calls = staged(calls.withColumns(bounds).withColumn("status", status))
     has_rows = F.col("status") == "listed"
-    rows = (
-        _ranked_lists(orders, calls.where(has_rows), now)
-        .join(calls.where(has_rows), "list_key")
-        .where(F.col("row_no").between(F.col("first"), F.col("last")))
-        .join(orders.select("order_id", *REPORT_COLUMNS), "order_id")
-    )
-    answers = union_all([rows, calls.where(~has_rows)])
-    return answers.select("request_id", "status", "row_no", *REPORT_COLUMNS, *TOTAL_HEADERS)
+    stretches = F.sequence(F.shiftright("first", _STRETCH_BITS), F.shiftright("last", _STRETCH_BITS))
+    with scratch_folder(requests.sparkSession) as scratch:
+        orders = staged(labelled_orders(tables), scratch)
+        calls = _with_totals(_calls(requests, _has_valid_paging() & known_column, scratch), orders, now, scratch)
+        calls = staged(calls.withColumns(bounds).withColumn("status", status), scratch)
+        lists = _ranked_lists(orders, calls.where(has_rows), now)
+        rows = (
+            _stored(requests.sparkSession, lists, _PLACES, scratch.child("places"))
+            .withColumn("stretch", F.shiftright("row_no", _STRETCH_BITS))
+            .join(calls.where(has_rows).withColumn("stretch", F.explode(stretches)), ["list_id", "stretch"])
+            .where(F.col("row_no").between(F.col("first"), F.col("last")))
+            .join(orders.select("order_id", *REPORT_COLUMNS), "order_id")
+        )
+        answers = union_all([rows, calls.where(~has_rows)])
+        return staged(answers.select("request_id", "status", "row_no", *REPORT_COLUMNS, *TOTAL_HEADERS))
 
 
 def _has_valid_paging() -> Column:
     return F.lower("direction").isin("asc", "desc") & (F.col("page") >= 1) & (F.col("items_per_page") >= 1)
 
 
-def _calls(requests: DataFrame, accepted: Column) -> DataFrame:
-    """The report's calls. Those that list the same orders share a ``filter_key``, in the same order a ``list_key``."""
+def _calls(requests: DataFrame, accepted: Column, scratch: Folder) -> DataFrame:
+    """The report's calls. Those that list the same orders share a ``filter_id``, in the same order a ``list_id``."""
     has_range = F.isnotnull("date_from") & F.isnotnull("date_to")
     wanted = F.struct(
         F.zeroifnull("company_id").alias("company_id"),
@@ -89,45 +100,60 @@ def _calls(requests: DataFrame, accepted: Column) -> DataFrame:
     )
     direction = F.when(F.isnotnull("order_by"), F.lower("direction")).otherwise("asc")
     sort = F.struct(F.lower("order_by").alias("order_by"), direction.alias("direction"))
-    return requests.where(F.col("target") == REPORT_TARGET).select(
+    calls = requests.where(F.col("target") == REPORT_TARGET).select(
         "request_id",
         (~accepted.eqNullSafe(True)).alias("refused"),
         *(F.col(name).cast("bigint") for name in ("page", "items_per_page")),
         "skip_pagination",
         wanted.alias("filter"),
         sort.alias("sort"),
-        F.to_json(wanted).alias("filter_key"),
-        F.to_json(F.struct(wanted, sort)).alias("list_key"),
     )
+    for name, keys in (("filter_id", ["filter"]), ("list_id", ["filter", "sort"])):
+        calls = join_summary(calls, calls, keys, F.min("request_id").alias(name))
+    return staged(calls, scratch)
 
 
 def _batches(parameters: DataFrame) -> Iterator[tuple[Row, ...]]:
     return batched(parameters.toLocalIterator(), FILTERS_PER_SCAN)
 
 
-def _with_totals(calls: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:
-    totals = [literal_rows(calls.sparkSession, [], "filter_key string, total_items bigint")]
-    for batch in _batches(calls.where(~F.col("refused")).select("filter_key", "filter").distinct()):
+def _stored(spark: SparkSession, results: Iterable[DataFrame], shape: str, path: str) -> DataFrame:
+    """Write each batch's result before the next batch is fetched, and read them all as one table."""
+    Folder(spark, path).create()
+    for result in results:
+        result.write.mode("append").parquet(path)
+    return spark.read.schema(shape).parquet(path)
+
+
+def _with_totals(calls: DataFrame, orders: DataFrame, now: datetime, scratch: Folder) -> DataFrame:
+    def counted(batch: Sequence[Row]) -> DataFrame:
         counts = F.array(*(F.count_if(OrderFilter(**row.filter.asDict()).condition(now)) for row in batch))
-        by_key = F.map_from_arrays(F.lit([row.filter_key for row in batch]), counts)
-        totals.append(orders.agg(by_key.alias("counts")).select(F.explode("counts").alias("filter_key", "total_items")))
+        by_id = F.map_from_arrays(_longs(row.filter_id for row in batch), counts)
+        return orders.agg(by_id.alias("counts")).select(F.explode("counts").alias("filter_id", "total_items"))
+
+    batches = _batches(calls.where(~F.col("refused")).select("filter_id", "filter").distinct())
+    shape = "filter_id bigint, total_items bigint"
+    totals = _stored(calls.sparkSession, map(counted, batches), shape, scratch.child("totals"))
     total = F.when(~F.col("refused"), F.col("total_items"))
     pages = F.when(~F.col("refused"), page_count("total_items", "items_per_page"))
-    return calls.join(union_all(totals), "filter_key", "left").withColumns({"total_items": total, "total_pages": pages})
+    return calls.join(totals, "filter_id", "left").withColumns({"total_items": total, "total_pages": pages})
 
 
-def _ranked_lists(orders: DataFrame, calls: DataFrame, now: datetime) -> DataFrame:
-    """``(list_key, row_no, order_id)`` for each list, at least as far as any call reads it."""
-    lists = calls.groupBy("list_key", "filter", "sort").agg(F.max("last").alias("depth"))
-    places = [literal_rows(calls.sparkSession, [], "list_key string, row_no bigint, order_id bigint")]
+def _ranked_lists(orders: DataFrame, calls: DataFrame, now: datetime) -> Iterator[DataFrame]:
+    """For each batch of lists, their places from the first to the last that any call reads."""
+    lists = calls.groupBy("list_id", "filter", "sort").agg(F.min("first").alias("top"), F.max("last").alias("depth"))
     for is_deep in (False, True):
         for batch in _batches(lists.where((F.col("depth") > TOP_K_ROWS) == is_deep)):
             wanted = [ReportRequest(**row.filter.asDict(), **row.sort.asDict()) for row in batch]
             members = _members(orders, wanted, now)
             ranked = _rank_all(members) if is_deep else _rank_first(members, max(row.depth for row in batch))
-            list_key = F.lit([row.list_key for row in batch])[F.col("list_no")]
-            places.append(ranked.select(list_key.alias("list_key"), "row_no", "order_id"))
-    return union_all(places)
+            own = {name: _longs(row[name] for row in batch)[F.col("list_no")] for name in ("list_id", "top", "depth")}
+            read = ranked.withColumns(own).where("row_no BETWEEN top AND depth")
+            yield read.select("list_id", F.col("row_no").cast("bigint"), "order_id")
+
+
+def _longs(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
 
 
 def _members(orders: DataFrame, lists: Sequence[ReportRequest], now: datetime) -> DataFrame:
