@@ -3,7 +3,8 @@
 A call fails if it repeats a key that exists by its turn, and a failed call creates no keys. So one call's
 fate can turn on another's, in chains of any length. Nearly all calls repeat nothing and commit whatever
 happens; joins settle those and every call that depends on them alone. Only the calls that wait on each other
-are left, and they are replayed in order, a bounded block at a time.
+are left. They fall into chains that share no key, which are replayed side by side, each in its own order and a
+bounded block at a time.
 """
 
 from collections.abc import Iterator
@@ -13,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.jobs.payloads import account_key, has_repeat, parse_payloads, user_key, with_key_lists
+from orderloom.operators.components import connected_components, shared_value_edges
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import join_summary, unmatched
+from orderloom.operators.joins import join_summary, matched, unmatched
 from orderloom.operators.ordering import SortKey, number_rows
-from orderloom.runtime import checkpointed
+from orderloom.runtime import checkpointed, scratch_folder
 
-# The most keys that one task replays, besides those of a single call.
+# The most keys of one chain that are replayed at a time, besides those of a single call.
 BLOCK_KEYS = 500_000
 
 _KEY = ["is_account", "key"]
@@ -83,7 +85,7 @@ def _clashing_calls(uses: DataFrame, committed: DataFrame) -> DataFrame:
 
 
 def _failed_calls(uses: DataFrame) -> DataFrame:
-    """The ids of the calls that fail. Every iteration settles at least the earliest block of calls."""
+    """The ids of the calls that fail. Every iteration settles at least the earliest block of each chain."""
     waiting = uses.where(F.col("risky") & F.isnotnull("key"))
     committed = uses.where(~F.col("risky"))
     failed = []
@@ -94,31 +96,57 @@ def _failed_calls(uses: DataFrame) -> DataFrame:
         threatened = checkpointed(_clashing_calls(waiting, waiting))
         if threatened.isEmpty():
             return union_all(failed)
-        if waiting.count() <= BLOCK_KEYS:
-            return union_all([*failed, checkpointed(_replay(waiting))])
-        numbered = number_rows(waiting.select("payload_id"), [SortKey("payload_id")]).rows
-        in_block = F.col("payload_id") <= numbered.where(F.col("row_no") == BLOCK_KEYS).collect()[0].payload_id
-        failed.append(checkpointed(_replay(waiting.where(in_block))))
-        undecided = threatened.where(~in_block)
-        committed = unmatched(waiting, union_all([failed[-1], undecided]), ["payload_id"])
+        chained = _in_chains(waiting)
+        is_long = F.col("chain_keys") > BLOCK_KEYS
+        failed.append(checkpointed(_replay(chained.where(~is_long))))
+        if chained.where(is_long).isEmpty():
+            return union_all(failed)
+        marked = _with_first_blocks(chained.where(is_long))
+        failed.append(checkpointed(_replay(marked.where("in_block"))))
+        undecided = matched(threatened, marked.where("NOT in_block"), ["payload_id"])
+        committed = unmatched(marked, union_all([failed[-1], undecided]), ["payload_id"])
         waiting = waiting.join(undecided, "payload_id", "left_semi")
 
 
-def _replay(block: DataFrame) -> DataFrame:
-    """The calls that fail in the earliest block of waiting calls, which depend on no call outside it."""
+def _key_text() -> Column:
+    return F.concat_ws(" ", *_KEY)
+
+
+def _in_chains(waiting: DataFrame) -> DataFrame:
+    """The uses of keys that some call repeats, with the ``chain`` of calls they link and its ``chain_keys``."""
+    contested = matched(waiting, waiting.where(F.col("copies") > 1), _KEY)
+    links = shared_value_edges(contested.select(F.col("payload_id").alias("node"), _key_text().alias("value")))
+    with scratch_folder(waiting.sparkSession) as scratch:
+        chained = contested.join(connected_components(links, scratch).toDF("payload_id", "chain"), "payload_id")
+        return checkpointed(join_summary(chained, chained, ["chain"], F.count("*").alias("chain_keys")))
+
+
+def _with_first_blocks(chained: DataFrame) -> DataFrame:
+    """Add ``in_block``: whether a call begins within the first ``BLOCK_KEYS`` keys of its chain."""
+    numbered = number_rows(chained.select("chain", "payload_id"), [SortKey("chain"), SortKey("payload_id")]).rows
+    early = join_summary(numbered, numbered, ["chain"], F.min("row_no").alias("start"))
+    early = early.where(F.col("row_no") < F.col("start") + BLOCK_KEYS)
+    ended = join_summary(chained, early, ["chain"], F.max("payload_id").alias("block_end"))
+    return checkpointed(ended.withColumn("in_block", F.col("payload_id") <= F.col("block_end")))
+
+
+def _replay(blocks: DataFrame) -> DataFrame:
+    """The calls that fail in the earliest block of each chain, which depend on no call outside it."""
 
     def failures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        created = set()
+        current, created = None, set()
         for batch in batches:
             fails = []
-            for keys, repeated in zip(batch["keys"], batch["repeated"]):
+            for chain, keys, repeated in zip(batch["chain"], batch["keys"], batch["repeated"]):
+                if chain != current:
+                    current, created = chain, set()
                 fails.append(not created.isdisjoint(repeated))
                 if not fails[-1]:
                     created.update(keys)
             yield batch.loc[fails, ["payload_id"]]
 
-    key = F.concat_ws(" ", *_KEY)
-    calls = block.groupBy("payload_id").agg(
+    key = _key_text()
+    calls = blocks.repartition("chain").groupBy("chain", "payload_id").agg(
         F.collect_list(key).alias("keys"), F.collect_list(F.when(F.col("copies") > 1, key)).alias("repeated")
     )
-    return calls.repartition(1).sortWithinPartitions("payload_id").mapInPandas(failures, "payload_id bigint")
+    return calls.sortWithinPartitions("chain", "payload_id").mapInPandas(failures, "payload_id bigint")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.jobs import call_outcomes as replay
 from orderloom.jobs.call_outcomes import call_outcomes
@@ -22,7 +23,7 @@ from orderloom.jobs.payloads import accepted_records
 from orderloom.jobs.sync_accounts import preview_accounts
 from orderloom.runtime import shared_folder
 from orderloom.sources.error_log import ERROR_LOG
-from tests.support import NOW, bag, bag_of, frame, payload, table, write_tables
+from tests.support import NOW, bag, bag_of, frame, payload, settings, table, write_tables
 from tests.sync_model import random_tables, strict_outcomes, sync_one_by_one
 
 LOCAL_NOW = datetime(2025, 6, 30, 21)
@@ -152,3 +153,17 @@ def test_a_long_chain_of_calls_that_wait_on_each_other(block_keys, monkeypatch):
     monkeypatch.setattr(replay, "BLOCK_KEYS", block_keys)
     chain = [payload(n, *[record(f"K{n}", None)] * 2, record(f"K{n + 1}", None)) for n in range(300)]
     assert_strict_outcomes({**SMALL, "sync_payloads": chain})
+
+
+def test_chains_that_share_no_key_are_replayed_in_several_tasks(monkeypatch):
+    tasks, replay_blocks = set(), replay._replay
+
+    def watched(blocks):
+        tasks.update(bag(replay_blocks(blocks), F.spark_partition_id()))
+        return replay_blocks(blocks)
+
+    monkeypatch.setattr(replay, "_replay", watched)
+    calls = [payload(n, *[record(f"K{n}", None)] * 2, record(f"K{n + 20}", "shared")) for n in range(200)]
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_strict_outcomes({**SMALL, "sync_payloads": calls})
+    assert len(tasks) >= 4
