@@ -4,34 +4,33 @@ The three tables live in one store, beside a ledger of the payloads dealt with a
 manifest publishes them all, so a run that stops leaves no trace and a repeated run finds nothing to do.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import match_key
-from orderloom.jobs.payloads import rejection_message, user_key, validate_payloads, with_record_keys
+from orderloom.jobs.payloads import TURN, rejection_message, turn_of, validate_payloads, with_record_keys
 from orderloom.jobs.sync_accounts import resolve_accounts, upsert_accounts, with_audit_columns
 from orderloom.jobs.sync_assignments import last_offers, upsert_assignments
+from orderloom.jobs.sync_reach import HANDLE, accounts_in_reach, lookup_entries, users_in_reach
 from orderloom.jobs.sync_users import resolve_users, upsert_users
-from orderloom.operators.frames import literal_rows
-from orderloom.operators.joins import join_summary, matched
+from orderloom.operators.frames import literal_rows, union_all
 from orderloom.operators.merge import TOUCHED
-from orderloom.operators.ordering import highest_id
-from orderloom.runtime import concurrently, scratch_folder, staged
+from orderloom.runtime import checkpointed, concurrently, scratch_folder, staged
 from orderloom.sources.error_log import ERROR_LOG, error_entries
 from orderloom.sources.files import Folder
-from orderloom.sources.store import Draft, TableStore, Version
+from orderloom.sources.store import PATCHES_PER_REWRITE, Draft, TableStore, Version
 from orderloom.sources.tables import Tables, load_as_stored, table_path
 
 ACCOUNTS, USERS, ASSIGNMENTS = SYNCED_TABLES = ("client_accounts", "portal_users", "user_warehouses")
-LEDGER = "payload_ledger"
+LEDGER, LOOKUP = "payload_ledger", "key_lookup"
 RUN_FAILED = "run_failed"
 
 _KEYS = {ACCOUNTS: "client_id", USERS: "user_id", ASSIGNMENTS: "user_id"}
+_IDS = ("client_id", "user_id")
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ class ClientSync:
 
     ``warehouses`` is needed if the store has assignments. New ids lie above every ``client_id`` and ``user_id``
     in the store and in ``referring_tables``, so that a dangling link never comes to mean a new row. With
-    ``small_batches`` a run picks out the rows that it can touch and writes only those, and otherwise whole
+    ``small_batches`` a run reads and writes only the rows that it can touch, and otherwise whole
     tables. ``on_step`` hears of each table that has been written.
     """
 
@@ -93,6 +92,7 @@ class ClientSync:
     def run(self, payloads: DataFrame, now: datetime) -> SyncResult:
         """Apply the payloads that the store has not dealt with, in ``payload_id`` order, at UTC time ``now``.
 
+        A column ``turn`` of distinct whole numbers, if the payloads have one, gives the order instead.
         A payload that turns up after later ones have been synced takes effect in the run that first sees it.
         A failure is logged and returned, and leaves all tables as they were.
         """
@@ -107,7 +107,9 @@ class ClientSync:
 
     def _apply(self, payloads: DataFrame, now: datetime, scratch: Folder) -> Version:
         before = self.store.latest()
-        lowest, highest = payloads.agg(F.min("payload_id"), F.max("payload_id")).collect()[0]
+        payloads = payloads.withColumn(TURN, turn_of(payloads))
+        bounds = (bound(name) for name in ("payload_id", TURN) for bound in (F.min, F.max))
+        lowest, highest, first_turn, last_turn = payloads.agg(*bounds).collect()[0]
         if LEDGER in before:
             # The bounds let a run over recent payloads skip nearly all of a long ledger.
             seen = before.read(LEDGER).where(F.col("payload_id").between(lowest, highest))
@@ -117,21 +119,31 @@ class ClientSync:
         draft, batch = before.draft(), staged(_flatten(payloads), scratch)
         records = batch.where(F.isnotnull("record_no"))
         stored = before.read_all(name for name in SYNCED_TABLES if name in before)
-        concerned = _within_reach(stored, records, scratch) if self.small_batches else stored
-        work_out = partial(self._new_tables, stored, concerned, records, highest - lowest, draft.number, now)
+        concerned = _within_reach(draft, stored, records, scratch) if self.small_batches else stored
+
+        def stored_highest(column: str) -> int | None:
+            return draft.state["highest_ids"][column] if self.small_batches else _highest(column, stored.values())
+
+        work_out = partial(self._new_tables, concerned, records, stored_highest, last_turn - first_turn, draft.number, now)
         tables, _ = concurrently(self.store.spark, [work_out, partial(_note_payloads, draft, batch, now)])
-        concurrently(self.store.spark, (partial(self._write, draft, name, rows) for name, rows in tables.items()))
+        written = concurrently(self.store.spark, (partial(self._write, draft, *entry) for entry in tables.items()))
+        if self.small_batches:
+            _note_keys(draft, dict(zip(tables, written)), is_addition=True)
         return draft.publish()
 
+    @cached_property
+    def _highest_referred(self) -> dict[str, int | None]:
+        return {column: _highest(column, self.referring_tables) for column in _IDS}
+
     def _new_tables(
-        self, stored: Tables, concerned: Tables, records: DataFrame, span: int, run: int, now: datetime
+        self, stored: Tables, records: DataFrame, stored_highest: Callable, span: int, run: int, now: datetime
     ) -> Tables:
         """Each step reads the history of the records and not another step's output, so all run at once."""
-        accounts, users, assignments = map(concerned.get, SYNCED_TABLES)
+        accounts, users, assignments = map(stored.get, SYNCED_TABLES)
 
         def highest(column: str) -> int:
-            candidates = (*stored.values(), *self.referring_tables)
-            return highest_id(column, *(table for table in candidates if column in table.columns))
+            known = (stored_highest(column), self._highest_referred[column])
+            return max((number for number in known if number is not None), default=0)
 
         steps = {
             ACCOUNTS: lambda: resolve_accounts(accounts, records, highest("client_id")),
@@ -146,34 +158,57 @@ class ClientSync:
             tables[ASSIGNMENTS] = upsert_assignments(assignments, users, found[USERS], found[ASSIGNMENTS])
         return tables
 
-    def _write(self, draft: Draft, name: str, rows: DataFrame) -> None:
+    def _write(self, draft: Draft, name: str, rows: DataFrame) -> DataFrame:
         if self.small_batches:
-            draft.patch(name, _KEYS[name], rows.where(TOUCHED).drop(TOUCHED))
+            rows = checkpointed(rows.where(TOUCHED))
+            draft.patch(name, _KEYS[name], rows.drop(TOUCHED))
         else:
             draft.write({name: rows.drop(TOUCHED)})
         if self.on_step:
             self.on_step(name)
+        return rows
+
+
+def _highest(column: str, tables: Iterable[DataFrame]) -> int | None:
+    ids = [table.select(column) for table in tables if column in table.columns]
+    return union_all(ids).agg(F.max(column)).first()[0] if ids else None
 
 
 def _flatten(payloads: DataFrame) -> DataFrame:
     """A row per accepted record, and a row without ``record_no`` for each other payload."""
     accepted = F.posexplode_outer(F.when(F.isnull("reason"), F.col("records"))).alias("record_no", "record")
-    rows = validate_payloads(payloads).select("payload_id", "reason", accepted)
-    return with_record_keys(rows.select("payload_id", "reason", "record_no", "record.*"))
+    rows = validate_payloads(payloads).select("payload_id", TURN, "reason", accepted)
+    return with_record_keys(rows.select("payload_id", TURN, "reason", "record_no", "record.*"))
 
 
-def _within_reach(stored: Tables, records: DataFrame, scratch: Folder) -> Tables:
+def _within_reach(draft: Draft, stored: Tables, records: DataFrame, scratch: Folder) -> Tables:
     """Narrow the tables to the accounts with a card code that was sent, their users, and the users sent."""
-    accounts = matched(stored[ACCOUNTS], records, [match_key("card_code")])
-    narrowed = {ACCOUNTS: staged(accounts.hint("rebalance"), scratch)}
+    if draft.state.get("keys_noted_for") != _last_folders(draft):
+        _note_keys(draft, stored, is_addition=False)
+    lookup = draft.read(LOOKUP)
+    narrowed = {ACCOUNTS: accounts_in_reach(stored[ACCOUNTS], lookup, records, scratch)}
     if USERS in stored:
-        users = join_summary(stored[USERS], records, [user_key()], F.count("*").alias("_records"))
-        users = join_summary(users, narrowed[ACCOUNTS], ["client_id"], F.count("*").alias("_accounts"))
-        reached = users.where(F.isnotnull("_records") | F.isnotnull("_accounts")).drop("_records", "_accounts")
-        narrowed[USERS] = staged(reached.hint("rebalance"), scratch)
+        narrowed[USERS] = users_in_reach(stored[USERS], lookup, records, narrowed[ACCOUNTS], scratch)
     return {**stored, **narrowed}
 
 
+def _note_keys(draft: Draft, rows: Tables, is_addition: bool) -> None:
+    """Start or extend the lookup table and the highest ids. They hold until another job writes the tables."""
+    entries = {LOOKUP: lookup_entries(rows[ACCOUNTS], rows.get(USERS))}
+    draft.state["clustered_by"] = [HANDLE]
+    write = partial(draft.write, append=entries) if is_addition else partial(draft.write, entries)
+    _, *found = concurrently(draft.store.spark, [write, *(partial(_highest, name, rows.values()) for name in _IDS)])
+    earlier = draft.state["highest_ids"] if is_addition else {}
+    highest = {name: max({new, earlier.get(name)} - {None}, default=None) for name, new in zip(_IDS, found)}
+    draft.state.update(highest_ids=highest, keys_noted_for=_last_folders(draft))
+    if len(draft.tables[LOOKUP].folders) > PATCHES_PER_REWRITE:
+        del draft.state["keys_noted_for"]
+
+
+def _last_folders(version: Version) -> list[str]:
+    return [version.tables[name].folders[-1] for name in SYNCED_TABLES if name in version]
+
+
 def _note_payloads(draft: Draft, batch: DataFrame, now: datetime) -> None:
     payloads = batch.where(F.zeroifnull("record_no") == 0)
     ledger = payloads.select("payload_id", F.isnull("reason").alias("applied")).hint("rebalance")

@@ -8,7 +8,7 @@ from orderloom.operators.components import connected_components, shared_value_ed
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import join_summary
 from orderloom.operators.merge import from_source, update_from
-from orderloom.runtime import staged
+from orderloom.runtime import scratch_folder, staged
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import Tables
 
@@ -29,14 +29,14 @@ def fold_duplicates(tables: Tables, store: TableStore) -> DataFrame:
     Returns each removed account with its survivor and the number of users and orders that moved.
     """
     accounts = tables["client_accounts"]
-    duplicates = staged(duplicate_accounts(accounts))
     to_survivor = {"client_id": from_source("survivor_id")}
-    repointed = {name: update_from(tables[name], duplicates, ["client_id"], to_survivor) for name in REPOINTED}
-    store.publish({"client_accounts": accounts.join(duplicates, "client_id", "left_anti"), **repointed})
-    report = duplicates
-    for name, column in REPOINTED.items():
-        report = report.join(tables[name].groupBy("client_id").agg(F.count("*").alias(column)), "client_id", "left")
-    return report.fillna(0, list(REPOINTED.values()))
+    with scratch_folder(store.spark) as scratch:
+        report = duplicates = staged(duplicate_accounts(accounts), scratch)
+        repointed = {name: update_from(tables[name], duplicates, ["client_id"], to_survivor) for name in REPOINTED}
+        store.publish({"client_accounts": accounts.join(duplicates, "client_id", "left_anti"), **repointed})
+        for name, column in REPOINTED.items():
+            report = report.join(tables[name].groupBy("client_id").agg(F.count("*").alias(column)), "client_id", "left")
+        return staged(report.fillna(0, list(REPOINTED.values())))
 
 
 def account_groups(accounts: DataFrame) -> DataFrame:

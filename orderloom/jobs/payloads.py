@@ -39,6 +39,7 @@ REJECTION_MESSAGES = {
 }
 
 RECORDS, QUARANTINE = "payload_records", "payload_quarantine"
+TURN = "turn"
 
 
 def account_key(company_id: ColumnOrName = "company_id", card_code: ColumnOrName = "card_code") -> Column:
@@ -55,7 +56,7 @@ def with_record_keys(records: DataFrame) -> DataFrame:
     """Add ``account_key``, ``user_key``, ``card_key`` and ``warehouse_key`` in their compared form.
 
     A key with a null equals nothing, so such a record gets a key of its own. Its capitals set it apart
-    from all real keys.
+    from all real keys. Records without a ``turn``, the order in which they take effect, go by ``payload_id``.
     """
     alone = label("RECORD ", F.col("payload_id"), "/", F.col("record_no"))
     return records.withColumns(
@@ -64,10 +65,15 @@ def with_record_keys(records: DataFrame) -> DataFrame:
             "user_key": F.coalesce(user_key(), alone),
             "card_key": match_key("card_code"),
             "warehouse_key": match_key("warehouse_code"),
+            TURN: turn_of(records),
         }
     )
 
 
+def turn_of(payloads: DataFrame) -> Column:
+    return F.col(TURN if TURN in payloads.columns else "payload_id")
+
+
 def names_account() -> Column:
     """Whether the account key of a keyed record is free of nulls."""
     return F.isnotnull("company_id") & F.isnotnull("card_key")

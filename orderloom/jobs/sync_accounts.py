@@ -8,9 +8,9 @@ which a key occurs at most once, with the columns of ``with_record_keys``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs.payloads import account_key
+from orderloom.jobs.payloads import TURN, account_key
 from orderloom.operators.joins import join_summary, splittable
-from orderloom.operators.merge import TOUCHED, from_source, rows_for, update_from
+from orderloom.operators.merge import TOUCHED, from_source, from_target, rows_for, update_from
 from orderloom.operators.ordering import assign_ids
 from orderloom.runtime import checkpointed
 
@@ -20,6 +20,8 @@ ACCOUNT_VALUES = ("card_name", "email", "alias", "address", "zip_code", "city",
 # The lowest seller id that is stored. Lower ones mean "no seller".
 LOWEST_SELLER_ON_UPDATE, LOWEST_SELLER_ON_INSERT = 0, 1
 
+_PAYLOAD_IDS = ("last_payload_id", "highest_payload_id")
+
 
 def resolve_accounts(accounts: DataFrame, records: DataFrame, highest_id: int) -> DataFrame:
     """One row per account key that was sent: its final values, ``is_new`` and ``client_id``.
@@ -32,16 +34,17 @@ def resolve_accounts(accounts: DataFrame, records: DataFrame, highest_id: int) -
     sent = checkpointed(sent.withColumn("is_new", F.isnull("client_id")))
     never_updated = F.col("payload_id") == F.col("last_payload_id")
     seller = _seller(F.when(never_updated, LOWEST_SELLER_ON_INSERT).otherwise(LOWEST_SELLER_ON_UPDATE))
-    new = assign_ids(sent.where("is_new"), "client_id", highest_id, ["payload_id", "record_no"])
+    new = assign_ids(sent.where("is_new"), "client_id", highest_id, [TURN, "record_no"])
     return sent.where(~F.col("is_new")).unionByName(new.withColumn("seller_id", seller))
 
 
 def upsert_accounts(accounts: DataFrame, resolved: DataFrame, run: int) -> DataFrame:
     """All accounts after sync run number ``run``, each with a flag that tells whether the run touched it."""
     accounts = with_audit_columns(accounts)
-    values = {name: from_source(name) for name in (*ACCOUNT_VALUES, "last_payload_id")} | {"sync_run": F.lit(run)}
+    values = {name: from_source(name) for name in (*ACCOUNT_VALUES, *_PAYLOAD_IDS)} | {"sync_run": F.lit(run)}
+    highest = {"highest_payload_id": F.greatest(from_source("highest_payload_id"), from_target("highest_payload_id"))}
     identity = {name: from_source(name) for name in ("client_id", "company_id", "card_code")}
-    stored = update_from(_with_key(accounts), resolved.where(~F.col("is_new")), ["account_key"], values, TOUCHED)
+    stored = update_from(_with_key(accounts), resolved.where("NOT is_new"), ["account_key"], values | highest, TOUCHED)
     new = rows_for(accounts, resolved.where("is_new"), values | identity).withColumn(TOUCHED, F.lit(True))
     return stored.drop("account_key").unionByName(new)
 
@@ -65,19 +68,22 @@ def preview_accounts(accounts: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def with_audit_columns(accounts: DataFrame) -> DataFrame:
-    """Add ``last_payload_id`` and ``sync_run``, which tell what last touched an account, if they are absent."""
-    absent = [name for name in ("last_payload_id", "sync_run") if name not in accounts.columns]
+    """Add ``last_payload_id``, ``highest_payload_id`` and ``sync_run``, which tell what touched an account.
+
+    Where the first is below the second, a late payload has overwritten a newer one. Present columns stay.
+    """
+    absent = [name for name in (*_PAYLOAD_IDS, "sync_run") if name not in accounts.columns]
     return accounts.withColumns({name: F.lit(None).cast("bigint") for name in absent})
 
 
 def _sent_accounts(records: DataFrame) -> DataFrame:
     """Each key's values from its last record, and its place and spelling from its first."""
     summary = records.groupBy("account_key").agg(
-        F.min(F.struct("payload_id", "record_no", "company_id", "card_code")).alias("first"),
-        F.max_by(F.struct(*ACCOUNT_VALUES), "payload_id").alias("last"),
-        F.max("payload_id").alias("last_payload_id"),
+        F.min(F.struct(TURN, "payload_id", "record_no", "company_id", "card_code")).alias("first"),
+        F.max_by(F.struct(*ACCOUNT_VALUES, F.col("payload_id").alias("last_payload_id")), TURN).alias("last"),
+        F.max("payload_id").alias("highest_payload_id"),
     )
-    flat = summary.select("account_key", "first.*", "last.*", "last_payload_id")
+    flat = summary.select("account_key", "first.*", "last.*", "highest_payload_id")
     return flat.withColumn("seller_id", _seller(F.lit(LOWEST_SELLER_ON_UPDATE)))
 
 

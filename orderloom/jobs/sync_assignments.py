@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import match_key
-from orderloom.jobs.payloads import names_account
+from orderloom.jobs.payloads import TURN, names_account
 from orderloom.jobs.sync_users import with_user_key
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import join_summary, splittable
@@ -29,16 +29,16 @@ def last_offers(
 
     Records also move users between accounts, so a user's route changes along the backlog. Each history is
     cut into stays, and a stay takes the last offer that its route got during it. ``users`` and ``accounts``
-    are the tables from before the sync, and ``span`` is the distance between the outermost payload ids.
+    are the tables from before the sync, and ``span`` is the distance between the outermost turns.
     """
     stays = checkpointed(_stays(with_user_key(users), accounts, records, span))
     lowest = _keyed_warehouses(warehouses).groupBy(*_WAREHOUSE).agg(F.min("warehouse_id").alias("warehouse_id"))
     offers = _offers(records, stays, splittable(lowest)).select(
-        *_ROUTE, F.col("payload_id").alias("until"), F.struct("payload_id", "warehouse_id").alias("offer")
+        *_ROUTE, F.col(TURN).alias("until"), F.struct(TURN, "warehouse_id").alias("offer")
     )
     return checkpointed(
         as_of_join(stays, offers, _ROUTE, "until", "offer", span)
-        .where(F.isnull("since") | (F.col("offer.payload_id") >= F.col("since")))
+        .where(F.isnull("since") | (F.col(f"offer.{TURN}") >= F.col("since")))
         .groupBy("user_id", "user_key", "company_id")
         .agg(F.max("offer").alias("offer"))
     )
@@ -53,7 +53,7 @@ def upsert_assignments(
     chosen = (
         union_all(rows.select("user_id", "offer") for rows in (offers.where(F.isnotnull("user_id")), after_moves))
         .groupBy("user_id")
-        .agg(F.max_by("offer.warehouse_id", "offer.payload_id").alias("warehouse_id"))
+        .agg(F.max_by("offer.warehouse_id", f"offer.{TURN}").alias("warehouse_id"))
     )
     kept = assignments.join(splittable(chosen), "user_id", "left_anti")
     return union_all([kept.withColumn(TOUCHED, F.lit(False)), chosen.withColumn(TOUCHED, F.lit(True))])
@@ -73,13 +73,13 @@ def merge_assignments(assignments: DataFrame, offered: DataFrame) -> MergeResult
 
 
 def _stays(users: DataFrame, accounts: DataFrame, records: DataFrame, span: int) -> DataFrame:
-    """Each route that a user has, from payload ``since`` (null for the stored one) to payload ``until``."""
+    """Each route that a user has, from turn ``since`` (null for the stored one) to turn ``until``."""
     moves = records.where(names_account()).select(
-        "user_key", "card_key", F.col("company_id").alias("account_company"), F.col("payload_id").alias("since")
+        "user_key", "card_key", F.col("company_id").alias("account_company"), F.col(TURN).alias("since")
     )
     first_stays = join_summary(_with_route(users, accounts), moves, ["user_key"], F.min("since").alias("next_move"))
     # Users that share a username move together, so their later stays are worked out once per company.
-    as_first_sent = records.groupBy("user_key").agg(F.min_by("company_id", "payload_id").alias("company_id"))
+    as_first_sent = records.groupBy("user_key").agg(F.min_by("company_id", TURN).alias("company_id"))
     movers = union_all([users.select("user_key", "company_id"), as_first_sent]).distinct()
     later_stays = next_time(moves, ["user_key"], "since", "next_move", span).join(movers, "user_key")
     stays = union_all([first_stays.select("user_id", *_ROUTE, "next_move"), later_stays])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import local_now, timestamp_literal
-from orderloom.jobs.payloads import names_account, user_key
+from orderloom.jobs.payloads import TURN, names_account, user_key
 from orderloom.operators.joins import join_summary, splittable
 from orderloom.operators.merge import TOUCHED, from_source, from_target, rows_for, update_from
 from orderloom.operators.ordering import assign_ids
@@ -25,15 +25,15 @@ def resolve_users(users: DataFrame, records: DataFrame, highest_id: int) -> Data
     sent = (
         records.groupBy("user_key")
         .agg(
-            F.min(F.struct("payload_id", "record_no", "username", "password", "company_id")).alias("first"),
-            F.max_by("name", "payload_id").alias("name"),
-            F.max_by("account_key", F.when(names_account(), F.col("payload_id"))).alias("account_key"),
+            F.min(F.struct(TURN, "record_no", "username", "password", "company_id")).alias("first"),
+            F.max_by("name", TURN).alias("name"),
+            F.max_by("account_key", F.when(names_account(), F.col(TURN))).alias("account_key"),
         )
         .select("user_key", "first.*", "name", "account_key")
     )
     sent = join_summary(sent, with_user_key(users), ["user_key"], F.min("user_id").alias("user_id"))
     sent = checkpointed(sent.withColumn("is_new", F.isnull("user_id")))
-    new = assign_ids(sent.where("is_new"), "user_id", highest_id, ["payload_id", "record_no"])
+    new = assign_ids(sent.where("is_new"), "user_id", highest_id, [TURN, "record_no"])
     return sent.where(~F.col("is_new")).unionByName(new)
 
 

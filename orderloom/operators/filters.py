@@ -1,13 +1,15 @@
-"""Optional filters. One that is switched off is a constant, which Catalyst removes from the plan."""
+"""Filters that reach the scan. An optional one that is switched off is a constant, which Catalyst removes from the plan."""
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, as_column
 from orderloom.functions.patterns import contains_pattern, is_blank
 
+MAX_LISTED_VALUES = 256
+
 
 def optional_equals(column: ColumnOrName, value: object, wildcard: object = 0) -> Column:
     """Equality with ``value``; off when the value is ``None`` or the wildcard."""
@@ -26,5 +28,17 @@ def optional_search(text: ColumnOrName, pattern: str | None, is_lower_case: bool
     return F.lit(True) if is_blank(pattern) else contains_pattern(text, pattern, is_lower_case)
 
 
+def may_be_among(column: str, values: DataFrame) -> Column:
+    """Holds at least for the values in a one-column table, and lets a scan skip the files that have none of them.
+
+    A few values are listed. For more, the condition is the range from the least to the greatest.
+    """
+    found = values.toDF("value").dropna()
+    listed = [row.value for row in found.distinct().orderBy("value").take(MAX_LISTED_VALUES + 1)]
+    if len(listed) <= MAX_LISTED_VALUES:
+        return as_column(column).isin(listed)
+    return as_column(column).between(listed[0], found.agg(F.max("value")).first()[0])
+
+
 def _day(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")

@@ -10,7 +10,9 @@ from orderloom.sources.tables import ACCOUNT_TEXTS, load_table, table_path
 from orderloom.streaming.accounts import ALERTS, mirror_table, open_copy, raise_alerts, track_index
 from orderloom.streaming.inbox import backfill
 from orderloom.streaming.open_orders import open_orders, track_open_orders
-from orderloom.streaming.payloads import HOURLY_COUNTS, sync_continuously, take_in_payloads
+from orderloom.streaming.payloads import HOURLY_COUNTS, sync_continuously, sync_on_arrival, take_in_payloads
+
+_SYNCED_COLUMNS = ("old_client_id", "company_id", "card_code", "card_name", "price_list", "seller_id", "last_payload_id")
 
 
 def stream_fulltext_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +43,15 @@ def stream_client_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the continuous client sync, each with the payload that last touched it."""
     sync, payloads = new_sync(spark, data_dir), load_table(spark, data_dir, "sync_payloads")
     backfill(payloads, "payload_id", lambda stream: sync_continuously(stream, sync, lambda: CLOCK))
-    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(
-        "old_client_id", "company_id", "card_code", "card_name", "price_list", "seller_id", "last_payload_id"
-    )
+    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(*_SYNCED_COLUMNS)
+
+
+def client_sync_late_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts after syncing payloads as they arrived, each with the last and the highest one that touched it."""
+    sync, payloads = new_sync(spark, data_dir), load_table(spark, data_dir, "sync_payloads")
+    arrivals = load_table(spark, data_dir, "payload_arrivals")
+    backfill(arrivals, "arrived_at", lambda stream: sync_on_arrival(stream, payloads, sync, lambda: CLOCK))
+    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(*_SYNCED_COLUMNS, "highest_payload_id")
 
 
 def stream_payload_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the streaming plans end up with, in DuckDB SQL over the whole input at once."""
 
-from orderloom.plans.common_sql import PAYLOADS, REPORT, edited_accounts, postings, spaced, synced_accounts
+from orderloom.plans.common_sql import PAYLOADS, REPORT, edited_accounts, match_key, postings, spaced, synced_accounts
 
 STREAM_FULLTEXT_INDEX = f"""
 SELECT client_id, term, positions FROM {postings(edited_accounts(), "client_id", "search_text")}"""
@@ -22,6 +22,24 @@ WITH {PAYLOADS}, {synced_accounts()}
 SELECT old_client_id, company_id, card_code, card_name, price_list, seller_id, payload_id AS last_payload_id
 FROM synced_accounts"""
 
+CLIENT_SYNC_LATE_PAYLOADS = f"""
+WITH {PAYLOADS},
+applied AS (
+    SELECT *, row_number() OVER own_key AS nth, count(*) OVER whole AS sent,
+           first(card_code) OVER own_key AS first_card_code, max(payload_id) OVER whole AS highest_payload_id
+    FROM (SELECT * REPLACE (coalesce(account_key, payload_id || '/' || record_no) AS account_key) FROM accepted)
+    JOIN (SELECT payload_id, min(arrived_at) AS arrived_at FROM payload_arrivals GROUP BY ALL) USING (payload_id)
+    WINDOW whole AS (PARTITION BY account_key), own_key AS (PARTITION BY account_key ORDER BY arrived_at, payload_id)
+    QUALIFY nth = sent)
+SELECT a.client_id AS old_client_id, coalesce(a.company_id, r.company_id) AS company_id,
+       coalesce(a.card_code, first_card_code) AS card_code,
+       if(sent IS NULL, a.card_name, r.card_name) AS card_name,
+       if(sent IS NULL, a.price_list, r.price_list) AS price_list,
+       CASE WHEN sent IS NULL THEN a.seller_id
+            WHEN r.seller_id >= if(a.client_id IS NULL AND sent = 1, 1, 0) THEN r.seller_id END AS seller_id,
+       payload_id AS last_payload_id, highest_payload_id
+FROM client_accounts a FULL JOIN applied r ON r.account_key = a.company_id || ':' || {match_key("a.card_code")}"""
+
 STREAM_PAYLOAD_INTAKE = f"""
 WITH {PAYLOADS}
 SELECT date_trunc('hour', sent_at) AS hour_start, count(*) AS payloads, count(fault) AS malformed,

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from orderloom.runtime import new_folder, spread
-from orderloom.sources.files import Folder
+from orderloom.runtime import scratch_folder, spread
 from orderloom.sources.store import Draft, TableStore
 
 
@@ -57,18 +56,18 @@ def backfill(table: DataFrame, arrival: str, job: Callable[[DataFrame], DataStre
     The job stops after each batch, and resumes from its recorded progress once the next one has landed.
     """
     spark = table.sparkSession
-    work = Folder(spark, new_folder(spark, "backfill"))
     cuts = table.agg(F.percentile_approx(arrival, [number / batches for number in range(batches)])).scalar()
     passed = F.filter("_cuts", lambda cut, place: (place > 0) & (cut < F.col(arrival)))
     batched = spread(table, arrival).withColumn("_cuts", cuts).withColumn("_batch", F.zeroifnull(F.array_size(passed)))
-    batched.drop("_cuts").write.partitionBy("_batch").parquet(work.child("waiting"))
-    waiting = [name for number in range(batches) if work.exists(name := f"waiting/_batch={number}")]
-    if not waiting:
-        # An empty table still makes one batch, so that the job publishes its outputs.
-        waiting = ["waiting/empty"]
-        table.write.parquet(work.child(waiting[0]))
-    work.create("inbox/start")
-    writer = job(read_inbox(spark, work.child("inbox"), table.schema))
-    for number, name in enumerate(waiting):
-        work.move(name, f"inbox/arrival-{number}")
-        drain(writer)
+    with scratch_folder(spark) as work:
+        batched.drop("_cuts").write.partitionBy("_batch").parquet(work.child("waiting"))
+        waiting = [name for number in range(batches) if work.exists(name := f"waiting/_batch={number}")]
+        if not waiting:
+            # An empty table still makes one batch, so that the job publishes its outputs.
+            waiting = ["waiting/empty"]
+            table.write.parquet(work.child(waiting[0]))
+        work.create("inbox/start")
+        writer = job(read_inbox(spark, work.child("inbox"), table.schema))
+        for number, name in enumerate(waiting):
+            work.move(name, f"inbox/arrival-{number}")
+            drain(writer)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.jobs.order_report import delivery_counts, is_open, with_parties
+from orderloom.operators.filters import may_be_among
 from orderloom.runtime import scratch_folder, staged
 from orderloom.sources.store import Draft, TableStore
 from orderloom.sources.tables import Tables
 from orderloom.streaming.inbox import exactly_once
 
-LIVE_ORDERS = "live_orders"
+LIVE_ORDERS, KNOWN_ORDERS = "live_orders", "known_orders"
 _SHOWN = ("order_id", "card_code", "created_by", "delivery_count")
 
 
@@ -20,15 +21,21 @@ def track_open_orders(deliveries: DataFrame, tables: Tables, store: TableStore)
     """Store each listable order's running delivery count. A batch writes only the orders that it changes.
 
     No delivery is too late, so a count could never be expired from streaming state. The stored table holds
-    the running counts instead.
+    the running counts instead. The orders are joined to their parties once, when the stream is set up. Both tables
+    are laid out by order id, so a batch reads only the files that may hold its orders.
     """
+    known = with_parties(tables["sales_orders"], tables).select("order_id", "card_code", "created_by", "order_ts")
+    setup = store.latest().draft()
+    setup.state["clustered_by"] = ["order_id"]
+    setup.write({KNOWN_ORDERS: known}).publish()
 
     def update(batch: DataFrame, draft: Draft) -> None:
         with scratch_folder(store.spark) as scratch:
             counts = staged(delivery_counts(batch), scratch)
-            orders = with_parties(tables["sales_orders"].join(counts, "order_id"), tables)
+            concerned = may_be_among("order_id", counts.select("order_id"))
+            orders = draft.read(KNOWN_ORDERS).where(concerned).join(counts, "order_id")
             if LIVE_ORDERS in draft:
-                orders = _add_earlier(orders, draft.read(LIVE_ORDERS).join(counts, "order_id", "left_semi"))
+                orders = _add_earlier(orders, draft.read(LIVE_ORDERS).where(concerned))
             draft.patch(LIVE_ORDERS, "order_id", orders.select(*_SHOWN, "order_ts", "under_way"))
 
     return exactly_once(deliveries, store, update)

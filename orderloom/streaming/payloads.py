@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.jobs.client_sync import ClientSync
-from orderloom.jobs.payloads import intake_tables, parse_once
+from orderloom.jobs.payloads import TURN, intake_tables, parse_once
+from orderloom.operators.filters import may_be_among
 from orderloom.operators.frames import union_all
+from orderloom.operators.ordering import assign_ids
 from orderloom.sources.store import Draft, TableStore
 from orderloom.streaming.inbox import exactly_once, into_store
 
@@ -26,6 +28,25 @@ def sync_continuously(payloads: DataFrame, sync: ClientSync, clock: Callable[[],
     return into_store(payloads, sync.store, lambda batch, _: sync.run(batch, clock()).or_raise())
 
 
+def sync_on_arrival(
+    arrivals: DataFrame, payloads: DataFrame, sync: ClientSync, clock: Callable[[], datetime]
+) -> DataStreamWriter:
+    """Sync stored payloads in the order in which a stream of ``(payload_id, arrived_at)`` first names them.
+
+    A late payload so overwrites newer ones, within a batch as across batches. Further arrivals of a payload and
+    unknown ids do nothing.
+    """
+    sync = replace(sync, small_batches=True)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        first_arrivals = batch.groupBy("payload_id").agg(F.min("arrived_at").alias("arrived_at"))
+        turns = assign_ids(first_arrivals, TURN, 0, ["arrived_at", "payload_id"])
+        arrived = payloads.where(may_be_among("payload_id", turns.select("payload_id"))).join(turns, "payload_id")
+        sync.run(arrived, clock()).or_raise()
+
+    return into_store(arrivals, sync.store, apply)
+
+
 def take_in_payloads(payloads: DataFrame, store: TableStore) -> DataStreamWriter:
     """Stage records, quarantine malformed payloads and keep hourly counts, all three in step."""
 

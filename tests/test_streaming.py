@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,8 +18,8 @@ from orderloom.sources.tables import SCHEMAS
 from orderloom.streaming.accounts import ALERTS, mirror_table, open_copy, raise_alerts, track_index
 from orderloom.streaming.inbox import backfill, drain, into_store, read_inbox
 from orderloom.streaming.open_orders import open_orders, track_open_orders
-from orderloom.streaming.payloads import HOURLY_COUNTS, sync_continuously, take_in_payloads
-from tests.support import NOW, bag, bag_of, column, edit, payload, table, write_tables
+from orderloom.streaming.payloads import HOURLY_COUNTS, sync_continuously, sync_on_arrival, take_in_payloads
+from tests.support import NOW, bag, bag_of, column, edit, payload, settings, spoil_rows, table, write_tables
 
 
 @pytest.fixture
@@ -102,6 +103,68 @@ def test_a_continuous_sync_applies_and_logs_each_payload_once(feed, store, tmp_p
     assert column(version.read(ERROR_LOG), "payload_id") == [2]
 
 
+def test_payloads_take_effect_at_their_first_arrival(feed, store, tmp_path):
+    open_sync_store(store, write_tables(tmp_path / "tables", client_accounts=[], portal_users=[], user_warehouses=[]))
+    warehouses = table("warehouses", [dict(warehouse_id=n, warehouse_code=str(n), company_id=1) for n in range(9)])
+    record = dict(cardcode="C", companyId=1, username="sam")
+    sent = [payload(n, dict(record, cardname=str(n), name=str(n), warehouseCode=str(n))) for n in (1, 2, 3, 4)]
+    payloads, sync = table("sync_payloads", [*sent, payload(5, record, record)]), ClientSync(store, warehouses)
+    land = feed("payload_arrivals", lambda arrivals: sync_on_arrival(arrivals, payloads, sync, lambda: NOW))
+
+    def state_after(*arrivals):
+        land(*(dict(payload_id=key, arrived_at=datetime(2025, 7, day)) for key, day in arrivals))
+        accounts, users, assignments = (store.latest().read(name).collect() for name in (ACCOUNTS, USERS, ASSIGNMENTS))
+        return accounts[0].card_name, accounts[0].highest_payload_id, users[0].name, assignments[0].warehouse_id
+
+    assert state_after((3, 1), (2, 2), (3, 3), (5, 3), (99, 3)) == ("2", 3, "2", 2)
+    lose_last_commit(store)
+    assert state_after((1, 4), (2, 5), (5, 5)) == ("1", 3, "1", 1)
+    assert column(store.latest().read(ERROR_LOG), "payload_id") == [5]
+
+
+def spoil_files_without(folder, key, *values):
+    files = [path for path in folder.rglob("part-*") if key in pq.read_schema(path).names]
+    spoilt = [path for path in files if set(values).isdisjoint(pq.read_table(path)[key].to_pylist())]
+    assert len(spoilt) >= 5
+    for path in spoilt:
+        spoil_rows(path)
+
+
+def test_a_small_batch_of_the_sync_reads_only_the_files_with_its_keys(feed, store, tmp_path):
+    rows = {
+        ACCOUNTS: [dict(client_id=n, company_id=1, card_code=f"C{n * 7 % 80}") for n in range(80)],
+        USERS: [dict(user_id=n, client_id=n, company_id=1, username=f"u{n * 7 % 80}") for n in range(80)],
+        ASSIGNMENTS: [dict(user_id=n, warehouse_id=1) for n in range(80)],
+    }
+    for name, records in rows.items():
+        table(name, records).repartitionByRange(8, next(iter(records[0]))).write.parquet(f"{tmp_path}/{name}.parquet")
+    warehouses = table("warehouses", [dict(warehouse_id=8, warehouse_code="W", company_id=1)])
+    sync = ClientSync(open_sync_store(store, str(tmp_path)), warehouses)
+    land = feed("sync_payloads", lambda payloads: sync_continuously(payloads, sync, lambda: NOW))
+    land(payload(1))
+    for name, records in rows.items():
+        spoil_files_without(tmp_path / f"{name}.parquet", next(iter(records[0])), 3)
+    land(payload(2, dict(cardcode="c21", companyId=1, username="new", warehouseCode="W")))
+    assert bag(store.latest().read(ASSIGNMENTS).where("warehouse_id = 8")) == bag_of((3, 8), (80, 8))
+
+
+def test_a_delivery_reads_only_the_file_with_its_order(store, tmp_path):
+    rows = dict(
+        sales_orders=[dict(order_id=key, client_id=1, address_id=1, user_id=1) for key in range(800)],
+        client_accounts=[dict(client_id=1, company_id=1)],
+        client_addresses=[dict(address_id=1)],
+        portal_users=[dict(user_id=1)],
+        companies=[dict(company_id=1)],
+    )
+    write_tables(tmp_path / "inbox" / "first", deliveries=[dict(delivery_id=1, order_id=400, state=1)])
+    deliveries = read_inbox(store.spark, str(tmp_path / "inbox"), SCHEMAS["deliveries"])
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer = track_open_orders(deliveries, {name: table(name, records) for name, records in rows.items()}, store)
+    spoil_files_without(tmp_path / "store", "order_id", 400)
+    drain(writer)
+    assert column(open_orders(store, NOW), "order_id") == [400]
+
+
 def test_intake_counts_each_payload_once_in_its_own_hour(feed, store):
     land = feed("sync_payloads", lambda payloads: take_in_payloads(payloads, store))
     skipped_hour = datetime(2025, 3, 9, 2, 59, 59)
