@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.columns import free_name
 from orderloom.operators.joins import splittable
+from orderloom.runtime import scratch_folder, staged
 from orderloom.sources.files import Folder
 
 _LAYOUT_FILE = "layout.json"
@@ -64,9 +65,10 @@ class DigestIndex:
             )
             return self._spark.table(name)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
+    def unseen(self, digests: DataFrame, within: Folder | None = None) -> DataFrame:
         """``(digest, keep_id)`` for those of ``text_digests`` that the index lacks."""
-        offered = self._bucketed(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+        # Unless the reduced batch is stored, Spark may join first and so send all copies of a text to one task.
+        offered = staged(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")), within)
         return offered.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def append(self, digests: DataFrame, batch: str) -> None:
@@ -75,8 +77,8 @@ class DigestIndex:
             raise ValueError(f"{batch!r} cannot name a batch; use letters, digits, dots and dashes")
         if self._folder.exists(f"batches/{batch}"):
             return
-        unseen = self.unseen(digests).withColumn("batch", F.lit(batch))
-        with self._table_name() as name:
+        with scratch_folder(self._spark) as scratch, self._table_name() as name:
+            unseen = self._bucketed(self.unseen(digests, scratch)).withColumn("batch", F.lit(batch))
             writer = unseen.write.format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
             writer.option("path", self._folder.child(f"pending/{name}")).saveAsTable(name)
         self._folder.move(f"pending/{name}", f"batches/{batch}")
