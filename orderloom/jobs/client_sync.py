@@ -124,7 +124,8 @@ class ClientSync:
         def stored_highest(column: str) -> int | None:
             return draft.state["highest_ids"][column] if self.small_batches else _highest(column, stored.values())
 
-        work_out = partial(self._new_tables, concerned, records, stored_highest, last_turn - first_turn, draft.number, now)
+        span = last_turn - first_turn
+        work_out = partial(self._new_tables, concerned, records, stored_highest, span, draft.number, now)
         tables, _ = concurrently(self.store.spark, [work_out, partial(_note_payloads, draft, batch, now)])
         written = concurrently(self.store.spark, (partial(self._write, draft, *entry) for entry in tables.items()))
         if self.small_batches:

@@ -37,7 +37,8 @@ def users_in_reach(
 ) -> DataFrame:
     """The users who were sent, and those of the accounts in reach."""
     handles = records.select(_username()).union(reached_accounts.select(_account()))
-    users = join_summary(_looked_up(users, "user_id", lookup, handles), records, [user_key()], F.count("*").alias("_sent"))
+    users = _looked_up(users, "user_id", lookup, handles)
+    users = join_summary(users, records, [user_key()], F.count("*").alias("_sent"))
     users = join_summary(users, reached_accounts, ["client_id"], F.count("*").alias("_accounts"))
     reached = users.where(F.isnotnull("_sent") | F.isnotnull("_accounts")).drop("_sent", "_accounts")
     return staged(reached.hint("rebalance"), scratch)

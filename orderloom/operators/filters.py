@@ -1,4 +1,4 @@
-"""Filters that reach the scan. An optional one that is switched off is a constant, which Catalyst removes from the plan."""
+"""Filters that reach the scan. One that is switched off is a constant, which Catalyst removes from the plan."""
 
 from datetime import date
 

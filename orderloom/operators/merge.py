@@ -201,9 +201,9 @@ def update_from(
     summary = _per_key(with_keys(source, on)[0], keys)
     is_matched = F.col("_matches").isNotNull()
     is_clear = F.assert_true(~is_matched | (F.col("_matches") == 1), "Several source rows match one target row")
-    joined = keyed_target.alias("target").join(splittable(summary).alias("source"), keys, "left").where(is_clear.isNull())
+    joined = keyed_target.alias("target").join(splittable(summary).alias("source"), keys, "left")
     flags = [is_matched.alias(flag)] if flag else []
-    return joined.select(*_updated_columns(target, assignments, is_matched), *flags)
+    return joined.where(is_clear.isNull()).select(*_updated_columns(target, assignments, is_matched), *flags)
 
 
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:

@@ -76,8 +76,7 @@ def fulltext_index_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = load_table(spark, data_dir, "account_edits")
 
     def edit_table(changes: DataFrame) -> DataFrame:
-        edited = follow_changes(store, "client_id", changes, lambda rows: {ACCOUNTS: rows.select("client_id", *columns)})
-        return edited.read(ACCOUNTS)
+        return follow_changes(store, "client_id", changes, lambda rows: {ACCOUNTS: rows}).read(ACCOUNTS)
 
     committed = edits.where(F.col("changed_at") <= instant)
     index.rebuild(edit_table(committed), covered=[committed])

@@ -12,7 +12,7 @@ from orderloom.streaming.inbox import backfill
 from orderloom.streaming.open_orders import open_orders, track_open_orders
 from orderloom.streaming.payloads import HOURLY_COUNTS, sync_continuously, sync_on_arrival, take_in_payloads
 
-_SYNCED_COLUMNS = ("old_client_id", "company_id", "card_code", "card_name", "price_list", "seller_id", "last_payload_id")
+_SYNCED = ("old_client_id", "company_id", "card_code", "card_name", "price_list", "seller_id", "last_payload_id")
 
 
 def stream_fulltext_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_client_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the continuous client sync, each with the payload that last touched it."""
     sync, payloads = new_sync(spark, data_dir), load_table(spark, data_dir, "sync_payloads")
     backfill(payloads, "payload_id", lambda stream: sync_continuously(stream, sync, lambda: CLOCK))
-    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(*_SYNCED_COLUMNS)
+    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(*_SYNCED)
 
 
 def client_sync_late_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def client_sync_late_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     sync, payloads = new_sync(spark, data_dir), load_table(spark, data_dir, "sync_payloads")
     arrivals = load_table(spark, data_dir, "payload_arrivals")
     backfill(arrivals, "arrived_at", lambda stream: sync_on_arrival(stream, payloads, sync, lambda: CLOCK))
-    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(*_SYNCED_COLUMNS, "highest_payload_id")
+    return with_old_id(sync.store.latest(), ACCOUNTS, "client_id").select(*_SYNCED, "highest_payload_id")
 
 
 def stream_payload_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,7 +164,8 @@ class SqlDump:
 
         sections, groups = self.outline.sections, defaultdict(list)
         starts = F.expr(f"array({', '.join('array({}L, {}L)'.format(*section.place) for section in sections[1:])})")
-        inserts = filed.where(~is_outline).withColumn("section", range_number(F.col("place"), starts, len(sections) - 1))
+        section = range_number(F.col("place"), starts, len(sections) - 1)
+        inserts = filed.where(~is_outline).withColumn("section", section)
         for row in inserts.select("head_id", "head", "section").distinct().toLocalIterator():
             if sections[row.section].kind != IGNORED:
                 name, order = self.outline.target_of(row.head, sections[row.section])

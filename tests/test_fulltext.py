@@ -201,10 +201,11 @@ def test_a_late_edit_does_not_undo_the_rebuild_that_covers_it(index):
 
 
 def test_few_files_span_a_rare_word_after_a_build_a_rebuild_and_a_compaction(spark, catalog):
-    texts = spark.range(0, 4000, 1, 8).selectExpr("id", "concat('a common w', id * 7 % 4000, ' z') AS title", "'' AS body")
+    texts = spark.range(0, 4000, 1, 8).selectExpr("id", "concat('a common w', id * 7 % 4000, ' z') AS title")
 
     def files_spanning(term):
-        files = [pq.read_table(urlparse(file).path)["term"].to_pylist() for file in built.postings("title").inputFiles()]
+        paths = (urlparse(file).path for file in built.postings("title").inputFiles())
+        files = [pq.read_table(path)["term"].to_pylist() for path in paths]
         assert len(files) >= 8
         return sum(terms[0] <= term <= terms[-1] for terms in files)
 

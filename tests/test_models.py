@@ -93,7 +93,9 @@ def test_no_length_of_name_rules_out_a_slip_and_the_namesake_that_agrees_most_wi
     unseen = [dict(client_id=100 + n, company_id=1, card_name=name, price_list=p) for n, (name, p) in enumerate(others)]
     asked = [("Rona", 1, 100), ("ab" * 60 + "x" + "ab" * 70, 1, 101), ("Hotel Central", 7, 103)]
     questions = [dict(company_id=1, card_name=name, price_list=price_list) for name, price_list, _ in asked]
-    extract, accounts = table("erp_extract", known + slips + questions), table("client_accounts", known + twins + unseen)
-    assert bag(match_accounts(extract, accounts, store), "card_name", "price_list", "matched_client_id") == bag_of(*asked)
+    extract = table("erp_extract", known + slips + questions)
+    accounts = table("client_accounts", known + twins + unseen)
+    matches = match_accounts(extract, accounts, store)
+    assert bag(matches, "card_name", "price_list", "matched_client_id") == bag_of(*asked)
     met = candidate_pairs(extract.where("card_name = 'Hotel Central'"), accounts)
     assert bag(met, "candidate_id", "price_list") == bag_of((102, "different"), (103, "same"), (104, "unknown"))

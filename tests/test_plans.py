@@ -42,7 +42,7 @@ CASES = [
 ]
 
 # How many leading columns of a table are never null, where that is not just the first.
-REQUIRED_COLUMNS = {"erp_extract": 0, "user_warehouses": 2, "sync_payloads": 2, "payload_arrivals": 2, "account_edits": 5}
+REQUIRED_COLUMNS = dict(erp_extract=0, user_warehouses=2, sync_payloads=2, payload_arrivals=2, account_edits=5)
 MAY_REPEAT = {"erp_extract", "user_warehouses", "payload_arrivals", "account_edits"}
 
 

@@ -247,7 +247,7 @@ def test_no_statement_that_may_hold_rows_is_passed_over(spark, tmp_path, text, c
 
 def test_no_dump_is_refused_for_the_size_of_its_definitions(spark, tmp_path):
     columns = ",\n".join(f"  `c{number}` int" for number in range(100))
-    (tmp_path / "dump.sql").write_text("".join(f"CREATE TABLE `t{number}` (\n{columns}\n);\n" for number in range(2001)))
+    (tmp_path / "dump.sql").write_text("".join(f"CREATE TABLE `t{n}` (\n{columns}\n);\n" for n in range(2001)))
     assert len(SqlDump(spark, str(tmp_path / "dump.sql")).outline.tables) == 2001
 
 

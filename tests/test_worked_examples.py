@@ -37,7 +37,7 @@ def test_the_four_outcomes_of_merging_warehouses_and_the_quarantine(spark, table
         warehouses=[dict(warehouse_id=n, warehouse_code=f"W{n}", company_id=1) for n in (1, 2)],
         client_accounts=[dict(client_id=n, company_id=1, card_code=f"C{n}") for n in (1, 2, 3)],
         portal_users=[
-            dict(user_id=user, client_id=user // 10, company_id=2 if user == 12 else 1) for user in (10, 11, 12, 20, 21, 30)
+            dict(user_id=n, client_id=n // 10, company_id=2 if n == 12 else 1) for n in (10, 11, 12, 20, 21, 30)
         ],
         user_warehouses=[dict(user_id=user, warehouse_id=9) for user in (10, 12, 20, 30)],
         sync_payloads=[
@@ -67,7 +67,8 @@ def test_which_page_is_the_middle_one(spark, tables, total, page, first_id):
         deliveries=deliveries(*((key, 1) for key in ids)),
     )
     shown = orders.order_listing_deep_page(spark, folder)
-    assert (set(column(shown, "page")), column(shown, "order_id")) == ({page}, list(range(first_id, first_id - 100, -1)))
+    assert set(column(shown, "page")) == {page}
+    assert column(shown, "order_id") == list(range(first_id, first_id - 100, -1))
 
 
 def test_a_snapshot_takes_in_the_edit_at_its_instant_and_none_after(spark, tables):
@@ -84,12 +85,14 @@ def test_a_snapshot_takes_in_the_edit_at_its_instant_and_none_after(spark, table
 
 
 def test_projects_are_counted_by_their_words(spark, tables):
-    projects, texts = ["Torre Sur", "torre, SUR", "Nave", "--", None], ["sur torre", "la Torre-Sur", "torre sur torre sur"]
+    projects = ["Torre Sur", "torre, SUR", "Nave", "--", None]
+    texts = ["sur torre", "la Torre-Sur", "torre sur torre sur"]
     folder = tables(
         client_addresses=[dict(address_id=n, project=name) for n, name in enumerate(projects)],
         client_accounts=[dict(client_id=n, search_text=text) for n, text in enumerate(texts)],
     )
-    assert bag(fulltext.fulltext_project_mentions(spark, folder)) == bag_of(("torre sur", 2, 2, 1), ("nave", 1, 0, None))
+    mentions = fulltext.fulltext_project_mentions(spark, folder)
+    assert bag(mentions) == bag_of(("torre sur", 2, 2, 1), ("nave", 1, 0, None))
 
 
 def test_searches_lead_to_orders(spark, tables):
