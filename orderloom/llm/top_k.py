@@ -34,8 +34,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, exclude_own: b
 
     Both inputs have ``id``, whole-number ``terms`` and their ``weights``; other columns are ignored. A missing
     term weighs 0, so a candidate that shares none scores 0. Ties go to the smaller id. With ``exclude_own``, a query
-    does not find the candidate with its own id. Whole-number weights give exact whole-number scores, and are
-    refused if a score could exceed 64 bits.
+    does not find the candidate with its own id. Whole-number weights give exact whole-number scores, except that
+    one beyond 64 bits counts as the nearest that fits.
 
     A row takes no part if anything in it is null or not finite, or its two arrays differ in length. Of rows with
     one id, only the one with the least terms and weights counts. An empty input gives an empty result.
@@ -88,19 +88,25 @@ def _tiled(vectors: DataFrame, own: str, own_count: int, other: str, other_count
 def _search(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     query_ids, query_sizes, query_terms, query_weights = _flattened(block)
     ids, sizes, terms, weights = _flattened(shard.sort_by("id"))
-    if weights.dtype.kind == "i" and _longest(query_weights, query_sizes) * _longest(weights, sizes) >= 2.0**63:
-        raise OverflowError("These weights are too large for 64-bit scores; scale them down or pass them as doubles")
+    may_overflow = weights.dtype.kind == "i" and _longest(query_weights, query_sizes) * _longest(weights, sizes) > 2**62
 
     by_term = np.argsort(terms, kind="stable")
     terms, holders, weights = terms[by_term], owners_of(sizes)[by_term], weights[by_term]
     firsts, ends = np.searchsorted(terms, query_terms), np.searchsorted(terms, query_terms, "right")
     offsets = offsets_of(query_sizes)
 
-    found_ids, found_scores = [], []
-    for query_id, start, stop in zip(query_ids, offsets, offsets[1:]):
-        scores = np.zeros(len(ids), weights.dtype)
-        for first, end, weight in zip(firsts[start:stop], ends[start:stop], query_weights[start:stop]):
+    def accumulated(row: slice, kind: np.dtype) -> np.ndarray:
+        scores = np.zeros(len(ids), kind)
+        for first, end, weight in zip(firsts[row], ends[row], query_weights[row].astype(kind)):
             np.add.at(scores, holders[first:end], weight * weights[first:end])
+        return scores
+
+    found_ids, found_scores = [], []
+    for query_id, row in zip(query_ids, map(slice, offsets, offsets[1:])):
+        scores = accumulated(row, weights.dtype)
+        if may_overflow:
+            rough = accumulated(row, np.dtype(float))
+            scores = np.select([rough >= 2.0**63, rough <= -(2.0**63)], [2**63 - 1, 1 - 2**63], scores)
         best = _highest(scores, k + exclude_own)
         best = best[ids[best] != query_id][:k] if exclude_own else best
         found_ids.append(ids[best])

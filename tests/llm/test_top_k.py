@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from orderloom.llm import top_k as search
@@ -48,9 +47,10 @@ def test_an_empty_side_finds_nothing():
     assert top_k(some, none).count() == top_k(none, some).count() == 0
 
 
-def test_whole_scores_are_exact_or_refused():
+def test_whole_scores_are_exact_and_never_wrap_around():
     large = vectors([(1, [0], [2**31 + 1]), (2, [0], [2**31 + 3])])
     assert set(bag(top_k(large, large), "score")) == {((2**31 + 1) * (2**31 + 3),)}
-    too_large = vectors([(1, [0], [2**32]), (2, [0], [2**32])])
-    with pytest.raises(PythonException, match="too large"):
-        top_k(too_large, too_large)
+    huge = vectors([(1, [0], [2**32]), (2, [0], [2**32]), (3, [0], [-(2**40)]), (4, [0], [3])])
+    assert bag(top_k(huge.where("id = 1"), huge), "rank", "id", "score") == bag_of(
+        (1, 2, 2**63 - 1), (2, 4, 3 * 2**32), (3, 3, 1 - 2**63)
+    )
