@@ -65,7 +65,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[ColumnOrName], tokens: ColumnO
     size = F.greatest(as_column(tokens).cast("bigint"), F.lit(0))
     with scratch_folder(docs.sparkSession) as scratch:
         sizes = staged(docs.select(path.alias("path"), "doc_id", size.alias("size")), scratch)
-        supply = staged(sizes.groupBy("path").agg(F.count("*").alias("documents"), F.sum("size").alias("tokens")), scratch)
+        measures = F.count("*").alias("documents"), F.sum("size").alias("tokens")
+        supply = staged(sizes.groupBy("path").agg(*measures), scratch)
         budgeted = supply.join(_budgets(supply, len(levels), recipe), "path").withColumns(
             {"epochs": F.expr("budget div greatest(tokens, 1)"), "rest": F.expr("budget % greatest(tokens, 1)")}
         )
@@ -86,9 +87,9 @@ def _budgets(supply: DataFrame, depth: int, recipe: Recipe) -> DataFrame:
     """``(path, budget)`` of the leaves: capacities are summed up the tree, and budgets shared down it."""
     nodes, tiers = supply.select("path", F.floor(F.col("tokens") * recipe.max_epochs).alias("capacity")), []
     for level in range(depth, 0, -1):
-        weight = _weight(recipe.weights, level)
+        parent, weight = F.slice("path", 1, level - 1), _weight(recipe.weights, level)
         capacity = F.when(weight > 0, F.col("capacity")).otherwise(0)
-        tiers.append(nodes.withColumns({"parent": F.slice("path", 1, level - 1), "weight": weight, "capacity": capacity}))
+        tiers.append(nodes.withColumns({"parent": parent, "weight": weight, "capacity": capacity}))
         nodes = tiers[-1].groupBy(F.col("parent").alias("path")).agg(F.sum("capacity").alias("capacity"))
 
     total = recipe.tokens

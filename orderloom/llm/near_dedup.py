@@ -4,82 +4,23 @@ Equal sets are folded into one. Each remaining set is sketched, and sets that ag
 share a bucket. A bucket is never expanded into its pairs:
 
 1. Its members are compared with its hub only, which connects a group of n near copies in about n comparisons.
-2. If that leaves its members in several components, they are searched exactly for links between components, by
-   their rarest shingles. Documents that have only a common passage in common drop out without forming a pair.
+2. If that leaves its members in several components, ``find_bridges`` searches them exactly for further links.
 
 Every link is confirmed on the words of both whole texts.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import as_lists, as_structs, offsets_of, sorted_sets
+from orderloom.llm.bridges import find_bridges
 from orderloom.llm.columns import broadcast_if_few, free_name, text_function
-from orderloom.llm.sketch import band_keys, band_width, similarity_sketches
-from orderloom.llm.words import UNBROKEN_RUNS, Words
+from orderloom.llm.similarity import Similarity
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import splittable
 from orderloom.runtime import scratch_folder, spread, staged
 from orderloom.sources.files import Folder
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are near copies, and how thoroughly such pairs are looked for.
-
-    Words are the runs between ASCII white space, with A-Z lower-cased. A text's set holds its distinct runs of
-    ``shingle_words`` words, or all its words as one shingle if it has fewer. Banding overlooks a pair right at the
-    ``threshold`` with a probability of about ``miss_rate`` at most, and a closer pair far less often.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bins: int = 192
-    miss_rate: float = 1e-6
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
-        band_width(self.threshold, self.bins, self.miss_rate)
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as whole numbers, so that a pair exactly on it counts."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def hashed_sets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        shingles, counts = Words(texts, UNBROKEN_RUNS).shingles(self.shingle_words)
-        return sorted_sets(shingles.view(np.int64), counts)
-
-    def sketches(self, texts: list[bytes]) -> pa.Array:
-        elements, sizes = self.hashed_sets(texts)
-        digests = [xxhash.xxh3_128_digest(part) for part in np.split(elements, offsets_of(sizes)[1:-1])]
-        width = band_width(self.threshold, self.bins, self.miss_rate)
-        keys = band_keys(similarity_sketches(elements, sizes, self.bins), width)
-        bands = as_lists(keys.ravel(), np.full(len(texts), keys.shape[1]))
-        return as_structs(n_shingles=sizes, digest=pa.array(digests, pa.binary()), bands=bands)
-
-    def confirms(self, texts: list[bytes], others: pa.Array) -> pa.Array:
-        (least, whole), verdicts, last_text, own = self.ratio, [], None, set()
-        for text, other_text in zip(texts, others.cast(pa.large_binary())):
-            if text != last_text:
-                last_text, own = text, self._word_set(text)
-            other = self._word_set(other_text.as_py() or b"")
-            common = len(own & other)
-            verdicts.append(common > 0 and whole * common >= least * (len(own) + len(other) - common))
-        return pa.array(verdicts, pa.bool_())
-
-    def _word_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-
-
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row.
 
@@ -102,8 +43,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         texts = staged(docs.join(broadcast_if_few(nodes), "doc_id", "left_semi").distinct(), scratch)
         spokes = buckets.selectExpr("hub AS a", "node AS b").distinct()
         around_hubs = connected_components(_confirmed(spokes, texts, similarity), scratch)
-        unsettled = _unsettled(buckets, around_hubs, scratch)
-        bridges = _confirmed(_possible_bridges(unsettled, texts, similarity, scratch), texts, similarity)
+        unsettled = _unsettled(buckets, around_hubs, scratch).join(texts.toDF("node", "text"), "node")
+        bridges = _confirmed(find_bridges(unsettled, similarity, scratch), texts, similarity)
 
         components = connected_components(copies.union(around_hubs.toDF("a", "b")).union(bridges), scratch)
         smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
@@ -149,51 +90,3 @@ def _unsettled(buckets: DataFrame, components: DataFrame, scratch: Folder) -> Da
     members = staged(known.select("band", "node", F.coalesce("component", "node").alias("component")), scratch)
     divided = members.groupBy("band").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
     return members.join(splittable(divided), "band", "left_semi").select("node", "component").distinct()
-
-
-def _possible_bridges(nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
-    """Pairs ``(a, b)`` from different components, among which are all near copies.
-
-    They must share a shingle of both their prefixes, and each must be within the other's reach. Under each shingle,
-    only sets outside its largest component look for partners, and both sides are first held against the extremes
-    of the other. So a large family is neither paired with itself nor with those who merely resemble it.
-    """
-    entries = staged(_prefixes(nodes, texts, similarity, scratch), scratch)
-    extremes = F.min("size").alias("other_size"), F.max("reach").alias("other_reach")
-    in_reach = "size <= other_reach AND other_size <= reach"
-
-    parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("sets"), *extremes)
-    crowds = parts.groupBy("shingle").agg(
-        F.max(F.struct("sets", "component"))["component"].alias("largest"),
-        F.min("other_size").alias("other_size"),
-        F.max("other_reach").alias("other_reach"),
-    )
-    outside = entries.join(splittable(crowds), "shingle").where(f"component <> largest AND {in_reach}")
-    seekers = staged(outside.select(*entries.columns), scratch)
-    sought = entries.join(splittable(seekers.groupBy("shingle").agg(*extremes)), "shingle").where(in_reach)
-    others = [F.col(name).alias(f"other_{name}") for name in ("node", "component", "size", "reach")]
-    met = seekers.join(splittable(sought.select("shingle", *others)), "shingle")
-    pairs = met.where(f"component <> other_component AND {in_reach}")
-    return pairs.selectExpr("least(node, other_node) AS a", "greatest(node, other_node) AS b").distinct()
-
-
-def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
-    """``(shingle, node, component, size, reach)`` for each shingle that can be the rarest one shared with a near copy.
-
-    Two sets have at most the shingles from their rarest common one onwards in common. ``reach`` is the size of the
-    largest set for which that many are enough. Shingles that only one component holds count as the rarest of all.
-    """
-    least, whole = similarity.ratio
-    hashed = text_function(lambda batch: as_lists(*similarity.hashed_sets(batch)), "array<bigint>")
-    with_text = nodes.join(texts.withColumnRenamed("doc_id", "node"), "node")
-    sets = with_text.select("node", "component", F.xxhash64("text").alias("version"), hashed("text").alias("shingles"))
-    sets = staged(sets.withColumn("size", F.array_size("shingles").cast("bigint")), scratch)
-    postings = sets.select("node", "component", "version", "size", F.explode("shingles").alias("shingle"))
-    crosses = (F.min("component") < F.max("component")).alias("crosses")
-    counts = postings.groupBy("shingle").agg(F.count("*").alias("holders"), crosses).where("crosses")
-    commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("holders"), "shingle")
-    onwards = F.row_number().over(commonest_first).cast("bigint")
-    ranked = postings.join(splittable(counts), "shingle").withColumn("onwards", onwards)
-    return ranked.where(f"onwards * {whole} >= size * {least}").selectExpr(
-        "shingle", "node", "component", "size", f"onwards * {whole + least} div {least} - size AS reach"
-    )

@@ -18,9 +18,10 @@ from orderloom.llm.license_templates import TEMPLATES
 from orderloom.llm.licenses import scan_licenses
 from orderloom.llm.line_dedup import drop_repeated_lines
 from orderloom.llm.mixing import ANY, Recipe, mix_sources
-from orderloom.llm.near_dedup import Similarity, near_duplicate_groups
+from orderloom.llm.near_dedup import near_duplicate_groups
 from orderloom.llm.quality import score_quality, train_quality_model
 from orderloom.llm.sentence_pieces import PieceModel, encode_texts, load_piece_model
+from orderloom.llm.similarity import Similarity
 from orderloom.llm.top_k import sparse_rows, top_k
 from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
 from orderloom.llm.warc import read_warc, resolve_revisits, write_warc

@@ -25,7 +25,7 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own work.
-CLASHING = ["_fields_0", "_row_0", "_lost_0", "_copy_0", "_kept_0", "_path_0", "_leaf_0", "id", "label", "digest", "a.b"]
+CLASHING = ["_fields_0", "_row_0", "_lost_0", "_copy_0", "_kept_0", "_path_0", "_leaf_0", "id", "label", "a.b"]
 
 
 def documents(rows):

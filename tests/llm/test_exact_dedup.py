@@ -71,6 +71,6 @@ def test_a_failed_batch_leaves_no_entry_and_can_be_sent_again(index):
 
 def test_odd_rows_and_empty_batches(index):
     assert index.new_documents(documents([]), "nothing").count() == 0
-    kept = index.new_documents(with_clashing_columns(documents(ODD_ROWS), "keep_id", "batch"), "odd")
+    kept = index.new_documents(with_clashing_columns(documents(ODD_ROWS), "digest", "keep_id", "batch"), "odd")
     assert bag(kept, "doc_id", "text") == unordered(ODD_ROWS[1:])
     assert_clashing_columns_survive(kept)

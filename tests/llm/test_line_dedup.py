@@ -74,7 +74,7 @@ def test_only_long_lines_of_three_documents_go_and_the_largest_id_keeps_all_its_
 
 def test_both_ways_of_probing_agree_with_brute_force_on_hot_lines_and_odd_rows(probing):
     rng = random.Random(2)
-    lines = [f"{rng.choice(['', ' ', 'É', 'é'])}{rng.choice('Ll')}ine with number {number % 90}" for number in range(400)]
+    lines = [f"{rng.choice(['', ' ', 'É', 'é'])}{rng.choice('Ll')}ine with number {n % 90}" for n in range(400)]
     hot = "the line that every third row holds"
     rows = [(key, "\n".join(rng.sample(lines, rng.randrange(5)) + [hot] * (key % 3 == 0))) for key in range(10, 310)]
     rows += [*ODD_ROWS, ODD_ROWS[4], (None, hot), (7, "\n".join([hot, *lines] * 300))]

@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from orderloom.llm import near_dedup
-from orderloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from orderloom.llm import bridges, near_dedup
+from orderloom.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from orderloom.llm.similarity import Similarity
 from orderloom.llm.sketch import similarity_sketches
+from orderloom.runtime import scratch_folder
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -77,7 +79,7 @@ def test_a_sketch_does_not_depend_on_the_other_sets_of_its_batch():
     assert (together[2] == similarity_sketches(np.arange(1, 901), np.array([900]), 32)).all()
 
 
-def test_families_chains_and_odd_rows_are_grouped_as_by_brute_force(compared):
+def test_families_chains_and_odd_rows_are_grouped_as_by_brute_force():
     rng, texts = random.Random(3), []
     for length in (12, 60, 60, 150, 150):
         original = prose(rng, length)
@@ -87,14 +89,33 @@ def test_families_chains_and_odd_rows_are_grouped_as_by_brute_force(compared):
     texts += [["Few", "words"], ["few\t", "WORDS"], ["few", "words", "more"], ["É"], ["é"]]
     rows = [*numbered(rng, texts), *ODD_ROWS, (7, "ending " * 9 + LONG_TEXT), (8, ODD_ROWS[7][1]), (9, ODD_ROWS[8][1])]
     assert bag(near_duplicate_groups(with_clashing_columns(documents(rows), "node", "kept"))) == brute_force(rows)
-    assert compared[1] > 0
 
 
-def test_links_exactly_on_the_threshold_count_even_where_no_hub_has_them():
+@pytest.fixture(scope="module")
+def borderline():
+    """Sets of single words whose groups turn on links that are exactly on a threshold of 0.85."""
     rng = random.Random(4)
     rows = numbered(rng, [rng.sample([f"w{number}" for number in range(26)], rng.randint(17, 20)) for _ in range(250)])
-    groups = near_duplicate_groups(documents(rows), Similarity(threshold=0.85, shingle_words=1))
-    assert bag(groups) == brute_force(rows, Fraction(17, 20), 1) != brute_force(rows, Fraction(851, 1000), 1)
+    expected = brute_force(rows, Fraction(17, 20), 1)
+    assert expected != brute_force(rows, Fraction(851, 1000), 1)
+    return rows, Similarity(threshold=0.85, shingle_words=1), expected
+
+
+def test_links_exactly_on_the_threshold_count(borderline):
+    rows, similarity, expected = borderline
+    assert bag(near_duplicate_groups(documents(rows), similarity)) == expected
+
+
+def test_the_search_for_bridges_loses_no_link_even_if_no_hub_has_found_any(spark, borderline, monkeypatch):
+    monkeypatch.setattr(bridges, "SHINGLES_PER_BLOCK", 20_000)
+    rows, similarity, expected = borderline
+    with scratch_folder(spark) as scratch:
+        alone = documents(rows).selectExpr("doc_id AS node", "doc_id AS component", "text")
+        links = bridges.find_bridges(alone, similarity, scratch).collect()
+    groups = {key: {key} for key, _ in rows}
+    for a, b in links:
+        groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
+    assert {key: min(group) for key, group in groups.items()} == {key: smallest for key, _, smallest, _ in expected}
 
 
 def test_large_families_and_common_passages_are_not_compared_pair_by_pair(compared):
@@ -108,6 +129,17 @@ def test_large_families_and_common_passages_are_not_compared_pair_by_pair(compar
     assert_clashing_columns_survive(kept)
 
 
+def test_a_crowd_on_both_sides_of_the_threshold_is_searched_in_blocks_and_not_in_pairs(compared, monkeypatch):
+    monkeypatch.setattr(bridges, "SHINGLES_PER_BLOCK", 40_000)
+    monkeypatch.setattr(bridges, "_CELLS_PER_PRODUCT", 5000)
+    rng = random.Random(6)
+    original = prose(rng, 120)
+    rows = numbered(rng, [edited(rng, original, 3) for _ in range(600)])
+    expected = brute_force(rows)
+    assert bag(near_duplicate_groups(documents(rows))) == expected
+    assert 10 < sum(kept for *_, kept in expected) < 590 and 0 < compared[1] < 3 * len(rows)
+
+
 def test_no_rows_give_no_groups():
     assert near_duplicate_groups(documents([])).count() == 0
 

@@ -61,7 +61,7 @@ def test_the_licence_report_agrees_with_a_plain_search(spark, data_dir):
     for doc in load_table(spark, data_dir, "documents").collect():
         words, row = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(doc.text)), report.pop(doc.doc_id)
         spaced = f" {' '.join(words)} "
-        found = [(hit.start(), label) for label, phrase in PHRASES.items() for hit in re.finditer(f"(?= {phrase} )", spaced)]
+        found = [(hit.start(), label) for label in PHRASES for hit in re.finditer(f"(?= {PHRASES[label]} )", spaced)]
         starts, labels = [spaced.count(" ", 0, at) for at, _ in found], {label for _, label in found}
         assert row[1:5] == (len(words), len(starts), min(starts, default=None), max(starts, default=None))
         assert row.base_labels == ",".join(sorted(labels)) and labels <= set(row.labels.split(","))
@@ -70,18 +70,22 @@ def test_the_licence_report_agrees_with_a_plain_search(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "plan, label, threshold, accuracy", [(plans.quality_scores, "quality", 0.5, 0.99), (plans.toxicity_scores, "toxic", 0.7, 0.95)]
+    "plan, label, threshold, accuracy",
+    [(plans.quality_scores, "quality", 0.5, 0.99), (plans.toxicity_scores, "toxic", 0.7, 0.95)],
 )
 def test_a_classifier_is_right_on_held_out_rows_whose_labels_it_never_reads(
     spark, data_dir, tmp_path, plan, label, threshold, accuracy
 ):
     def flipped(name, rows):
-        return [row | {label: int(not row[label])} if name == "labels" and is_held_out(row["doc_id"]) else row for row in rows]
+        if name != "labels":
+            return rows
+        return [row | {label: int(not row[label])} if is_held_out(row["doc_id"]) else row for row in rows]
 
     scored = by_id(plan(spark, data_dir))
     assert scored.keys() == by_id(load_table(spark, data_dir, "documents")).keys()
-    assert all(row[1:4] == (is_held_out(key), min(max(row.score, 0), 1), row.score >= threshold) for key, row in scored.items())
-    known = [row for row in load_table(spark, data_dir, "labels").where("doc_id < 10000").collect()]
+    for key, row in scored.items():
+        assert 0 <= row.score <= 1 and (row.held_out, row.predicted) == (is_held_out(key), row.score >= threshold)
+    known = load_table(spark, data_dir, "labels").where("doc_id < 10000").collect()
     right = [scored[row.doc_id].predicted == row[label] for row in known if is_held_out(row.doc_id)]
     assert sum(right) >= accuracy * len(right)
     assert by_id(plan(spark, write_variant(data_dir, tmp_path, flipped))) == scored
@@ -102,7 +106,8 @@ def test_every_document_makes_the_round_trip(spark, data_dir):
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
     tables = [load_table(spark, data_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        tables.append(staged(stage(spark, tables[-1].selectExpr("*", "1 AS score", "2 AS epoch", "3 AS kept"), data_dir)))
+        with_clashes = tables[-1].selectExpr("*", "1 AS score", "2 AS epoch", "3 AS kept", "4 AS domain")
+        tables.append(staged(stage(spark, with_clashes, data_dir)))
         assert tables[-1].dtypes == tables[0].dtypes
     raw, good, cleaned, distinct, mixed = map(by_id, tables)
     assert raw.keys() > good.keys() == cleaned.keys() > distinct.keys() > mixed.keys()

@@ -57,7 +57,7 @@ def test_a_suffix_array_finds_every_occurrence(text, patterns):
     index = SuffixArray(np.array(list(map(ord, text))), 30)
     assert [text[at : at + 30] for at in index.order] == sorted(text[at : at + 30] for at in range(len(text)))
     assert sorted(zip(*index.occurrences(rows, np.array(list(map(len, patterns)))))) == [
-        (number, at) for number, pattern in enumerate(patterns) for at in range(len(text)) if text.startswith(pattern, at)
+        (n, at) for n, pattern in enumerate(patterns) for at in range(len(text)) if text.startswith(pattern, at)
     ]
 
 
@@ -108,7 +108,7 @@ def test_odd_rows_make_the_round_trip_through_spark(models):
 
 def test_any_ids_decode_as_in_the_library(models):
     (model, library), rng = models, random.Random(15)
-    lists = [rng.choices([0, 1, 2, 35, 68, 131, 172, 198, 229, 243, 259, 272, 28705], k=size % 7) for size in range(700)]
+    lists = [rng.choices([0, 1, 2, 35, 68, 131, 172, 198, 229, 243, 259, 272, 28705], k=n % 7) for n in range(700)]
     rows = frame("place int, token_ids array<bigint>", *enumerate([*lists, None, [None, -1, 2**40]]))
     expected = [*map(library.decode, lists), "", library.decode([0, 0, 0])]
     assert column(decode_tokens(rows, model).orderBy("place"), "text") == expected

@@ -76,7 +76,7 @@ def test_odd_rows_get_the_lowest_score(model):
     assert score_toxicity(documents([]), model).count() == 0
 
 
-@pytest.mark.parametrize("known, share", [([], 1 / 2), ([(1, 0), (5, 0), (6, 0), (4, None), (None, 1), (99, 1)], 1 / 5)])
+@pytest.mark.parametrize("known, share", [([], 0.5), ([(1, 0), (5, 0), (6, 0), (4, None), (None, 1), (99, 1)], 0.2)])
 def test_without_both_kinds_of_example_every_text_gets_the_smoothed_share(known, share):
     docs = with_clashing_columns(documents(ODD_ROWS), "toxic", "fold")
     scores = column(score_toxicity(docs, train_toxicity_model(docs, labels(known))), "score")

@@ -66,7 +66,8 @@ def test_each_record_is_a_gzip_member_in_the_standard_form(tmp_path):
     version, *lines = head.decode().split("\r\n")
     fields, block = dict(line.split(": ", 1) for line in lines), rest.removesuffix(b"\r\n\r\n")
     assert len(members) == 2 and b"WARC-Type: warcinfo" in members[0]
-    assert (version, fields["WARC-Date"], int(fields["Content-Length"])) == ("WARC/1.1", "2025-07-01T02:30:00Z", len(block))
+    assert (version, fields["WARC-Date"]) == ("WARC/1.1", "2025-07-01T02:30:00Z")
+    assert int(fields["Content-Length"]) == len(block)
     for name, content in (("WARC-Block-Digest", block), ("WARC-Payload-Digest", "<p>ñ</p>".encode())):
         assert base64.b32decode(fields[name].removeprefix("sha1:")) == hashlib.sha1(content).digest()
 
