@@ -16,6 +16,9 @@ from orderloom.llm.arrays import starts_run
 # Temporary arrays are many times the size of the text that they are made from.
 CHUNK_BYTES = 2**20
 
+# Spark's own limit on what it sends to Python at once is 64 MB, of which both sides hold several copies off the heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -30,7 +33,12 @@ def text_function(compute: Callable[..., pa.Array], returns: str, chunk_bytes: i
 
     ``compute`` gets about ``chunk_bytes`` of whole texts at a time, as a list of UTF-8 bytes in which null is
     empty, and the same rows of the further columns as Arrow arrays. It returns one value for each text.
+
+    A session that has no limit of its own on the bytes of an Arrow batch is given one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
