@@ -1,8 +1,9 @@
 """The portal's order report: one labelled row per listed order, searched, sorted and paged."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from orderloom.functions.text import label, search_text, tagged_id
 from orderloom.operators.conform import Field, conform, width_violations
 from orderloom.operators.filters import date_range, optional_equals, optional_search
 from orderloom.operators.frames import literal_rows, union_all
+from orderloom.operators.joins import fit_a_broadcast
 from orderloom.operators.ordering import SortKey, is_descending, number_as_stored, sort_key, sort_rows
 from orderloom.operators.paging import DEFAULT_PAGE_SIZE, TOP_K_ROWS, check_page, first_rows, paginate, with_totals
 from orderloom.runtime import checkpointed, scratch_folder, staged
@@ -80,7 +82,20 @@ _LABEL_SOURCES = {
     "client_addresses": ("address_id", "address_id", {"address": "address", "project": "project"}),
     "warehouses": ("warehouse_id", "warehouse_id", {"warehouse_code": "warehouse_code"}),
 }
-_BORROWED_COLUMNS = {"card_name", "warehouse_label", "client_label", "created_by", "search_text"}
+_LINKS = tuple(link for _, link, _ in _LABEL_SOURCES.values())
+_TEXTS = tuple(name for _, _, names in _LABEL_SOURCES.values() for name in names)
+
+# What is known of an order by itself, and the report's columns that need a text from another table.
+_FACTS = {
+    "order_id": "bigint",
+    "order_number": "string",
+    "order_ts": "timestamp_ntz",
+    "company_id": "bigint",
+    "client_id": "bigint",
+    "delivery_count": "bigint",
+    "under_way": "boolean",
+}
+_BORROWED = {"card_name", "warehouse_label", "client_label", "created_by", "search_text"}
 
 SORTABLE = {title.lower(): name for name, header in COLUMN_HEADERS.items() for title in (name, header)}
 
@@ -193,29 +208,30 @@ def list_orders(
 ) -> DataFrame:
     """Answer one call of the report at the UTC time ``now``: ``row_no``, ``columns`` and the page totals.
 
-    An early page is ranked and counted in one pass, in which the joins carry ids and no text but what is searched
-    or sorted by. The texts for its labels are then fetched for the page's rows alone.
+    An early page is ranked and counted in one pass, and labels are built for its rows alone. Joins that need a
+    shuffle carry no text but what is searched or sorted by; the page's other texts are then fetched by id.
     """
     end = request.page * request.page_size
     if request.skip_pagination or end > TOP_K_ROWS:
         return _page(_needed(listed_orders(tables, now, request), request, columns), request, columns, costly=True)
 
+    ranked_by = {request.sort_column, request.search and "search_text"}
+    shows_text = not _BORROWED.isdisjoint(columns)
+    fetches_text = shows_text and not fit_a_broadcast(*(tables[name] for name in _LABEL_SOURCES))
     orders = _listable(tables, request)
-    texts = [name for _, _, names in _LABEL_SOURCES.values() for name in names]
-    facts = {name: kind for name, kind in orders.dtypes if name not in texts}
-    ranks_by_text = request.search or request.sort_column in _BORROWED_COLUMNS
-    orders = _with_labels(_with_warehouse(orders, tables)) if ranks_by_text else _with_own_labels(orders)
-    orders = _needed(orders.where(request.condition(now)), request, list(facts))
+    if ranked_by & _BORROWED or (shows_text and not fetches_text):
+        orders = _with_warehouse(orders, tables)
+    orders = _with_labels(orders, ranked_by).where(request.condition(now))
+    orders = _needed(orders, request, [*_FACTS, *(_LINKS if fetches_text else _TEXTS if shows_text else ())])
     rows, total = first_rows(orders, report_order(orders, request), end)
 
     rows = [{**row.asDict(), "row_no": row_no} for row_no, row in enumerate(rows, 1)][end - request.page_size :]
-    facts["row_no"] = "bigint"
-    if shows_text := not _BORROWED_COLUMNS.isdisjoint(columns):
-        rows, facts = _with_fetched_texts(rows, tables), facts | dict.fromkeys(texts, "string")
-    shape = ", ".join(f"{name} {kind}" for name, kind in facts.items())
-    page = literal_rows(orders.sparkSession, [tuple(map(row.get, facts)) for row in rows], shape)
-    page = _with_labels(page) if shows_text else _with_own_labels(page)
-    return with_totals(page.select("row_no", *columns), F.lit(total), request.page, request.page_size).coalesce(1)
+    rows = _with_fetched_texts(rows, tables) if fetches_text else rows
+    kinds = {"row_no": "bigint", **_FACTS, **dict.fromkeys(_TEXTS, "string")}
+    shape = ", ".join(map(" ".join, kinds.items()))
+    page = literal_rows(orders.sparkSession, [tuple(map(row.get, kinds)) for row in rows], shape)
+    page = _with_labels(page, columns).select("row_no", *columns)
+    return with_totals(page, F.lit(total), request.page, request.page_size).coalesce(1)
 
 
 def prepare_report(tables: Tables, store: TableStore) -> DataFrame:
@@ -319,29 +335,27 @@ def _with_warehouse(orders: DataFrame, tables: Tables) -> DataFrame:
     return orders.join(tables["warehouses"].select("warehouse_id", "warehouse_code"), "warehouse_id", "left")
 
 
-def _with_own_labels(orders: DataFrame) -> DataFrame:
-    labels = {
+@cache
+def _labels() -> dict[str, Column]:
+    own = {
         "id": tagged_id("order_id", "order"),
         "order_label": label("# ", F.col("order_id")),
         "order_day": F.col("order_ts").cast("date"),
         "order_date": format_date("order_ts"),
     }
-    return orders.withColumns(labels)
+    warehouse = label(F.col("prefix"), " - ", F.col("warehouse_code"))
+    client = label(F.col("card_code"), " - ", F.col("address"), " (", F.coalesce("project", F.lit("Default")), ")")
+    # Saved searches depend on this exact layout, with its repeated label and its empty sixth item.
+    searched = (*[own["order_label"]] * 2, warehouse, own["order_date"], "order_number", F.lit(""), "created_by")
+    return {**own, "warehouse_label": warehouse, "client_label": client, "search_text": F.lower(search_text(*searched))}
 
 
-def _with_labels(orders: DataFrame) -> DataFrame:
-    project = F.coalesce("project", F.lit("Default"))
-    labels = {
-        "warehouse_label": label(F.col("prefix"), " - ", F.col("warehouse_code")),
-        "client_label": label(F.col("card_code"), " - ", F.col("address"), " (", project, ")"),
-    }
-    # Saved searches depend on this exact layout, with its repeated label and its empty sixth item.
-    searched = ("order_label", "order_label", "warehouse_label", "order_date", "order_number", F.lit(""), "created_by")
-    return _with_own_labels(orders).withColumns(labels).withColumn("search_text", F.lower(search_text(*searched)))
+def _with_labels(orders: DataFrame, wanted: Container[str]) -> DataFrame:
+    return orders.withColumns({name: text for name, text in _labels().items() if name in wanted})
 
 
 def _labelled(listable: DataFrame, tables: Tables) -> DataFrame:
-    labelled = _with_labels(_with_warehouse(listable, tables))
+    labelled = _with_warehouse(listable, tables).withColumns(_labels())
     return labelled.select("order_id", "order_day", "client_id", "card_name", *FILTER_COLUMNS, *REPORT_COLUMNS)
 
 

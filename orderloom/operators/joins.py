@@ -21,6 +21,12 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def fit_a_broadcast(*tables: DataFrame) -> bool:
+    """Whether each of these stored tables is so small that Spark joins it without moving the other side."""
+    limit = tables[0].sparkSession._jconf.autoBroadcastJoinThreshold()
+    return all(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit for table in tables)
+
+
 def with_keys(df: DataFrame, on: Sequence[ColumnOrName]) -> tuple[DataFrame, list[str]]:
     """Add the key expressions as helper columns, and return the names they were given."""
     keys = {f"_key_{place}": as_column(key) for place, key in enumerate(on)}

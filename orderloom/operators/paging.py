@@ -91,13 +91,9 @@ def page_of(numbered: Numbered, page: int, page_size: int, skip: bool = False) -
 
 def with_totals(rows: DataFrame, total: Column, page: int, page_size: int) -> DataFrame:
     """Add ``total_pages``, ``page``, ``items_per_page`` and ``total_items``."""
-    return rows.withColumn("total_items", total.cast("bigint")).select(
-        *map(as_column, rows.columns),
-        page_count("total_items", F.lit(page_size)).alias("total_pages"),
-        F.lit(page).cast("bigint").alias("page"),
-        F.lit(page_size).cast("bigint").alias("items_per_page"),
-        "total_items",
-    )
+    total, page, size = (F.lit(value).cast("bigint") for value in (total, page, page_size))
+    totals = {"total_pages": page_count(total, size), "page": page, "items_per_page": size, "total_items": total}
+    return rows.withColumns(totals)
 
 
 def _leaders_and_total(df: DataFrame, ordering: Sequence[Column], places: int) -> tuple[DataFrame, Column]:

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows compress so well that a megabyte of them is a lot of work, which should not leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Long-running streams would otherwise keep the checkpoints of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A sync runs more generated classes than the default cache holds, and a stream repeats them each batch.

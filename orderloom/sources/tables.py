@@ -79,7 +79,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: load_table(spark, data_dir, name) for name in names}
+    """Scan several tables. Their files are listed side by side."""
+    names = list(names)
+    return dict(zip(names, concurrently(spark, (partial(load_table, spark, data_dir, name) for name in names))))
 
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:

@@ -103,7 +103,9 @@ def test_which_orders_a_call_lists(tables, prepared, call, expected):
     request, shown = ReportRequest(**call), ["order_id", *report.REPORT_COLUMNS]
     rows = answer_request(prepared, NOW, request, shown).collect()
     assert [row.order_id for row in rows] == expected
-    assert list_orders(tables, NOW, request, shown).collect() == rows
+    for broadcast_limit in ("10m", "-1"):
+        with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            assert list_orders(tables, NOW, request, shown).collect() == rows
 
 
 def test_a_shipped_order_closes_at_local_midnight(tables):
@@ -183,7 +185,7 @@ def test_an_early_page_is_ranked_without_a_full_sort_or_a_text_that_it_does_not_
         return rows
 
     monkeypatch.setattr(frames, "collect", collect_and_note)
-    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         list_orders(tables, NOW, ReportRequest(**call))
     ranking, labelling = plans
     assert all(part in ranking for part in ("TakeOrderedAndProject", "Join", "sales_orders", "deliveries"))
