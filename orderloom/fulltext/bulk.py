@@ -15,7 +15,7 @@ from orderloom.functions.columns import ColumnOrName, as_column
 from orderloom.functions.text import words
 from orderloom.operators.frames import computed_once, union_all
 from orderloom.operators.joins import splittable, unmatched
-from orderloom.runtime import checkpointed, staged
+from orderloom.runtime import checkpointed
 
 # How many words travel with each place. Longer phrases are found by their head and then checked in the text.
 HEAD_WORDS = 4
@@ -34,7 +34,7 @@ class PhraseSet:
 
     def __init__(self, phrases: DataFrame):
         terms = F.split("phrase", " ")
-        self._phrases = staged(
+        self._phrases = checkpointed(
             phrases.where(F.col("phrase") != "")
             .select("field", "phrase")
             .distinct()

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.jobs.order_report import with_parties
+from orderloom.jobs.sync_assignments import offered_warehouses
 from orderloom.operators.joins import lookup_one, matched, unmatched
 from orderloom.operators.merge import merge, reconcile, update_from
+from orderloom.runtime import staged
 from orderloom.streaming.inbox import backfill, into_store
 from tests.support import executed_plan, settings
 
@@ -75,3 +77,13 @@ def test_the_orders_of_a_very_large_account_are_split_in_every_join(spark, hot):
     }
     links = {name: F.col("key") + offset for offset, name in enumerate(["client_id", "user_id", "address_id"])}
     assert split_joins(with_parties(hot.withColumns(links), tables)) == len(tables)
+
+
+def test_the_users_of_a_very_large_account_are_split_when_warehouses_are_offered(spark, hot):
+    users = hot.selectExpr("xxhash64(value) AS user_id", "key AS client_id", "1L AS company_id")
+    accounts = spark.range(12_000).selectExpr("id AS client_id", "1L AS company_id", "string(id) AS card_code")
+    warehouses = spark.range(3).selectExpr("id AS warehouse_id", "1L AS company_id", "string(id) AS warehouse_code")
+    records = accounts.selectExpr("company_id", "card_code AS card_key", "string(client_id % 3) AS warehouse_key")
+    with settings({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}):
+        plan = executed_plan(offered_warehouses(*map(staged, (users, accounts, warehouses, records))))
+    assert "SortMergeJoin(skew=true) [client_id" in plan and "SortMergeJoin(skew=true) [company_id" in plan
