@@ -1,5 +1,7 @@
 """From raw documents to a tokenised training mixture, in five stages that are each stored as Parquet."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from orderloom.llm.plans import MIN_QUALITY, RECIPE, mixture_levels, piece_model
 from orderloom.llm.quality import score_quality, train_quality_model
 from orderloom.llm.sentence_pieces import encode_texts
 from orderloom.runtime import scratch_folder, staged
+from orderloom.session import build_session
 from orderloom.sources.tables import load_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = staged(stage(spark, docs, sf_dir), scratch)
         return staged(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
