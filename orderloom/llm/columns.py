@@ -28,17 +28,19 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*firsts, len(sizes)]))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep what Spark sends to Python at once small, unless the session has a limit of its own."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES) -> Callable:
     """A function of a text column and any further columns.
 
     ``compute`` gets about ``chunk_bytes`` of whole texts at a time, as a list of UTF-8 bytes in which null is
     empty, and the same rows of the further columns as Arrow arrays. It returns one value for each text.
-
-    A session that has no limit of its own on the bytes of an Arrow batch is given one.
     """
-    settings = SparkSession.active().conf
-    if settings.get(ARROW_BATCH_SETTING, None) is None:
-        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    limit_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -46,6 +48,8 @@ def text_function(compute: Callable[..., pa.Array], returns: str, chunk_bytes: i
             texts = texts.cast(pa.large_binary()).fill_null(b"")
             for rows in chunks(pc.binary_length(texts).to_numpy(), chunk_bytes):
                 yield compute(texts[rows].to_pylist(), *(column[rows] for column in others))
+        # A worker outlives its task, and Arrow would hold on to the most that any of them has needed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

@@ -25,7 +25,7 @@ from orderloom.llm.lattice import Segmenter
 from orderloom.runtime import spread
 
 # The more text in a batch, the more of its stretches are repeats. The lattice takes far more memory per character.
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 LATTICE_BYTES = 2**17
 
 _SPACE_MARK = "▁"

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.functions.columns import range_number
+from orderloom.llm.columns import limit_arrow_batches
 from orderloom.llm.warc_records import (
     NO_ADDRESS,
     PAGE_ID_FIELD,
@@ -103,6 +104,7 @@ def write_warc(pages: DataFrame, folder: str, fetched_at: datetime, layout: Layo
     if target.exists(_MANIFEST):
         raise FileExistsError(f"{target.path} already holds an archive")
     target.create()
+    limit_arrow_batches(spark)
     date = f"{fetched_at.astimezone(timezone.utc) if fetched_at.tzinfo else fetched_at:%Y-%m-%dT%H:%M:%SZ}"
     writer = _Writer(target.path, date, layout)
 
