@@ -22,6 +22,7 @@ SHINGLES_PER_BLOCK = 2**20
 
 # A set takes up room for this many more shingles in its block, which bounds the sets of a block as well.
 _ROOM_PER_SET = 512
+_LEAST_FILLING = 1 / 32
 _CELLS_PER_PRODUCT = 2**22
 
 
@@ -32,11 +33,8 @@ def find_bridges(texts: DataFrame, similarity: Similarity, scratch: Folder) -> D
     sets = staged(sets.withColumn("size", F.array_size("shingles").cast("bigint")), scratch)
     members = staged(_pools(staged(_prefixes(sets, similarity), scratch), scratch), scratch)
 
-    room = (F.col("size") + _ROOM_PER_SET) / SHINGLES_PER_BLOCK
-    grids = members.groupBy("pool").agg(
-        F.ceil(F.sum(F.when(F.col("seeks"), room))).alias("rows"), F.ceil(F.sum(room)).alias("columns")
-    )
-    placed = staged(members.drop("size").join(splittable(grids), "pool"), scratch).join(sets.hint("merge"), "node")
+    placed = staged(members.drop("size").join(splittable(_grids(members)), "pool"), scratch)
+    placed = placed.join(sets.hint("merge"), "node")
 
     def tiled(side: DataFrame, own: str, other: str):
         block = F.pmod(F.xxhash64("node"), f"{own}s").alias(own)
@@ -88,6 +86,19 @@ def _pools(entries: DataFrame, scratch: Folder) -> DataFrame:
     return pooled.groupBy("pool", "node").agg(F.max("size").alias("size"), F.bool_or("seeks").alias("seeks"))
 
 
+def _grids(members: DataFrame) -> DataFrame:
+    """For each pool, the number of blocks of its seekers, ``rows``, and of all its sets, ``columns``.
+
+    Blocks are made smaller where full ones would give fewer tiles than there are tasks.
+    """
+    room = (F.col("size") + _ROOM_PER_SET) / SHINGLES_PER_BLOCK
+    pools = members.groupBy("pool").agg(F.sum(F.when(F.col("seeks"), room)).alias("rows"), F.sum(room).alias("columns"))
+    full_tiles = pools.agg(F.sum(F.col("rows") * F.col("columns"))).first()[0] or 0
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filling = float(np.clip(np.sqrt(full_tiles / tasks), _LEAST_FILLING, 1))
+    return pools.withColumns({name: F.ceil(F.col(name) / filling) for name in ("rows", "columns")})
+
+
 def _links(seekers: pa.Table, others: pa.Table, similarity: Similarity) -> pa.Table:
     both, split = pa.concat_tables([seekers, others], promote_options="default"), len(seekers)
     nodes, sizes = both["node"].to_numpy(), pc.list_value_length(both["shingles"]).to_numpy().astype(np.int64)
