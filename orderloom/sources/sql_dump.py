@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import DateTimeException, NumberFormatException, SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,7 +92,7 @@ def load_dump(spark: SparkSession, path: str, destination: str) -> Version:
         dump = SqlDump(spark, path, scratch)
         try:
             draft = TableStore(spark, destination).latest().draft().write(dump.tables())
-        except SparkRuntimeException as error:
+        except (SparkRuntimeException, NumberFormatException, DateTimeException) as error:
             raise DumpError(error.getMessage()) from error
     for name, recorded in dump.row_counts.items():
         if draft.tables[name].rows != recorded:

@@ -236,6 +236,7 @@ def test_all_that_a_dump_command_writes_is_loaded_or_known_to_hold_no_rows(spark
         (HEADER + "UPDATE notes SET id = 2;", "cannot be loaded"),
         (HEADER + "CREATE TABLE copy (id int) SELECT id FROM notes;", "cannot be loaded"),
         (HEADER + "INSERT INTO notes VALUES (1,DEFAULT);", "malformed"),
+        (HEADER + "INSERT INTO notes VALUES ('one','a');", "malformed"),
     ],
 )
 def test_no_statement_that_may_hold_rows_is_passed_over(spark, tmp_path, text, complaint):
