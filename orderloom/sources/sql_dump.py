@@ -6,7 +6,7 @@ attempt has left. Every INSERT statement is one line, so the files can be loaded
 
     cat dump/schema.sql dump/<data folder>/*/part-* | mysql portal
 
-A single file from another tool can be loaded too, if each of its INSERT statements is one line.
+A single file from another tool can be loaded too. Its INSERT statements may break their lines before any row.
 """
 
 import json
@@ -19,12 +19,13 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import DateTimeException, NumberFormatException, SparkRuntimeException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.functions.columns import quoted, range_number
 from orderloom.operators.frames import computed_once, literal_rows, union_all
+from orderloom.operators.timeline import previous_value
 from orderloom.runtime import concurrently, new_folder, scratch_folder
 from orderloom.sources.files import Folder
 from orderloom.sources.sql_outline import IGNORED, INSERT_HEAD, DumpColumn, Outline
@@ -35,6 +36,9 @@ from orderloom.sources.tables import Tables
 SCHEMA_FILE = "schema.sql"
 _CONTENTS_LINE = "-- Contents: "
 
+# A line that goes on with the rows of a statement. It closes every text that it opens.
+_ROW_LINE = r"(?s)\A\s*+\((?:[^']++|'(?:[^'\\]++|\\.)*+')*+\z"
+
 
 def create_statement(name: str, schema: T.StructType) -> str:
     columns = ",\n".join(f"  {quoted(field.name)} {declared_type(field)}" for field in schema)
@@ -152,13 +156,16 @@ class SqlDump:
     def _split_file(self, path: str, work: str) -> None:
         line = F.col("sql_line")
         place = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
-        head = F.when(line.rlike(r"\)\s*+;\s*+\z"), F.regexp_extract(line, INSERT_HEAD, 0)).otherwise("")
         spoken = self._lines(path).where(~line.rlike(r"\A\s*+(?:\z|#|--(?:\s|\z))") | line.contains("*/"))
-        filed = spoken.select(place.alias("place"), head.alias("head"), line).withColumn("head_id", F.xxhash64("head"))
-        filed.write.partitionBy("head_id").parquet(work)
-        filed = self._spark.read.schema(filed.schema).parquet(work)
+        filed = _filed(spoken.select(place.alias("place"), line), f"{work}/lines")
 
         is_outline = F.col("head_id") == F.xxhash64(F.lit(""))
+        if not filed.where(is_outline & line.rlike(_ROW_LINE)).isEmpty():
+            # Whole statements stay where they are. Only their places take part, to keep their neighbours apart.
+            parts = filed.select("place", F.when(is_outline, line).otherwise("").alias("sql_line"))
+            joined = _unwrapped(parts, Folder(self._spark, path).size()).where(line != "")
+            filed = filed.where(~is_outline).unionByName(_filed(joined, f"{work}/joined"))
+
         outline = filed.where(is_outline).select("place", F.make_valid_utf8(line)).orderBy("place")
         self.outline = Outline(outline.toLocalIterator())
 
@@ -176,6 +183,30 @@ class SqlDump:
             self._statements[name][order] = inserts.where(in_own_files & own).select(line)
 
 
+def _filed(lines: DataFrame, folder: str) -> DataFrame:
+    """Store lines by their ``head``: the opening of a whole INSERT statement, or empty for all else."""
+    line = F.col("sql_line")
+    head = F.when(line.rlike(r"\)\s*+;\s*+\z"), F.regexp_extract(line, INSERT_HEAD, 0)).otherwise("")
+    filed = lines.withColumn("head", head).withColumn("head_id", F.xxhash64("head"))
+    filed.write.partitionBy("head_id").parquet(folder)
+    return lines.sparkSession.read.schema(filed.schema).parquet(folder)
+
+
+def _unwrapped(lines: DataFrame, file_size: int) -> DataFrame:
+    """Join each run of row lines to the line before it, also across the blocks in which the file was read.
+
+    A group is one statement, which is no larger here than it would be on a single line.
+    """
+    opens = F.when(~F.col("sql_line").rlike(_ROW_LINE), F.col("place"))
+    lines = lines.withColumns({"block": F.col("place")[0], "opens": opens})
+    last_opened = lines.groupBy("block").agg(F.max("opens").alias("opens"))
+    inherited = previous_value(last_opened, [], "block", "opens", "inherited", file_size).drop("opens")
+    start = F.coalesce(F.max("opens").over(Window.partitionBy("block").orderBy("place")), "inherited", "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "sql_line")))["sql_line"]
+    statements = lines.join(inherited, "block").withColumn("start", start).groupBy("start")
+    return statements.agg(F.array_join(in_order, "\n")).toDF("place", "sql_line")
+
+
 def _folder_of(table: str) -> str:
     return "table-" + quote(table, safe="").replace("%", "+")
 

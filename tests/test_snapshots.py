@@ -199,9 +199,18 @@ INSERT INTO shop.t (id) VALUES (6);
 """
 
 
+def test_a_statement_with_a_line_for_each_row_loads_across_many_blocks(spark, tmp_path):
+    rows = ",\r\n".join(f"({number},'it\\'s ({number});')" for number in range(200))
+    (tmp_path / "dump.sql").write_text(HEADER + f"INSERT INTO `notes` VALUES\r\n{rows};\r\n" * 2 + "UNLOCK TABLES;\n")
+    with support.settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = load_dump(spark, str(tmp_path / "dump.sql"), str(tmp_path / "loaded"))
+    assert bag(loaded.read("notes")) == {(number, f"it's ({number});"): 2 for number in range(200)}
+
+
+@pytest.mark.parametrize("before_rows", [b" ", b"\n"])
 @pytest.mark.parametrize("split_bytes", ["100", "128m"])
-def test_all_that_a_dump_command_writes_is_loaded_or_known_to_hold_no_rows(spark, tmp_path, split_bytes):
-    (tmp_path / "dump.sql").write_bytes(WHOLE_SERVER)
+def test_all_that_a_dump_command_writes_is_loaded_or_known_to_hold_no_rows(spark, tmp_path, split_bytes, before_rows):
+    (tmp_path / "dump.sql").write_bytes(WHOLE_SERVER.replace(b"VALUES ", b"VALUES" + before_rows))
     with support.settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
         loaded = load_dump(spark, str(tmp_path / "dump.sql"), str(tmp_path / "loaded"))
     assert {name: bag(table) for name, table in loaded.read_all().items()} == {
@@ -228,7 +237,11 @@ def test_all_that_a_dump_command_writes_is_loaded_or_known_to_hold_no_rows(spark
         (HEADER * 2, "notes twice"),
         (HEADER + "INSERT INTO notes (note) VALUES ('a');", "do not fit"),
         (HEADER + "INSERT INTO notes (id, id) VALUES (1,2);", "do not fit"),
-        (HEADER + "INSERT INTO notes VALUES\n(1,'a');", "cut off"),
+        (HEADER + "INSERT INTO notes VALUES\n(1,'a'),\n(2,'b')", "cut off"),
+        (HEADER + "INSERT INTO notes VALUES\n(1,'a')\n(2,'b');", "cut off"),
+        (HEADER + "INSERT INTO notes VALUES\n(1,'a'),\nINSERT INTO notes VALUES (2,'b');\n(3,'c');", "cut off"),
+        (HEADER + "INSERT INTO notes VALUES (1,'a');\n(2,'b');", "cut off"),
+        (HEADER + "INSERT INTO notes VALUES (1,'a\n\n(b');", "cut off"),
         (HEADER + "UNLOCK TABLES; INSERT INTO notes VALUES (1,'a');", "cut off"),
         (HEADER + "SET x = 1\nINSERT INTO notes VALUES (1,'a');\nUNLOCK TABLES;", "cut off"),
         (HEADER + "/* never closed\nINSERT INTO notes VALUES (1,'a');", "cut off"),
