@@ -15,7 +15,13 @@ from orderloom.operators.joins import splittable
 from orderloom.runtime import scratch_folder, staged
 from orderloom.sources.files import Folder
 
+# Every batch adds a file to each bucket. After this many, the index is written anew with one file per bucket.
+BATCHES_PER_COMPACTION = 32
+
 _LAYOUT_FILE = "layout.json"
+_MERGED_FILE = "_merged.json"
+_BATCH_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
+_GENERATION = re.compile(r"batches(?:-[0-9]{10})?")
 
 
 def text_digest() -> Column:
@@ -42,6 +48,11 @@ class DigestIndex:
     smallest. Repeated rows share their verdict, and an empty batch adds nothing. There is one writer at a time.
 
     The number of ``buckets`` is fixed when the folder is first used; the default is that of shuffle partitions.
+    Each compaction starts a new generation, and only the newest is read::
+
+        <index>/batches/<batch>/part-*.parquet
+        <index>/batches-0000000001/+merged/part-*.parquet
+        <index>/batches-0000000001/<later batch>/part-*.parquet
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -57,7 +68,7 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         """``(digest, keep_id, batch)`` for every text seen so far."""
         with self._table_name() as name:
-            location = self._folder.child("batches").replace("\\", "\\\\").replace("'", "\\'")
+            location = self._folder.child(self._generation()).replace("\\", "\\\\").replace("'", "\\'")
             self._spark.sql(
                 f"CREATE TABLE {name} (digest binary, keep_id bigint, batch string) USING parquet "
                 f"OPTIONS (recursiveFileLookup true) LOCATION '{location}' "
@@ -73,15 +84,37 @@ class DigestIndex:
 
     def append(self, digests: DataFrame, batch: str) -> None:
         """Add the unseen digests. A batch whose name is already there is a retry and does nothing."""
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch):
+        if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"{batch!r} cannot name a batch; use letters, digits, dots and dashes")
-        if self._folder.exists(f"batches/{batch}"):
+        if batch in self.batches():
+            return
+        pending = f"pending/{uuid.uuid4().hex}"
+        with scratch_folder(self._spark) as scratch:
+            self._write(self.unseen(digests, scratch).withColumn("batch", F.lit(batch)), pending)
+        self._folder.move(pending, f"{self._generation()}/{batch}")
+        if len(self._loose_batches()) >= BATCHES_PER_COMPACTION:
+            self.compact()
+
+    def batches(self) -> list[str]:
+        """The sorted names of all batches so far, also of those that added nothing."""
+        listing = f"{self._generation()}/{_MERGED_FILE}"
+        merged = json.loads(self._folder.read_text(listing)) if self._folder.exists(listing) else []
+        return sorted(merged + self._loose_batches())
+
+    def compact(self) -> None:
+        """Merge all batches into one sorted file per bucket. No verdict changes, and a stopped run has no effect."""
+        if not self._loose_batches():
             return
-        with scratch_folder(self._spark) as scratch, self._table_name() as name:
-            unseen = self._bucketed(self.unseen(digests, scratch)).withColumn("batch", F.lit(batch))
-            writer = unseen.write.format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
-            writer.option("path", self._folder.child(f"pending/{name}")).saveAsTable(name)
-        self._folder.move(f"pending/{name}", f"batches/{batch}")
+        pending, number = f"pending/{uuid.uuid4().hex}", int(self._generation().partition("-")[2] or 0)
+        # No digest repeats, but only a step that groups by it makes Spark read each bucket's files in one task.
+        self._write(self.entries().dropDuplicates(["digest"]), f"{pending}/+merged")
+        self._folder.write_text(f"{pending}/{_MERGED_FILE}", json.dumps(self.batches()))
+        self._folder.move(pending, f"batches-{number + 1:010d}")
+
+    def unused_folders(self) -> list[str]:
+        """Earlier generations and what stopped runs have left, for a retention job. Ask while nothing is written."""
+        stopped = (f"pending/{name}" for name in self._folder.names("pending"))
+        return [self._folder.child(name) for name in (*self._generations()[:-1], *stopped)]
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Add to appended digests their text's ``keep_id`` and ``batch``, and ``group_size``, its rows among them."""
@@ -96,6 +129,20 @@ class DigestIndex:
         own = F.struct(F.col("doc_id").cast("bigint").alias("keep_id"), text_digest().alias("digest"))
         return docs.join(added, own == F.col(kept), "left_semi")
 
+    def _generations(self) -> list[str]:
+        return list(filter(_GENERATION.fullmatch, self._folder.names()))
+
+    def _generation(self) -> str:
+        return self._generations()[-1]
+
+    def _loose_batches(self) -> list[str]:
+        return list(filter(_BATCH_NAME.fullmatch, self._folder.names(self._generation())))
+
+    def _write(self, entries: DataFrame, subfolder: str) -> None:
+        with self._table_name() as name:
+            writer = self._bucketed(entries).write.format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
+            writer.option("path", self._folder.child(subfolder)).saveAsTable(name)
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.buckets, "digest")
 

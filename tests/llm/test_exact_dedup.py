@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom.llm import exact_dedup
 from orderloom.llm.exact_dedup import DigestIndex, text_digests
+from orderloom.sources.files import Folder
 from tests.llm.support import (
     ODD_ROWS,
     ascii_lower,
@@ -69,6 +71,35 @@ def test_a_failed_batch_leaves_no_entry_and_can_be_sent_again(index):
         index.append(digests, "../elsewhere")
 
 
+def test_compaction_leaves_one_sorted_file_per_bucket_and_changes_no_verdict(folder, index, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BATCHES_PER_COMPACTION", 3)
+    batches = {"a": range(40), "empty": [], "b": range(130, 160), "c": range(250, 270)}
+    for name, ids in batches.items():
+        index.append(text_digests(documents([(key, str(key % 100)) for key in ids])), name)
+    files = [pq.read_table(path)["digest"].to_pylist() for path in folder.glob("batches-*/+merged/part-*")]
+    assert len(files) == 3 and sum(map(len, files)) == 60 and all(values == sorted(values) for values in files)
+
+    index.compact()
+    index.compact()
+    index.append(text_digests(documents([(999, "sent under a name that is taken")])), "empty")
+    kept = {"a": range(40), "b": range(140, 160), "c": range(260, 270)}
+    assert bag(index.entries(), "keep_id", "batch") == unordered((key, name) for name in kept for key in kept[name])
+    assert index.batches() == sorted(batches)
+    assert [path.rpartition("/")[2] for path in index.unused_folders()] == ["batches", "batches-0000000001"]
+    assert column(index.new_documents(documents([(300, "0"), (369, "69"), (370, "70")]), "d"), "doc_id") == [370]
+
+
+def test_a_stopped_compaction_changes_nothing(index, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    index.append(text_digests(documents([(1, "a"), (2, "b")])), "first")
+    monkeypatch.setattr(Folder, "move", stop)
+    with pytest.raises(OSError, match="stopped"):
+        index.compact()
+    assert (index.entries().count(), index.batches(), len(index.unused_folders())) == (2, ["first"], 1)
+
+
 def test_odd_rows_and_empty_batches(index):
     assert index.new_documents(documents([]), "nothing").count() == 0
     kept = index.new_documents(with_clashing_columns(documents(ODD_ROWS), "digest", "keep_id", "batch"), "odd")
