@@ -22,6 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from orderloom.llm.arrays import as_lists, as_structs, offsets_of, owners_of, ranges, starts_run
 from orderloom.llm.columns import Shared, chunks, text_function, with_fields
 from orderloom.llm.lattice import Segmenter
+from orderloom.llm.reserved_pieces import ReservedPieces
 from orderloom.runtime import spread
 
 # The more text in a batch, the more of its stretches are repeats. The lattice takes far more memory per character.
@@ -70,11 +71,15 @@ def decode_tokens(rows: DataFrame, model: "PieceModel") -> DataFrame:
 
 
 def load_piece_model(path: str | Path) -> "PieceModel":
-    """Read a BPE or unigram ``.model`` file. Only the submitting process needs it; tasks get the model by broadcast."""
+    """Read a BPE or unigram ``.model`` file. Only the submitting process needs it; tasks get the model by broadcast.
+
+    A BPE model may have user-defined pieces. Wherever a text spells one, it becomes that piece's id.
+    """
     serialized = Path(path).read_bytes()
     proto, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
     trainer, rules = proto.trainer_spec, proto.normalizer_spec
-    ids, byte_ids, surfaces = {}, {}, []
+    by_merges = trainer.model_type == TrainerSpec.BPE
+    ids, byte_ids, reserved, surfaces = {}, {}, {}, []
     for number, entry in enumerate(proto.pieces):
         if entry.type == kinds.NORMAL:
             ids[entry.piece.replace(_SPACE_MARK, " ")] = number
@@ -84,18 +89,25 @@ def load_piece_model(path: str | Path) -> "PieceModel":
             surfaces.append(bytes.fromhex(entry.piece[3:-1]))
         elif entry.type in (kinds.UNKNOWN, kinds.CONTROL):
             surfaces.append(trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
+        elif entry.type == kinds.USER_DEFINED and by_merges:
+            surfaces.append(entry.piece.replace(_SPACE_MARK, " ").encode())
+            # Spaces are marked before pieces are looked for, so a piece with a plain space is never found.
+            if " " not in entry.piece:
+                reserved[surfaces[-1]] = number
         else:
-            raise ValueError(f"{path} has the user-defined or unused piece {entry.piece!r}, which is not supported")
+            raise ValueError(f"{path} has the piece {entry.piece!r}, which is unused, or user-defined outside BPE")
     if trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM) or trainer.treat_whitespace_as_suffix:
         raise ValueError(f"{path} is not a BPE or unigram model that marks the beginnings of words")
 
     scores = [entry.score for entry in proto.pieces]
     rewrites_text = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     return PieceModel(
-        Segmenter(ids, scores, trainer.unk_id, by_merges=trainer.model_type == TrainerSpec.BPE),
+        Segmenter(ids, scores, trainer.unk_id, by_merges),
+        ReservedPieces(reserved) if reserved else None,
         surfaces,
         [byte_ids[value] for value in range(256)] if trainer.byte_fallback else None,
         b" " if rules.add_dummy_prefix else b"",
+        rules.remove_extra_whitespaces,
         SentencePieceProcessor(model_proto=serialized) if rewrites_text else None,
     )
 
@@ -104,13 +116,21 @@ class PieceModel:
     """A vocabulary as arrays. The ids of many texts lie end to end, beside the count of each text's ids."""
 
     def __init__(
-        self, segmenter: Segmenter, surfaces: list[bytes], byte_ids: list[int] | None, prefix: bytes, normalizer
+        self,
+        segmenter: Segmenter,
+        reserved: ReservedPieces | None,
+        surfaces: list[bytes],
+        byte_ids: list[int] | None,
+        prefix: bytes,
+        tidies_spaces: bool,
+        normalizer: SentencePieceProcessor | None,
     ):
-        self._segmenter, self._prefix, self._normalizer = segmenter, prefix, normalizer
-        self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._segmenter, self._reserved, self._prefix, self._normalizer = segmenter, reserved, prefix, normalizer
+        self._surfaces, self._tidies_spaces = pa.array(surfaces, pa.large_binary()), tidies_spaces
         self._byte_ids = byte_ids and np.array(byte_ids, np.int32)
         self._opens_word = np.zeros(len(surfaces), bool)
-        self._opens_word[segmenter.ids] = [surfaces[number].startswith(b" ") for number in segmenter.ids]
+        spelled = np.append(segmenter.ids, reserved.ids) if reserved else segmenter.ids
+        self._opens_word[spelled] = [surfaces[number].startswith(b" ") for number in spelled]
 
         # A text can be cut between two bytes if the second begins a character and no piece has them side by side.
         can_cut = np.tile((np.arange(256) & 0xC0) != 0x80, (256, 1))
@@ -125,7 +145,8 @@ class PieceModel:
         parts = [self._encoded(distinct[rows]) for rows in chunks(pc.binary_length(distinct).to_numpy(), LATTICE_BYTES)]
         if not parts:
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-        lists = pa.concat_arrays(parts).take(uses)
+        encodings = pa.concat_arrays(parts)
+        lists = (self._reserved.overrule(distinct, encodings) if self._reserved else encodings).take(uses)
         ids, counts = lists.values.to_numpy(), np.diff(lists.offsets.to_numpy()[text_offsets]).astype(np.int64)
         if self._byte_ids is None:
             owners = owners_of(counts)
@@ -136,11 +157,12 @@ class PieceModel:
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._segmenter.unknown)
         data, starts = _contents(self._surfaces.take(ids))
-        bounds = starts[offsets_of(counts)]
-        begins, filled = bounds[:-1].copy(), np.flatnonzero(np.diff(bounds))
-        first_visible = np.searchsorted(starts, begins[filled], "right") - 1
-        begins[filled] += len(self._prefix) * self._opens_word[ids[first_visible]]
-        return [_valid(data[begin:end]) for begin, end in zip(begins.tolist(), bounds[1:].tolist())]
+        offsets, opens_word = offsets_of(counts), np.append(self._opens_word[ids], False)
+        # A text's first visible piece loses its space. To a model that tidies spaces, a lone one is not visible.
+        visible = np.flatnonzero(np.diff(starts, append=len(data) + 1) > (opens_word & self._tidies_spaces))
+        firsts = visible[np.searchsorted(visible, offsets[:-1])]
+        begins = starts[firsts] + (opens_word[firsts] & bool(self._prefix or self._tidies_spaces))
+        return [_valid(data[begin:end]) for begin, end in zip(begins.tolist(), starts[offsets[1:]].tolist())]
 
     def _normalized(self, text: bytes) -> bytes:
         text = _valid(text)
@@ -149,10 +171,13 @@ class PieceModel:
 
     def _stretches(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """The parts between all possible cuts, and where each text begins among them."""
-        data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
+        joined, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
+        data = np.frombuffer(joined, np.uint8)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._can_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_starts] = True
+        if self._reserved:
+            self._reserved.isolate(joined, text_starts, is_cut)
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_starts)

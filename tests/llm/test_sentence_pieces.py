@@ -84,6 +84,25 @@ def test_other_kinds_of_model_with_many_tied_scores(model_path, tmp_path, model_
     assert_encodes_alike(both(tmp_path / "variant.model"), [*jumbles(14, 3000), *AWKWARD])
 
 
+@pytest.mark.parametrize("tidy", [False, True])
+def test_user_defined_pieces_stay_whole_where_they_overlap_or_lie_within_words(model_path, tmp_path, tidy):
+    proto, rng = ModelProto.FromString(model_path.read_bytes()), random.Random(16)
+    proto.normalizer_spec.remove_extra_whitespaces = tidy
+    # The markers are made up for the test.
+    markers = ["<turn>", "<turn><turn>", "n><", "▁<end>", "\n", "\n\n", "ꙮ📦", "a b"]
+    for marker in markers:
+        proto.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    next(piece for piece in proto.pieces if piece.piece == "in").type = ModelProto.SentencePiece.USER_DEFINED
+    (tmp_path / "marked.model").write_bytes(proto.SerializeToString())
+    texts = ["".join(rng.choices([*PARTS, *markers, "<tur"], k=rng.randrange(12))) for _ in range(3000)]
+    assert_encodes_alike(both(tmp_path / "marked.model"), [*texts, *markers, "<end>", "<tur", "n>", *AWKWARD])
+
+    proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
+    with pytest.raises(ValueError, match="user-defined"):
+        load_piece_model(tmp_path / "unigram.model")
+
+
 def test_a_model_that_tidies_white_space(model_path, tmp_path):
     proto = ModelProto.FromString(model_path.read_bytes())
     proto.normalizer_spec.remove_extra_whitespaces = True
