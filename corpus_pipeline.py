@@ -13,6 +13,8 @@ from orderloom.llm.quality import score_quality, train_quality_model
 from orderloom.llm.sentence_pieces import encode_texts
 from orderloom.runtime import scratch_folder, staged
 from orderloom.session import build_session
+from orderloom.sources.files import Folder
+from orderloom.sources.store import TableStore, Version
 from orderloom.sources.tables import load_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -63,12 +65,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return staged(last(spark, docs, sf_dir))
 
 
+def run_resumable(spark: SparkSession, data_dir: str, store: TableStore) -> Version:
+    """Like ``run``, but publish each stage's table under its name, so that a stopped run goes on after the last one.
+
+    The tables in ``data_dir`` must not change in between. A store that holds anything else is refused.
+    """
+    source, version = Folder(spark, data_dir).path, store.latest()
+    if not store.is_vacant() and version.state.get("corpus") != source:
+        raise FileExistsError(f"{store.folder.path} holds something other than a run on {source}")
+    docs = load_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if name not in version:
+            version = store.publish({name: stage(spark, docs, data_dir)}, corpus=source)
+        docs = version.read(name)
+    return version
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new Parquet folder for the token ids")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    parser.add_argument("output", help="folder for the stages' tables; name it again to resume a stopped run")
+    args, spark = parser.parse_args(), build_session()
+    store = TableStore(spark, args.output)
+    for name, table in run_resumable(spark, args.data, store).tables.items():
+        print(f"{name}: {table.rows} rows in {store.folder.child(table.folders[0])}")
 
 
 if __name__ == "__main__":

@@ -122,6 +122,29 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert all(row.token_ids == library.encode(cleaned[row.doc_id].text) for row in encoded.collect())
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, data_dir, store, tmp_path, monkeypatch):
+    calls = []
+
+    def below(limit):
+        def stage(spark, docs, data_dir):
+            calls.append(limit)
+            if calls == [30, 20]:
+                raise OSError("stopped")
+            return docs.where(docs.doc_id < limit)
+
+        return f"below {limit}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [below(30), below(20), below(25)])
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run_resumable(spark, data_dir, store)
+    for _ in range(2):
+        finished = corpus_pipeline.run_resumable(spark, data_dir, store)
+    assert calls == [30, 20, 20, 25]
+    assert bag(finished.read("below 25")) == bag(load_table(spark, data_dir, "documents").where("doc_id < 20"))
+    with pytest.raises(FileExistsError, match="something other"):
+        corpus_pipeline.run_resumable(spark, str(tmp_path), store)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, data_dir, tmp_path):
     empty = write_variant(data_dir, tmp_path, lambda name, rows: [])
     assert corpus_pipeline.run(spark, empty).count() == plans.exact_copies(spark, empty).count() == 0
