@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from orderloom.llm import __main__ as command_line
 from orderloom.llm import plans, plans_sql
 from orderloom.runtime import staged
 from orderloom.sources.tables import load_table
@@ -103,6 +105,15 @@ def test_every_document_makes_the_round_trip(spark, data_dir):
     assert bag(plans.encoded_documents(spark, data_dir), "round_trip") == {(True,): documents}
 
 
+def test_the_command_line_stores_a_result_and_overwrites_none(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    arguments = ["licenses", data_dir, str(tmp_path / "report")]
+    command_line.main(arguments)
+    with pytest.raises(AnalysisException, match="already exists"):
+        command_line.main(arguments)
+    assert bag(spark.read.parquet(arguments[-1])) == bag(plans.license_report(spark, data_dir))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
     tables = [load_table(spark, data_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES[:-1]:
