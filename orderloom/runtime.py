@@ -1,5 +1,6 @@
 """What every job needs while it runs: a shared work folder, lineage cuts and concurrent Spark actions."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -9,7 +10,9 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from orderloom.functions.columns import as_column
 from orderloom.sources.files import Folder, ScratchFolder
@@ -19,6 +22,10 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 BYTES_PER_TASK = 128 * 2**20
+BYTES_PER_RANGE = 128 * 2**20
+
+# What a sort holds for each row beside its values, and for each value beside any content of varying length.
+_ROW_BYTES, _VALUE_BYTES = 48, 8
 
 _folder_lock = threading.Lock()
 
@@ -80,6 +87,21 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *map(as_column, keys)) if is_small else df
 
 
+def in_ranges(df: DataFrame, *columns: Column) -> DataFrame:
+    """Partition ``df`` into ranges of ``columns``, so many that sorting one takes about ``BYTES_PER_RANGE`` at most.
+
+    Left alone, Spark makes no more ranges than there are shuffle partitions and merges them by their compressed size,
+    which for narrow rows is a tenth of their size in memory. That only suits a table which one task could sort whole.
+    """
+    measured = Observation()
+    # Choosing the ranges takes a pass of its own, which should not compute the rows a second time.
+    rows = checkpointed(df.observe(measured, F.sum(_bytes_to_sort(df.schema)).alias("bytes")))
+    ranges = math.ceil((measured.get["bytes"] or 0) / BYTES_PER_RANGE)
+    if ranges <= 1:
+        return rows.repartitionByRange(*columns)
+    return rows.repartitionByRange(max(ranges, df.sparkSession.sparkContext.defaultParallelism), *columns)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     actions = list(actions)
@@ -88,3 +110,15 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _bytes_to_sort(schema: StructType) -> Column:
+    """An estimate of the memory that a row takes while it is sorted."""
+    total = F.lit(_ROW_BYTES + _VALUE_BYTES * len(schema)).cast("bigint")
+    for field in schema:
+        value, kind = as_column(field.name), field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            total += F.zeroifnull((F.array_size(value) + 2) * _VALUE_BYTES)
+        elif isinstance(kind, StringType | BinaryType | ArrayType | MapType | StructType):
+            total += F.zeroifnull(F.octet_length(value.cast("string")))
+    return total

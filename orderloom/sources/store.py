@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.columns import as_column
 from orderloom.operators.joins import join_summary
-from orderloom.runtime import checkpointed, concurrently
+from orderloom.runtime import concurrently, in_ranges
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import Tables
 
@@ -143,8 +143,7 @@ class Draft(Version):
     def _replaced(self, name: str, df: DataFrame) -> StoredTable:
         patch_key = self.tables[name].key if name in self else None
         if columns := self._clustering(df) or (patch_key in df.columns and [as_column(patch_key)]):
-            # Choosing the ranges takes a pass of its own, which should not compute the rows a second time.
-            df = checkpointed(df).repartitionByRange(*columns)
+            df = in_ranges(df, *columns)
         return self._written(name, df)
 
     def _written(self, name: str, df: DataFrame) -> StoredTable:

@@ -220,6 +220,18 @@ def test_few_files_span_a_rare_word_after_a_build_a_rebuild_and_a_compaction(spa
             assert files_spanning("w1234") == 1 and files_spanning("common") > 1
 
 
+def test_a_larger_index_is_sorted_in_more_ranges_not_in_larger_ones(spark, catalog, monkeypatch):
+    monkeypatch.setattr("orderloom.runtime.BYTES_PER_RANGE", 100_000)
+    cores = spark.sparkContext.defaultParallelism
+    for rows in (500 * cores, 2000 * cores):
+        texts = spark.range(rows).selectExpr("id", "concat('a common w', id, ' z') AS title")
+        built = catalog.create_index(f"of-{rows}", texts, "id", ["title"])
+        sizes = [pq.read_metadata(urlparse(file).path).num_rows for file in built.postings().inputFiles()]
+        # A posting takes about 100 bytes to sort, so about 1000 fit a range. The bounds come from a sample.
+        assert sum(sizes) == 4 * rows and max(sizes) < 1500
+        assert found(built, "title", "common w123 z") == [123]
+
+
 def test_an_audit_finds_missing_obsolete_and_moved_entries(index):
     current = frame(SHAPE, (1, "PLAYA, azul!", None), (2, "playa playa", None), (3, None, None), (5, "sol", None))
     assert bag(index.stale_entries(current, "title")) == bag_of(

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderloom.runtime import CHECKPOINT_SETTING, concurrently, new_folder, shared_folder, staged
+from orderloom.runtime import CHECKPOINT_SETTING, concurrently, in_ranges, new_folder, shared_folder, staged
 from orderloom.sources.tracked import APPLIED, follow_changes
 from tests.support import bag, bag_of, frame
 
@@ -71,6 +72,24 @@ def test_tracked_tables_survive_replays_late_changes_and_compaction(store, monke
     assert bag(store.latest().read("texts")) == bag_of((1, "back", 30), (2, "second", 21))
 
 
+@pytest.mark.parametrize(
+    "value", ["text", "binary(text)", "array(text)", "map(1, text)", "struct(text)", "sequence(id, id + 124)"]
+)
+def test_ranges_are_sized_by_the_content_of_their_rows(spark, monkeypatch, value):
+    monkeypatch.setattr("orderloom.runtime.BYTES_PER_RANGE", 100_000)
+    rows = 800 * spark.sparkContext.defaultParallelism
+    texts = spark.range(rows).selectExpr("id", "repeat('ñ', 500) AS text")
+    wide = texts.selectExpr("id", f"if(id % 2 = 0, {value}, NULL) AS `a.kilobyte`")
+    sizes = [size for _, size in in_ranges(wide, F.col("id")).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and 100 < max(sizes) < 300
+
+
+def test_a_clustered_table_may_be_empty(store):
+    store.publish(clustered_by=["n"])
+    version = store.publish({"none": numbers(), "filtered": staged(numbers(1)).distinct().where("n > 1")})
+    assert [bag(rows) for rows in version.read_all().values()] == [bag_of(), bag_of()]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert new_folder(spark, "x").startswith(shared) and new_folder(spark, "x") != new_folder(spark, "x")
